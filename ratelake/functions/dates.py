@@ -28,8 +28,8 @@ def iso_day(text: ColumnOrName) -> Column:
 
 def day_first(text: ColumnOrName) -> Column:
     """Read a real day/month/year such as `6/1/2025` or `06/01/2025`, else null."""
-    reordered = F.regexp_replace(_if_matches(text, _DAY_FIRST), _DAY_FIRST, "$3-$2-$1")
-    return reordered.try_cast("date")
+    # Text of any other shape takes the second branch and becomes "--", which is no day.
+    return F.regexp_replace(text, rf"{_DAY_FIRST}|(?s:.+)", "$3-$2-$1").try_cast("date")
 
 
 def iso_time(text: ColumnOrName) -> Column:

@@ -20,5 +20,8 @@ def business_hash(
 
 
 def bucket_of(buckets: int, *columns: ColumnOrName) -> Column:
-    """Assign rows to buckets from 0 by value, so that a retried task assigns them alike."""
-    return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
+    """Assign rows to buckets from 0 by value, so that a retried task assigns them alike.
+
+    The result is declared non-null, which keeps joins on it from adding a check that hashes again.
+    """
+    return F.coalesce(F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int"), F.lit(0))

@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelake.operators.balance import broadcast_if_small
+from ratelake.operators.balance import broadcast_if_small, salted_join
 from ratelake.plans.facts import RATE_BOUNDS, SERIES_KEY
 from ratelake.plans.history import by_date
 from ratelake.plans.market import deposit_rates, with_benchmark
@@ -27,6 +27,7 @@ MIN_HISTORY = 3
 FREAK_FACTOR = 2.5
 WEIGHTS = (0.0, 0.25, 0.5, 0.75, 1.0)
 
+PRODUCT_DAY = ("product_id", "date")
 REGIME = ("has_history", "is_freak")
 
 
@@ -36,9 +37,7 @@ def forecast_inputs(gold: DataFrame, rules: DataFrame) -> DataFrame:
     `rate` is the outcome on that date, if known. Every other column looks only backwards.
     """
     rates = deposit_rates(gold, rules)
-    market = rates.groupBy("product_id", "date").agg(
-        F.percentile_approx("rate", 0.5).alias("market_rate")
-    )
+    market = rates.groupBy(*PRODUCT_DAY).agg(F.percentile_approx("rate", 0.5).alias("market_rate"))
     repriced = ~F.col("rate").eqNullSafe(F.lag("rate").over(by_date()))
     return (
         with_benchmark(rates, gold, rules)
@@ -55,7 +54,7 @@ def forecast_inputs(gold: DataFrame, rules: DataFrame) -> DataFrame:
             f"array_size(recent) >= {MIN_HISTORY} AS has_history",
             "sort_array(recent)[int((array_size(recent) - 1) / 2)] AS own_median",
         )
-        .join(market.hint("rebalance", "product_id", "date"), ["product_id", "date"])
+        .transform(salted_join, market, PRODUCT_DAY, spread_by="entity_id")
         .withColumn("anchor", F.expr("if(has_history, own_median, market_rate)"))
         .selectExpr(
             *SERIES_KEY,

@@ -30,6 +30,19 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(lookup.sparkSession.createDataFrame(fetched, lookup.schema))
 
 
+def salted_join(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str
+) -> DataFrame:
+    """Join rows to a summary of their few, large groups, such as each currency's day.
+
+    Each summary row is repeated once per salt, so the rows of a group meet it in many tasks.
+    """
+    salts = shuffle_partitions(rows.sparkSession)
+    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = rows.withColumn("_salt", bucket_of(salts, spread_by))
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+
+
 def fan_out(documents: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than the cluster has cores.
 

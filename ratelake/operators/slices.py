@@ -56,4 +56,5 @@ class Slices:
             reached = F.get(cuts, passed + step - 1) <= self.axis
             return F.when(reached, passed + step).otherwise(passed)
 
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+        # Were the result nullable, a join on it would add a null check that searches again.
+        return F.coalesce(F.aggregate(F.lit(steps), F.lit(0), advance), F.lit(0))

@@ -26,11 +26,12 @@ def exponential_smoothing(
     """Add `smoothed` and `previous_smoothed` to rows that are unique per key and time.
 
     A key's first row is its own smoothed value; each later one counts with `weight`. Values must
-    be finite and keys not null.
+    be finite, and a row with a null key belongs to no series.
     """
     slice_keys = [*keys, "_slice"]
     decay, gain = F.lit(1 - weight), F.col(value) * weight
-    sliced = rows.withColumn("_slice", slices.index)
+    keyed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    sliced = keyed.withColumn("_slice", slices.index)
     newest_first = Window.partitionBy(*slice_keys).orderBy(F.desc(time))
     steps = (
         sliced.withColumn("_age", F.row_number().over(newest_first) - 1)

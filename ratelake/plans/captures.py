@@ -8,6 +8,7 @@ from ratelake.functions.numbers import DECIMAL_COMMA, DECIMAL_POINT, find_price
 from ratelake.functions.text import normalize_label, remove
 from ratelake.operators.balance import fan_out
 from ratelake.operators.latest import first_row
+from ratelake.operators.parsing import with_parsed
 from ratelake.operators.sequences import with_running_total
 from ratelake.operators.slices import Slices
 from ratelake.plans.extract import extract_pages
@@ -85,7 +86,8 @@ def reparse_comma_prices(frames: DataFrame) -> DataFrame:
     price_text = remove(normalize_label("span.pieces", "tight"), "$")
     return (
         found.select("frame_id", "source", F.posexplode("prices").alias("span_seq", "span"))
-        .select("frame_id", "span_seq", "source", price_text.alias("price_text"))
+        .transform(with_parsed, price_text=price_text)
+        .select("frame_id", "span_seq", "source", "price_text")
         .where(F.col("price_text").contains(","))
         .withColumns(
             {

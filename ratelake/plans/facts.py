@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratelake.functions.dates import iso_day, iso_time
 from ratelake.functions.hashing import business_hash
 from ratelake.operators.latest import dedup_latest
+from ratelake.operators.parsing import with_parsed
 from ratelake.schemas import GOLD_RATES
 from ratelake.sources.lake import REJECTS
 
@@ -39,12 +40,8 @@ RATE_BOUNDS = RateBounds(0.0, 200.0)
 def normalize_staging(silver: DataFrame) -> DataFrame:
     """Give silver the names and types of the fact table, with its snapshot day as `dt`."""
     renamed = {"entity__id": "entity_id", "product__id": "product_id", "date": "raw_date"}
-    return silver.withColumnsRenamed(renamed).withColumns(
-        {
-            "date": iso_day("raw_date"),
-            "ingestion_ts": iso_time("ingestion_ts"),
-            "dt": F.col("snapshot_date").cast("string"),
-        }
+    return with_parsed(silver.withColumnsRenamed(renamed), date=iso_day("raw_date")).withColumns(
+        {"ingestion_ts": iso_time("ingestion_ts"), "dt": F.col("snapshot_date").cast("string")}
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ratelake.functions.dates import utc_day
 from ratelake.functions.paths import key_date, key_date_style, key_layer, key_source
+from ratelake.operators.parsing import with_parsed
 from ratelake.plans.layouts import YIELD_LAYOUT_NAMES
 
 LAYERS = ("raw", "bronze", "silver")
@@ -64,7 +65,7 @@ def lake_backlog(objects: DataFrame, institutions: DataFrame) -> DataFrame:
     )
     return (
         objects.where("size > 0")
-        .withColumns(placed)
+        .transform(with_parsed, **placed)
         .where("snapshot_date IS NOT NULL AND (layer != 'bronze' OR endswith(path, '/data.csv'))")
         .groupBy("source", "snapshot_date")
         .agg(*newest)

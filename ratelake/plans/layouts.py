@@ -129,7 +129,7 @@ def extract_term_rows(lines: Column) -> Reading:
 
 def extract_attr_quotes(prices: Column) -> Reading:
     """Prices keyed by an attribute such as `usd_com`. A currency needs at least one side."""
-    quotes = pivot_sides(prices["value"], prices, BOARD_CURRENCIES, BOARD_SIDES)
+    quotes = pivot_sides(prices["key"], prices, BOARD_CURRENCIES, BOARD_SIDES)
 
     def quote_row(quote: Column) -> Column:
         texts = {side: _whole(quote[side]) for side in BOARD_SIDES}
@@ -252,7 +252,9 @@ TERM_ROWS = Layout(
 )
 
 ATTR_QUOTES = Layout(
-    "attr_quotes", Part("prices", Selector("p", "ndivisa"), text=True), extract_attr_quotes
+    "attr_quotes",
+    Part("prices", Selector("p", "ndivisa"), text=True, keyed=True),
+    extract_attr_quotes,
 )
 
 _TABLE_LINES = Part("lines", Selector("tr"), (Part("cells", Selector("td"), text=True),))

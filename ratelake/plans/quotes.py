@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from ratelake.functions.dates import MICROS_PER_HOUR, micros_between, utc_day
 from ratelake.functions.text import fold
 from ratelake.operators.asof import asof_join, daily_asof_join
-from ratelake.operators.balance import broadcast_if_small
+from ratelake.operators.balance import broadcast_if_small, salted_join
 from ratelake.operators.latest import dedup_latest
+from ratelake.operators.parsing import with_parsed
 from ratelake.operators.quantiles import lower_medians
 from ratelake.operators.sequences import constant_runs
 from ratelake.operators.slices import Slices
@@ -19,7 +20,7 @@ PRICES = ("compra", "venta")
 
 
 def _with_currency(quotes: DataFrame, labels: DataFrame, how: str) -> DataFrame:
-    labelled = quotes.withColumn("label", fold("divisa"))
+    labelled = with_parsed(quotes, label=fold("divisa"))
     return labelled.join(broadcast_if_small(labels), "label", how).drop("label")
 
 
@@ -91,8 +92,9 @@ def best_bank_quotes(quotes: DataFrame, labels: DataFrame) -> DataFrame:
     key = ["currency", "day"]
     closing = closing_quotes(quotes, labels)
     slices = Slices.of_values(quotes.where("venta < double('inf')"), F.col("venta"))
+    medians = lower_medians(closing, key, "venta", "median_venta", slices)
     return (
-        closing.join(lower_medians(closing, key, "venta", "median_venta", slices), key)
+        salted_join(closing, medians, key, spread_by="source")
         .where("venta BETWEEN median_venta / 2 AND median_venta * 2")
         .groupBy(*key)
         .agg(

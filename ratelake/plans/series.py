@@ -10,6 +10,7 @@ from ratelake.functions.dates import day_first, utc_day
 from ratelake.functions.numbers import to_number
 from ratelake.operators.balance import with_group_totals
 from ratelake.operators.latest import dedup_latest
+from ratelake.operators.parsing import with_parsed
 from ratelake.plans.extract import status_code
 from ratelake.sources.series_json import parse_payloads
 from ratelake.workspace import materialize
@@ -80,8 +81,8 @@ def flatten_series(parsed: DataFrame) -> DataFrame:
 
 def flatten_fx_series(parsed: DataFrame) -> DataFrame:
     """Give one row per observation of each answer's first series, with `date` and `valor`."""
-    typed = {"date": day_first("fecha"), "valor": to_number("dato")}
-    return _explode(parsed, _FIRST_SERIES).withColumns(typed)
+    observations = _explode(parsed, _FIRST_SERIES)
+    return with_parsed(observations, date=day_first("fecha"), valor=to_number("dato"))
 
 
 def lookup_series_currency(payloads: DataFrame) -> DataFrame:
@@ -122,8 +123,8 @@ def dated_observations(payloads: DataFrame) -> DataFrame:
     """Return every observation that has a series id, a real day and a numeric value."""
     return (
         flatten_series(parse_payloads(payloads))
-        .withColumns({"date": day_first("fecha"), "value": to_number("dato")})
-        .dropna(subset=["serie_id", "date", "value"])
+        .transform(with_parsed, date=day_first("fecha"), value=to_number("dato"))
+        .where("serie_id IS NOT NULL AND date IS NOT NULL AND value IS NOT NULL")
         .select("source", "serie_id", "date", "value", "payload_id", "fetched_at", "row_seq")
     )
 
@@ -138,18 +139,19 @@ def latest_observation(payloads: DataFrame, as_of: date) -> DataFrame:
 
 def series_revisions(payloads: DataFrame) -> DataFrame:
     """List the observations for which a source published more than one value."""
-    key = ("source", "serie_id", "date")
+    key = ["source", "serie_id", "date"]
+    observations = materialize(dated_observations(payloads))
+    answers = observations.groupBy(*key).agg(F.count_distinct("payload_id").alias("payloads"))
     sighting = F.struct("fetched_at", "payload_id", "row_seq", "value")
     return (
-        dated_observations(payloads)
-        .groupBy(*key)
+        observations.groupBy(*key)
         .agg(
             F.min(sighting).alias("initial"),
             F.max(sighting).alias("final"),
             F.count_distinct("value").alias("versions"),
-            F.count_distinct("payload_id").alias("payloads"),
         )
         .where("versions > 1")
+        .join(answers, key)
         .selectExpr(
             *key,
             "initial.value AS initial_value",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ratelake.functions import ColumnOrName
 from ratelake.functions.arrays import without_first
+from ratelake.operators.parsing import with_parsed
 
 # Whole fields that stand for a missing value.
 MISSING_VALUE_TOKENS = (
@@ -80,7 +81,7 @@ def csv_records(files: DataFrame, names: Sequence[str]) -> DataFrame:
         .withColumn("_header", _fields(F.get("_lines", 0)))
         .withColumn("_positions", F.array(*positions))
         .select("*", F.posexplode(without_first(F.col("_lines"))).alias("row_seq", "_line"))
-        .withColumn("_fields", _fields(F.col("_line")))
+        .transform(with_parsed, _fields=_fields(F.col("_line")))
         .select(*kept, "row_seq", *texts)
         .withColumns({name: null_if_missing(F.col(name)) for name in names})
     )

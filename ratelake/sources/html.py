@@ -9,9 +9,10 @@ import re
 import sys
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence, Sized
 from html import unescape
-from typing import Literal, NamedTuple
+from itertools import islice
+from typing import Any, Literal, NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -37,7 +38,13 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_SELF_CLOSING = ("/", " /", '"/', "'/")
+_SELF_CLOSING = frozenset(["/", " /", "\n/", "\t/", '"/', "'/"])
+
+_MEMO_ENTRIES = 10_000
+_MEMO_KEY_LENGTH = 500
+
+# Results leave Python in small batches, so that the garbage collector has few objects to visit.
+_PAGES_PER_BATCH = 200
 
 
 class Selector(NamedTuple):
@@ -65,8 +72,8 @@ class Selector(NamedTuple):
 class Part(NamedTuple):
     """A named piece of a page: the `first` match or all of them, and the parts to find in each.
 
-    A match becomes a struct of its inner parts. If it is read as `text`, the struct also has its
-    text `pieces` and the `value` of the selector's attribute.
+    A match becomes a struct of its inner parts. With `text` the struct also has the element's
+    text `pieces`, and with `keyed` the value of the selector's attribute as `key`.
     """
 
     name: str
@@ -75,16 +82,47 @@ class Part(NamedTuple):
     axis: Literal["descendant", "child", "later_sibling"] = "descendant"
     first: bool = False
     text: bool = False
+    keyed: bool = False
 
     @property
     def data_type(self) -> T.DataType:
         """The Spark type of what is found for this part."""
         match = T.StructType([T.StructField(part.name, part.data_type) for part in self.parts])
         if self.text:
-            match.add("pieces", T.ArrayType(T.StringType())).add("value", T.StringType())
+            match.add("pieces", T.ArrayType(T.StringType()))
+        if self.keyed:
+            match.add("key", T.StringType())
         return match if self.first else T.ArrayType(match)
 
 
+class _Memo(dict):
+    """A bounded cache of a function of short keys. Sites repeat the same few tags on every page."""
+
+    def __init__(self, compute: Callable[[Any], Any]) -> None:
+        self._compute = compute
+
+    def __missing__(self, key: Sized) -> Any:
+        value = self._compute(key)
+        if len(self) >= _MEMO_ENTRIES:
+            self.clear()
+        if len(key) <= _MEMO_KEY_LENGTH:
+            self[key] = value
+        return value
+
+
+def _parse_attributes(raw: str) -> dict[str, str]:
+    found = {}
+    for name, *value in _ATTRIBUTE.findall(raw):
+        found.setdefault(name.lower(), unescape("".join(value)))
+    if "class" in found:
+        found["class"] = " ".join(found["class"].split())
+    return found
+
+
+_ATTRIBUTES = _Memo(_parse_attributes)
+_ACCEPTED = _Memo(lambda selector: _Memo(lambda raw: selector.accepts(_ATTRIBUTES[raw])))
+
+
 class Page:
     """The elements of one document, each known by the position of its start tag.
 
@@ -93,79 +131,70 @@ class Page:
 
     def __init__(self, body: str) -> None:
         tokens = _MARKUP.split(body)
+        self._texts, self._raw = tokens[0::4], tokens[3::4]
         self.tags = [tag and tag.lower() for tag in tokens[1::4]]
-        self.parents: dict[int, int] = {}
-        self._texts, self._raw_attributes = tokens[0::4], tokens[3::4]
-        self._ends: dict[int, int] = {}
-        self._by_tag: dict[str, list[int]] = defaultdict(list)
-        self._attributes: dict[str, dict[str, str]] = {}
+        self.parents = parents = {}
+        self._ends = ends = [len(self.tags)] * len(self._texts)
+        self._by_tag = by_tag = defaultdict(list)
         self._matches: dict[Selector, list[int]] = {}
         open_elements, awaited = [ROOT], [None]
         for position, tag in enumerate(self.tags):
             if tag is None:
                 continue
             if tag[0] != "/":
-                self.parents[position] = open_elements[-1]
-                self._by_tag[tag].append(position)
-                if tag in VOID_TAGS or self._raw_attributes[position][-2:] in _SELF_CLOSING:
-                    self._ends[position] = position
+                parents[position] = open_elements[-1]
+                by_tag[tag].append(position)
+                if tag in VOID_TAGS or self._raw[position][-2:] in _SELF_CLOSING:
+                    ends[position] = position
                 else:
                     open_elements.append(position)
                     awaited.append("/" + tag)
             elif tag == awaited[-1] or tag in awaited:
-                closed = None
-                while closed != tag:
-                    closed = awaited.pop()
-                    self._ends[open_elements.pop()] = position
+                ends[open_elements.pop()] = position
+                while awaited.pop() != tag:
+                    ends[open_elements.pop()] = position
 
     def attributes(self, element: int) -> Mapping[str, str]:
         """Return an element's decoded attributes, with single spaces between its classes."""
-        raw = self._raw_attributes[element]
-        if raw not in self._attributes:
-            found = self._attributes[raw] = {}
-            for name, *value in _ATTRIBUTE.findall(raw):
-                found.setdefault(name.lower(), unescape("".join(value)))
-            if "class" in found:
-                found["class"] = " ".join(found["class"].split())
-        return self._attributes[raw]
+        return _ATTRIBUTES[self._raw[element]]
 
     def pieces(self, element: int) -> list[str]:
         """Return the decoded texts that lie between the tags and comments inside an element."""
-        texts = self._texts[element + 1 : self._end(element) + 1]
-        return [unescape(text) for text in texts if text]
+        texts = self._texts[element + 1 : self._ends[element] + 1]
+        return [unescape(text) if "&" in text else text for text in texts if text]
 
     def leading_text(self, element: int) -> str:
         """Return the decoded text that directly follows an element's start tag."""
         return unescape(self._texts[element + 1])
 
-    def find(self, part: Part, origin: int = ROOT) -> Iterator[int]:
-        """Yield a part's matches as seen from the element `origin`, in document order."""
-        selector = part.selector
-        if selector not in self._matches:
-            tagged = self._by_tag[selector.tag]
-            self._matches[selector] = [e for e in tagged if selector.accepts(self.attributes(e))]
-        matches = self._matches[selector]
-        is_sibling = part.axis == "later_sibling"
-        scope, start = (self.parents[origin], self._end(origin)) if is_sibling else (origin, origin)
-        for index in range(bisect_right(matches, start), bisect_right(matches, self._end(scope))):
-            if part.axis == "descendant" or self.parents[matches[index]] == scope:
-                yield matches[index]
-                if part.first:
-                    return
+    def find(self, part: Part, origin: int = ROOT) -> list[int]:
+        """List a part's matches as seen from the element `origin`, in document order."""
+        matches = self._matches.get(part.selector)
+        if matches is None:
+            accepted, tagged = _ACCEPTED[part.selector], self._by_tag[part.selector.tag]
+            matches = self._matches[part.selector] = [e for e in tagged if accepted[self._raw[e]]]
+        scope = after = origin
+        if part.axis == "later_sibling":
+            scope, after = self.parents[origin], self._ends[origin]
+        inside = range(bisect_right(matches, after), bisect_right(matches, self._ends[scope]))
+        found = map(matches.__getitem__, inside)
+        if part.axis != "descendant":
+            found = (element for element in found if self.parents[element] == scope)
+        return list(islice(found, 1) if part.first else found)
 
     def select(self, part: Part, origin: int = ROOT) -> dict | list[dict] | None:
         """Return what is found for a part, shaped like its `data_type`."""
         found = []
         for element in self.find(part, origin):
-            match = {inner.name: self.select(inner, element) for inner in part.parts}
-            if part.text:
-                match["pieces"] = self.pieces(element)
-                match["value"] = self.attributes(element).get(part.selector.attribute)
+            match = {"pieces": self.pieces(element)} if part.text else {}
+            if part.keyed:
+                match["key"] = self.attributes(element).get(part.selector.attribute)
+            for inner in part.parts:
+                match[inner.name] = self.select(inner, element)
+            if part.first:
+                return match
             found.append(match)
-        return next(iter(found), None) if part.first else found
-
-    def _end(self, element: int) -> int:
-        return self._ends.get(element, len(self.tags))
+        return None if part.first else found
 
 
 def map_pages(
@@ -183,10 +212,12 @@ def map_pages(
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            inputs = zip(*(batch[name].to_pylist() for name in ("body", *arguments)))
-            results = [read(Page(body), *values) if body else None for body, *values in inputs]
-            columns = [*batch.select(kept_names).columns, pa.array(results, result_type)]
-            yield pa.record_batch(columns, names=[*kept_names, result_name])
+            for start in range(0, len(batch), _PAGES_PER_BATCH):
+                pages = batch.slice(start, _PAGES_PER_BATCH)
+                inputs = zip(*(pages[name].to_pylist() for name in ("body", *arguments)))
+                results = [read(Page(body), *values) if body else None for body, *values in inputs]
+                columns = [*pages.select(kept_names).columns, pa.array(results, result_type)]
+                yield pa.record_batch(columns, names=[*kept_names, result_name])
 
     return documents.mapInArrow(read_batches, T.StructType([*kept, result]))
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratelake.operators.parsing import with_parsed
+
 SERIES_SCHEMA = (
     "array<struct<idSerie string, titulo string, datos array<struct<fecha string, dato string>>>>"
 )
@@ -20,7 +22,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     is_object = F.expr("array_size(_frame) = 2 AND get(_frame, 1)._end")
     is_other_value = F.array_size(F.from_json(framed, "array<string>", _STRICT_JSON)).eqNullSafe(2)
     return (
-        payloads.withColumn("_frame", F.from_json(framed, frame_schema, _STRICT_JSON))
+        with_parsed(payloads, _frame=F.from_json(framed, frame_schema, _STRICT_JSON))
         .withColumns(
             {
                 "series": F.when(is_object, F.expr("_frame[0].bmx.series")),
