@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratelake.plans import facts
 from ratelake.sources.catalog import TableName, register_table
-from ratelake.sources.lake import SILVER, gold_table, rejects_table
+from ratelake.sources.lake import gold_table, read_silver, rejects_table
 from ratelake.sources.lake_table import LakeTable, distinct_texts
 from ratelake.sources.legacy_silver import read_silver_days
 from ratelake.workspace import run_together
@@ -34,8 +34,7 @@ def build_gold_day(
     if legacy_silver:
         silver = read_silver_days(spark, silver_path, [run_day])
     else:
-        staged = spark.read.schema(SILVER).parquet(silver_path)
-        silver = staged.where(F.col("snapshot_date") == run_day)
+        silver = read_silver(spark, silver_path).where(F.col("snapshot_date") == run_day)
     if silver.isEmpty():
         raise FileNotFoundError(f"No silver under {silver_path} for {run_day}")
     write_gold(silver, gold_path, name, [run_day.isoformat()], mode)

@@ -9,6 +9,7 @@ from ratelake.functions import ColumnOrName
 from ratelake.functions.hashing import bucket_of
 
 MAX_BROADCAST_ROWS = 50_000
+MAX_SUMMARY_COPIES = 1_024
 
 Total = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
 
@@ -37,7 +38,7 @@ def salted_join(
 
     Each summary row is repeated once per salt, so the rows of a group meet it in many tasks.
     """
-    salts = shuffle_partitions(rows.sparkSession)
+    salts = min(shuffle_partitions(rows.sparkSession), MAX_SUMMARY_COPIES)
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     salted = rows.withColumn("_salt", bucket_of(salts, spread_by))
     return salted.join(copies, [*keys, "_salt"]).drop("_salt")

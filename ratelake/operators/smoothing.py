@@ -42,7 +42,7 @@ def exponential_smoothing(
             F.pow(decay, F.count("*")).alias("_decay"),
             F.sum(gain * F.pow(decay, "_age")).alias("_gain"),
         )
-        .withColumn("_begins", F.min("_begins").over(Window.partitionBy(*keys)))
+        .withColumn("_begins", F.min("_begins").over(Window.partitionBy(*keys).orderBy("_slice")))
     )
     seeds = _with_state(steps, keys, "_slice", F.col("_first"), F.col("_decay"), F.col("_gain"))
     seeded = sliced.join(seeds.selectExpr(*slice_keys, "_begins", "_state AS _seed"), slice_keys)

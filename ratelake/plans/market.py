@@ -1,15 +1,16 @@
 """Deposit yields compared across institutions and with treasury bills."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelake.operators.asof import daily_asof_join
 from ratelake.operators.balance import broadcast_if_small, with_group_totals
 from ratelake.operators.components import connected_components
 from ratelake.operators.latest import top_rows
-from ratelake.operators.quantiles import exact_quantiles
+from ratelake.operators.quantiles import exact_quantiles, lower_median
 from ratelake.operators.slices import Slices
 from ratelake.plans.facts import BUSINESS_KEY, current_facts
+from ratelake.plans.layouts import BILL_LAYOUT_NAME
 from ratelake.plans.products import bill_products, deposit_products
 from ratelake.workspace import materialize
 
@@ -48,6 +49,57 @@ def market_yield_curve(gold: DataFrame, rules: DataFrame) -> DataFrame:
     return sizes.join(exact_quantiles(offers, TERM_DAY, "rate", quartiles, slices), list(TERM_DAY))
 
 
+def _tiered_offers(gold: DataFrame, rules: DataFrame) -> DataFrame:
+    """Return each entity's best `standard` and `premium` rate for each term on each day."""
+    is_premium = F.isnotnull("extra_needle").alias("is_premium")
+    tiers = rules.where(F.col("layout") != BILL_LAYOUT_NAME)
+    return (
+        current_facts(gold)
+        .join(broadcast_if_small(tiers.select("product_id", "term_days", is_premium)), "product_id")
+        .groupBy("entity_id", *TERM_DAY)
+        .agg(
+            F.expr("max(rate) FILTER (WHERE NOT is_premium) AS standard"),
+            F.expr("max(rate) FILTER (WHERE is_premium) AS premium"),
+        )
+    )
+
+
+def premium_tier_uplift(gold: DataFrame, rules: DataFrame) -> DataFrame:
+    """Tell per entity, term and month what the premium tier adds, and how often it adds nothing."""
+    return (
+        _tiered_offers(gold, rules)
+        .where("standard IS NOT NULL AND premium IS NOT NULL")
+        .groupBy("entity_id", "term_days", F.trunc("date", "month").alias("month"))
+        .agg(
+            F.count("*").alias("days"),
+            lower_median("premium - standard").alias("median_uplift"),
+            F.expr("count_if(premium <= standard) AS days_without_uplift"),
+        )
+    )
+
+
+def term_inversions(gold: DataFrame, rules: DataFrame) -> DataFrame:
+    """List standard offers that lock money up for longer yet pay less than a shorter term does.
+
+    Each is shown with the entity's best shorter offer of that day, the shortest one on a tie.
+    """
+    by_term = Window.partitionBy("date", "entity_id").orderBy("term_days")
+    offer = F.struct("standard", -F.col("term_days"), "term_days")
+    return (
+        _tiered_offers(gold, rules)
+        .withColumn("best", F.max(offer).over(by_term.rowsBetween(Window.unboundedPreceding, -1)))
+        .where("standard < best.standard")
+        .selectExpr(
+            "date",
+            "entity_id",
+            "term_days",
+            "standard AS rate",
+            "best.term_days AS shorter_term_days",
+            "best.standard AS shorter_rate",
+        )
+    )
+
+
 def nearest_bills(rules: DataFrame) -> DataFrame:
     """Pair each deposit product with the bill of the nearest term, the shorter one on a tie."""
     one_per_term = bill_products(rules).groupBy("term_days").agg(F.min("product_id").alias("id"))

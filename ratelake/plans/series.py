@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ratelake.functions.dates import day_first, utc_day
 from ratelake.functions.numbers import to_number
-from ratelake.operators.balance import with_group_totals
+from ratelake.operators.balance import salted_join, with_group_totals
 from ratelake.operators.latest import dedup_latest
 from ratelake.operators.parsing import with_parsed
 from ratelake.plans.extract import status_code
@@ -20,8 +20,9 @@ BILL_FEED = "cetes"
 # The official exchange-rate series and their currencies.
 FX_SERIES = {"SF43718": "USD", "SF46410": "EUR", "SF46407": "GBP", "SF46406": "JPY"}
 
-_FIRST_SERIES = "get(series, 0).datos"
-_ALL_SERIES = """flatten(transform(series, s -> transform(
+# The observations of an answer's first series, and those of all its series in the order written.
+FIRST_OBSERVATIONS = "get(series, 0).datos"
+ALL_OBSERVATIONS = """flatten(transform(series, s -> transform(
     coalesce(s.datos, array()),
     d -> struct(s.idSerie AS serie_id, s.titulo AS titulo, d.fecha AS fecha, d.dato AS dato))))"""
 
@@ -35,7 +36,7 @@ def payload_outcomes(payloads: DataFrame) -> DataFrame:
         f"""bigint(coalesce(if(
             feed = '{BILL_FEED}',
             array_size(flatten(array_compact(series.datos))),
-            array_size({_FIRST_SERIES})), 0))"""
+            array_size({FIRST_OBSERVATIONS})), 0))"""
     )
     reason = F.expr(
         """CASE WHEN NOT has_body THEN 'no_input'
@@ -76,12 +77,12 @@ def _explode(parsed: DataFrame, observations: str) -> DataFrame:
 
 def flatten_series(parsed: DataFrame) -> DataFrame:
     """Give one row per observation of every series, with the body's own `serie_id`."""
-    return _explode(parsed.drop("serie_id"), _ALL_SERIES)
+    return _explode(parsed.drop("serie_id"), ALL_OBSERVATIONS)
 
 
 def flatten_fx_series(parsed: DataFrame) -> DataFrame:
     """Give one row per observation of each answer's first series, with `date` and `valor`."""
-    observations = _explode(parsed, _FIRST_SERIES)
+    observations = _explode(parsed, FIRST_OBSERVATIONS)
     return with_parsed(observations, date=day_first("fecha"), valor=to_number("dato"))
 
 
@@ -164,6 +165,28 @@ def series_revisions(payloads: DataFrame) -> DataFrame:
     )
 
 
+def mirror_disagreements(payloads: DataFrame) -> DataFrame:
+    """List the sources whose last value of an observation differs from what most sources have.
+
+    Such a source missed a revision or garbled a figure. Of equally common values, the one
+    fetched last is the consensus.
+    """
+    key = ["serie_id", "date"]
+    order = ["fetched_at", "payload_id", "row_seq", "value"]
+    held = dedup_latest(dated_observations(payloads), ["source", *key], order)
+    votes = held.groupBy(*key, F.col("value").alias("consensus")).agg(
+        F.count("*").alias("agreeing"), F.max("fetched_at").alias("confirmed_at")
+    )
+    consensus = dedup_latest(
+        votes, key, ["agreeing", "confirmed_at", "consensus"], sources=F.sum("agreeing")
+    )
+    return (
+        salted_join(held, consensus, key, spread_by="source")
+        .where("value != consensus")
+        .select("source", *key, "value", "fetched_at", "consensus", "agreeing", "sources")
+    )
+
+
 def official_fixings(payloads: DataFrame) -> DataFrame:
     """Return the last fetched positive `fixing` of each `currency` and `fixing_date`."""
     fixings = (

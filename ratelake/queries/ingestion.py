@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.jobs import archive, clean, load_series, scrape
-from ratelake.plans import captures, conform, drift, extract, inventory, layouts, series
+from ratelake.plans import captures, conform, delivery, drift, extract, inventory, layouts, series
 from ratelake.queries.destinations import new_lake
 from ratelake.sources.tables import read_table, read_tables
 
@@ -44,27 +44,25 @@ def _scraped_yields(
 
 def scrape_attr_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write buy and sell rows from boards that key prices by an attribute; archive the pages."""
-    quotes = _scraped_quotes(spark, data_dir, layouts.ATTR_QUOTES, "board_quotes")
+    quotes = _scraped_quotes(spark, data_dir, layouts.ATTR_QUOTES)
     return quotes.select("doc_id", "row_seq", *_QUOTE)
 
 
 def scrape_transposed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write buy and sell rows from tables with a column per currency; archive the pages."""
-    quotes = _scraped_quotes(spark, data_dir, layouts.TRANSPOSED_TABLE, "board_quotes")
+    quotes = _scraped_quotes(spark, data_dir, layouts.TRANSPOSED_TABLE)
     return quotes.select("doc_id", "row_seq", *_QUOTE)
 
 
 def scrape_pair_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the mid-market pair shown on each converter page; archive the pages."""
     pair = ("base_currency", "quote_currency", "exchange_rate")
-    quotes = _scraped_quotes(spark, data_dir, layouts.PAIR_QUOTE, "pair_quotes")
+    quotes = _scraped_quotes(spark, data_dir, layouts.PAIR_QUOTE)
     return quotes.select("doc_id", "source", *pair, "source_url", "fetched_at")
 
 
-def _scraped_quotes(
-    spark: SparkSession, data_dir: str, layout: layouts.Layout, feed: str
-) -> DataFrame:
-    lake = new_lake(spark)
+def _scraped_quotes(spark: SparkSession, data_dir: str, layout: layouts.Layout) -> DataFrame:
+    lake, feed = new_lake(spark), layouts.QUOTE_FEEDS[layout]
     scrape.scrape_quote_pages(read_table(spark, data_dir, "page_snapshots"), lake, layout, feed)
     return lake.bronze_feed(feed).read()
 
@@ -102,6 +100,12 @@ def load_fx_series_month_to_date(
     return lake.bronze_feed("fx_month").read().select(*_FX_ROW)
 
 
+def render_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the name and text of one CSV file per yield page and bill answer, for delivery."""
+    pages, payloads = read_tables(spark, data_dir, "page_snapshots", "series_payloads")
+    return delivery.yield_files(pages).union(delivery.bill_files(payloads))
+
+
 def clean_yields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver from the newest yield file of each source and day."""
     lake = new_lake(spark)
@@ -199,3 +203,8 @@ def latest_observation(
 def series_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find official observations whose value changed between fetches."""
     return series.series_revisions(read_table(spark, data_dir, "series_payloads"))
+
+
+def mirror_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find sources whose official figures differ from what most other sources publish."""
+    return series.mirror_disagreements(read_table(spark, data_dir, "series_payloads"))

@@ -58,6 +58,18 @@ SELECT source, serie_id, date,
        count(DISTINCT value) AS versions, count(DISTINCT payload_id) AS payloads
 FROM published GROUP BY source, serie_id, date HAVING versions > 1"""
 
+MIRROR_DISAGREEMENTS = f"""WITH {_PUBLISHED},
+held AS (
+    SELECT * FROM published
+    {greatest_per("source, serie_id, date", "fetched_at", "payload_id", "row_seq")}),
+backed AS (SELECT *, count(*) OVER (PARTITION BY serie_id, date, value) AS backers FROM held)
+SELECT source, serie_id, date, value, fetched_at,
+       first(value) OVER ballot AS consensus, first(backers) OVER ballot AS agreeing,
+       count(*) OVER (PARTITION BY serie_id, date) AS sources
+FROM backed
+WINDOW ballot AS (PARTITION BY serie_id, date ORDER BY backers DESC, fetched_at DESC, value DESC)
+QUALIFY value != consensus"""
+
 ARCHIVE_SNAPSHOTS = """WITH items AS (
     SELECT 'page' AS kind, doc_id AS item_id, source, snapshot_date,
            make_timestamp(epoch_us(fetched_at)) AS fetched_at, body

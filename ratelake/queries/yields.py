@@ -44,6 +44,16 @@ def spread_over_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.spread_over_bills(*read_tables(spark, data_dir, "gold_rates", "product_rules"))
 
 
+def premium_tier_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell what each institution's premium tier adds to its standard rate, per term and month."""
+    return market.premium_tier_uplift(*read_tables(spark, data_dir, "gold_rates", "product_rules"))
+
+
+def term_inversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find offers that pay less than a shorter term of the same institution."""
+    return market.term_inversions(*read_tables(spark, data_dir, "gold_rates", "product_rules"))
+
+
 def shared_rate_sheet_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group institutions that publish identical rate sheets, directly or through others."""
     return market.shared_rate_sheet_groups(read_table(spark, data_dir, "gold_rates"))

@@ -55,6 +55,26 @@ SELECT date, term_days, count(*) AS offers, count(DISTINCT entity_id) AS entitie
        quantile_cont(rate, 0.75) AS q3
 FROM deposits GROUP BY date, term_days"""
 
+_TIERS = f"""{DEPOSITS},
+tiers AS (
+    SELECT date, entity_id, d.term_days, extra_needle IS NOT NULL AS is_premium, max(rate) AS rate
+    FROM deposits d JOIN product_rules USING (product_id) GROUP BY ALL)"""
+
+PREMIUM_TIER_UPLIFT = f"""WITH {_TIERS}
+SELECT entity_id, term_days, date_trunc('month', date)::DATE AS month, count(*) AS days,
+       quantile_disc(high.rate - low.rate, 0.5) AS median_uplift,
+       count(*) FILTER (high.rate <= low.rate) AS days_without_uplift
+FROM tiers low JOIN tiers high USING (date, entity_id, term_days)
+WHERE high.is_premium AND NOT low.is_premium GROUP BY ALL"""
+
+TERM_INVERSIONS = f"""WITH {_TIERS}
+SELECT date, entity_id, longer.term_days, longer.rate,
+       first(shorter.term_days ORDER BY shorter.rate DESC, shorter.term_days) AS shorter_term_days,
+       max(shorter.rate) AS shorter_rate
+FROM tiers longer JOIN tiers shorter USING (date, entity_id, is_premium)
+WHERE NOT is_premium AND shorter.term_days < longer.term_days AND shorter.rate > longer.rate
+GROUP BY ALL"""
+
 AUCTIONS = """auctions AS (
     SELECT product_id AS bill, date AS bill_date, arg_min(rate, entity_id) AS bill_rate
     FROM facts GROUP BY product_id, date)"""

@@ -34,31 +34,34 @@ def register_table(
 ) -> None:
     """Create the database and external table if absent, and make written partitions visible.
 
-    A job that knows what it wrote passes `partitions`; otherwise all folders are discovered.
+    A job that knows what it wrote passes `partitions`, which spares an existing table a listing
+    of all its folders.
     """
     spark = table.spark
-    _create_if_absent(table, name)
-    if partitions is None:
+    is_new = _create_if_absent(table, name)
+    written = table.partitions(None if is_new else partitions)
+    if written and (is_new or partitions is None):
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    elif written := table.partitions(partitions):
+    elif written:
         column = _identifier(table.partition)
         added = " ".join(f"PARTITION ({column} = {_literal(value)})" for value in written)
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
     spark.catalog.refreshTable(str(name))
 
 
-def _create_if_absent(table: LakeTable, name: TableName) -> None:
+def _create_if_absent(table: LakeTable, name: TableName) -> bool:
     spark = table.spark
     location = files.qualified(spark, table.path)
     placement = f"LOCATION {_literal(name.database_location)}" if name.database_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name.database)} {placement}")
     if spark.catalog.tableExists(str(name)):
         _check_location(table, name, location)
-        return
+        return False
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(table.schema)}) USING parquet "
         f"PARTITIONED BY ({_identifier(table.partition)}) LOCATION {_literal(location)}"
     )
+    return True
 
 
 def _column_list(schema: StructType) -> str:

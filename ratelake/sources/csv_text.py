@@ -1,4 +1,4 @@
-"""Records of CSV files that are held in a text column.
+"""CSV files that are held in a text column.
 
 Spark's CSV source binds every file to one column order and does not number records. Here each
 file binds by its own header and keeps its order, still with built-in expressions only.
@@ -59,6 +59,23 @@ def null_if_missing(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_VALUE_TOKENS), field)
 
 
+def csv_line(*fields: Column) -> Column:
+    """Write fields as one record, quoting those that need it. Null becomes an empty field."""
+
+    def written(field: Column) -> Column:
+        text = F.coalesce(field.cast("string"), F.lit(""))
+        quoted = F.format_string('"%s"', F.replace(text, F.lit('"'), F.lit('""')))
+        return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
+
+    return F.concat_ws(",", *map(written, fields))
+
+
+def csv_file(header: Sequence[str], lines: Column, line_end: str, prefix: str = "") -> Column:
+    """Join a header and a list of records into the text of a file."""
+    first_line = prefix + ",".join(header) + line_end
+    return F.concat(F.lit(first_line), F.array_join(lines, line_end), F.lit(line_end))
+
+
 def record_count(content: ColumnOrName) -> Column:
     """Count a file's records, which exclude the header and empty lines."""
     return F.greatest(F.array_size(_lines(content)) - 1, F.lit(0)).cast("bigint")

@@ -110,10 +110,18 @@ class _Memo(dict):
         return value
 
 
+def _decode(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # A numeric entity with more digits than Python converts must not fail the whole job.
+        return text
+
+
 def _parse_attributes(raw: str) -> dict[str, str]:
     found = {}
     for name, *value in _ATTRIBUTE.findall(raw):
-        found.setdefault(name.lower(), unescape("".join(value)))
+        found.setdefault(name.lower(), _decode("".join(value)))
     if "class" in found:
         found["class"] = " ".join(found["class"].split())
     return found
@@ -161,11 +169,11 @@ class Page:
     def pieces(self, element: int) -> list[str]:
         """Return the decoded texts that lie between the tags and comments inside an element."""
         texts = self._texts[element + 1 : self._ends[element] + 1]
-        return [unescape(text) if "&" in text else text for text in texts if text]
+        return [_decode(text) if "&" in text else text for text in texts if text]
 
     def leading_text(self, element: int) -> str:
         """Return the decoded text that directly follows an element's start tag."""
-        return unescape(self._texts[element + 1])
+        return _decode(self._texts[element + 1])
 
     def find(self, part: Part, origin: int = ROOT) -> list[int]:
         """List a part's matches as seen from the element `origin`, in document order."""

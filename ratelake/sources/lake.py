@@ -115,6 +115,11 @@ JUDGED_QUOTES = columns(
 )
 
 
+def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
+    """Read silver Parquet, whether its snapshot day is a column or a partition folder."""
+    return spark.read.schema(SILVER).parquet(silver_path)
+
+
 def gold_table(spark: SparkSession, gold_path: str) -> LakeTable:
     """The fact table, by load day."""
     order = ("entity_id", "product_id")

@@ -32,6 +32,7 @@ class FileFormat:
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timeZone": "UTC",
@@ -139,11 +140,11 @@ class LakeTable:
     ) -> None:
         """Replace `partitions` with `change` of their stored rows, surviving a stop at any point.
 
-        A change that must not be repeated, such as adding to counts, passes a name as `once`; a
-        second update under that name does nothing.
+        A change that must not be repeated, such as adding to counts, passes a name as `once`. The
+        table remembers the last such name, and retrying under it does nothing.
         """
         self.recover()
-        if once and files.exists(self.spark, self._receipt(once)):
+        if once and files.read_note(self.spark, self._applied_note) == once:
             return
         if not once and not self.partitions():
             self._overwrite(change(self.read()), stored=[])
@@ -172,7 +173,7 @@ class LakeTable:
         rows = staged.where(F.col(self.partition).cast("string").isin(pending["partitions"]))
         self._overwrite(rows, self.partitions(pending["partitions"]))
         if pending["once"]:
-            files.write_note(self.spark, self._receipt(pending["once"]))
+            files.write_note(self.spark, self._applied_note, pending["once"])
         files.write_note(self.spark, self._pending_note, "")
 
     def _values(self, partitions: Partitions) -> list[str]:
@@ -184,8 +185,9 @@ class LakeTable:
     def _pending_note(self) -> str:
         return f"{self.path}/_pending"
 
-    def _receipt(self, name: str) -> str:
-        return f"{self.path}/_applied/{name}"
+    @property
+    def _applied_note(self) -> str:
+        return f"{self.path}/_applied"
 
     def _overwrite(self, rows: DataFrame, stored: Sequence[str]) -> None:
         """Overwrite the partitions that `rows` reach, then empty the rest of `stored`.

@@ -40,7 +40,7 @@ def read_snapshots(
     """Read each UTF-8 file under `root`, at any depth, as one row; `.gz` files are unpacked.
 
     Returns `path`, `source`, `snapshot_date`, `packed`, `modified_at` and `body`, for paths such
-    as `html/<source>/<day>/<name>`.
+    as `html/<source>/<day>/<name>`. Bytes that are not UTF-8 become replacement characters.
     """
     reader = spark.readStream if streaming else spark.read
     texts = reader.text(
@@ -48,7 +48,7 @@ def read_snapshots(
     ).select(
         relative_path(spark, root).alias("path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("body"),
+        F.make_valid_utf8("value").alias("body"),
     )
     return texts.select(
         "path",

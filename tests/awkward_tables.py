@@ -11,7 +11,7 @@ import random
 from datetime import timedelta
 
 from tests import markup
-from tests.support import at, day
+from tests.support import at, day, pair_quote
 
 SOURCES = {
     "alfa": ("column_chart", 2),
@@ -344,26 +344,15 @@ def _bank_quote(rng: random.Random) -> dict:
     }
 
 
-def _pair(source: str, base: str, quote: str, rate: float, hours: float) -> dict:
-    return {
-        "source": source,
-        "base_currency": base,
-        "quote_currency": quote,
-        "exchange_rate": rate,
-        "source_url": "https://a.example",
-        "fetched_at": at(hours),
-    }
-
-
 def _pair_quote(rng: random.Random) -> dict:
     codes = ["USD", "USD", "MXN", "MXN", "EUR", "JPY", "AAA", "ZZZ", "CAD", "NOK"]
     base, quote = ("USD", "MXN") if rng.random() < 0.3 else rng.choices(codes, k=2)
     source = rng.choice(["par", "par", "par", "otro", "raro"])
     hours = rng.choice([-30, -1, 0, 0.5, 0.999, 1, 24, 48, 49, 120])
-    return _pair(source, base, quote, rng.choice([0.0, 0.05, 1.1, 18.0, 18.25, 198.0]), hours)
+    return pair_quote(hours, rng.choice([0.0, 0.05, 1.1, 18.0, 18.25, 198.0]), base, quote, source)
 
 
 def _long_route() -> list[dict]:
     route = ["MXN", *(f"Q{letter}Q" for letter in "JIHGFEDCBA")]
     links = [*zip(route, route[1:]), ("XXA", "XXB")]
-    return [_pair("cadena", base, quote, 1.5, 0) for base, quote in links]
+    return [pair_quote(0, 1.5, base, quote, "cadena") for base, quote in links]

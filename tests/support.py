@@ -1,17 +1,22 @@
 """Building small tables and comparing results regardless of row order."""
 
+import itertools
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ratelake.schemas import INPUT_TABLES
+from ratelake.sources.lake_table import LakeTable
 
 
 def day(offset: int = 0) -> date:
@@ -39,6 +44,48 @@ def silver_row(offset: int = 0, **changes: object) -> dict:
     }
 
 
+def page(number: int, body: str | None, **changes: object) -> dict:
+    """A page of 1 June, stored and fetched `number` hours into the day."""
+    return {
+        "doc_id": number,
+        "source": "cobre",
+        "layout": "term_rows",
+        "path": f"html/cobre/2025-06-01/{number}.html",
+        "snapshot_date": day(0),
+        "modified_at": at(number),
+        "fetched_at": at(number),
+        "source_url": "https://a.example",
+        "body": body,
+        **changes,
+    }
+
+
+def bronze_file(number: int, source: str, *products: str) -> dict:
+    """A yield file of 1 June, stored `number` hours into the day."""
+    records = "".join(f"{product},8.5,2025-06-01T01:00:00\n" for product in products)
+    return {
+        "file_id": number,
+        "source": source,
+        "path": f"{source}/2025-06-01/data.csv",
+        "modified_at": at(number),
+        "content": f"producto,tasa_anual_fija,fetched_at\n{records}",
+    }
+
+
+def bank_quote(hours: float, **changes: object) -> dict:
+    """A usable dollar quote."""
+    origin = {"source": "tabla", "fetched_at": at(hours), "source_url": "https://a.example"}
+    return {**origin, "divisa": "USD", "compra": 17.0, "venta": 20.0, **changes}
+
+
+def pair_quote(
+    hours: float, rate: float, base: str = "USD", quote: str = "MXN", source: str = "par"
+) -> dict:
+    """A mid-market quote."""
+    origin = {"source": source, "fetched_at": at(hours), "source_url": "https://a.example"}
+    return {**origin, "base_currency": base, "quote_currency": quote, "exchange_rate": rate}
+
+
 def arrow_table(table: str, rows: Sequence[Mapping]) -> pa.Table:
     """Rows under an input table's schema; columns left out are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_TABLES[table]))
@@ -63,6 +110,26 @@ def load_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def data_files(folder: str) -> set[Path]:
+    """The files that Spark wrote under a folder; each write gives them new names."""
+    return set(Path(folder).rglob("part-*"))
+
+
+@contextmanager
+def stop_while_publishing(after: int = 0) -> Iterator[None]:
+    """Let `after` overwrites pass, then die in the worst way: old rows gone, new ones not there."""
+    overwrite, calls = LakeTable._overwrite, itertools.count()
+
+    def fail(table: LakeTable, rows: DataFrame, stored: Sequence[str]) -> None:
+        if next(calls) < after:
+            return overwrite(table, rows, stored)
+        overwrite(table, rows.limit(0), stored[:1])
+        raise OSError("stopped by the test")
+
+    with patch.object(LakeTable, "_overwrite", fail), pytest.raises(Exception, match="by the test"):
+        yield
+
+
 def run_sql(data_dir: str, sql: str) -> list[dict]:
     """Run DuckDB over the input tables of a data folder."""
     with duckdb.connect() as connection:
