@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ratelake.jobs import clean, gold, load_series, maintenance, marts, raw_to_gold, scrape
 from ratelake.plans import layouts
+from ratelake.plans.inventory import snapshot_inventory
 from ratelake.queries import currencies, fact_table, ingestion, models, yields
 from ratelake.session import build_session
 from ratelake.sources.catalog import TableName, register_table
@@ -32,6 +33,7 @@ OPTIONS = {
     "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "stream": {"choices": list(STREAMS), "help": "the table to keep current"},
     "feed": {"choices": ["cetes", "fx_daily", "fx_month"], "help": "the answers to load"},
+    "folder": {"help": "root of the files to list"},
     "--data": {"required": True, "help": "folder of input tables"},
     "--lake": {"required": True, "help": "root folder of the lake"},
     "--landing": {"help": "read loose files under this folder instead of the input table"},
@@ -63,6 +65,13 @@ def _show_totals(report: DataFrame, by: str) -> None:
     report.groupBy(by).agg(*totals).orderBy(by).show(truncate=False)
 
 
+def _deliver(result: DataFrame, args: Args) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
 def run_scrape(spark: SparkSession, args: Args) -> None:
     """Extract stored pages of every layout into bronze."""
     if args.landing:
@@ -152,7 +161,7 @@ def run_quotes(spark: SparkSession, args: Args) -> None:
     """Check bank quotes into the quote table and its quarantine."""
     lake = Lake(spark, args.lake)
     marts.conform_quotes(*read_tables(spark, args.data, "bank_quotes", "currency_labels"), lake)
-    lake.quotes.read().union(lake.rejected_quotes.read()).groupBy("verdict").count().show()
+    lake.quotes.read().unionByName(lake.rejected_quotes.read()).groupBy("verdict").count().show()
 
 
 def run_stream(spark: SparkSession, args: Args) -> None:
@@ -165,13 +174,14 @@ def run_stream(spark: SparkSession, args: Args) -> None:
         drain(writer)
 
 
+def run_inventory(spark: SparkSession, args: Args) -> None:
+    """List the files under a folder with their layer, source, size and snapshot day."""
+    _deliver(snapshot_inventory(list_objects(spark, args.folder)), args)
+
+
 def run_query(spark: SparkSession, args: Args) -> None:
     """Run a report, model or trial of a job over the input tables."""
-    result = QUERIES[args.query](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    _deliver(QUERIES[args.query](spark, args.data), args)
 
 
 _CATALOG = ("--database", "--table")
@@ -189,6 +199,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], None], Sequence[str]]]
     "marts": (run_marts, ["--lake"]),
     "conform-quotes": (run_quotes, ["--data", "--lake"]),
     "stream": (run_stream, ["stream", "--data", "--lake", *_CATALOG, "--every", "--max-files"]),
+    "inventory": (run_inventory, ["folder", "--output"]),
     "query": (run_query, ["query", "--data", "--output"]),
 }
 

@@ -54,8 +54,10 @@ def _load_fx(
     end: Column | date | None,
 ) -> LoadReport:
     wanted = series.lookup_series_currency(payloads.where(F.col("feed") == feed))
-    with cached(series.payload_outcomes(wanted)) as outcomes:
-        judged = series.union_series(outcomes, on_error)
+    with (
+        cached(series.payload_outcomes(wanted)) as outcomes,
+        cached(series.union_series(outcomes, on_error)) as judged,
+    ):
         observations = series.flatten_fx_series(judged.where("accepted"))
         return _write(judged, series.series_in_range(observations, start, end), lake, feed)
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ratelake.functions.dates import utc_day
-from ratelake.operators.latest import dedup_latest
 from ratelake.plans import facts
 from ratelake.plans.facts import BUSINESS_KEY, RECENCY, SERIES_KEY
 from ratelake.plans.history import rate_history_intervals
@@ -24,7 +23,7 @@ def current_rates_table(spark: SparkSession, path: str) -> LakeTable:
 
 def seed_current_rates(gold: DataFrame, target: LakeTable) -> None:
     """Fill the table of current rates from an append-only fact table."""
-    target.replace(dedup_latest(gold, BUSINESS_KEY, RECENCY), gold)
+    target.replace(facts.most_recent(gold), gold)
 
 
 def upsert_rates(silver: DataFrame, target: LakeTable) -> DataFrame:
@@ -34,14 +33,14 @@ def upsert_rates(silver: DataFrame, target: LakeTable) -> DataFrame:
     """
     target.recover()
     staged = new_folder(target.spark, "merged")
-    with cached(dedup_latest(facts.valid_rates(silver), BUSINESS_KEY, RECENCY)) as incoming:
+    with cached(facts.most_recent(facts.valid_rates(silver))) as incoming:
         touched = target.partitions(incoming)
         untouched = set(target.partitions()).difference(touched)
         merged = materialize(facts.merge_rates(target.read(touched), incoming), staged)
     if changed := distinct_texts(merged.where("action != 'kept'"), "date"):
         target.publish(staged, changed)
     nothing_new = no_rows(target.spark, CURRENT_RATES)
-    return merged.union(facts.merge_rates(target.read(untouched), nothing_new))
+    return merged.unionByName(facts.merge_rates(target.read(untouched), nothing_new))
 
 
 def write_rate_history(gold: DataFrame, path: str) -> DataFrame:

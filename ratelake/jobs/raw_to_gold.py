@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.functions.dates import utc_day
 from ratelake.jobs.gold import write_gold
 from ratelake.jobs.load_series import load_bills
 from ratelake.jobs.scrape import YIELD_REPORT, scrape_yields
+from ratelake.operators.balance import lookup_join
 from ratelake.operators.latest import dedup_latest
 from ratelake.plans.conform import SOURCE_DAY, conform_series, conform_yields, stamp_provenance
 from ratelake.plans.series import BILL_FEED
@@ -63,26 +64,27 @@ def silver_stage(
 
     The scrape reports name the source days whose page failed, so that their silver is cleared.
     """
-    entities = institutions.select("source", "entity_id")
-    yields = stamp_provenance(lake.bronze_yields.read(days), "fetched_at", F.col("path"))
-    yields = yields.withColumn("producto", null_if_missing(F.col("producto")))
+    entities = institutions.select("source", "entity_id").dropna()
 
+    def identified(records: DataFrame, document: str, origin: Column) -> DataFrame:
+        stamped = stamp_provenance(records, "fetched_at", origin)
+        return lookup_join(stamped, entities, ["source"], document, "left")
+
+    product_name = null_if_missing(F.col("producto"))
+    yields = lake.bronze_yields.read(days).withColumn("producto", product_name)
     bills = lake.bronze_feed(BILL_FEED).read(days).withColumnRenamed("fetch_date", "snapshot_date")
     last_answers = dedup_latest(bills, SOURCE_DAY, ["fetched_at", "payload_id"])
-    bills = stamp_provenance(
-        bills.join(last_answers, "payload_id", "left_semi"),
-        "fetched_at",
-        F.format_string("payload/%d", "payload_id"),
+    last_bills = identified(bills, "payload_id", F.format_string("payload/%d", "payload_id")).join(
+        last_answers, "payload_id", "left_semi"
     )
-
-    rows = conform_yields(yields.join(entities, "source", "left"), rules).union(
-        conform_series(bills.join(entities, "source", "left"), rules)
+    rows = conform_yields(identified(yields, "doc_id", F.col("path")), rules).unionByName(
+        conform_series(last_bills, rules)
     )
     scraped = lake.read_reports(YIELD_REPORT, columns(source=STRING, snapshot_date=DATE))
     source_days = (
         on_days(scraped, "snapshot_date", days)
-        .union(yields.select(*SOURCE_DAY))
-        .union(last_answers.select(*SOURCE_DAY))
+        .unionByName(yields.select(*SOURCE_DAY))
+        .unionByName(bills.select(*SOURCE_DAY))
     )
     lake.silver.replace_groups(rows, source_days.distinct())
 

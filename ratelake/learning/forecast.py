@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelake.operators.balance import broadcast_if_small, salted_join
+from ratelake.operators.balance import broadcast_if_small, summary_join
 from ratelake.plans.facts import RATE_BOUNDS, SERIES_KEY
 from ratelake.plans.history import by_date
 from ratelake.plans.market import deposit_rates, with_benchmark
@@ -54,7 +54,7 @@ def forecast_inputs(gold: DataFrame, rules: DataFrame) -> DataFrame:
             f"array_size(recent) >= {MIN_HISTORY} AS has_history",
             "sort_array(recent)[int((array_size(recent) - 1) / 2)] AS own_median",
         )
-        .transform(salted_join, market, PRODUCT_DAY, spread_by="entity_id")
+        .transform(summary_join, market, PRODUCT_DAY, spread_by="entity_id")
         .withColumn("anchor", F.expr("if(has_history, own_median, market_rate)"))
         .selectExpr(
             *SERIES_KEY,

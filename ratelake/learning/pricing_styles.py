@@ -39,27 +39,26 @@ def cluster_institutions(
     numbering on every run and a fit that is never worse than those bands.
     """
     profiles = materialize(pricing_profiles(gold, rules))
-    centres, _ = _recentre(_in_bands(profiles, clusters), F.col("band"), F.col("band"))
-    following, _ = _recentre(profiles, _nearest(centres), _nearest(centres))
+    centres, _ = _summarize(_in_bands(profiles, clusters), moves=F.lit(False))
+    assigned = None
     while True:
-        after_that, moved = _recentre(profiles, _nearest(following), _nearest(centres))
-        if moved <= tolerance:
-            return profiles.withColumn("cluster", _nearest(centres))
-        centres, following = following, after_that
+        proposed = _nearest(centres)
+        moves = F.lit(True) if assigned is None else assigned != proposed
+        centres, moving_share = _summarize(profiles.withColumn("cluster", proposed), moves)
+        if assigned is not None and moving_share <= tolerance:
+            return profiles.withColumn("cluster", assigned)
+        assigned = proposed
 
 
 def _in_bands(profiles: DataFrame, bands: int) -> DataFrame:
-    """Cut the profiles, in order of base rate, into near-equal bands, the larger ones first."""
-    slices = Slices.of_values(profiles, F.col("base_rate"))
-    ranked = with_running_total(
-        profiles.withColumn("market", F.isnotnull("entity_id")),
-        ["market"],
-        ["base_rate", "entity_id"],
-        F.lit(1),
-        slices,
-    )
-    band_ends = (f"{k} * (total div {bands}) + least({k}, total % {bands})" for k in range(bands))
-    return ranked.selectExpr("*", f"{' + '.join(f'int(running > {e})' for e in band_ends)} - 1 band")
+    """Cut the profiles, in order of base rate, into near-equal clusters, the larger ones first."""
+    order = ["base_rate", "entity_id"]
+    slices = Slices.of_values(profiles, *map(F.col, order))
+    one_market = profiles.withColumn("market", F.isnotnull("entity_id"))
+    starts = (f"{n} * (total div {bands}) + least({n}, total % {bands})" for n in range(bands))
+    band = F.expr(f"array_size(filter(array({', '.join(starts)}), start -> running > start)) - 1")
+    ranked = with_running_total(one_market, ["market"], order, F.lit(1), slices)
+    return ranked.withColumn("cluster", band)
 
 
 def _nearest(centres: Centres) -> Column:
@@ -72,19 +71,21 @@ def _nearest(centres: Centres) -> Column:
     return F.expr(f"array_min(array({', '.join(options)})).number")
 
 
-def _recentre(profiles: DataFrame, cluster: Column, before: Column) -> tuple[Centres, float]:
-    """Return the means of an assignment, and the share of rows that were assigned otherwise."""
+def _summarize(clustered: DataFrame, moves: Column) -> tuple[Centres, float]:
+    """Return each cluster's mean, and the share of all rows for which `moves` holds.
+
+    Means are rounded so that the order in which tasks add up cannot change the outcome.
+    """
     summary = (
-        profiles.withColumns({"cluster": cluster, "before": before})
-        .groupBy("cluster")
+        clustered.groupBy("cluster")
         .agg(
-            F.avg("base_rate").alias("base"),
-            F.avg("term_premium").alias("premium"),
+            F.round(F.avg("base_rate"), 9).alias("base"),
+            F.round(F.avg("term_premium"), 9).alias("premium"),
             F.count("*").alias("members"),
-            F.expr("count_if(cluster != before) AS moved"),
+            F.count_if(moves).alias("moving"),
         )
         .collect()
     )
-    centres = {row.cluster: (round(row.base, 12), round(row.premium, 12)) for row in summary}
+    centres = {row.cluster: (row.base, row.premium) for row in summary}
     members = sum(row.members for row in summary)
-    return centres, sum(row.moved for row in summary) / max(members, 1)
+    return centres, sum(row.moving for row in summary) / max(members, 1)

@@ -27,16 +27,19 @@ def name_tokens() -> Column:
     Triples carry over to misspellings, and magnitudes to nearby terms such as 365 for 360. Every
     token is tied to the layout, so layouts do not borrow from each other.
     """
-    plain = f"translate(name, '{VARIANTS}', '{PLAIN}')"
-    return F.expr(
-        rf"""transform(
-            array_distinct(concat(
-                array(''),
-                regexp_extract_all({plain}, r'(\p{{L}}+|[0-9]+)'),
-                transform(regexp_extract_all({plain}, r'(?=(\p{{L}}{{3}}))'), t -> '~' || t),
-                transform(regexp_extract_all({plain}, '([0-9]+)'), n -> '#' || rint(log1p(n) * 2)))),
-            token -> layout || ':' || token)"""
-    )
+    plain = F.translate("name", VARIANTS, PLAIN)
+
+    def matches(pattern: str) -> Column:
+        return F.regexp_extract_all(plain, F.lit(pattern), 1)
+
+    def magnitude(number: Column) -> Column:
+        return F.format_string("#%.0f", F.log1p(number.cast("double")) * 2)
+
+    intercept = F.array(F.lit(""))
+    words = matches(r"(\p{L}+|[0-9]+)")
+    triples = F.transform(matches(r"(?=(\p{L}{3}))"), lambda text: F.concat(F.lit("~"), text))
+    tokens = F.concat(intercept, words, triples, F.transform(matches("([0-9]+)"), magnitude))
+    return F.transform(F.array_distinct(tokens), lambda token: F.concat_ws(":", "layout", token))
 
 
 def suggest_products(
@@ -89,11 +92,8 @@ def _with_best_product(names: DataFrame, examples: DataFrame, products: list[Row
 
 
 def _classifier() -> Pipeline:
-    return Pipeline(
-        stages=[
-            CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE),
-            LogisticRegression(
-                family="multinomial", weightCol="weight", regParam=1e-3, fitIntercept=False, maxIter=30
-            ),
-        ]
+    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE)
+    regression = LogisticRegression(
+        family="multinomial", weightCol="weight", regParam=1e-3, fitIntercept=False, maxIter=30
     )
+    return Pipeline(stages=[vectorizer, regression])

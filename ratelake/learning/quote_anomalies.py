@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratelake.functions.dates import utc_day, utc_hour_of_day
-from ratelake.operators.balance import broadcast_if_small
+from ratelake.operators.balance import broadcast_if_small, lookup_join
 from ratelake.plans.pairs import peso_mids
 from ratelake.plans.quotes import BOARD_KEY, PRICES, relative_spread, usable_quotes
 from ratelake.workspace import materialize
 
-# The least variation assumed for each habit, so that a steady board may still round its prices.
+# The least variation assumed for each habit, so that a steady board may still move a cent.
 NOISE_FLOORS = {"spread": 0.001, "distance": 0.004}
 
 # A board with fewer quotes is judged by the habits of all banks for its currency.
@@ -32,15 +32,16 @@ QUANTILE_ACCURACY = 1_000
 def quote_features(quotes: DataFrame, pairs: DataFrame, labels: DataFrame) -> DataFrame:
     """Give each distinct usable quote its `spread`, `hour` and log `distance` from the market.
 
-    The market level is the day's median over mid-market rates and all banks' middle prices.
+    The market level is the day's median over mid-market rates and each bank's closing price.
     """
     derived = {"day": utc_day("fetched_at"), "mid": F.expr("(compra + venta) / 2")}
     usable = usable_quotes(quotes, labels).withColumns(derived)
     mids = peso_mids(pairs).select("currency", utc_day("fetched_at").alias("day"), "mid")
-    per_bank = usable.groupBy(*BOARD_KEY, "day").agg(F.max_by("mid", "fetched_at").alias("mid"))
+    closing_mid = F.max(F.struct("fetched_at", "mid"))["mid"]
+    per_bank = usable.groupBy(*BOARD_KEY, "day").agg(closing_mid.alias("mid"))
     market = (
         per_bank.select(*mids.columns)
-        .union(mids)
+        .unionByName(mids)
         .groupBy("currency", "day")
         .agg(F.percentile_approx("mid", 0.5, QUANTILE_ACCURACY).alias("market_mid"))
     )
@@ -49,7 +50,7 @@ def quote_features(quotes: DataFrame, pairs: DataFrame, labels: DataFrame) -> Da
         "distance": F.expr("ln(mid / market_mid)"),
         "hour": utc_hour_of_day("fetched_at"),
     }
-    priced = usable.distinct().join(broadcast_if_small(market), ["currency", "day"])
+    priced = lookup_join(usable.distinct(), market, ["currency", "day"], spread_by="fetched_at")
     return priced.withColumns(features).drop("day", "mid")
 
 
@@ -92,8 +93,8 @@ def score_quotes(features: DataFrame, habits: DataFrame, hours: DataFrame) -> Da
     """Score quotes in standard deviations from their board's habits, with the likeliest cause."""
     deviations = (f"({name} - usual_{name}) / {name}_noise AS {name}_z" for name in NOISE_FLOORS)
     return (
-        features.join(habits, list(BOARD_KEY))
-        .join(hours, ["source", "hour"], "left")
+        features.transform(lookup_join, habits, BOARD_KEY, spread_by="fetched_at")
+        .transform(lookup_join, hours, ["source", "hour"], spread_by="fetched_at", how="left")
         .fillna({"hour_rarity": 1.0})
         .selectExpr(
             "*",
@@ -122,10 +123,7 @@ def score_quotes(features: DataFrame, habits: DataFrame, hours: DataFrame) -> Da
 def find_quote_anomalies(
     quotes: DataFrame, pairs: DataFrame, labels: DataFrame, threshold: float = 6.0
 ) -> DataFrame:
-    """Learn every board's habits and return the quotes that score above `threshold`.
-
-    Habits are stored before the join, which lets adaptive execution split a hot source.
-    """
+    """Learn every board's habits and return the quotes that score above `threshold`."""
     features = materialize(quote_features(quotes, pairs, labels))
     habits, hours = materialize(learn_habits(features)), materialize(learn_hours(features))
     return score_quotes(features, habits, hours).where(F.col("score") > threshold)

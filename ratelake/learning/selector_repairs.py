@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from ratelake.functions.dates import utc_day
 from ratelake.functions.numbers import strip_percent
 from ratelake.learning.page_traits import describe_candidates, describe_parts, repair_part
+from ratelake.operators.balance import spread_join
 from ratelake.operators.latest import top_rows
 from ratelake.plans import extract
 from ratelake.plans.layouts import PAGE_LAYOUTS, ROW_FIELDS, Layout
@@ -78,7 +79,7 @@ def _broken_with_exemplars(outcomes: DataFrame) -> DataFrame:
     )
     return (
         dated.where("reason IN ('no_container', 'wrong_shape', 'no_rows')")
-        .join(exemplars, key)
+        .transform(spread_join, exemplars, key, spread_by="doc_id")
         .select("doc_id", "modified_at", F.explode("exemplars").alias("exemplar"))
         .where("exemplar.modified_at < modified_at")
         .selectExpr("doc_id", "exemplar.doc_id AS exemplar_id", "exemplar AS stored")
@@ -96,7 +97,7 @@ def _learn_profiles(cases: DataFrame, documents: DataFrame, parts: Mapping[str,
     )
     profile = Window.partitionBy("doc_id", "part")
     return (
-        cases.join(described, "exemplar_id")
+        spread_join(cases, described, ["exemplar_id"], spread_by="doc_id")
         .select("doc_id", F.inline("parts"))
         .withColumn("pages", F.count("*").over(profile))
         .select("doc_id", "part", "pages", F.inline("traits"))
@@ -159,9 +160,9 @@ def _compare_with_last_good(recovered: DataFrame, cases: DataFrame, good: DataFr
         "value": _main_value(F.struct(*ROW_FIELDS)),
         "last_value": _main_value(F.get(same_label, 0)),
     }
+    good_rows = good.selectExpr("doc_id AS learned_from", "rows AS last_rows")
     return (
-        recovered.join(last_good, "doc_id")
-        .join(good.selectExpr("doc_id AS learned_from", "rows AS last_rows"), "learned_from")
+        recovered.join(spread_join(last_good, good_rows, ["learned_from"], "doc_id"), "doc_id")
         .withColumns(values)
         .selectExpr(
             "doc_id",

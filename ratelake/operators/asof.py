@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratelake.operators.balance import broadcast_if_small
+from ratelake.operators.balance import lookup_join
 from ratelake.operators.slices import Slices
 
 
@@ -72,7 +72,13 @@ def _days_between(first: str, last: str) -> Column:
 
 
 def daily_asof_join(
-    rows: DataFrame, records: DataFrame, key: str, day: str, observed: str, through: Column
+    rows: DataFrame,
+    records: DataFrame,
+    key: str,
+    day: str,
+    observed: str,
+    through: Column,
+    spread_by: str,
 ) -> DataFrame:
     """Left-join each row to its key's latest record observed on or before the row's `day`.
 
@@ -80,4 +86,4 @@ def daily_asof_join(
     filled up to `through`, the rows' last day, which turns the as-of join into a plain lookup.
     """
     calendar = fill_days(records, [key], observed, day, through)
-    return rows.join(broadcast_if_small(calendar), [key, day], "left")
+    return lookup_join(rows, calendar, [key, day], spread_by, "left")

@@ -19,24 +19,49 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Return a narrow lookup table ready for broadcast if it has at most `max_rows` rows.
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Return a narrow lookup table ready for broadcast if it has at most `MAX_BROADCAST_ROWS`.
 
     The rows that were checked are the ones sent, so the lookup is computed once. A larger table
-    is returned whole and joins through a shuffle, where adaptive execution splits hot keys.
+    is returned as it is and joins through a shuffle.
     """
-    fetched = lookup.limit(max_rows + 1).toArrow()
-    if fetched.num_rows > max_rows:
+    fetched = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if fetched.num_rows > MAX_BROADCAST_ROWS:
         return lookup
     return F.broadcast(lookup.sparkSession.createDataFrame(fetched, lookup.schema))
 
 
-def salted_join(
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join a narrow lookup that grows with the data: by broadcast while small, else spread out."""
+    checked = broadcast_if_small(lookup)
+    if checked is lookup:
+        return spread_join(rows, lookup, keys, spread_by, how)
+    return rows.join(checked, list(keys), how)
+
+
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join (inner, left or semi) a lookup of any size to rows in which any key may be hot.
+
+    Rows are salted by `spread_by`. A lookup row is repeated only for the salts that its key
+    really has, so a hot key reaches every task and a cold one costs nothing extra.
+    """
+    salted_keys = [*keys, "_salt"]
+    salted = rows.withColumn("_salt", bucket_of(shuffle_partitions(rows.sparkSession), spread_by))
+    copies = salted.select(*salted_keys).distinct().join(lookup, list(keys))
+    return salted.join(copies, salted_keys, how).drop("_salt")
+
+
+def summary_join(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str
 ) -> DataFrame:
     """Join rows to a summary of their few, large groups, such as each currency's day.
 
-    Each summary row is repeated once per salt, so the rows of a group meet it in many tasks.
+    Each summary row is repeated for every salt, so the rows of a group meet it in many tasks
+    without being read a second time.
     """
     salts = min(shuffle_partitions(rows.sparkSession), MAX_SUMMARY_COPIES)
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

@@ -7,6 +7,8 @@ affect balance only; every choice of cuts gives the same result.
 """
 
 import math
+import operator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,19 +22,31 @@ MAX_SLICES = 10_000
 
 @dataclass(frozen=True)
 class Slices:
-    """Ascending cut points along `axis`, a numeric expression."""
+    """Ascending cut points along `axis`, a numeric expression.
+
+    A value so common that it is cut at several times lies in one slice, unless `ties` divides its
+    rows further along a second axis.
+    """
 
     axis: Column
     cuts: tuple[float, ...]
+    ties: "Slices | None" = None
 
     @classmethod
-    def of_values(cls, rows: DataFrame, axis: Column) -> "Slices":
-        """Cut at quantiles of `axis`. Pass the raw table: this scans one column right away."""
+    def of_values(cls, rows: DataFrame, *axes: Column) -> "Slices":
+        """Cut at quantiles of the first axis, breaking ties by the others.
+
+        This scans the axes right away, so pass the raw table rather than a costly result.
+        """
         count = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
-        quantiles = rows.select(axis.cast("double").alias("axis")).approxQuantile(
-            "axis", [step / count for step in range(1, count)], relativeError=0.25 / count
+        values = rows.select(*(a.cast("double").alias(f"axis_{n}") for n, a in enumerate(axes)))
+        quantiles = values.approxQuantile(
+            values.columns, [step / count for step in range(1, count)], relativeError=0.25 / count
         )
-        return cls(axis, tuple(sorted(set(filter(math.isfinite, quantiles)))))
+        slices = None
+        for axis, cuts in zip(reversed(axes), reversed(quantiles)):
+            slices = cls(axis, tuple(sorted(filter(math.isfinite, cuts))), ties=slices)
+        return slices
 
     @classmethod
     def of_times(cls, rows: DataFrame, time: str) -> "Slices":
@@ -46,15 +60,23 @@ class Slices:
 
     @property
     def index(self) -> Column:
-        """The slice of each row, counted from 0 and found by binary search."""
+        """The slice of each row, counted from 0."""
         if not self.cuts:
             return F.lit(0)
+        index = self._count_cuts(operator.le)
+        if self.ties:
+            lowest = self._count_cuts(operator.lt)
+            index = lowest + ((index - lowest + 1) * self.ties.index / self.ties.count).cast("int")
+        # Were the result nullable, a join on it would add a null check that searches again.
+        return F.coalesce(index, F.lit(0))
+
+    def _count_cuts(self, precedes: Callable[[Column, Column], Column]) -> Column:
+        """Count the cuts that precede each row's value, by binary search."""
         cuts = F.expr(f"array({', '.join(f'{cut!r}D' for cut in self.cuts)})")
         steps = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
 
         def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(cuts, passed + step - 1) <= self.axis
+            reached = precedes(F.get(cuts, passed + step - 1), self.axis)
             return F.when(reached, passed + step).otherwise(passed)
 
-        # Were the result nullable, a join on it would add a null check that searches again.
-        return F.coalesce(F.aggregate(F.lit(steps), F.lit(0), advance), F.lit(0))
+        return F.aggregate(F.lit(steps), F.lit(0), advance)

@@ -14,6 +14,7 @@ from ratelake.operators.slices import Slices
 from ratelake.plans.extract import extract_pages
 from ratelake.plans.layouts import CARD_PRICES, QUOTE_CARDS, Layout
 from ratelake.sources.html import select_part
+from ratelake.workspace import materialize
 
 MAIN_FRAME, INNER_FRAME, RESPONSE = range(3)
 
@@ -21,29 +22,22 @@ MAIN_FRAME, INNER_FRAME, RESPONSE = range(3)
 RATE_URL_WORDS = ("divisa", "tipo", "cambio", "exchange", "rates", "fx")
 
 
-def _is_rate_address() -> Column:
+def _is_rate_response() -> Column:
     content_type = F.lower(F.coalesce("content_type", F.lit("")))
     return (
         (F.col("tier") == RESPONSE)
         & F.lower("url").rlike("|".join(RATE_URL_WORDS))
         & ~content_type.contains("application/json")
+        & F.col("body").rlike("(?i)<html")
     )
 
 
-def _is_rate_response() -> Column:
-    return _is_rate_address() & F.col("body").rlike("(?i)<html")
-
-
 def filter_rate_responses(frames: DataFrame) -> DataFrame:
     """Keep the responses worth searching for quotes, numbered by `try_order` within each visit."""
     identity = ("frame_id", "capture_id", "source", "url", "content_type")
-    kept = frames.where(_is_rate_response()).select(
-        *identity, "ordinal", F.length("body").cast("bigint").alias("n_chars")
-    )
-    # Ordinals repeat, so the axis breaks their ties by where the frame id lies among all ids.
-    responses = frames.where(F.col("tier") == RESPONSE)
-    by_id = Slices.of_values(responses, F.col("frame_id"))
-    slices = Slices.of_values(responses, F.col("ordinal") + by_id.index / by_id.count)
+    size = F.length("body").cast("bigint").alias("n_chars")
+    kept = materialize(frames.where(_is_rate_response()).select(*identity, "ordinal", size))
+    slices = Slices.of_values(kept, F.col("ordinal"), F.col("frame_id"))
     numbered = with_running_total(kept, ["capture_id"], ["ordinal", "frame_id"], F.lit(1), slices)
     return numbered.selectExpr(*identity, "int(running) AS try_order", "n_chars")
 

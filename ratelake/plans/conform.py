@@ -10,7 +10,7 @@ from ratelake.functions.dates import day_first, format_iso_time, iso_time, utc_d
 from ratelake.functions.numbers import strip_percent, to_number
 from ratelake.functions.paths import key_date, output_key
 from ratelake.functions.text import fold
-from ratelake.operators.balance import fan_out
+from ratelake.operators.balance import fan_out, lookup_join
 from ratelake.operators.latest import first_row
 from ratelake.plans.layouts import BILL_LAYOUT_NAME, COLUMN_CHART, YIELD_LAYOUT_NAMES
 from ratelake.plans.products import classify_product
@@ -157,7 +157,9 @@ def run_summary(files: DataFrame, institutions: DataFrame) -> DataFrame:
 def named_records(files: DataFrame, institutions: DataFrame) -> DataFrame:
     """Return the records of all versions of all yield files that have a product `name`."""
     layouts = institutions.where(F.col("layout").isin(*YIELD_LAYOUT_NAMES))
-    yield_files = fan_out(files.drop("path")).join(layouts.select("source", "layout"), "source")
+    yield_files = lookup_join(
+        fan_out(files.drop("path")), layouts.select("source", "layout"), ["source"], "file_id"
+    )
     return (
         csv_records(yield_files, ["producto"])
         .where("producto IS NOT NULL")

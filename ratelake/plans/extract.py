@@ -115,4 +115,4 @@ def document_status(
         .withColumn("status", status_code())
     )
     columns = ("source", "doc_id", "layout", *OUTCOME_COLUMNS)
-    return outcomes.select(*columns).union(silent.select(*columns))
+    return outcomes.select(*columns).unionByName(silent.select(*columns))

@@ -1,5 +1,6 @@
 """From silver to facts: type, validate, keep the latest row per business key, and hash."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -70,15 +71,20 @@ def reject_rates(silver: DataFrame, bounds: RateBounds = RATE_BOUNDS) -> DataFra
     return judged.where("reject_reason IS NOT NULL").select(*REJECTS.names)
 
 
-def latest_facts(valid: DataFrame) -> DataFrame:
-    """Keep the most recent valid row of each business key per load day, as hashed facts.
+def most_recent(rows: DataFrame, keys: Sequence[str] = BUSINESS_KEY) -> DataFrame:
+    """Return the `RECENCY` columns of each key's most recent row.
 
     Where rows carry their position in a file as `row_seq`, the file's later row wins.
     """
     order = list(RECENCY)
-    if "row_seq" in valid.columns:
+    if "row_seq" in rows.columns:
         order.insert(order.index("rate"), "row_seq")
-    latest = dedup_latest(valid, LOAD_KEY, order)
+    return dedup_latest(rows, keys, order).drop("row_seq")
+
+
+def latest_facts(valid: DataFrame) -> DataFrame:
+    """Keep the most recent valid row of each business key per load day, as hashed facts."""
+    latest = most_recent(valid, LOAD_KEY)
     return latest.withColumn("business_hash", business_hash()).select(*GOLD_RATES.names)
 
 
@@ -95,7 +101,7 @@ def current_facts(facts: DataFrame) -> DataFrame:
 
     Afterwards a product has at most one row a day, so windows over a product are small.
     """
-    return dedup_latest(facts, BUSINESS_KEY, RECENCY).select(*BUSINESS_KEY, "rate")
+    return most_recent(facts).select(*BUSINESS_KEY, "rate")
 
 
 def current_rates(gold: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ LAYERS = ("raw", "bronze", "silver")
 
 
 def snapshot_inventory(objects: DataFrame) -> DataFrame:
-    """Describe every object by layer, source, snapshot day and how many days later it was stored."""
+    """Describe every object by layer, source, snapshot day and its delay in days."""
     return objects.select(
         "path",
         key_layer("path").alias("layer"),

@@ -119,7 +119,9 @@ def with_latest_auction(deposits: DataFrame, gold: DataFrame, rules: DataFrame)
         .agg(F.min_by("rate", "entity_id").alias("bill_rate"))
     )
     last_day = gold.agg(F.max("date")).scalar()
-    return daily_asof_join(deposits, auctions, "bill_product_id", "date", "bill_date", last_day)
+    return daily_asof_join(
+        deposits, auctions, "bill_product_id", "date", "bill_date", last_day, spread_by="entity_id"
+    )
 
 
 def with_benchmark(deposits: DataFrame, gold: DataFrame, rules: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """Profiles of silver from fixed-size summaries, which shuffle next to nothing."""
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,10 +63,11 @@ def hot_keys(silver: DataFrame, min_share: float = 0.002) -> DataFrame:
     valid = valid_rates(silver).select(*BUSINESS_KEY, counter.alias("counter"))
     counts = dict(valid.groupBy("counter").count().collect())
     total = sum(counts.values())
-    suspects = [index for index, count in counts.items() if count >= min_share * total]
+    needed = math.ceil(Fraction(str(min_share)) * total)
+    suspects = [index for index, count in counts.items() if count >= needed]
     return (
         valid.where(F.col("counter").isin(suspects))
         .groupBy(*BUSINESS_KEY)
         .agg(F.count("*").alias("records"), F.lit(total).cast("bigint").alias("total"))
-        .where(F.col("records") >= min_share * total)
+        .where(F.col("records") >= needed)
     )

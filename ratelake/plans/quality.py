@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from ratelake.functions.dates import utc_day
 from ratelake.functions.hashing import business_hash
 from ratelake.operators.balance import broadcast_if_small
-from ratelake.operators.latest import dedup_latest
 from ratelake.operators.quantiles import lower_median
 from ratelake.plans import facts
-from ratelake.plans.facts import BUSINESS_KEY, LOAD_KEY, RECENCY, SERIES_KEY
+from ratelake.plans.facts import BUSINESS_KEY, LOAD_KEY, SERIES_KEY
 from ratelake.plans.products import bill_products
 from ratelake.sources.lake_table import distinct_texts, on_days
 
@@ -29,18 +28,15 @@ MAD_TO_SIGMA = 1.4826
 
 def silver_quality_report(silver: DataFrame) -> DataFrame:
     """Count each source and day's rows as rejected by reason, superseded or kept, and late ones."""
-    counts = {
-        "records": F.count("*"),
-        "late": F.count_if(utc_day("ingestion_ts") > F.col("snapshot_date")),
-    }
+    is_late = utc_day("ingestion_ts") > F.col("snapshot_date")
     per_key = (
         facts.normalize_staging(silver)
         .groupBy("source", "snapshot_date", *BUSINESS_KEY, facts.reject_reason().alias("reason"))
-        .agg(*(count.alias(name) for name, count in counts.items()))
+        .agg(F.count("*").alias("records"), F.count_if(is_late).alias("late"))
     )
     totals = [
         "sum(records) AS records",
-        *(f"sum(if(reason = '{why}', records, 0)) AS {name}" for name, why in REJECT_COUNTS.items()),
+        *(f"sum(if(reason = '{why}', records, 0)) {name}" for name, why in REJECT_COUNTS.items()),
         "count_if(reason IS NULL) AS kept",
         "sum(if(reason IS NULL, records - 1, 0)) AS superseded",
         "sum(late) AS late",
@@ -66,7 +62,7 @@ def reconcile_silver_gold(silver: DataFrame, gold: DataFrame) -> DataFrame:
         "gold_rate": gold.where(F.col("dt").isin(days)),
     }
     expected, loaded = (
-        dedup_latest(rows, LOAD_KEY, RECENCY).select(*LOAD_KEY, F.col("rate").alias(name))
+        facts.most_recent(rows, LOAD_KEY).select(*LOAD_KEY, F.col("rate").alias(name))
         for name, rows in sides.items()
     )
     finding = F.expr(

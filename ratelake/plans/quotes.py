@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratelake.functions.dates import MICROS_PER_HOUR, micros_between, utc_day
 from ratelake.functions.text import fold
 from ratelake.operators.asof import asof_join, daily_asof_join
-from ratelake.operators.balance import broadcast_if_small, salted_join
+from ratelake.operators.balance import broadcast_if_small, summary_join
 from ratelake.operators.latest import dedup_latest
 from ratelake.operators.parsing import with_parsed
 from ratelake.operators.quantiles import lower_medians
@@ -94,7 +94,7 @@ def best_bank_quotes(quotes: DataFrame, labels: DataFrame) -> DataFrame:
     slices = Slices.of_values(quotes.where("venta < double('inf')"), F.col("venta"))
     medians = lower_medians(closing, key, "venta", "median_venta", slices)
     return (
-        salted_join(closing, medians, key, spread_by="source")
+        summary_join(closing, medians, key, spread_by="source")
         .where("venta BETWEEN median_venta / 2 AND median_venta * 2")
         .groupBy(*key)
         .agg(
@@ -113,9 +113,9 @@ def markup_over_fixing(quotes: DataFrame, labels: DataFrame, payloads: DataFrame
     closing = closing_quotes(quotes, labels.where(F.col("currency").isin(*FX_SERIES.values())))
     last_day = quotes.agg(utc_day(F.max("fetched_at"))).scalar()
     fixings = official_fixings(payloads)
-    return daily_asof_join(closing, fixings, "currency", "day", "fixing_date", last_day).selectExpr(
-        *BOARD_KEY, "day", *PRICES, "fixing_date", "fixing", *_ratios_to("fixing")
-    )
+    return daily_asof_join(
+        closing, fixings, "currency", "day", "fixing_date", last_day, spread_by="source"
+    ).selectExpr(*BOARD_KEY, "day", *PRICES, "fixing_date", "fixing", *_ratios_to("fixing"))
 
 
 def quote_vs_mid_market(
@@ -123,7 +123,7 @@ def quote_vs_mid_market(
 ) -> DataFrame:
     """Price every visit's quote against the newest mid-market rate known then, unless too old."""
     slices = Slices.of_times(
-        quotes.select("fetched_at").union(pairs.select("fetched_at")), "fetched_at"
+        quotes.select("fetched_at").unionByName(pairs.select("fetched_at")), "fetched_at"
     )
     joined = asof_join(
         visit_quotes(quotes, labels), peso_mids(pairs), "currency", "fetched_at", ["mid"], slices

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ratelake.functions.dates import day_first, utc_day
 from ratelake.functions.numbers import to_number
-from ratelake.operators.balance import salted_join, with_group_totals
+from ratelake.operators.balance import summary_join, with_group_totals
 from ratelake.operators.latest import dedup_latest
 from ratelake.operators.parsing import with_parsed
 from ratelake.plans.extract import status_code
@@ -181,7 +181,7 @@ def mirror_disagreements(payloads: DataFrame) -> DataFrame:
         votes, key, ["agreeing", "confirmed_at", "consensus"], sources=F.sum("agreeing")
     )
     return (
-        salted_join(held, consensus, key, spread_by="source")
+        summary_join(held, consensus, key, spread_by="source")
         .where("value != consensus")
         .select("source", *key, "value", "fetched_at", "consensus", "agreeing", "sources")
     )

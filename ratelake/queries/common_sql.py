@@ -15,7 +15,8 @@ def decimal_number(text: str) -> str:
     """SQL for a text as a finite decimal number, else null."""
     value = f"TRY_CAST({stripped(text)} AS DOUBLE)"
     shape = r"[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?"
-    return f"if(regexp_full_match({stripped(text)}, '{shape}') AND isfinite({value}), {value}, NULL)"
+    is_number = f"regexp_full_match({stripped(text)}, '{shape}') AND isfinite({value})"
+    return f"if({is_number}, {value}, NULL)"
 
 
 def real_day(text: str, shape: str = r"\d{4}-\d\d-\d\d", notation: str = "%Y-%m-%d") -> str:

@@ -14,7 +14,7 @@ def conform_bank_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write distinct bank quotes with currency codes, quarantining those that fail a check."""
     lake = new_lake(spark)
     marts.conform_quotes(*read_tables(spark, data_dir, *_BANKS), lake)
-    return lake.quotes.read().union(lake.rejected_quotes.read()).drop("day")
+    return lake.quotes.read().unionByName(lake.rejected_quotes.read()).drop("day")
 
 
 def daily_quote_spreads(spark: SparkSession, data_dir: str) -> DataFrame:

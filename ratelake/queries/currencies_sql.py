@@ -12,10 +12,12 @@ from ratelake.queries.common_sql import (
 
 _CLOSING = f"""{USABLE_QUOTES},
 closing AS (
-    SELECT * FROM usable {greatest_per("source, currency, day", "fetched_at", "compra", "venta")})"""
+    SELECT * FROM usable
+    {greatest_per("source, currency, day", "fetched_at", "compra", "venta")})"""
 
 _VISITS = f"""{USABLE_QUOTES},
-visited AS (SELECT * FROM usable {greatest_per("source, currency, fetched_at", "compra", "venta")})"""
+visited AS (
+    SELECT * FROM usable {greatest_per("source, currency, fetched_at", "compra", "venta")})"""
 
 _LINK = "source, day, least(base_currency, quote_currency), greatest(base_currency, quote_currency)"
 _CONVERSIONS = f"""{POSITIVE_PAIRS},

@@ -10,6 +10,9 @@ from ratelake.queries.common_sql import (
     most_recent_per,
 )
 
+_KEY = "date, entity_id, product_id"
+_LOAD_KEY = f"dt, {_KEY}"
+
 BACKFILL_FACT_RATES = ALL_FACTS
 
 BUILD_FACT_RATES = f"{ALL_FACTS} WHERE snapshot_date = (SELECT max(snapshot_date) FROM typed)"
@@ -20,21 +23,20 @@ SELECT * EXCLUDE (snapshot_date) FROM judged WHERE reject_reason IS NOT NULL"""
 UPSERT_CURRENT_RATES = f"""WITH {TYPED_SILVER}, {GOLD},
 contenders AS (
     SELECT date, entity_id, product_id, rate, ingestion_ts, source_file, true AS is_stored
-    FROM gold {most_recent_per("date, entity_id, product_id")}
+    FROM gold {most_recent_per(_KEY)}
     UNION ALL
     SELECT date, entity_id, product_id, rate, ingestion_ts, source_file, false FROM valid),
 winners AS (
     SELECT *, max(rate) FILTER (is_stored) OVER (PARTITION BY date, entity_id, product_id)
                   AS previous_rate
     FROM contenders
-    {greatest_per("date, entity_id, product_id", "ingestion_ts", "source_file", "rate", "is_stored")})
+    {greatest_per(_KEY, "ingestion_ts", "source_file", "rate", "is_stored")})
 SELECT date, entity_id, product_id, rate, ingestion_ts, source_file,
        CASE WHEN is_stored THEN 'kept' WHEN previous_rate IS NULL THEN 'inserted'
             WHEN rate = previous_rate THEN 'confirmed' ELSE 'updated' END AS action,
        previous_rate
 FROM winners"""
 
-_LOAD_KEY = "dt, date, entity_id, product_id"
 COMPACT_GOLD = f"""WITH {GOLD}
 SELECT *, count(*) OVER (PARTITION BY {_LOAD_KEY}) - 1 AS removed FROM gold
 {greatest_per(_LOAD_KEY, "ingestion_ts", "source_file", "rate", "business_hash")}"""
@@ -49,7 +51,7 @@ SELECT date, entity_id, product_id, rate, ingestion_ts, source_file, dt,
        min(dt) OVER fact AS first_dt, count(*) OVER fact AS loads,
        count(DISTINCT rate) OVER fact AS versions
 FROM gold WINDOW fact AS (PARTITION BY date, entity_id, product_id)
-{greatest_per("date, entity_id, product_id", "ingestion_ts", "source_file", "rate", "dt")}"""
+{greatest_per(_KEY, "ingestion_ts", "source_file", "rate", "dt")}"""
 
 SILVER_QUALITY_REPORT = f"""WITH {TYPED_SILVER}
 SELECT source, snapshot_date, count(*) AS records,
@@ -63,7 +65,8 @@ SELECT source, snapshot_date, count(*) AS records,
        count(*) FILTER (ingestion_ts::DATE > snapshot_date) AS late
 FROM judged GROUP BY source, snapshot_date"""
 
-AUDIT_BUSINESS_HASH = f"""WITH hashed AS (SELECT *, {BUSINESS_HASH} AS expected_hash FROM gold_rates)
+AUDIT_BUSINESS_HASH = f"""
+WITH hashed AS (SELECT *, {BUSINESS_HASH} AS expected_hash FROM gold_rates)
 SELECT dt, date, entity_id, product_id, rate, business_hash, expected_hash, count(*) AS copies
 FROM hashed WHERE business_hash != expected_hash GROUP BY ALL"""
 

@@ -103,7 +103,7 @@ def load_fx_series_month_to_date(
 def render_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the name and text of one CSV file per yield page and bill answer, for delivery."""
     pages, payloads = read_tables(spark, data_dir, "page_snapshots", "series_payloads")
-    return delivery.yield_files(pages).union(delivery.bill_files(payloads))
+    return delivery.yield_files(pages).unionByName(delivery.bill_files(payloads))
 
 
 def clean_yields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def archive_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page and frame, and return the size and hash of each as read back."""
     lake = new_lake(spark)
     pages, frames = read_tables(spark, data_dir, "page_snapshots", "capture_frames")
-    archive.archive_items(archive.page_items(pages).union(archive.frame_items(frames)), lake)
+    archive.archive_items(archive.page_items(pages).unionByName(archive.frame_items(frames)), lake)
     return archive.archive_digests(lake)
 
 

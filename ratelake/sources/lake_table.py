@@ -117,20 +117,26 @@ class LakeTable:
         self.recover()
         self._overwrite(rows, self.partitions(partitions))
 
-    def replace_groups(
-        self, rows: DataFrame, groups: DataFrame, partitions: Sequence[str] | None = None
-    ) -> None:
+    def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
         """Replace the rows of some groups, such as a source's day, and keep their neighbours.
 
         `groups` has the grouping columns, the partition column among them. A group for which
-        there are no rows ends up empty. Passing the groups' `partitions` saves looking them up.
+        there are no rows ends up empty. Only partitions that already hold one of the groups are
+        rewritten; the others just gain files.
         """
 
         def swap(stored: DataFrame) -> DataFrame:
             neighbours = stored.join(groups, groups.columns, "left_anti")
-            return neighbours.unionByName(rows.select(*self.schema.names))
+            return neighbours.unionByName(rows.select(*self.schema.names).where(self._in(clashing)))
 
-        self.update(groups if partitions is None else partitions, swap)
+        self.recover()
+        clashing = []
+        if touched := self.partitions(groups):
+            held = self.read(touched).select(*groups.columns).distinct()
+            clashing = self._values(held.join(groups, groups.columns, "left_semi"))
+        if clashing:
+            self.update(clashing, swap)
+        self.append(rows.where(~self._in(clashing)))
 
     def update(
         self,
@@ -170,12 +176,15 @@ class LakeTable:
             return
         pending = json.loads(note)
         staged = self.spark.read.schema(self.schema).parquet(pending["staged"])
-        rows = staged.where(F.col(self.partition).cast("string").isin(pending["partitions"]))
+        rows = staged.where(self._in(pending["partitions"]))
         self._overwrite(rows, self.partitions(pending["partitions"]))
         if pending["once"]:
             files.write_note(self.spark, self._applied_note, pending["once"])
         files.write_note(self.spark, self._pending_note, "")
 
+    def _in(self, values: Sequence[str]) -> Column:
+        return F.col(self.partition).cast("string").isin(list(values))
+
     def _values(self, partitions: Partitions) -> list[str]:
         if isinstance(partitions, DataFrame):
             return distinct_texts(partitions, self.partition)

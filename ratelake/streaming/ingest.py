@@ -82,14 +82,12 @@ def clean_new_files(
     def clean(batch: DataFrame, _: str) -> None:
         with cached(conform.newest_files(batch, institutions, conform.CLEANED_LAYOUTS)) as arrived:
             days = distinct_texts(arrived, "snapshot_date")
-            entries = arrived.select(*CLEANED_VERSIONS.names)
-            versions.update(
-                days, lambda old: first_row(old.union(entries), SOURCE_DAY, conform.newest_first())
-            )
-            winners = arrived.join(versions.read(days), "file_id", "left_semi")
-            yields = conform.conform_yield_files(winners, rules)
-            bills = conform.conform_bill_files(winners, rules)
-            lake.silver.replace_groups(yields.union(bills), winners.select(*SOURCE_DAY), days)
+            news, order = arrived.select(*CLEANED_VERSIONS.names), conform.newest_first()
+            versions.update(days, lambda old: first_row(old.unionByName(news), SOURCE_DAY, order))
+            with cached(arrived.join(versions.read(days), "file_id", "left_semi")) as winners:
+                yields = conform.conform_yield_files(winners, rules)
+                bills = conform.conform_bill_files(winners, rules)
+                lake.silver.replace_groups(yields.unionByName(bills), winners.select(*SOURCE_DAY))
 
     return for_each_batch(files, checkpoint, clean)
 
@@ -113,7 +111,7 @@ def refresh_gold(
     def merge(batch: DataFrame) -> None:
         with cached(facts.build_facts(batch)) as news:
             days = distinct_texts(news, "dt")
-            gold.update(days, lambda stored: facts.latest_facts(stored.union(news)))
+            gold.update(days, lambda stored: facts.latest_facts(stored.unionByName(news)))
         register_table(gold, name, days)
 
     def refresh(batch: DataFrame, batch_name: str) -> None:

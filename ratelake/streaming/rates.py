@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ratelake.functions.hashing import bucket_of
+from ratelake.operators.balance import broadcast_if_small
 from ratelake.operators.latest import dedup_latest
-from ratelake.plans.facts import BUSINESS_KEY, RECENCY, SERIES_KEY, valid_rates
+from ratelake.plans.facts import RECENCY, SERIES_KEY, most_recent, valid_rates
 from ratelake.plans.history import rate_changes
 from ratelake.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, columns
 from ratelake.sources.lake_table import LakeTable, distinct_texts
 from ratelake.streaming.sinks import for_each_batch
 from ratelake.workspace import cached
 
+# Nearly every product had a rate within this many days, so older history is rarely shuffled.
+LOOKBACK_DAYS = 8
+
 BOARD = columns(
     entity_id=BIGINT,
     product_id=BIGINT,
@@ -63,8 +67,9 @@ def track_latest_rates(
     ).withColumn("bucket", bucket_of(buckets, *SERIES_KEY))
 
     def upsert(batch: DataFrame, _: str) -> None:
-        with cached(batch) as changed:
-            board.replace_groups(changed, changed.select("bucket", *SERIES_KEY))
+        key = list(SERIES_KEY)
+        with cached(batch) as news:
+            board.update(news, lambda old: old.join(news, key, "left_anti").unionByName(news))
 
     return for_each_batch(latest, checkpoint, upsert).outputMode("update")
 
@@ -75,25 +80,40 @@ def track_rate_changes(
     """Keep a table of rises and cuts, correcting and withdrawing them when late rows arrive.
 
     `current` is a table of current rates that the stream maintains as its memory. Each batch
-    derives the changes of the products it touches anew, from their earliest touched date on.
+    derives the changes of the products it touches anew, from its earliest date on.
     """
 
     def revise(batch: DataFrame, _: str) -> None:
-        with cached(dedup_latest(valid_rates(batch), BUSINESS_KEY, RECENCY)) as news:
-            days = distinct_texts(news, "date")
-            if not days:
-                return
-            current.update(
-                days, lambda stored: dedup_latest(stored.unionByName(news), BUSINESS_KEY, RECENCY)
-            )
-            touched = news.groupBy(*SERIES_KEY).agg(F.min("date").alias("since"))
-            histories = current.read().join(touched, list(SERIES_KEY))
-            revised = rate_changes(histories).where("date >= since").select(*RATE_CHANGES.names)
-
-            def swap(stored: DataFrame) -> DataFrame:
-                marked = stored.join(touched, list(SERIES_KEY), "left")
-                return marked.where("since IS NULL OR date < since").drop("since").union(revised)
-
-            changes.update([day for day in current.partitions() if day >= days[0]], swap)
+        with cached(most_recent(valid_rates(batch))) as news:
+            if days := distinct_texts(news, "date"):
+                current.update(days, lambda stored: most_recent(stored.unionByName(news)))
+                _revise_changes(current, changes, news.select(*SERIES_KEY).distinct(), days[0])
 
     return for_each_batch(silver, checkpoint, revise)
+
+
+def _revise_changes(current: LakeTable, changes: LakeTable, touched: DataFrame, since: str) -> None:
+    key = list(SERIES_KEY)
+    stored_days = current.partitions()
+    earlier_days = [day for day in stored_days if day < since]
+    open_days = stored_days[len(earlier_days) :]
+    histories = current.read(open_days).join(touched, key, "left_semi")
+    revised = rate_changes(histories.unionByName(_last_rates(current, touched, earlier_days)))
+    changes.update(
+        open_days,
+        lambda old: old.join(touched, key, "left_anti").unionByName(revised.select(*old.columns)),
+    )
+
+
+def _last_rates(current: LakeTable, products: DataFrame, days: list[str]) -> DataFrame:
+    """Return each product's last row in `days`, searching far back only where the last few fail."""
+    key, order = list(SERIES_KEY), ["date", *RECENCY]
+
+    def last_of(wanted: DataFrame, searched_days: list[str]) -> DataFrame:
+        return dedup_latest(current.read(searched_days).join(wanted, key, "left_semi"), key, order)
+
+    recent = last_of(products, days[-LOOKBACK_DAYS:])
+    dormant = products.join(recent, key, "left_anti")
+    if older_days := days[:-LOOKBACK_DAYS]:
+        return recent.unionByName(last_of(broadcast_if_small(dormant), older_days))
+    return recent

@@ -329,14 +329,15 @@ def _shared_sheets() -> list[dict]:
 def _bank_quote(rng: random.Random) -> dict:
     source = rng.choice(["tablero", "tablero", "tabla", "Ébano", "Zeta", "quieto"])
     odd = [None, 0.0, -1.0, math.nan, math.inf, 1850.0, 9.25, 37.0]
-    steady = source == "quieto"
-    compra, venta = (
-        rng.choice(odd) if rng.random() < 0.12 and not steady else rng.choice(usual[: 3 - steady * 2])
+    labels = ["Dólar", " USD\xa0", "DÓLAR", "euro", "cad", "Do\u0301lar", "", None]
+    varying = [
+        rng.choice(odd if rng.random() < 0.12 else usual)
         for usual in ([17.5, 17.5, 18.5], [18.5, 18.5, 18.0])
-    )
+    ]
+    compra, venta = (17.5, 18.5) if source == "quieto" else varying
     return {
         "source": source,
-        "divisa": rng.choice(["Dólar", " USD\xa0", "DÓLAR", "euro", "cad", "Do\u0301lar", "", None]),
+        "divisa": rng.choice(labels),
         "compra": compra,
         "venta": venta,
         "fetched_at": at(rng.choice([-96, -72, 0, 0.5, 1, 24, 48, 72.001, 96, 144, 168, 300])),

@@ -59,7 +59,8 @@ class Tables:
             return next(found, None), number(record["tasa"])
         name, text = record["producto"], record["tasa_anual_fija"] or ""
         product = None if name is None else self.product(record["layout"], name.lower())[0]
-        return product, number(text.replace("%", "") if record["layout"] == "column_chart" else text)
+        is_chart = record["layout"] == "column_chart"
+        return product, number(text.replace("%", "") if is_chart else text)
 
     def source_days(self, layouts: tuple[str, ...]) -> list[list[dict]]:
         dated = []

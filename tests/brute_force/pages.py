@@ -131,7 +131,8 @@ def yield_cards(root: Element, source: str) -> Iterator[dict]:
 
 def term_rows(root: Element, source: str) -> Iterator[dict]:
     for line in need(root.all("div", mentions("flex justify-between border-b")), "no_container"):
-        term, offer = line.first("div", mentions("md:w-1/4")), line.first("div", mentions("md:w-3/4"))
+        term = line.first("div", mentions("md:w-1/4"))
+        offer = line.first("div", mentions("md:w-3/4"))
         if match := term and offer and re.search(r"([0-9.]+)\s*%", offer.tight):
             yield {"producto": term.tight, "tasa_anual_fija": need(number(match[1]), "bad_number")}
 

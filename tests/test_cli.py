@@ -45,3 +45,9 @@ def test_loose_pages_reach_bronze(lake, awkward_dir, tmp_path):
 def test_a_query_is_written_where_asked(spark, awkward_dir, tmp_path):
     main(["query", "source_freshness", "--data", awkward_dir, "--output", f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").where("source = 'roto'").first().state == "invalid"
+
+
+def test_a_folder_is_listed(spark, tmp_path, capsys):
+    (tmp_path / "alfa_20250601_120000.csv").write_text("producto")
+    main(["inventory", str(tmp_path)])
+    assert "stamped" in capsys.readouterr().out

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from ratelake.jobs import gold, maintenance, marts
-from ratelake.plans.facts import RateBounds, build_facts, reject_rates, valid_rates
+from ratelake.plans.facts import LOAD_KEY, RateBounds, build_facts, reject_rates, valid_rates
 from ratelake.schemas import GOLD_RATES
 from ratelake.sources.lake import gold_table, rejects_table
 from ratelake.sources.tables import read_table, read_tables, table_path
@@ -37,7 +37,8 @@ ONE_DAY = [
 
 @pytest.fixture
 def silver_path(tmp_path):
-    return table_path(write_tables(tmp_path, silver_rates=[*ONE_DAY, silver_row(1)]), "silver_rates")
+    data_dir = write_tables(tmp_path, silver_rates=[*ONE_DAY, silver_row(1)])
+    return table_path(data_dir, "silver_rates")
 
 
 @pytest.fixture
@@ -125,7 +126,7 @@ def test_a_reload_resumes_after_a_crash(spark, loaded, awkward_dir, tmp_path, na
 
 
 def test_compaction_survives_a_crash_and_is_final(spark, loaded, awkward_dir):
-    keys = read_table(spark, awkward_dir, "gold_rates").select("dt", "date", "entity_id", "product_id")
+    keys = read_table(spark, awkward_dir, "gold_rates").select(*LOAD_KEY)
     with stop_while_publishing():
         maintenance.compact(loaded)
     maintenance.compact(loaded)

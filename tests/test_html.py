@@ -52,7 +52,8 @@ def test_text_pieces(body, expected):
     ],
 )
 def test_class_tests(test, value, expected):
-    classes = ['CLASS=" a\n&#98; "', "class='b a'", 'class="a b c"', 'class="ba bc"', "class", "id=a"]
+    classes = ['CLASS=" a\n&#98; "', "class='b a'", 'class="a b c"', 'class="ba bc"']
+    classes += ["class", "id=a"]
     body = "".join(f"<p {attribute}>{n}</p>" for n, attribute in enumerate(classes, 1))
     part = PARAGRAPHS._replace(selector=Selector("p", "class", test, value))
     assert [pieces[0] for pieces in texts(body, part)] == expected

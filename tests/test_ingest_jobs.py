@@ -34,7 +34,7 @@ def test_a_rescrape_replaces_its_source_day_even_with_a_failed_page(spark, lake)
     scrape.scrape_yields(frame(spark, "page_snapshots", first), lake)
     report = scrape.scrape_yields(frame(spark, "page_snapshots", [first[0], page(3, "<p>")]), lake)
     assert_rows(report.select("doc_id", "status", "records", "destination"), [(3, 404, 0, None)])
-    assert_rows(lake.bronze_yields.read().select("source", "row_seq"), [("vecino", 0), ("vecino", 1)])
+    assert_rows(lake.bronze_yields.read().select("source"), [("vecino",)] * 2)
     (written,) = data_files(lake.bronze_yields.folder("2025-06-01"))
     assert written.read_text().startswith("producto,tasa_anual_fija,fetched_at,source_url,")
     assert "Sin plazo,5.0,2025-06-01T02:00:00.000000,https://a.example," in written.read_text()
@@ -48,7 +48,8 @@ def test_quote_runs_add_files_but_archive_each_page_once(spark, lake):
     earlier = data_files(bronze.path)
     report = scrape.scrape_quote_pages(pages, lake, ATTR_QUOTES, "board_quotes")
 
-    assert_rows(report.select("doc_id", "status", "records"), [(0, 200, 1), (1, 500, 0), (2, 404, 0)])
+    outcomes = report.select("doc_id", "status", "records")
+    assert_rows(outcomes, [(0, 200, 1), (1, 500, 0), (2, 404, 0)])
     assert earlier < data_files(report.where("status = 200").first().destination)
     assert all(path.read_text().startswith("\ufeffdivisa,compra,venta,") for path in earlier)
     assert_rows(lake.archive.read().select("item_id", "body"), list(enumerate(bodies)))
@@ -65,7 +66,8 @@ def test_every_visit_is_reported_and_every_frame_archived(spark, lake, awkward_d
 
 
 def test_bill_answers_are_reported_and_loaded_once(spark, lake):
-    bodies = [markup.answer(("SF60633", [("29/5/2025", "7.1"), ("x", "N/E")])), markup.answer(), "{"]
+    good = markup.answer(("SF60633", [("29/5/2025", "7.1"), ("x", "N/E")]))
+    bodies = [good, markup.answer(), "{"]
     rows = [payload(number, number, "cetes", None, body) for number, body in enumerate(bodies)]
     for _ in range(2):
         report = load_series.load_bills(frame(spark, "series_payloads", rows), lake)

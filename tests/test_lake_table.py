@@ -75,7 +75,8 @@ def test_an_update_that_dies_midway_loses_and_repeats_nothing(table):
 def test_csv_tables_round_trip_any_text(spark, tmp_path, rows, file_format):
     rng = random.Random(6)
     texts = ["".join(rng.choices("a,\"'\r\n\t \\#\0é⭐", k=rng.randrange(5))) for _ in range(1500)]
-    written = [(text, day(0), n) for n, text in enumerate([*texts, None, "null", "source", "x" * 10**6])]
+    texts += [None, "null", "source", "x" * 10**6]
+    written = [(text, day(0), n) for n, text in enumerate(texts)]
     table = LakeTable(spark, str(tmp_path), SCHEMA, "day", file_format=file_format)
     table.append(rows(*written))
     assert_rows(table.read(), written)

@@ -64,7 +64,8 @@ def test_pricing_profiles_are_lower_medians(spark, data_dir):
         SELECT entity_id, quantile_disc(rate, 0.5) FILTER (term_days = 0) AS base_rate,
                quantile_disc(rate, 0.5) FILTER (term_days >= 90) - base_rate AS term_premium
         FROM deposits GROUP BY entity_id HAVING term_premium IS NOT NULL"""
-    assert_matches_sql(models.cluster_institutions(spark, data_dir).drop("cluster"), data_dir, profiles)
+    result = models.cluster_institutions(spark, data_dir)
+    assert_matches_sql(result.drop("cluster"), data_dir, profiles)
 
 
 def clustered(spark, awkward_dir, points):

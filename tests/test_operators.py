@@ -39,7 +39,7 @@ def events(spark, histories):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-@pytest.fixture(params=[[], [200], range(-3, 403, 3), range(400)], ids=["one", "two", "many", "all"])
+@pytest.fixture(params=[[], [200], range(-3, 403, 3), range(400)], ids=str)
 def slices(request):
     return Slices(F.unix_micros("time"), tuple(at(h).timestamp() * 1e6 for h in request.param))
 
@@ -52,6 +52,14 @@ def test_slices_balance_a_hot_key_despite_outlying_times(spark):
     assert max(sizes.values()) <= 1.6 * 16_000 / slices.count
 
 
+def test_a_second_axis_splits_a_value_that_a_third_of_the_rows_share(spark):
+    rows = spark.range(16_000).selectExpr("if(id % 3 = 0, 500, id % 1000) AS value", "id")
+    slices = Slices.of_values(rows, F.col("value"), F.col("id"))
+    in_order = [row[0] for row in rows.orderBy("value", "id").select(slices.index).collect()]
+    assert in_order == sorted(in_order)
+    assert max(map(in_order.count, range(slices.count))) <= 2.2 * 16_000 / slices.count
+
+
 def test_slices_of_nothing(events):
     assert Slices.of_times(events.limit(0), "time").count == 1
 
@@ -93,7 +101,8 @@ def test_smoothing_carries_over_slices_and_batches(events, histories, slices, se
     for history in histories.values():
         level = None
         for row in history:
-            before, level = level, row[2] if level is None else weight * row[2] + (1 - weight) * level
+            before = level
+            level = row[2] if before is None else weight * row[2] + (1 - weight) * before
             expected.append((*row, level, before))
     assert_rows(exponential_smoothing(events, ["key"], "time", "value", weight, slices), expected)
 
@@ -113,7 +122,7 @@ def test_asof_join(spark, events, histories, slices):
 def test_daily_asof_join_reaches_back_however_far(spark):
     rows = spark.createDataFrame([("a", day(n)) for n in (-901, 0, 1, 9)], "key string, day date")
     records = spark.createDataFrame([("a", day(n)) for n in (-900, 1, 12)], "key string, seen date")
-    result = asof.daily_asof_join(rows, records, "key", "day", "seen", F.lit(day(9)))
+    result = asof.daily_asof_join(rows, records, "key", "day", "seen", F.lit(day(9)), "day")
     expected = {-901: None, 0: day(-900), 1: day(1), 9: day(1)}
     assert_rows(result, [("a", day(offset), seen) for offset, seen in expected.items()])
 
@@ -123,11 +132,12 @@ def test_exact_quantiles(spark, cuts):
     rng = random.Random(3)
     groups = {size: [rng.randrange(40) / 2 for _ in range(size)] for size in (1, 2, 3, 4, 7, 300)}
     pairs = [(key, value) for key, values in groups.items() for value in values]
-    rows, slices = spark.createDataFrame(pairs, "key int, value double"), Slices(F.col("value"), cuts)
+    rows = spark.createDataFrame(pairs, "key int, value double")
+    slices = Slices(F.col("value"), cuts)
     wanted = {"least": 0.0, "low": 0.25, "middle": 0.5, "most": 1.0}
     assert_rows(
         quantiles.exact_quantiles(rows, ["key"], "value", wanted, slices),
-        [(key, *np.quantile(values, [*wanted.values()]).tolist()) for key, values in groups.items()],
+        [(key, *np.quantile(group, [*wanted.values()]).tolist()) for key, group in groups.items()],
     )
     medians = [(key, statistics.median_low(values)) for key, values in groups.items()]
     assert_rows(quantiles.lower_medians(rows, ["key"], "value", "median", slices), medians)
@@ -151,12 +161,23 @@ def test_salted_totals_and_joins(events, histories):
     expected = [(*row, len(history)) for history in histories.values() for row in history]
     assert_rows(balance.with_group_totals(events, ["key"], "time", n=(F.sum, F.lit(1))), expected)
     sizes = events.groupBy("key").count()
-    assert_rows(balance.salted_join(events, sizes, ["key"], "time"), expected)
+    assert_rows(balance.summary_join(events, sizes, ["key"], "time"), expected)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+@pytest.mark.parametrize("max_broadcast_rows", [0, 100], ids=["spread", "broadcast"])
+def test_lookups_equal_plain_joins(spark, events, monkeypatch, how, max_broadcast_rows):
+    monkeypatch.setattr(balance, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("absent", 3), (None, 4)], ["key", "n"])
+    rows = events.replace("single", None)
+    joined = balance.lookup_join(rows, lookup, ["key"], "time", how)
+    assert_rows(joined, rows.join(lookup, "key", how))
 
 
 @pytest.mark.parametrize(("size", "is_broadcast"), [(0, True), (5, True), (6, False)])
-def test_only_small_lookups_are_broadcast_and_none_is_cut(spark, capsys, size, is_broadcast):
-    lookup = balance.broadcast_if_small(spark.range(size), max_rows=5)
+def test_only_small_lookups_are_broadcast(spark, capsys, monkeypatch, size, is_broadcast):
+    monkeypatch.setattr(balance, "MAX_BROADCAST_ROWS", 5)
+    lookup = balance.broadcast_if_small(spark.range(size))
     lookup.explain(extended=True)
     assert ("strategy=broadcast" in capsys.readouterr().out) == is_broadcast
     assert lookup.count() == size

@@ -77,7 +77,8 @@ def test_csv_is_split_by_built_in_expressions(plan):
     ],
 )
 def test_windows_over_unbounded_groups_are_sliced(plan, function, tables):
-    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan(function, *tables))
+    text = plan(function, *tables)
+    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", text)
     assert windows
     assert all(re.search("_slice|_lane", window) for window in windows)
 

@@ -75,7 +75,8 @@ def test_only_wholly_valid_json_is_read(spark):
     good = markup.answer(("SF1", [("1/6/2025", "7.1")]))
     # The damaged answers are made up for the test.
     invalid = [good + "x", good + "]", good + good, f"{good},{good}", good.replace('"', "'"), " "]
-    invalid += [good[:size] for size in range(1, len(good))] + ['{"a": NaN}', '{"a": [1,]}', "", None]
+    invalid += [good[:size] for size in range(1, len(good))]
+    invalid += ['{"a": NaN}', '{"a": [1,]}', "", None]
     without_series = ["null", "[]", f"[{good}]", "12", "{}", '{"bmx": null}']
     bodies = [good, f"\n{good}\n", *without_series, *invalid]
     parsed = parse_payloads(spark.createDataFrame([(body,) for body in bodies], "body string"))
@@ -134,8 +135,8 @@ def test_snapshots_are_read_whole_with_relative_paths(spark, landed):
 
 def test_loose_files_stand_in_for_the_input_tables(spark, landed):
     institutions = frame(spark, "institutions", awkward_tables.institutions())
-    stored = landing.read_landed_pages(spark, landed, institutions)
-    assert_rows(stored.select("source", "layout"), [("alfa", "column_chart"), ("par", "pair_quote")])
+    stored = landing.read_landed_pages(spark, landed, institutions).select("source", "layout")
+    assert_rows(stored, [("alfa", "column_chart"), ("par", "pair_quote")])
     files = landing.read_landed_csv(spark, landed).select("source", "content")
     assert_rows(files, [("alfa", "producto\nCuenta\n"), ("alfa", "producto\nTarde\n")])
 
@@ -144,7 +145,8 @@ def test_a_listing_feeds_the_inventory(spark, landed):
     objects = landing.list_objects(spark, landed)
     assert_rows(snapshot_inventory(objects).groupBy("layer").count(), [("raw", 3), ("bronze", 2)])
     latest = latest_snapshot(objects).select("prefix", "snapshot_date", "objects")
-    assert_rows(latest, [("alfa/", day(0), 2), ("html/alfa/", day(0), 1), ("html/nadie/", day(0), 1)])
+    counts = {"alfa/": 2, "html/alfa/": 1, "html/nadie/": 1}
+    assert_rows(latest, [(prefix, day(0), count) for prefix, count in counts.items()])
 
 
 def test_silver_files_may_disagree_on_the_id_type(spark, tmp_path):

@@ -80,7 +80,8 @@ def test_an_older_file_never_displaces_a_newer_one(site):
     newer = [bronze_file(8, "alfa"), bronze_file(9, "cobre", "Sin plazo")]
     with stop_while_publishing(after=1):
         deliver(site, "silver", bronze_files=newer)
-    deliver(site, "silver", bronze_files=[bronze_file(4, "alfa", "7"), bronze_file(1, "cobre", "90")])
+    older = [bronze_file(4, "alfa", "7"), bronze_file(1, "cobre", "90")]
+    deliver(site, "silver", bronze_files=older)
     deliver(site, "silver", bronze_files=[bronze_file(10, "desconocido", "90")])
     assert_rows(site.lake.silver.read().select("source", "product__id"), [("cobre", 21)])
 
@@ -91,7 +92,8 @@ def test_late_silver_corrects_only_its_own_day(spark, site):
     deliver(site, "gold", silver_rates=[silver_row(0), silver_row(1)])
     other_day = gold_table(spark, site.lake.gold_path).folder("2025-06-02")
     files = data_files(other_day)
-    deliver(site, "gold", silver_rates=[silver_row(0, rate=9.0), silver_row(2), silver_row(date="")])
+    late = [silver_row(0, rate=9.0), silver_row(2), silver_row(date="")]
+    deliver(site, "gold", silver_rates=late)
     replay_last_batch(site, "gold")
     assert_rows(spark.table(str(site.name)), build_facts(site.static("silver_rates")))
     assert data_files(other_day) == files
@@ -139,7 +141,7 @@ def test_repeats_are_dropped_however_late(site):
 
 
 def test_candles_count_each_quote_once_through_crashes(site):
-    first = [pair_quote(0.5, 18.0), pair_quote(0.5, 18.0), pair_quote(1, 20.0), pair_quote(0.2, 0.0)]
+    first = [pair_quote(0.5, 18.0)] * 2 + [pair_quote(1, 20.0), pair_quote(0.2, 0.0)]
     with stop_while_publishing():
         deliver(site, "candles", pair_quotes=first)
     deliver(site, "candles")
