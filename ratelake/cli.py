@@ -15,7 +15,7 @@ from ratelake.queries import currencies, fact_table, ingestion, models, yields
 from ratelake.session import build_session
 from ratelake.sources.catalog import TableName, register_table
 from ratelake.sources.lake import Lake, gold_table, read_silver
-from ratelake.sources.landing import read_landed_csv, read_landed_pages
+from ratelake.sources.landing import list_objects, read_landed_csv, read_landed_pages
 from ratelake.sources.tables import read_table, read_tables
 from ratelake.streaming.deployment import STREAMS, Deployment
 from ratelake.streaming.sinks import drain
