@@ -8,7 +8,7 @@ from ratelake.plans.conform import SOURCE_DAY
 from ratelake.plans.layouts import BILL_LAYOUT_NAME, YIELD_LAYOUT_NAMES
 from ratelake.sources.csv_text import record_count
 from ratelake.sources.lake import Lake
-from ratelake.workspace import cached, run_together
+from ratelake.workspace import cached
 
 
 def clean_yield_files(
@@ -35,8 +35,5 @@ def _stage(chosen: DataFrame, rows: DataFrame, lake: Lake) -> DataFrame:
         record_count("content").alias("records"),
         lake.silver.destination.alias("destination"),
     )
-    return run_together(
-        lake.spark,
-        lambda: lake.silver.replace_groups(rows, chosen.select(*SOURCE_DAY)),
-        lambda: lake.write_report("cleaned_files", report),
-    )[-1]
+    lake.silver.replace_groups(rows, chosen.select(*SOURCE_DAY))
+    return lake.write_report("cleaned_files", report)

@@ -63,15 +63,15 @@ def _load_fx(
 
 
 def _write(judged: DataFrame, rows: DataFrame, lake: Lake, feed: str) -> LoadReport:
-    """Add the rows that bronze does not hold yet, and write both reports."""
+    """Add the rows that bronze does not hold yet, then write both reports."""
     bronze = lake.bronze_feed(feed)
     dated = rows.withColumn("fetch_date", utc_day("fetched_at"))
+    bronze.append_new(dated, ["payload_id", "row_seq"])
     outcomes = judged.select(
         "payload_id", "run_id", "source", "serie_id", "status", "reason", "observations", "accepted"
     )
-    _, *reports = run_together(
+    reports = run_together(
         lake.spark,
-        lambda: bronze.append_new(dated, ["payload_id", "row_seq"]),
         lambda: lake.write_report(f"{feed}_payloads", outcomes),
         lambda: lake.write_report(f"{feed}_runs", _run_report(judged, rows, bronze.path)),
     )

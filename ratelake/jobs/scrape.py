@@ -28,12 +28,8 @@ def scrape_yields(
     bronze = lake.bronze_yields
     with cached(extract.extract_pages(extract.newest_pages(pages, layouts), layouts)) as outcomes:
         days = outcomes.select("source", "snapshot_date", "layout")
-        report = _report(outcomes, bronze, *days.columns, "doc_id")
-        return run_together(
-            lake.spark,
-            lambda: bronze.replace_groups(extract.bronze_rows(outcomes), days),
-            lambda: lake.write_report(YIELD_REPORT, report),
-        )[-1]
+        bronze.replace_groups(extract.bronze_rows(outcomes), days)
+        return lake.write_report(YIELD_REPORT, _report(outcomes, bronze, *days.columns, "doc_id"))
 
 
 def scrape_quote_pages(pages: DataFrame, lake: Lake, layout: Layout, feed: str) -> DataFrame:
@@ -60,11 +56,8 @@ def scrape_captures(frames: DataFrame, lake: Lake, layout: Layout = QUOTE_CARDS)
 def _append_quotes(outcomes: DataFrame, lake: Lake, feed: str, *identity: str) -> DataFrame:
     bronze = lake.bronze_feed(feed)
     with cached(outcomes.withColumn("fetch_date", utc_day("fetched_at"))) as dated:
-        return run_together(
-            lake.spark,
-            lambda: bronze.append(extract.bronze_rows(dated)),
-            lambda: lake.write_report(feed, _report(dated, bronze, "source", *identity)),
-        )[-1]
+        bronze.append(extract.bronze_rows(dated))
+        return lake.write_report(feed, _report(dated, bronze, "source", *identity))
 
 
 def _report(outcomes: DataFrame, bronze: LakeTable, *identity: str) -> DataFrame:

@@ -16,30 +16,33 @@ _WORD = re.compile(r"[^\W_]+")
 _LETTERS = re.compile(r"[^\W\d_]+")
 _DIGITS = re.compile(r"[\d.,]+")
 
+# Generated class names end in a hash that changes with every build of a site.
+_BEFORE_BUILD_HASH = re.compile(r"(?<!\S)(\S+)-[0-9a-f]{5,}(?!\S)")
 
-def describe_parts(page: Page, part: Part, origins: Sequence[int] = (ROOT,)) -> list[dict]:
-    """Describe what each attribute-based selector of a layout finds on a good page."""
-    found = [element for origin in origins for element in page.find(part, origin)]
-    described = [row for inner in part.parts for row in describe_parts(page, inner, found)]
-    if found and part.selector.attribute:
-        traits = _trait_shares(page, _children(page), part.selector, found)
-        described.append({"part": part.name, "traits": traits})
-    return described
 
+def describe_good_page(page: Page, layout: Part) -> dict:
+    """Describe the `parts` that a layout finds, and list the selectors that would be `misleading`.
 
-def describe_candidates(page: Page) -> list[dict]:
-    """Describe what every selector that a page's attributes suggest would find on it."""
-    matches = defaultdict(list)
-    for element in page.parents:
-        tag = page.tags[element]
-        for name, value in page.attributes(element).items():
-            matches[Selector(tag, name, "equals", value)].append(element)
-            for word in set(value.split()) if name == "class" else [""]:
-                matches[Selector(tag, name, "has_words", word)].append(element)
-    children = _children(page)
+    A selector misleads if it picks any element that the layout does not want.
+    """
+    children, located = _children(page), list(_locate(page, layout))
+    wanted = {element for _, found in located for element in found}
+    parts = [
+        {"part": part.name, "traits": _trait_shares(page, children, part.selector, found)}
+        for part, found in located
+        if found and part.selector.attribute
+    ]
+    misleading = [s._asdict() for s, found in _selectors(page).items() if set(found) - wanted]
+    return {"parts": parts, "misleading": misleading}
+
+
+def describe_candidates(page: Page, misleading: Sequence[dict]) -> list[dict]:
+    """Describe what each selector that a page suggests finds there, unless it is `misleading`."""
+    children, ruled_out = _children(page), {Selector(**selector) for selector in misleading}
     return [
         {"selector": selector._asdict(), "traits": _trait_shares(page, children, selector, found)}
-        for selector, found in matches.items()
+        for selector, found in _selectors(page).items()
+        if selector not in ruled_out
     ]
 
 
@@ -60,6 +63,31 @@ def repair_part(
     return part, []
 
 
+def _locate(
+    page: Page, part: Part, origins: Sequence[int] = (ROOT,)
+) -> Iterator[tuple[Part, list[int]]]:
+    found = [element for origin in origins for element in page.find(part, origin)]
+    yield part, found
+    for inner in part.parts:
+        yield from _locate(page, inner, found)
+
+
+def _selectors(page: Page) -> Mapping[Selector, list[int]]:
+    """Group elements under the selectors that their own attributes suggest."""
+    matches = defaultdict(list)
+    for element in page.parents:
+        for name, value in page.attributes(element).items():
+            tests = {("equals", value)}
+            if name == "class":
+                tests.update(("has_words", word) for word in value.split())
+                tests.update(("contains", stem) for stem in _BEFORE_BUILD_HASH.findall(value))
+            else:
+                tests.add(("has_words", ""))
+            for test in tests:
+                matches[Selector(page.tags[element], name, *test)].append(element)
+    return matches
+
+
 def _children(page: Page) -> Mapping[int, list[int]]:
     children = defaultdict(list)
     for element, parent in page.parents.items():

@@ -1,9 +1,9 @@
 """Finding a source's rates again after a redesign.
 
 For every page on which the selectors found nothing, the source's last good pages show what the
-wanted elements look like: their markup, neighbours and text. Each selector that the broken page
-suggests is scored by how well its matches resemble that. The page is then extracted again with
-the best ones, and its rows are compared with the last good rows.
+wanted elements look like (their markup, neighbours and text) and which selectors lead elsewhere.
+Each other selector that the broken page suggests is scored by how well its matches resemble them.
+The page is then extracted again with the best ones, and compared with the last good page.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from ratelake.functions.dates import utc_day
 from ratelake.functions.numbers import strip_percent
-from ratelake.learning.page_traits import describe_candidates, describe_parts, repair_part
+from ratelake.learning.page_traits import describe_candidates, describe_good_page, repair_part
 from ratelake.operators.balance import spread_join
 from ratelake.operators.latest import top_rows
 from ratelake.plans import extract
@@ -35,12 +35,13 @@ _PROPOSALS = T.ArrayType(columns(place=INT, part=STRING, selector=_SELECTOR, sim
 
 _CSS_NOTATION = """r.selector.tag || '[' || r.selector.attribute || CASE
     WHEN r.selector.test = 'equals' THEN '="' || r.selector.value || '"]'
+    WHEN r.selector.test = 'contains' THEN '*="' || r.selector.value || '"]'
     WHEN r.selector.value != '' THEN '~="' || r.selector.value || '"]'
     ELSE ']' END"""
 
 
 def propose_selector_repairs(
-    pages: DataFrame, layouts: Sequence[Layout] = PAGE_LAYOUTS, min_similarity: float = 0.4
+    pages: DataFrame, layouts: Sequence[Layout] = PAGE_LAYOUTS, min_similarity: float = 0.3
 ) -> DataFrame:
     """Return the rows recovered from broken pages, with the `repairs` that recovered them.
 
@@ -51,10 +52,10 @@ def propose_selector_repairs(
     documents = pages.select("doc_id", "source", "layout", "modified_at", "body")
     outcomes = materialize(extract.extract_pages(extract.every_page(documents, layouts), layouts))
     cases = materialize(_broken_with_exemplars(outcomes))
+    lessons = materialize(_study_exemplars(cases, documents, parts))
     broken = materialize(documents.join(cases, "doc_id", "left_semi"))
-    proposals = _rank_selectors(
-        _learn_profiles(cases, documents, parts), _candidate_traits(broken), min_similarity
-    )
+    candidates = _candidate_traits(broken, lessons)
+    proposals = _rank_selectors(_part_profiles(lessons), candidates, min_similarity)
     retried = _select_again(broken.join(proposals, "doc_id"), parts)
     recovered = extract.explode_rows(extract.read_selections(retried, layouts))
     return _compare_with_last_good(recovered, cases, outcomes)
@@ -86,19 +87,26 @@ def _broken_with_exemplars(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _learn_profiles(cases: DataFrame, documents: DataFrame, parts: Mapping[str, Part]) -> DataFrame:
-    """Give, per broken page and part, the `wanted` share of each trait on its exemplars."""
-    exemplars = documents.selectExpr("doc_id AS exemplar_id", "layout", "body")
+def _study_exemplars(cases: DataFrame, pages: DataFrame, parts: Mapping[str, Part]) -> DataFrame:
+    """Give each broken page one row per exemplar, with its `parts` and `misleading` selectors."""
+    exemplars = pages.selectExpr("doc_id AS exemplar_id", "layout", "body")
+    lesson = columns(
+        parts=T.ArrayType(columns(part=STRING, traits=_TRAITS)), misleading=T.ArrayType(_SELECTOR)
+    )
     described = map_pages(
         exemplars.join(cases, "exemplar_id", "left_semi"),
-        lambda page, layout: describe_parts(page, parts[layout]),
-        T.StructField("parts", T.ArrayType(columns(part=STRING, traits=_TRAITS))),
+        lambda page, layout: describe_good_page(page, parts[layout]),
+        T.StructField("lesson", lesson),
         ["layout"],
     )
+    return spread_join(cases, described, ["exemplar_id"], "doc_id").select("doc_id", "lesson.*")
+
+
+def _part_profiles(lessons: DataFrame) -> DataFrame:
+    """Give, per broken page and part, the `wanted` share of each trait on its exemplars."""
     profile = Window.partitionBy("doc_id", "part")
     return (
-        spread_join(cases, described, ["exemplar_id"], spread_by="doc_id")
-        .select("doc_id", F.inline("parts"))
+        lessons.select("doc_id", F.inline("parts"))
         .withColumn("pages", F.count("*").over(profile))
         .select("doc_id", "part", "pages", F.inline("traits"))
         .groupBy("doc_id", "part", "trait")
@@ -107,10 +115,13 @@ def _learn_profiles(cases: DataFrame, documents: DataFrame, parts: Mapping[str,
     )
 
 
-def _candidate_traits(broken: DataFrame) -> DataFrame:
+def _candidate_traits(broken: DataFrame, lessons: DataFrame) -> DataFrame:
+    on_any_exemplar = F.array_distinct(F.flatten(F.collect_list("misleading")))
+    ruled_out = lessons.groupBy("doc_id").agg(on_any_exemplar.alias("misleading"))
+    pages = broken.select("doc_id", "body").join(ruled_out, "doc_id")
     result = T.StructField("candidates", T.ArrayType(columns(selector=_SELECTOR, traits=_TRAITS)))
     return (
-        map_pages(broken.select("doc_id", "body"), describe_candidates, result)
+        map_pages(pages, describe_candidates, result, ["misleading"])
         .select("doc_id", F.inline("candidates"))
         .withColumn("share_total", F.expr("aggregate(traits.share, 0D, (a, b) -> a + b)"))
         .select("doc_id", "selector", "share_total", F.inline("traits"))

@@ -173,7 +173,7 @@ def mirror_disagreements(payloads: DataFrame) -> DataFrame:
     """
     key = ["serie_id", "date"]
     order = ["fetched_at", "payload_id", "row_seq", "value"]
-    held = dedup_latest(dated_observations(payloads), ["source", *key], order)
+    held = materialize(dedup_latest(dated_observations(payloads), ["source", *key], order))
     votes = held.groupBy(*key, F.col("value").alias("consensus")).agg(
         F.count("*").alias("agreeing"), F.max("fetched_at").alias("confirmed_at")
     )

@@ -3,13 +3,24 @@
 Spark's listing skips empty files and names that start with `_` or `.`.
 """
 
+import gzip
+import sys
+import zlib
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from ratelake import files
 from ratelake.functions.paths import key_date, key_source
 from ratelake.schemas import BRONZE_FILES, PAGE_SNAPSHOTS
 
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 _SCHEME_AND_HOST = r"\A[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?"
 
 
@@ -40,26 +51,36 @@ def read_snapshots(
     """Read each UTF-8 file under `root`, at any depth, as one row; `.gz` files are unpacked.
 
     Returns `path`, `source`, `snapshot_date`, `packed`, `modified_at` and `body`, for paths such
-    as `html/<source>/<day>/<name>`. Bytes that are not UTF-8 become replacement characters.
+    as `html/<source>/<day>/<name>`. Bytes that are not UTF-8 become replacement characters, and a
+    damaged archive has a null body. Spark's text source would fail the whole job on it.
     """
-    reader = spark.readStream if streaming else spark.read
-    texts = reader.text(
-        root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=name_pattern
-    ).select(
-        relative_path(spark, root).alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.make_valid_utf8("value").alias("body"),
+    reader = (spark.readStream if streaming else spark.read).format("binaryFile")
+    stored = reader.schema(_FILE_COLUMNS).load(
+        root, recursiveFileLookup=True, pathGlobFilter=name_pattern
     )
-    return texts.select(
+    packed, content = F.col("path").endswith(".gz"), F.col("content")
+    gunzip = F.arrow_udf(_gunzip, BinaryType())
+    unpacked = F.when(packed, gunzip(F.when(packed, content))).otherwise(content)
+    return stored.withColumn("path", relative_path(spark, root)).select(
         "path",
         F.get(F.split("path", "/"), 1).alias("source"),
         key_date("path", "dashed").alias("snapshot_date"),
-        F.col("path").endswith(".gz").alias("packed"),
-        "modified_at",
-        "body",
+        packed.alias("packed"),
+        F.col("modificationTime").alias("modified_at"),
+        F.make_valid_utf8(unpacked.cast("string")).alias("body"),
     )
 
 
+def _gunzip(archives: pa.Array) -> pa.Array:
+    def unpack(archive: bytes | None) -> bytes | None:
+        try:
+            return archive and gzip.decompress(archive)
+        except (EOFError, gzip.BadGzipFile, zlib.error):
+            return None
+
+    return pa.array(map(unpack, archives.to_pylist()), archives.type)
+
+
 def snapshot_digests(snapshots: DataFrame) -> DataFrame:
     """Reduce each document read to its length and SHA-256, to check a delivery against."""
     return snapshots.drop("modified_at").selectExpr(

@@ -196,3 +196,13 @@ def test_repairs_need_an_earlier_good_page_and_something_to_recover(spark):
         ),
         [(2, ["lines"], 5.0, 1, True), (2, ["lines"], 70.0, 1, False)],
     )
+
+
+def test_a_look_alike_from_the_good_pages_is_no_repair(spark):
+    rate = markup.pair_button("1 USD = 18.4 MXN")
+    fee = markup.pair_button("1 USD = 0.01 USD").replace("rateLabel", "feeLabel")
+    bodies = [fee + rate, fee, fee + rate.replace("rateLabel", "midRate")]
+    pages = [page(n, body, layout="pair_quote") for n, body in enumerate(bodies)]
+    recovered = propose_selector_repairs(frame(spark, "page_snapshots", pages))
+    expected = [(2, ['button[aria-describedby="midRate"]'], 18.4)]
+    assert_rows(recovered.select("doc_id", "repairs.selector", "rate"), expected)

@@ -133,6 +133,15 @@ def test_snapshots_are_read_whole_with_relative_paths(spark, landed):
     )
 
 
+def test_a_damaged_archive_stops_no_other_file(spark, tmp_path):
+    # The damage is made up for the test.
+    whole = gzip.compress(b"<p>" * 99)
+    for name, content in {"whole": whole, "cut": whole[:-9], "plain": b"<p>"}.items():
+        (tmp_path / f"{name}.gz").write_bytes(content)
+    sizes = landing.read_snapshots(spark, str(tmp_path)).selectExpr("path", "length(body)")
+    assert_rows(sizes, [("whole.gz", 297), ("cut.gz", None), ("plain.gz", None)])
+
+
 def test_loose_files_stand_in_for_the_input_tables(spark, landed):
     institutions = frame(spark, "institutions", awkward_tables.institutions())
     stored = landing.read_landed_pages(spark, landed, institutions).select("source", "layout")
