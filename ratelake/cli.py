@@ -8,13 +8,15 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratelake.functions.dates import utc_day
 from ratelake.jobs import clean, gold, load_series, maintenance, marts, raw_to_gold, scrape
-from ratelake.plans import layouts
 from ratelake.plans.inventory import snapshot_inventory
+from ratelake.plans.layouts import QUOTE_FEEDS
 from ratelake.queries import currencies, fact_table, ingestion, models, yields
 from ratelake.session import build_session
 from ratelake.sources.catalog import TableName, register_table
 from ratelake.sources.lake import Lake, gold_table, read_silver
+from ratelake.sources.lake_table import on_days
 from ratelake.sources.landing import list_objects, read_landed_csv, read_landed_pages
 from ratelake.sources.tables import read_table, read_tables
 from ratelake.streaming.deployment import STREAMS, Deployment
@@ -37,6 +39,7 @@ OPTIONS = {
     "--data": {"required": True, "help": "folder of input tables"},
     "--lake": {"required": True, "help": "root folder of the lake"},
     "--landing": {"help": "read loose files under this folder instead of the input table"},
+    "--scraped": {"action": "store_true", "help": "read the lake's bronze, not the input table"},
     "--silver-path": {"required": True, "help": "folder of silver Parquet"},
     "--gold-path": {"required": True, "help": "folder of the fact table and its quarantine"},
     "--database": {"default": "rates", "help": "catalog database (default: %(default)s)"},
@@ -80,8 +83,8 @@ def run_scrape(spark: SparkSession, args: Args) -> None:
         pages = read_table(spark, args.data, "page_snapshots")
     lake = Lake(spark, args.lake)
     _show_totals(scrape.scrape_yields(pages, lake), "reason")
-    for layout, feed in layouts.QUOTE_FEEDS.items():
-        _show_totals(scrape.scrape_quote_pages(pages, lake, layout, feed), "reason")
+    for feed, layouts in QUOTE_FEEDS.items():
+        _show_totals(scrape.scrape_quote_pages(pages, lake, layouts, feed), "reason")
 
 
 def run_captures(spark: SparkSession, args: Args) -> None:
@@ -160,8 +163,13 @@ def run_marts(spark: SparkSession, args: Args) -> None:
 def run_quotes(spark: SparkSession, args: Args) -> None:
     """Check bank quotes into the quote table and its quarantine."""
     lake = Lake(spark, args.lake)
-    marts.conform_quotes(*read_tables(spark, args.data, "bank_quotes", "currency_labels"), lake)
-    lake.quotes.read().unionByName(lake.rejected_quotes.read()).groupBy("verdict").count().show()
+    if args.scraped:
+        quotes = lake.scraped_bank_quotes(args.days)
+    else:
+        stored = read_table(spark, args.data, "bank_quotes")
+        quotes = on_days(stored, utc_day("fetched_at"), args.days)
+    labels = read_table(spark, args.data, "currency_labels")
+    marts.conform_quotes(quotes, labels, lake).groupBy("verdict").count().show()
 
 
 def run_stream(spark: SparkSession, args: Args) -> None:
@@ -197,7 +205,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], None], Sequence[str]]]
     "reload": (run_reload, [*_GOLD, "--progress", "--max-days"]),
     "compact": (run_compact, ["--gold-path", *_CATALOG]),
     "marts": (run_marts, ["--lake"]),
-    "conform-quotes": (run_quotes, ["--data", "--lake"]),
+    "conform-quotes": (run_quotes, ["--data", "--lake", "--scraped", "--days"]),
     "stream": (run_stream, ["stream", "--data", "--lake", *_CATALOG, "--every", "--max-files"]),
     "inventory": (run_inventory, ["folder", "--output"]),
     "query": (run_query, ["query", "--data", "--output"]),

@@ -25,8 +25,8 @@ def load_bills(payloads: DataFrame, lake: Lake) -> LoadReport:
     answers = series.payload_outcomes(payloads.where(F.col("feed") == series.BILL_FEED))
     with cached(answers) as outcomes:
         rows = series.flatten_series(outcomes).withColumn("tasa", to_number("dato"))
-        judged = series.union_series(outcomes, on_error="skip")
-        return _write(judged, rows, lake, series.BILL_FEED)
+        checked = series.union_series(outcomes, on_error="skip")
+        return _write(checked, rows, lake, series.BILL_FEED)
 
 
 def load_fx_daily(payloads: DataFrame, lake: Lake) -> LoadReport:
@@ -56,30 +56,30 @@ def _load_fx(
     wanted = series.lookup_series_currency(payloads.where(F.col("feed") == feed))
     with (
         cached(series.payload_outcomes(wanted)) as outcomes,
-        cached(series.union_series(outcomes, on_error)) as judged,
+        cached(series.union_series(outcomes, on_error)) as checked,
     ):
-        observations = series.flatten_fx_series(judged.where("accepted"))
-        return _write(judged, series.series_in_range(observations, start, end), lake, feed)
+        observations = series.flatten_fx_series(checked.where("accepted"))
+        return _write(checked, series.series_in_range(observations, start, end), lake, feed)
 
 
-def _write(judged: DataFrame, rows: DataFrame, lake: Lake, feed: str) -> LoadReport:
+def _write(checked: DataFrame, rows: DataFrame, lake: Lake, feed: str) -> LoadReport:
     """Add the rows that bronze does not hold yet, then write both reports."""
     bronze = lake.bronze_feed(feed)
     dated = rows.withColumn("fetch_date", utc_day("fetched_at"))
     bronze.append_new(dated, ["payload_id", "row_seq"])
-    outcomes = judged.select(
+    outcomes = checked.select(
         "payload_id", "run_id", "source", "serie_id", "status", "reason", "observations", "accepted"
     )
     reports = run_together(
         lake.spark,
         lambda: lake.write_report(f"{feed}_payloads", outcomes),
-        lambda: lake.write_report(f"{feed}_runs", _run_report(judged, rows, bronze.path)),
+        lambda: lake.write_report(f"{feed}_runs", _run_report(checked, rows, bronze.path)),
     )
     return LoadReport(*reports)
 
 
-def _run_report(judged: DataFrame, rows: DataFrame, destination: str) -> DataFrame:
-    runs = judged.groupBy("run_id").agg(
+def _run_report(checked: DataFrame, rows: DataFrame, destination: str) -> DataFrame:
+    runs = checked.groupBy("run_id").agg(
         series.run_state(F.min("accepted"), F.max("accepted")).alias("state"),
         F.count_if(F.col("reason") != "ok").alias("failed_payloads"),
     )

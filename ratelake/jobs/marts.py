@@ -7,7 +7,7 @@ from ratelake.functions.dates import utc_day
 from ratelake.plans import facts
 from ratelake.plans.facts import BUSINESS_KEY, RECENCY, SERIES_KEY
 from ratelake.plans.history import rate_history_intervals
-from ratelake.plans.quotes import judge_quotes
+from ratelake.plans.quotes import check_quotes
 from ratelake.schemas import GOLD_RATES
 from ratelake.sources.lake import Lake
 from ratelake.sources.lake_table import LakeTable, distinct_texts, no_rows
@@ -53,11 +53,12 @@ def write_rate_history(gold: DataFrame, path: str) -> DataFrame:
     return table.read().drop("state")
 
 
-def conform_quotes(quotes: DataFrame, labels: DataFrame, lake: Lake) -> None:
-    """Replace the days of `quotes` in the quote table, and quarantine what fails a check."""
-    with cached(judge_quotes(quotes, labels).withColumn("day", utc_day("fetched_at"))) as judged:
+def conform_quotes(quotes: DataFrame, labels: DataFrame, lake: Lake) -> DataFrame:
+    """Replace the days of `quotes` in the quote table and its quarantine; return both as stored."""
+    with cached(check_quotes(quotes, labels).withColumn("day", utc_day("fetched_at"))) as checked:
         run_together(
             lake.spark,
-            lambda: lake.quotes.replace(judged.where("verdict = 'ok'"), judged),
-            lambda: lake.rejected_quotes.replace(judged.where("verdict != 'ok'"), judged),
+            lambda: lake.quotes.replace(checked.where("verdict = 'ok'"), checked),
+            lambda: lake.rejected_quotes.replace(checked.where("verdict != 'ok'"), checked),
         )
+    return lake.quotes.read().unionByName(lake.rejected_quotes.read()).drop("day")

@@ -19,7 +19,7 @@ from ratelake.sources.csv_text import null_if_missing
 from ratelake.sources.lake import Lake
 from ratelake.sources.lake_table import on_days
 from ratelake.sources.tables import read_table
-from ratelake.workspace import run_together
+from ratelake.workspace import cached, run_together
 
 STAGES = ("bronze", "silver", "gold")
 
@@ -64,29 +64,37 @@ def silver_stage(
 
     The scrape reports name the source days whose page failed, so that their silver is cleared.
     """
+    fetched_bills = lake.bronze_feed(BILL_FEED).read(days)
+    scraped = lake.read_reports(YIELD_REPORT, columns(source=STRING, snapshot_date=DATE))
+    with (
+        cached(lake.bronze_yields.read(days).drop("source_url")) as yields,
+        cached(fetched_bills.withColumnRenamed("fetch_date", "snapshot_date")) as bills,
+    ):
+        source_days = (
+            on_days(scraped, "snapshot_date", days)
+            .unionByName(yields.select(*SOURCE_DAY))
+            .unionByName(bills.select(*SOURCE_DAY))
+        )
+        rows = _conform(yields, bills, institutions, rules)
+        lake.silver.replace_groups(rows, source_days.distinct())
+
+
+def _conform(
+    yields: DataFrame, bills: DataFrame, institutions: DataFrame, rules: DataFrame
+) -> DataFrame:
     entities = institutions.select("source", "entity_id").dropna()
 
     def identified(records: DataFrame, document: str, origin: Column) -> DataFrame:
         stamped = stamp_provenance(records, "fetched_at", origin)
         return lookup_join(stamped, entities, ["source"], document, "left")
 
-    product_name = null_if_missing(F.col("producto"))
-    yields = lake.bronze_yields.read(days).withColumn("producto", product_name)
-    bills = lake.bronze_feed(BILL_FEED).read(days).withColumnRenamed("fetch_date", "snapshot_date")
+    named = yields.withColumn("producto", null_if_missing(F.col("producto")))
     last_answers = dedup_latest(bills, SOURCE_DAY, ["fetched_at", "payload_id"])
     last_bills = identified(bills, "payload_id", F.format_string("payload/%d", "payload_id")).join(
         last_answers, "payload_id", "left_semi"
     )
-    rows = conform_yields(identified(yields, "doc_id", F.col("path")), rules).unionByName(
-        conform_series(last_bills, rules)
-    )
-    scraped = lake.read_reports(YIELD_REPORT, columns(source=STRING, snapshot_date=DATE))
-    source_days = (
-        on_days(scraped, "snapshot_date", days)
-        .unionByName(yields.select(*SOURCE_DAY))
-        .unionByName(bills.select(*SOURCE_DAY))
-    )
-    lake.silver.replace_groups(rows, source_days.distinct())
+    from_pages = conform_yields(identified(named, "doc_id", F.col("path")), rules)
+    return from_pages.unionByName(conform_series(last_bills, rules))
 
 
 def gold_stage(lake: Lake, name: TableName, days: Sequence[str] | None = None) -> None:

@@ -32,14 +32,17 @@ def scrape_yields(
         return lake.write_report(YIELD_REPORT, _report(outcomes, bronze, *days.columns, "doc_id"))
 
 
-def scrape_quote_pages(pages: DataFrame, lake: Lake, layout: Layout, feed: str) -> DataFrame:
-    """Add the quotes on every page of a currency layout to a bronze feed, and archive the pages."""
+def scrape_quote_pages(
+    pages: DataFrame, lake: Lake, layouts: Sequence[Layout], feed: str
+) -> DataFrame:
+    """Add the quotes on every page of the layouts to a bronze feed, and archive the pages."""
 
     def scrape() -> DataFrame:
-        outcomes = extract.extract_pages(extract.every_page(pages, [layout]), [layout])
+        documents = pages.drop("path", "snapshot_date", "modified_at")
+        outcomes = extract.extract_pages(extract.every_page(documents, layouts), layouts)
         return _append_quotes(outcomes, lake, feed, "doc_id")
 
-    items = page_items(extract.of_layouts(pages, [layout]))
+    items = page_items(extract.of_layouts(pages, layouts))
     return run_together(lake.spark, lambda: archive_items(items, lake), scrape)[-1]
 
 

@@ -17,7 +17,7 @@ from ratelake.workspace import materialize
 # The least variation assumed for each habit, so that a steady board may still move a cent.
 NOISE_FLOORS = {"spread": 0.001, "distance": 0.004}
 
-# A board with fewer quotes is judged by the habits of all banks for its currency.
+# A board with fewer quotes is measured by the habits of all banks for its currency.
 MIN_HISTORY = 8
 
 # The interquartile range of a normal distribution, in standard deviations.

@@ -16,22 +16,21 @@ from ratelake.functions.dates import utc_day
 from ratelake.functions.numbers import strip_percent
 from ratelake.learning.page_traits import describe_candidates, describe_good_page, repair_part
 from ratelake.operators.balance import spread_join
-from ratelake.operators.latest import top_rows
 from ratelake.plans import extract
 from ratelake.plans.layouts import PAGE_LAYOUTS, ROW_FIELDS, Layout
-from ratelake.schemas import DOUBLE, INT, STRING, columns
+from ratelake.schemas import DOUBLE, STRING, columns
 from ratelake.sources.html import Page, Part, found_by_layout, map_pages
 from ratelake.workspace import materialize
 
+# Only a source's last few good days describe the design from which a redesign started.
 EXEMPLAR_DAYS = 3
-PROPOSALS_PER_PART = 3
 
 # A recovered value agrees with the last good one if it differs by at most this fraction.
 AGREEMENT_TOLERANCE = 0.25
 
 _SELECTOR = columns(tag=STRING, attribute=STRING, test=STRING, value=STRING)
 _TRAITS = T.ArrayType(columns(trait=STRING, share=DOUBLE))
-_PROPOSALS = T.ArrayType(columns(place=INT, part=STRING, selector=_SELECTOR, similarity=DOUBLE))
+_PROPOSALS = T.ArrayType(columns(distance=DOUBLE, part=STRING, selector=_SELECTOR))
 
 _CSS_NOTATION = """r.selector.tag || '[' || r.selector.attribute || CASE
     WHEN r.selector.test = 'equals' THEN '="' || r.selector.value || '"]'
@@ -129,24 +128,22 @@ def _candidate_traits(broken: DataFrame, lessons: DataFrame) -> DataFrame:
 
 
 def _rank_selectors(profiles: DataFrame, candidates: DataFrame, min_similarity: float) -> DataFrame:
-    """List each broken page's best `proposals` by the weighted Jaccard similarity of traits."""
-    scored = (
+    """List each broken page's `proposals`, best first by the weighted Jaccard distance of traits.
+
+    A page's list comes from its own markup, so it is never much larger than the page.
+    """
+    proposal = F.struct(*_PROPOSALS.elementType.names)
+    return (
         profiles.join(candidates, ["doc_id", "trait"])
         .groupBy("doc_id", "part", "selector")
         .agg(
             F.expr("sum(least(wanted, share)) AS overlap"),
             F.expr("max(wanted_total + share_total) AS together"),
         )
-        .withColumn("similarity", F.expr("round(overlap / (together - overlap), 6)"))
-        .where(F.col("similarity") >= min_similarity)
-    )
-    order = [F.desc("similarity"), "selector"]
-    return (
-        top_rows(scored, ["doc_id", "part"], order, PROPOSALS_PER_PART, "place")
+        .withColumn("distance", F.expr("round(1 - overlap / (together - overlap), 6)"))
+        .where(F.col("distance") <= 1 - min_similarity)
         .groupBy("doc_id")
-        .agg(
-            F.sort_array(F.collect_list(F.struct(*_PROPOSALS.elementType.names))).alias("proposals")
-        )
+        .agg(F.sort_array(F.collect_list(proposal)).alias("proposals"))
     )
 
 
@@ -180,8 +177,8 @@ def _compare_with_last_good(recovered: DataFrame, cases: DataFrame, good: DataFr
             "row_seq",
             "source",
             "layout",
-            f"transform(repairs, r -> struct(r.part, {_CSS_NOTATION} AS selector, r.similarity))"
-            " AS repairs",
+            f"""transform(repairs, r -> struct(
+                r.part, {_CSS_NOTATION} AS selector, 1 - r.distance AS similarity)) AS repairs""",
             *ROW_FIELDS,
             "learned_from",
             "last_value",

@@ -20,12 +20,13 @@ def asof_join(
     """Add `latest`: the key's greatest struct of `time` and `values` at or before each row's time.
 
     Both sides are merged in time order within each slice, so no pairs are formed and a handful
-    of keys still fills the cluster. Every slice starts from the last record before it.
+    of keys still fills the cluster. Every slice starts from the last record before it. Ties may
+    be broken by any column of `rows`.
     """
     known = (
         records.groupBy(key, time)
         .agg(F.max(F.struct(time, *values)).alias("latest"))
-        .withColumn("_slice", slices.index)
+        .withColumn("_slice", slices.first_index)
     )
     next_filled = F.lead("_slice", 1, slices.count).over(Window.partitionBy(key).orderBy("_slice"))
     carried_over = (

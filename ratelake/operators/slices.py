@@ -61,17 +61,22 @@ class Slices:
     @property
     def index(self) -> Column:
         """The slice of each row, counted from 0."""
-        if not self.cuts:
-            return F.lit(0)
         index = self._count_cuts(operator.le)
         if self.ties:
-            lowest = self._count_cuts(operator.lt)
+            lowest = self.first_index
             index = lowest + ((index - lowest + 1) * self.ties.index / self.ties.count).cast("int")
         # Were the result nullable, a join on it would add a null check that searches again.
         return F.coalesce(index, F.lit(0))
 
+    @property
+    def first_index(self) -> Column:
+        """The first slice that can hold each row's value, however its ties are broken."""
+        return self._count_cuts(operator.lt)
+
     def _count_cuts(self, precedes: Callable[[Column, Column], Column]) -> Column:
         """Count the cuts that precede each row's value, by binary search."""
+        if not self.cuts:
+            return F.lit(0)
         cuts = F.expr(f"array({', '.join(f'{cut!r}D' for cut in self.cuts)})")
         steps = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
 

@@ -67,8 +67,8 @@ def valid_rates(silver: DataFrame, bounds: RateBounds = RATE_BOUNDS) -> DataFram
 
 def reject_rates(silver: DataFrame, bounds: RateBounds = RATE_BOUNDS) -> DataFrame:
     """Type silver and keep exactly the rows that `valid_rates` drops, each with its reason."""
-    judged = normalize_staging(silver).withColumn("reject_reason", reject_reason(bounds))
-    return judged.where("reject_reason IS NOT NULL").select(*REJECTS.names)
+    checked = normalize_staging(silver).withColumn("reject_reason", reject_reason(bounds))
+    return checked.where("reject_reason IS NOT NULL").select(*REJECTS.names)
 
 
 def most_recent(rows: DataFrame, keys: Sequence[str] = BUSINESS_KEY) -> DataFrame:

@@ -293,14 +293,10 @@ PAIR_QUOTE = Layout(
 
 YIELD_LAYOUTS = (COLUMN_CHART, YIELD_CARDS, TERM_ROWS)
 
-# The layouts of currency pages, each with the bronze feed that takes its rows.
-QUOTE_FEEDS = {
-    ATTR_QUOTES: "board_quotes",
-    TRANSPOSED_TABLE: "board_quotes",
-    PAIR_QUOTE: "pair_quotes",
-}
+# The bronze feeds of currency pages, and the layouts whose rows each one takes.
+QUOTE_FEEDS = {"board_quotes": (ATTR_QUOTES, TRANSPOSED_TABLE), "pair_quotes": (PAIR_QUOTE,)}
 
-PAGE_LAYOUTS = (*YIELD_LAYOUTS, *QUOTE_FEEDS)
+PAGE_LAYOUTS = (*YIELD_LAYOUTS, ATTR_QUOTES, TRANSPOSED_TABLE, PAIR_QUOTE)
 
 YIELD_LAYOUT_NAMES = tuple(layout.name for layout in YIELD_LAYOUTS)
 BILL_LAYOUT_NAME = "series_api"

@@ -24,7 +24,7 @@ def _with_currency(quotes: DataFrame, labels: DataFrame, how: str) -> DataFrame:
     return labelled.join(broadcast_if_small(labels), "label", how).drop("label")
 
 
-def judge_quotes(quotes: DataFrame, labels: DataFrame) -> DataFrame:
+def check_quotes(quotes: DataFrame, labels: DataFrame) -> DataFrame:
     """Give each distinct quote its currency code, its number of copies and a verdict."""
     identity = ("source", "fetched_at", "divisa", *PRICES)
     distinct = quotes.groupBy(*identity).agg(F.count("*").alias("copies"))
@@ -122,9 +122,8 @@ def quote_vs_mid_market(
     quotes: DataFrame, labels: DataFrame, pairs: DataFrame, max_age_hours: int = 24
 ) -> DataFrame:
     """Price every visit's quote against the newest mid-market rate known then, unless too old."""
-    slices = Slices.of_times(
-        quotes.select("fetched_at").unionByName(pairs.select("fetched_at")), "fetched_at"
-    )
+    moments = quotes.select("fetched_at", "source").union(pairs.select("fetched_at", "source"))
+    slices = Slices.of_values(moments, F.unix_micros("fetched_at"), F.hash("source"))
     joined = asof_join(
         visit_quotes(quotes, labels), peso_mids(pairs), "currency", "fetched_at", ["mid"], slices
     )

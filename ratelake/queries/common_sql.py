@@ -45,7 +45,7 @@ TYPED_SILVER = rf"""typed AS (
               TRY_CAST(s.ingestion_ts AS TIMESTAMP), NULL) AS ingestion_ts,
            source_file
     FROM silver_rates s),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN date IS NULL THEN 'NULL_date'
                    WHEN entity_id IS NULL THEN 'NULL_entity_id'
                    WHEN product_id IS NULL THEN 'NULL_product_id'
@@ -53,7 +53,7 @@ judged AS (
                    WHEN isnan(rate) OR rate <= 0 OR rate >= 200 THEN 'rate_out_of_range'
               END AS reject_reason
     FROM typed),
-valid AS (SELECT * FROM judged WHERE reject_reason IS NULL)"""
+valid AS (SELECT * FROM checked WHERE reject_reason IS NULL)"""
 
 GOLD = """gold AS (
     SELECT * REPLACE (make_timestamp(epoch_us(ingestion_ts)) AS ingestion_ts) FROM gold_rates)"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratelake.jobs import marts
+from ratelake.jobs.raw_to_quotes import collect_bank_quotes
 from ratelake.plans import conversions, pairs, quotes
 from ratelake.queries.destinations import new_lake
 from ratelake.sources.tables import read_table, read_tables
@@ -12,9 +13,13 @@ _BANKS = ("bank_quotes", "currency_labels")
 
 def conform_bank_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write distinct bank quotes with currency codes, quarantining those that fail a check."""
-    lake = new_lake(spark)
-    marts.conform_quotes(*read_tables(spark, data_dir, *_BANKS), lake)
-    return lake.quotes.read().unionByName(lake.rejected_quotes.read()).drop("day")
+    return marts.conform_quotes(*read_tables(spark, data_dir, *_BANKS), new_lake(spark))
+
+
+def run_raw_to_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take bank pages and browser visits through bronze to the table of checked quotes."""
+    tables = read_tables(spark, data_dir, "page_snapshots", "capture_frames", "currency_labels")
+    return collect_bank_quotes(*tables, new_lake(spark))
 
 
 def daily_quote_spreads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,11 @@ BACKFILL_FACT_RATES = ALL_FACTS
 
 BUILD_FACT_RATES = f"{ALL_FACTS} WHERE snapshot_date = (SELECT max(snapshot_date) FROM typed)"
 
+# The rows that the approximate profiles describe.
+VALID_SILVER = f"WITH {TYPED_SILVER} SELECT * FROM valid"
+
 QUARANTINE_REJECTS = f"""WITH {TYPED_SILVER}
-SELECT * EXCLUDE (snapshot_date) FROM judged WHERE reject_reason IS NOT NULL"""
+SELECT * EXCLUDE (snapshot_date) FROM checked WHERE reject_reason IS NOT NULL"""
 
 UPSERT_CURRENT_RATES = f"""WITH {TYPED_SILVER}, {GOLD},
 contenders AS (
@@ -63,7 +66,7 @@ SELECT source, snapshot_date, count(*) AS records,
        count(DISTINCT (date, entity_id, product_id)) FILTER (reject_reason IS NULL) AS kept,
        count(*) FILTER (reject_reason IS NULL) - kept AS superseded,
        count(*) FILTER (ingestion_ts::DATE > snapshot_date) AS late
-FROM judged GROUP BY source, snapshot_date"""
+FROM checked GROUP BY source, snapshot_date"""
 
 AUDIT_BUSINESS_HASH = f"""
 WITH hashed AS (SELECT *, {BUSINESS_HASH} AS expected_hash FROM gold_rates)

@@ -44,26 +44,28 @@ def _scraped_yields(
 
 def scrape_attr_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write buy and sell rows from boards that key prices by an attribute; archive the pages."""
-    quotes = _scraped_quotes(spark, data_dir, layouts.ATTR_QUOTES)
+    quotes = _scraped_quotes(spark, data_dir, layouts.ATTR_QUOTES, "board_quotes")
     return quotes.select("doc_id", "row_seq", *_QUOTE)
 
 
 def scrape_transposed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write buy and sell rows from tables with a column per currency; archive the pages."""
-    quotes = _scraped_quotes(spark, data_dir, layouts.TRANSPOSED_TABLE)
+    quotes = _scraped_quotes(spark, data_dir, layouts.TRANSPOSED_TABLE, "board_quotes")
     return quotes.select("doc_id", "row_seq", *_QUOTE)
 
 
 def scrape_pair_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the mid-market pair shown on each converter page; archive the pages."""
     pair = ("base_currency", "quote_currency", "exchange_rate")
-    quotes = _scraped_quotes(spark, data_dir, layouts.PAIR_QUOTE)
+    quotes = _scraped_quotes(spark, data_dir, layouts.PAIR_QUOTE, "pair_quotes")
     return quotes.select("doc_id", "source", *pair, "source_url", "fetched_at")
 
 
-def _scraped_quotes(spark: SparkSession, data_dir: str, layout: layouts.Layout) -> DataFrame:
-    lake, feed = new_lake(spark), layouts.QUOTE_FEEDS[layout]
-    scrape.scrape_quote_pages(read_table(spark, data_dir, "page_snapshots"), lake, layout, feed)
+def _scraped_quotes(
+    spark: SparkSession, data_dir: str, layout: layouts.Layout, feed: str
+) -> DataFrame:
+    lake = new_lake(spark)
+    scrape.scrape_quote_pages(read_table(spark, data_dir, "page_snapshots"), lake, [layout], feed)
     return lake.bronze_feed(feed).read()
 
 

@@ -15,3 +15,15 @@ SELECT entity_id, product_id, count(*) AS n, regr_slope(rate, bill_rate) AS slop
        regr_intercept(rate, bill_rate) AS intercept
 FROM plausible ASOF JOIN benchmark ON date >= bill_date
 GROUP BY entity_id, product_id HAVING count(*) >= 10 AND count(DISTINCT bill_rate) >= 2"""
+
+# The exact columns of `cluster_institutions` and of `forecast_weekly_rates`.
+
+PRICING_PROFILES = f"""WITH {DEPOSITS}
+SELECT entity_id, quantile_disc(rate, 0.5) FILTER (term_days = 0) AS base_rate,
+       quantile_disc(rate, 0.5) FILTER (term_days >= 90) - base_rate AS term_premium
+FROM deposits GROUP BY entity_id HAVING term_premium IS NOT NULL"""
+
+RATES_TO_FORECAST = f"""WITH {DEPOSITS}
+SELECT entity_id, product_id, later.date, later.rate, earlier.rate AS last_rate
+FROM deposits later JOIN deposits earlier USING (entity_id, product_id)
+WHERE earlier.date = later.date - 7 AND later.date >= DATE '2025-05-23'"""

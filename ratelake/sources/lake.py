@@ -1,6 +1,7 @@
 """Where each layer of the lake lies and how it is stored."""
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from ratelake import files
 from ratelake.schemas import (
+    BANK_QUOTES,
     BIGINT,
     DATE,
     DOUBLE,
@@ -104,7 +106,7 @@ REJECTS = columns(
     reject_reason=STRING,
 )
 
-JUDGED_QUOTES = columns(
+CHECKED_QUOTES = columns(
     source=STRING,
     fetched_at=TIMESTAMP,
     **_PRICES,
@@ -159,6 +161,14 @@ class Lake:
         order = [column for column in ("source", "fetched_at", "row_seq") if column in schema.names]
         return LakeTable(self.spark, path, schema, "fetch_date", order, CSV_WITH_BOM)
 
+    def scraped_bank_quotes(self, days: Sequence[str] | None = None) -> DataFrame:
+        """Read all banks' bronze prices, of some fetch days or all, as the `bank_quotes` table."""
+        boards, cards = (
+            self.bronze_feed(feed).read(days).select(*BANK_QUOTES.names)
+            for feed in ("board_quotes", "card_quotes")
+        )
+        return boards.unionByName(cards)
+
     @property
     def silver(self) -> LakeTable:
         """Staged rates with entity and product ids, not yet validated."""
@@ -174,13 +184,13 @@ class Lake:
     def quotes(self) -> LakeTable:
         """Bank quotes that passed every check."""
         order = ("currency", "source")
-        return LakeTable(self.spark, f"{self.root}/quotes", JUDGED_QUOTES, "day", order)
+        return LakeTable(self.spark, f"{self.root}/quotes", CHECKED_QUOTES, "day", order)
 
     @property
     def rejected_quotes(self) -> LakeTable:
         """Bank quotes that failed a check, with the verdict."""
         path = f"{self.root}/rejected_quotes"
-        return LakeTable(self.spark, path, JUDGED_QUOTES, "day", ("source",))
+        return LakeTable(self.spark, path, CHECKED_QUOTES, "day", ("source",))
 
     def write_report(self, name: str, report: DataFrame) -> DataFrame:
         """Store one run's report beside those of earlier runs, and return it as stored."""

@@ -1,7 +1,7 @@
 """A folder of partitioned files that jobs can rerun against safely."""
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence, Sized
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -69,6 +69,8 @@ class LakeTable:
 
     def partitions(self, among: Partitions | None = None) -> list[str]:
         """List the stored partitions, or only those `among` the given ones."""
+        if isinstance(among, Sized) and not among:
+            return []
         prefix = f"{self.partition}="
         names = files.list_names(self.spark, self.path)
         stored = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
@@ -124,18 +126,14 @@ class LakeTable:
         there are no rows ends up empty. Only partitions that already hold one of the groups are
         rewritten; the others just gain files.
         """
-
-        def swap(stored: DataFrame) -> DataFrame:
-            neighbours = stored.join(groups, groups.columns, "left_anti")
-            return neighbours.unionByName(rows.select(*self.schema.names).where(self._in(clashing)))
-
         self.recover()
-        clashing = []
+        key, clashing = groups.columns, []
         if touched := self.partitions(groups):
-            held = self.read(touched).select(*groups.columns).distinct()
-            clashing = self._values(held.join(groups, groups.columns, "left_semi"))
+            held = self.read(touched).select(*key).distinct()
+            clashing = self._values(held.join(groups, key, "left_semi"))
         if clashing:
-            self.update(clashing, swap)
+            news = rows.select(*self.schema.names).where(self._in(clashing))
+            self.update(clashing, lambda old: old.join(groups, key, "left_anti").unionByName(news))
         self.append(rows.where(~self._in(clashing)))
 
     def update(

@@ -42,6 +42,14 @@ def test_loose_pages_reach_bronze(lake, awkward_dir, tmp_path):
     assert_rows(quotes.select("source", "exchange_rate"), [("par", 18.0)])
 
 
+def test_captured_quotes_reach_the_quote_table(lake, awkward_dir):
+    folders = ["--data", awkward_dir, "--lake", lake.root]
+    main(["scrape-captures", *folders])
+    main(["conform-quotes", *folders, "--scraped", "--days", "2025-06-02"])
+    (copies,) = lake.rejected_quotes.read().selectExpr("sum(copies)").first()
+    assert copies == lake.bronze_feed("card_quotes").read(["2025-06-02"]).count()
+
+
 def test_a_query_is_written_where_asked(spark, awkward_dir, tmp_path):
     main(["query", "source_freshness", "--data", awkward_dir, "--output", f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").where("source = 'roto'").first().state == "invalid"

@@ -7,14 +7,14 @@ import pytest
 
 from ratelake.plans.profile import hot_keys
 from ratelake.queries import fact_table
-from ratelake.queries.common_sql import TYPED_SILVER
+from ratelake.queries.fact_table_sql import VALID_SILVER
 from ratelake.sources.tables import read_table
 from tests.support import assert_rows, run_sql
 
 
 @pytest.fixture(scope="module")
 def valid(data_dir):
-    return run_sql(data_dir, f"WITH {TYPED_SILVER} SELECT * FROM valid")
+    return run_sql(data_dir, VALID_SILVER)
 
 
 def key_of(row: dict) -> tuple:

@@ -44,9 +44,9 @@ def test_quote_runs_add_files_but_archive_each_page_once(spark, lake):
     bodies = [markup.keyed_prices(("usd_com", "17.5")), markup.keyed_prices(("usd_com", "x")), None]
     rows = [page(number, body, layout="attr_quotes") for number, body in enumerate(bodies)]
     pages, bronze = frame(spark, "page_snapshots", rows), lake.bronze_feed("board_quotes")
-    scrape.scrape_quote_pages(pages, lake, ATTR_QUOTES, "board_quotes")
+    scrape.scrape_quote_pages(pages, lake, [ATTR_QUOTES], "board_quotes")
     earlier = data_files(bronze.path)
-    report = scrape.scrape_quote_pages(pages, lake, ATTR_QUOTES, "board_quotes")
+    report = scrape.scrape_quote_pages(pages, lake, [ATTR_QUOTES], "board_quotes")
 
     outcomes = report.select("doc_id", "status", "records")
     assert_rows(outcomes, [(0, 200, 1), (1, 500, 0), (2, 404, 0)])

@@ -16,7 +16,7 @@ from ratelake.learning.selector_repairs import propose_selector_repairs
 from ratelake.plans.extract import explode_rows, extract_pages
 from ratelake.plans.layouts import PAGE_LAYOUTS, ROW_FIELDS
 from ratelake.queries import models
-from ratelake.queries.common_sql import DEPOSITS
+from ratelake.queries.models_sql import PRICING_PROFILES, RATES_TO_FORECAST
 from ratelake.sources.tables import read_table, read_tables
 from tests import markup
 from tests.support import (
@@ -34,11 +34,7 @@ from tests.support import (
 
 def test_forecasts_cover_every_testable_rate(spark, data_dir):
     forecasts = models.forecast_weekly_rates(spark, data_dir)
-    pairs = f"""WITH {DEPOSITS}
-        SELECT entity_id, product_id, later.date, later.rate, earlier.rate AS last_rate
-        FROM deposits later JOIN deposits earlier USING (entity_id, product_id)
-        WHERE earlier.date = later.date - 7 AND later.date >= DATE '2025-05-23'"""
-    assert_matches_sql(forecasts.drop("predicted_rate"), data_dir, pairs)
+    assert_matches_sql(forecasts.drop("predicted_rate"), data_dir, RATES_TO_FORECAST)
     assert all(0 < row.predicted_rate < 200 for row in forecasts.collect())
 
 
@@ -60,12 +56,8 @@ def test_a_backtest_equals_a_forecast_made_before_the_outcomes(spark, sample_dir
 
 
 def test_pricing_profiles_are_lower_medians(spark, data_dir):
-    profiles = f"""WITH {DEPOSITS}
-        SELECT entity_id, quantile_disc(rate, 0.5) FILTER (term_days = 0) AS base_rate,
-               quantile_disc(rate, 0.5) FILTER (term_days >= 90) - base_rate AS term_premium
-        FROM deposits GROUP BY entity_id HAVING term_premium IS NOT NULL"""
     result = models.cluster_institutions(spark, data_dir)
-    assert_matches_sql(result.drop("cluster"), data_dir, profiles)
+    assert_matches_sql(result.drop("cluster"), data_dir, PRICING_PROFILES)
 
 
 def clustered(spark, awkward_dir, points):
@@ -179,10 +171,10 @@ def test_rows_of_redesigned_sample_pages_are_recovered(spark, sample_dir):
     columns = ["doc_id", "row_seq", *ROW_FIELDS]
     truth = set(explode_rows(extract_pages(held_out, PAGE_LAYOUTS)).select(*columns).collect())
     recovered = set(propose_selector_repairs(redesigned).select(*columns).collect())
-    judged = {row for row in recovered if row.doc_id in {known.doc_id for known in truth}}
+    checked = {row for row in recovered if row.doc_id in {known.doc_id for known in truth}}
     assert len(truth) > 500
-    assert len(judged & truth) >= 0.95 * len(truth)
-    assert len(judged & truth) >= 0.98 * len(judged)
+    assert len(checked & truth) >= 0.95 * len(truth)
+    assert len(checked & truth) >= 0.98 * len(checked)
 
 
 def test_repairs_need_an_earlier_good_page_and_something_to_recover(spark):

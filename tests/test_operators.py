@@ -119,6 +119,14 @@ def test_asof_join(spark, events, histories, slices):
     assert_rows(result, [(*probe, latest(*probe)) for probe in probes])
 
 
+def test_asof_join_splits_rows_of_one_instant(spark, events, histories):
+    rows = spark.range(300).select("id", F.lit("hot").alias("key"), F.lit(at(7)).alias("time"))
+    slices = Slices.of_values(rows, F.unix_micros("time"), F.hash("id"))
+    assert rows.select(slices.index).distinct().count() == slices.count
+    result = asof.asof_join(rows, events, "key", "time", ["value"], slices)
+    assert_rows(result.select("latest.*"), [histories["hot"][7][1:]] * 300)
+
+
 def test_daily_asof_join_reaches_back_however_far(spark):
     rows = spark.createDataFrame([("a", day(n)) for n in (-901, 0, 1, 9)], "key string, day date")
     records = spark.createDataFrame([("a", day(n)) for n in (-900, 1, 12)], "key string, seen date")

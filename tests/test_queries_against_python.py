@@ -2,9 +2,10 @@
 
 import pytest
 
-from ratelake.queries import fact_table, ingestion
+from ratelake.queries import currencies, fact_table, ingestion
+from ratelake.queries.currencies_sql import CONFORM_BANK_QUOTES
 from tests.brute_force import bronze, pages
-from tests.support import assert_rows, load_rows
+from tests.support import assert_matches_sql, assert_rows, load_rows, write_tables
 
 
 @pytest.mark.parametrize("layout", ["column_chart", "yield_cards", "term_rows"])
@@ -37,6 +38,18 @@ def test_page_reports(spark, data_dir, query, by_hand, tables):
     assert_rows(query(spark, data_dir), expected)
 
 
+def test_raw_to_quotes_equals_conforming_quotes_scraped_by_hand(spark, data_dir, tmp_path):
+    stored = load_rows(data_dir, "page_snapshots")
+    scraped = [
+        *pages.all_rows(stored, "attr_quotes"),
+        *pages.all_rows(stored, "transposed_table"),
+        *pages.visit_rows(load_rows(data_dir, "capture_frames")),
+    ]
+    labels = load_rows(data_dir, "currency_labels")
+    by_hand = write_tables(tmp_path, bank_quotes=scraped, currency_labels=labels)
+    assert_matches_sql(currencies.run_raw_to_quotes(spark, data_dir), by_hand, CONFORM_BANK_QUOTES)
+
+
 def test_read_bronze_csv(spark, data_dir):
     expected = [row for file in load_rows(data_dir, "bronze_files") for row in bronze.records(file)]
     assert_rows(ingestion.read_bronze_csv(spark, data_dir), expected)
