@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from ratelake.functions.dates import utc_day
 from ratelake.jobs import clean, gold, load_series, maintenance, marts, raw_to_gold, scrape
+from ratelake.operators.days import on_days
 from ratelake.plans.inventory import snapshot_inventory
 from ratelake.plans.layouts import QUOTE_FEEDS
 from ratelake.queries import currencies, fact_table, ingestion, models, yields
 from ratelake.session import build_session
 from ratelake.sources.catalog import TableName, register_table
 from ratelake.sources.lake import Lake, gold_table, read_silver
-from ratelake.sources.lake_table import on_days
 from ratelake.sources.landing import list_objects, read_landed_csv, read_landed_pages
 from ratelake.sources.tables import read_table, read_tables
 from ratelake.streaming.deployment import STREAMS, Deployment
@@ -31,6 +31,11 @@ QUERIES = {
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
 
+
+def _day_text(text: str) -> str:
+    return date.fromisoformat(text).isoformat()
+
+
 OPTIONS = {
     "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "stream": {"choices": list(STREAMS), "help": "the table to keep current"},
@@ -50,7 +55,7 @@ OPTIONS = {
     "--start": {"type": date.fromisoformat, "help": "first day for fx_month"},
     "--end": {"type": date.fromisoformat, "help": "last day for fx_month"},
     "--stages": {"nargs": "+", "choices": raw_to_gold.STAGES, "default": raw_to_gold.STAGES},
-    "--days": {"nargs": "+", "help": "only these yyyy-mm-dd days"},
+    "--days": {"nargs": "+", "type": _day_text, "help": "only these yyyy-mm-dd days"},
     "--progress": {"required": True, "help": "folder that records this reload's finished days"},
     "--max-days": {"type": int, "help": "stop after this many days"},
     "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
@@ -147,7 +152,7 @@ def run_reload(spark: SparkSession, args: Args) -> None:
 def run_compact(spark: SparkSession, args: Args) -> None:
     """Remove what appended reruns left in the fact table."""
     table = gold_table(spark, args.gold_path)
-    removed = maintenance.compact(table).agg(F.sum("removed")).first()[0]
+    removed = maintenance.compact(table, args.days).agg(F.sum("removed")).first()[0]
     register_table(table, _name(args), table.partitions())
     print(f"Removed {removed or 0} rows")
 
@@ -203,7 +208,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], None], Sequence[str]]]
     "backfill": (run_backfill, _GOLD),
     "raw-to-gold": (run_all_stages, ["--data", "--lake", *_CATALOG, "--stages", "--days"]),
     "reload": (run_reload, [*_GOLD, "--progress", "--max-days"]),
-    "compact": (run_compact, ["--gold-path", *_CATALOG]),
+    "compact": (run_compact, ["--gold-path", *_CATALOG, "--days"]),
     "marts": (run_marts, ["--lake"]),
     "conform-quotes": (run_quotes, ["--data", "--lake", "--scraped", "--days"]),
     "stream": (run_stream, ["stream", "--data", "--lake", *_CATALOG, "--every", "--max-files"]),

@@ -5,5 +5,11 @@ session's ANSI mode, and days and times are UTC, whatever its time zone.
 """
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+
+
+def as_column(value: ColumnOrName) -> Column:
+    """Return a column, given it or its name."""
+    return F.col(value) if isinstance(value, str) else value

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ratelake.functions import ColumnOrName
+from ratelake.functions import ColumnOrName, as_column
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
@@ -17,7 +17,7 @@ _DAY_FIRST = rf"\A([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR})\z"
 
 
 def _if_matches(text: ColumnOrName, pattern: str) -> Column:
-    value = F.col(text) if isinstance(text, str) else text
+    value = as_column(text)
     return F.when(value.rlike(pattern), value)
 
 

@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ratelake.functions import ColumnOrName
+from ratelake.functions import ColumnOrName, as_column
 from ratelake.functions.dates import format_iso_time
 
 # The two ways in which a path carries its snapshot day: 2025-11-08 and 20251108_021016.
@@ -61,8 +61,7 @@ def output_key(
     source: ColumnOrName, day: ColumnOrName, layer: Literal["bronze", "silver"]
 ) -> Column:
     """Name the object that stands for one source and day in a layer."""
-    day_text = (F.col(day) if isinstance(day, str) else day).cast("string")
-    return F.format_string(OUTPUT_KEYS[layer], source, day_text)
+    return F.format_string(OUTPUT_KEYS[layer], source, as_column(day).cast("string"))
 
 
 def stamped_key(name: ColumnOrName, time: ColumnOrName) -> Column:

@@ -7,10 +7,11 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratelake.operators.days import distinct_texts
 from ratelake.plans import facts
 from ratelake.sources.catalog import TableName, register_table
 from ratelake.sources.lake import gold_table, read_silver, rejects_table
-from ratelake.sources.lake_table import LakeTable, distinct_texts
+from ratelake.sources.lake_table import LakeTable
 from ratelake.sources.legacy_silver import read_silver_days
 from ratelake.workspace import run_together
 

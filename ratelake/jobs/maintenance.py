@@ -1,11 +1,14 @@
 """Repairing a fact table that already exists. Every job here can be stopped and started again."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from ratelake import files
+from ratelake.operators.days import distinct_texts, on_days
 from ratelake.plans import facts
 from ratelake.sources.catalog import TableName, register_table
-from ratelake.sources.lake_table import LakeTable, distinct_texts, on_days
+from ratelake.sources.lake_table import LakeTable
 from ratelake.workspace import materialize, new_folder
 
 
@@ -37,15 +40,15 @@ def reload_gold(
     return due
 
 
-def compact(gold: LakeTable) -> DataFrame:
-    """Rewrite the days that hold a business key more than once.
+def compact(gold: LakeTable, days: Sequence[str] | None = None) -> DataFrame:
+    """Of some load days or all, rewrite those that hold a business key more than once.
 
     Returns every remaining fact with the number of rows `removed` in its favour. The compacted
     rows are stored in full before any day is replaced.
     """
     gold.recover()
     staged = new_folder(gold.spark, "compacted")
-    compacted = materialize(facts.compact_facts(gold.read()), staged)
+    compacted = materialize(facts.compact_facts(gold.read(days)), staged)
     if bloated := distinct_texts(compacted.where("removed > 0"), "dt"):
         gold.publish(staged, bloated)
     return compacted

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ratelake.functions.dates import utc_day
+from ratelake.operators.days import distinct_texts
 from ratelake.plans import facts
 from ratelake.plans.facts import BUSINESS_KEY, RECENCY, SERIES_KEY
 from ratelake.plans.history import rate_history_intervals
 from ratelake.plans.quotes import check_quotes
 from ratelake.schemas import GOLD_RATES
 from ratelake.sources.lake import Lake
-from ratelake.sources.lake_table import LakeTable, distinct_texts, no_rows
+from ratelake.sources.lake_table import LakeTable, no_rows
 from ratelake.workspace import cached, materialize, new_folder, run_together
 
 CURRENT_RATES = StructType([GOLD_RATES[name] for name in (*BUSINESS_KEY, *RECENCY)])

@@ -10,6 +10,7 @@ from ratelake.jobs.gold import write_gold
 from ratelake.jobs.load_series import load_bills
 from ratelake.jobs.scrape import YIELD_REPORT, scrape_yields
 from ratelake.operators.balance import lookup_join
+from ratelake.operators.days import on_days
 from ratelake.operators.latest import dedup_latest
 from ratelake.plans.conform import SOURCE_DAY, conform_series, conform_yields, stamp_provenance
 from ratelake.plans.series import BILL_FEED
@@ -17,7 +18,6 @@ from ratelake.schemas import DATE, STRING, columns
 from ratelake.sources.catalog import TableName
 from ratelake.sources.csv_text import null_if_missing
 from ratelake.sources.lake import Lake
-from ratelake.sources.lake_table import on_days
 from ratelake.sources.tables import read_table
 from ratelake.workspace import cached, run_together
 

@@ -1,16 +1,13 @@
 """The per-page steps of selector repair: describing elements, and trying proposed selectors."""
 
 import re
-import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark import cloudpickle
-
 from ratelake.sources.html import ROOT, Page, Part, Selector
+from ratelake.workspace import ship_with_tasks
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _WORD = re.compile(r"[^\W_]+")
 _LETTERS = re.compile(r"[^\W\d_]+")

@@ -6,20 +6,17 @@ links it happens to hold, which finishes most small components at once.
 """
 
 import itertools
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.operators.balance import with_group_totals
-from ratelake.workspace import materialize, new_folder
+from ratelake.workspace import materialize, new_folder, ship_with_tasks
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _LINKS = "node bigint, peer bigint"
 

@@ -14,8 +14,8 @@ from ratelake.operators.balance import fan_out, lookup_join
 from ratelake.operators.latest import first_row
 from ratelake.plans.layouts import BILL_LAYOUT_NAME, COLUMN_CHART, YIELD_LAYOUT_NAMES
 from ratelake.plans.products import classify_product
+from ratelake.schemas import SILVER
 from ratelake.sources.csv_text import csv_records, record_count
-from ratelake.sources.lake import SILVER
 
 SOURCE_DAY = ("source", "snapshot_date")
 CLEANED_LAYOUTS = (*YIELD_LAYOUT_NAMES, BILL_LAYOUT_NAME)

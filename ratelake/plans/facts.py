@@ -10,8 +10,7 @@ from ratelake.functions.dates import iso_day, iso_time
 from ratelake.functions.hashing import business_hash
 from ratelake.operators.latest import dedup_latest
 from ratelake.operators.parsing import with_parsed
-from ratelake.schemas import GOLD_RATES
-from ratelake.sources.lake import REJECTS
+from ratelake.schemas import GOLD_RATES, REJECTS
 
 SERIES_KEY = ("entity_id", "product_id")
 BUSINESS_KEY = ("date", *SERIES_KEY)

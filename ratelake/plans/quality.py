@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from ratelake.functions.dates import utc_day
 from ratelake.functions.hashing import business_hash
 from ratelake.operators.balance import broadcast_if_small
+from ratelake.operators.days import distinct_texts, on_days
 from ratelake.operators.quantiles import lower_median
 from ratelake.plans import facts
 from ratelake.plans.facts import BUSINESS_KEY, LOAD_KEY, SERIES_KEY
 from ratelake.plans.products import bill_products
-from ratelake.sources.lake_table import distinct_texts, on_days
 
 REJECT_COUNTS = {
     "null_date": "NULL_date",

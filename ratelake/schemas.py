@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables. Nothing in the library infers a schema."""
+"""Declared schemas of the input tables and of staged rates. Nothing infers a schema."""
 
 from pyspark.sql import types as T
 
@@ -126,3 +126,30 @@ INPUT_TABLES = {
     "bank_quotes": BANK_QUOTES,
     "pair_quotes": PAIR_QUOTES,
 }
+
+# Silver as the cleaners write it. Files without `row_seq` read with nulls there.
+SILVER = columns(
+    source=STRING,
+    snapshot_date=DATE,
+    row_seq=INT,
+    date=STRING,
+    entity__id=BIGINT,
+    product__id=BIGINT,
+    rate=DOUBLE,
+    ingestion_ts=STRING,
+    source_file=STRING,
+)
+
+# Typed silver rows that validation refused.
+REJECTS = columns(
+    source=STRING,
+    dt=STRING,
+    raw_date=STRING,
+    date=DATE,
+    entity_id=BIGINT,
+    product_id=BIGINT,
+    rate=DOUBLE,
+    ingestion_ts=TIMESTAMP,
+    source_file=STRING,
+    reject_reason=STRING,
+)

@@ -6,7 +6,6 @@ reshaping are left to Spark.
 """
 
 import re
-import sys
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence, Sized
@@ -15,13 +14,13 @@ from itertools import islice
 from typing import Any, Literal, NamedTuple
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from ratelake.workspace import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 ROOT = -1
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())

@@ -16,6 +16,8 @@ from ratelake.schemas import (
     DOUBLE,
     GOLD_RATES,
     INT,
+    REJECTS,
+    SILVER,
     STRING,
     TIMESTAMP,
     columns,
@@ -80,32 +82,6 @@ ARCHIVE = columns(
     archive_date=DATE,
 )
 
-# Silver as the cleaners write it. Files without `row_seq` read with nulls there.
-SILVER = columns(
-    source=STRING,
-    snapshot_date=DATE,
-    row_seq=INT,
-    date=STRING,
-    entity__id=BIGINT,
-    product__id=BIGINT,
-    rate=DOUBLE,
-    ingestion_ts=STRING,
-    source_file=STRING,
-)
-
-REJECTS = columns(
-    source=STRING,
-    dt=STRING,
-    raw_date=STRING,
-    date=DATE,
-    entity_id=BIGINT,
-    product_id=BIGINT,
-    rate=DOUBLE,
-    ingestion_ts=TIMESTAMP,
-    source_file=STRING,
-    reject_reason=STRING,
-)
-
 CHECKED_QUOTES = columns(
     source=STRING,
     fetched_at=TIMESTAMP,

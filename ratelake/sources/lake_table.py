@@ -3,14 +3,13 @@
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence, Sized
 from dataclasses import dataclass, field
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratelake import files
-from ratelake.functions import ColumnOrName
+from ratelake.operators.days import distinct_texts
 from ratelake.workspace import scratch_folder
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -230,17 +229,3 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """Return an empty table, which the optimizer removes from joins and unions."""
     nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
     return spark.range(1).select(*nulls).where("false")
-
-
-def distinct_texts(rows: DataFrame, column: str) -> list[str]:
-    """Fetch the values of a day or bucket column, of which there are few, as sorted text."""
-    values = rows.select(column).distinct().dropna().select(F.col(column).cast("string"))
-    return sorted(value for (value,) in values.collect())
-
-
-def on_days(rows: DataFrame, day: ColumnOrName, days: Iterable[str] | None) -> DataFrame:
-    """Keep the rows whose date is among some `yyyy-mm-dd` days; None keeps all."""
-    if days is None:
-        return rows
-    column = F.col(day) if isinstance(day, str) else day
-    return rows.where(column.isin([date.fromisoformat(text) for text in days]))

@@ -4,11 +4,9 @@ Spark's listing skips empty files and names that start with `_` or `.`.
 """
 
 import gzip
-import sys
 import zlib
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -16,9 +14,9 @@ from pyspark.sql.types import BinaryType
 from ratelake import files
 from ratelake.functions.paths import key_date, key_source
 from ratelake.schemas import BRONZE_FILES, PAGE_SNAPSHOTS
+from ratelake.workspace import ship_with_tasks
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 _SCHEME_AND_HOST = r"\A[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?"

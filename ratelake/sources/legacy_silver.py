@@ -5,26 +5,24 @@ scan refuses to read both kinds under any one schema. These files are small and
 deals them out whole and each is decoded and cast on its own.
 """
 
-import sys
 from collections.abc import Iterator, Sequence
 from datetime import date
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratelake.functions.paths import key_date
+from ratelake.operators.days import distinct_texts
 from ratelake.schemas import SILVER_RATES, STRING, columns
-from ratelake.sources.lake_table import distinct_texts
 from ratelake.sources.landing import relative_path
+from ratelake.workspace import ship_with_tasks
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 LEGACY_SILVER = StructType([*SILVER_RATES, *columns(stored_as=STRING)])
 _ARROW_SCHEMA = to_arrow_schema(LEGACY_SILVER)

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from ratelake.operators.days import distinct_texts
 from ratelake.operators.latest import first_row
 from ratelake.plans import conform, extract, facts
 from ratelake.plans.conform import SOURCE_DAY
 from ratelake.plans.layouts import PAGE_LAYOUTS, Layout
-from ratelake.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, columns
+from ratelake.schemas import BIGINT, DATE, DOUBLE, INT, REJECTS, STRING, TIMESTAMP, columns
 from ratelake.sources.catalog import TableName, register_table
-from ratelake.sources.lake import REJECTS, Lake, gold_table
-from ratelake.sources.lake_table import LakeTable, distinct_texts
+from ratelake.sources.lake import Lake, gold_table
+from ratelake.sources.lake_table import LakeTable
 from ratelake.streaming.sinks import for_each_batch
 from ratelake.workspace import cached, run_together
 

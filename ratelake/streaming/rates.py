@@ -6,11 +6,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ratelake.functions.hashing import bucket_of
 from ratelake.operators.balance import broadcast_if_small
+from ratelake.operators.days import distinct_texts
 from ratelake.operators.latest import dedup_latest
 from ratelake.plans.facts import RECENCY, SERIES_KEY, most_recent, valid_rates
 from ratelake.plans.history import rate_changes
 from ratelake.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, columns
-from ratelake.sources.lake_table import LakeTable, distinct_texts
+from ratelake.sources.lake_table import LakeTable
 from ratelake.streaming.sinks import for_each_batch
 from ratelake.workspace import cached
 

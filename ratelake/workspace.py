@@ -1,5 +1,6 @@
 """Sharing work between the steps of a job, in ways that survive the loss of executors."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -7,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from ratelake import files
@@ -70,3 +71,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's code along with the tasks that use it, so executors need no installation."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
