@@ -43,7 +43,7 @@ def cluster_institutions(
     assigned = None
     while True:
         proposed = _nearest(centres)
-        moves = F.lit(True) if assigned is None else assigned != proposed
+        moves = F.lit(True) if assigned is None else assigned - proposed != 0
         centres, moving_share = _summarize(profiles.withColumn("cluster", proposed), moves)
         if assigned is not None and moving_share <= tolerance:
             return profiles.withColumn("cluster", assigned)

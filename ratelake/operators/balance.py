@@ -19,26 +19,31 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Return a narrow lookup table ready for broadcast if it has at most `MAX_BROADCAST_ROWS`.
+def fetch_if_small(lookup: DataFrame) -> DataFrame | None:
+    """Return a local copy of a narrow lookup table, or None if it is too long to broadcast.
 
-    The rows that were checked are the ones sent, so the lookup is computed once. A larger table
-    is returned as it is and joins through a shuffle.
+    The rows that were counted are the ones kept, so a small lookup is computed only once.
     """
     fetched = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if fetched.num_rows > MAX_BROADCAST_ROWS:
-        return lookup
-    return F.broadcast(lookup.sparkSession.createDataFrame(fetched, lookup.schema))
+        return None
+    return lookup.sparkSession.createDataFrame(fetched, lookup.schema)
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup for broadcast if it is small. A larger one joins through a shuffle."""
+    local = fetch_if_small(lookup)
+    return lookup if local is None else F.broadcast(local)
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join a narrow lookup that grows with the data: by broadcast while small, else spread out."""
-    checked = broadcast_if_small(lookup)
-    if checked is lookup:
+    local = fetch_if_small(lookup)
+    if local is None:
         return spread_join(rows, lookup, keys, spread_by, how)
-    return rows.join(checked, list(keys), how)
+    return rows.join(F.broadcast(local), list(keys), how)
 
 
 def spread_join(

@@ -88,7 +88,7 @@ def conform_yields(records: DataFrame, rules: DataFrame) -> DataFrame:
     text = "tasa_anual_fija"
     return _as_silver(
         records,
-        rules.where(F.col("layout") != BILL_LAYOUT_NAME),
+        rules,
         name=F.lower("producto"),
         date=utc_day("fetched_at").cast("string"),
         rate=F.when(is_chart, strip_percent(text)).otherwise(to_number(text)),
@@ -99,7 +99,7 @@ def conform_series(records: DataFrame, rules: DataFrame) -> DataFrame:
     """Turn stamped bronze treasury-bill records into silver, dated by their auction."""
     return _as_silver(
         records,
-        rules.where(F.col("layout") == BILL_LAYOUT_NAME),
+        rules,
         layout=F.lit(BILL_LAYOUT_NAME),
         name=F.col("serie_id"),
         date=day_first("fecha").cast("string"),

@@ -1,18 +1,13 @@
 """Mapping product names and series ids to products, by the rules in `product_rules`."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratelake.operators.balance import fetch_if_small
 from ratelake.plans.layouts import BILL_LAYOUT_NAME
 
-MAX_INLINE_RULES = 100
-
 
-def classify_product(
-    rows: DataFrame, rules: DataFrame, max_inline_rules: int = MAX_INLINE_RULES
-) -> DataFrame:
+def classify_product(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Add `product_id` and `matched` to rows that have a `layout` and a `name`.
 
     The layout's first rule by priority that fits wins. A deposit's name, in lower case, must
@@ -20,57 +15,33 @@ def classify_product(
     A bill's name is its series id, must equal the needle and has no default. A null name has no
     product.
 
-    A short rule list becomes one expression in the scan. A longer one is joined by layout.
+    Each row searches its layout's list of rules. One CASE branch per rule would make the
+    generated method too long for the JVM to compile.
     """
-    listed = rules.orderBy("priority").take(max_inline_rules + 1)
-    is_short = len(listed) <= max_inline_rules
-    found = _apply_inline(rows, listed) if is_short else _apply_joined(rows, rules)
-    has_default = F.col("name").isNotNull() & (F.col("layout") != BILL_LAYOUT_NAME)
-    product = F.coalesce("_by_rule", F.when(has_default, F.col("_by_default")))
-    result = {"product_id": product, "matched": F.isnotnull("_by_rule")}
-    return found.withColumns(result).drop("_by_rule", "_by_default")
-
-
-def _contains_needles(rule: Column | Mapping[str, str]) -> Column:
-    name = F.col("name")
-    return name.contains(rule["needle"]) & name.contains(rule["extra_needle"])
-
-
-def _apply_inline(rows: DataFrame, rules: list[Row]) -> DataFrame:
-    name, nothing = F.col("name"), F.expr("bigint(NULL)")
-    in_layout = {layout: F.col("layout") == layout for layout in {rule.layout for rule in rules}}
-    by_rule = by_default = F.when(F.lit(False), nothing)
-    for rule in rules:
-        if rule.layout == BILL_LAYOUT_NAME:
-            fits = name == rule.needle
-        elif rule.extra_needle:
-            fits = _contains_needles(rule)
-        else:
-            fits = name.contains(rule.needle)
-        by_rule = by_rule.when(in_layout[rule.layout] & fits, rule.product_id)
-        if rule.is_default:
-            by_default = by_default.when(in_layout[rule.layout], rule.product_id)
-    return rows.withColumns({"_by_rule": by_rule, "_by_default": by_default})
-
+    local = fetch_if_small(rules)
+    rule_lists = _rule_lists(rules) if local is None else F.broadcast(_rule_lists(local))
+    is_bill = f"layout = '{BILL_LAYOUT_NAME}'"
+    first_fit = F.expr(
+        f"""get(filter(_rules, rule -> contains(name, rule.needle) AND if(
+                {is_bill}, name = rule.needle, coalesce(contains(name, rule.extra_needle), true)
+            )), 0).product_id"""
+    )
+    return (
+        rows.join(rule_lists, "layout", "left")
+        .withColumn("_fit", first_fit)
+        .selectExpr(
+            "* EXCEPT (_rules, _default, _fit)",
+            f"coalesce(_fit, if({is_bill} OR name IS NULL, NULL, _default)) AS product_id",
+            "_fit IS NOT NULL AS matched",
+        )
+    )
 
-def _apply_joined(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    def fits(rule: Column) -> Column:
-        is_bill = F.col("layout") == BILL_LAYOUT_NAME
-        return F.when(is_bill, F.col("name") == rule["needle"]).otherwise(_contains_needles(rule))
 
+def _rule_lists(rules: DataFrame) -> DataFrame:
     rule = F.struct("priority", "needle", "extra_needle", "product_id")
-    by_layout = (
-        rules.fillna({"extra_needle": ""})
-        .groupBy("layout")
-        .agg(
-            F.array_sort(F.collect_list(rule)).alias("_rules"),
-            F.expr("min(product_id) FILTER (WHERE is_default) AS _by_default"),
-        )
-    )
-    return (
-        rows.join(by_layout, "layout", "left")
-        .withColumn("_by_rule", F.get(F.filter("_rules", fits), 0)["product_id"])
-        .drop("_rules")
+    return rules.groupBy("layout").agg(
+        F.sort_array(F.collect_list(rule)).alias("_rules"),
+        F.expr("min(product_id) FILTER (WHERE is_default) AS _default"),
     )
 
 

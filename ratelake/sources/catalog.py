@@ -57,6 +57,7 @@ def _create_if_absent(table: LakeTable, name: TableName) -> bool:
     if spark.catalog.tableExists(str(name)):
         _check_location(table, name, location)
         return False
+    files.make_folder(spark, location)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(table.schema)}) USING parquet "
         f"PARTITIONED BY ({_identifier(table.partition)}) LOCATION {_literal(location)}"

@@ -87,8 +87,7 @@ def test_only_wholly_valid_json_is_read(spark):
     ]
 
 
-@pytest.mark.parametrize("max_inline_rules", [100, 3], ids=["inline", "joined"])
-def test_product_rules(spark, max_inline_rules):
+def test_product_rules(spark):
     expected = [
         ("column_chart", "alfa - cuenta", 1, True),
         ("column_chart", "alfa plus y platino - 270 días", 6, True),
@@ -101,7 +100,7 @@ def test_product_rules(spark, max_inline_rules):
     ]
     names = spark.createDataFrame([row[:2] for row in expected], "layout string, name string")
     rules = frame(spark, "product_rules", awkward_tables.product_rules())
-    assert_rows(classify_product(names, rules, max_inline_rules), expected)
+    assert_rows(classify_product(names, rules), expected)
 
 
 @pytest.fixture
