@@ -38,9 +38,11 @@ class Slices:
 
         This scans the axes right away, so pass the raw table rather than a costly result.
         """
-        count = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
+        tasks = shuffle_partitions(rows.sparkSession)
+        count = min(SLICES_PER_TASK * tasks, MAX_SLICES)
         values = rows.select(*(a.cast("double").alias(f"axis_{n}") for n, a in enumerate(axes)))
-        quantiles = values.approxQuantile(
+        # One summary per task rather than per file split keeps their merge small.
+        quantiles = values.coalesce(tasks).approxQuantile(
             values.columns, [step / count for step in range(1, count)], relativeError=0.25 / count
         )
         slices = None
