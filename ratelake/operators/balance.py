@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from ratelake.functions import ColumnOrName
 from ratelake.functions.hashing import bucket_of
 
+# Lookups have a few short columns, so this many rows are a few megabytes.
 MAX_BROADCAST_ROWS = 50_000
+
 MAX_SUMMARY_COPIES = 1_024
+SMALL_FILE_SPLITS_PER_TASK = 32
 
 Total = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
 
@@ -85,6 +88,18 @@ def fan_out(documents: DataFrame) -> DataFrame:
     return documents.repartition(cores)
 
 
+def bundle_small_files(scan: DataFrame) -> DataFrame:
+    """Give each task of a scan over tiny files several splits, as long as every core has work.
+
+    Spark counts every file as at least 4 MB, which leaves a task a few dozen of them: less work
+    than it takes to start the task's Python step.
+    """
+    if scan.isStreaming:
+        return scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.coalesce(max(2 * cores, scan.rdd.getNumPartitions() // SMALL_FILE_SPLITS_PER_TASK))
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: Total
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.types import BinaryType
 
 from ratelake import files
 from ratelake.functions.paths import key_date, key_source
+from ratelake.operators.balance import bundle_small_files
 from ratelake.schemas import BRONZE_FILES, PAGE_SNAPSHOTS
 from ratelake.workspace import ship_with_tasks
 
@@ -59,7 +60,7 @@ def read_snapshots(
     packed, content = F.col("path").endswith(".gz"), F.col("content")
     gunzip = F.arrow_udf(_gunzip, BinaryType())
     unpacked = F.when(packed, gunzip(F.when(packed, content))).otherwise(content)
-    return stored.withColumn("path", relative_path(spark, root)).select(
+    return bundle_small_files(stored.withColumn("path", relative_path(spark, root))).select(
         "path",
         F.get(F.split("path", "/"), 1).alias("source"),
         key_date("path", "dashed").alias("snapshot_date"),

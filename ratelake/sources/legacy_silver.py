@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratelake.functions.paths import key_date
+from ratelake.operators.balance import bundle_small_files
 from ratelake.operators.days import distinct_texts
 from ratelake.schemas import SILVER_RATES, STRING, columns
 from ratelake.sources.landing import relative_path
@@ -45,11 +46,12 @@ def read_silver_days(
         "content",
     )
     if days is None:
-        return stored.dropna(subset="snapshot_date").mapInArrow(_decode, LEGACY_SILVER)
-    wanted = stored.where(F.col("snapshot_date").isin(list(days)))
-    if missing := set(map(str, days)).difference(distinct_texts(wanted, "snapshot_date")):
-        raise FileNotFoundError(f"No silver under {root} for {', '.join(sorted(missing))}")
-    return wanted.mapInArrow(_decode, LEGACY_SILVER)
+        wanted = stored.where("snapshot_date IS NOT NULL")
+    else:
+        wanted = stored.where(F.col("snapshot_date").isin(list(days)))
+        if missing := set(map(str, days)).difference(distinct_texts(wanted, "snapshot_date")):
+            raise FileNotFoundError(f"No silver under {root} for {', '.join(sorted(missing))}")
+    return bundle_small_files(wanted).mapInArrow(_decode, LEGACY_SILVER)
 
 
 def summarize_stored_types(silver: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """The command line drives the jobs from loose files to the registered table."""
 
 import gzip
+from pathlib import Path
 
 import pytest
 
 from ratelake.cli import COMMANDS, main
 from tests import markup
-from tests.support import assert_rows, bronze_file
+from tests.support import assert_rows, bank_quote, bronze_file, write_tables
 
 
 @pytest.mark.parametrize("command", COMMANDS)
@@ -26,7 +27,7 @@ def test_loose_csv_files_reach_the_fact_table(spark, lake, name, awkward_dir, tm
     main(["backfill", *paths])
     main(["reload", *paths, "--progress", f"{tmp_path}/progress"])
     main(["build-gold", *paths, "--run-day", "2025-06-01", "--mode", "append"])
-    main(["compact", *target])
+    main(["compact", *target, "--days", "2025-06-01"])
     main(["marts", "--lake", lake.root])
     assert "Removed 2 rows" in capsys.readouterr().out
     assert_rows(spark.table(str(name)).select("product_id", "rate"), [(1, 8.5), (5, 8.5)])
@@ -50,6 +51,21 @@ def test_captured_quotes_reach_the_quote_table(lake, awkward_dir):
     assert copies == lake.bronze_feed("card_quotes").read(["2025-06-02"]).count()
 
 
+def test_a_range_of_official_rates_is_loaded(lake, awkward_dir):
+    only_one_day = ["--start", "2025-05-31", "--end", "2025-05-31"]
+    main(["load-series", "fx_month", "--data", awkward_dir, "--lake", lake.root, *only_one_day])
+    loaded = lake.bronze_feed("fx_month").read().select("fecha").distinct()
+    assert_rows(loaded, [("31/05/2025",), ("31/5/2025",)])
+
+
+def test_a_stream_takes_one_batch_per_file_and_stops(spark, lake, tmp_path):
+    for hours in (0, 48, 24):
+        data_dir = write_tables(tmp_path / "data", bank_quotes=[bank_quote(hours)])
+    main(["stream", "sessions", "--data", data_dir, "--lake", lake.root, "--max-files", "1"])
+    assert_rows(spark.read.parquet(f"{lake.root}/live/sessions").select("quotes"), [(3,)])
+    assert Path(lake.root, "checkpoints/sessions/commits/2").exists()
+
+
 def test_a_query_is_written_where_asked(spark, awkward_dir, tmp_path):
     main(["query", "source_freshness", "--data", awkward_dir, "--output", f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").where("source = 'roto'").first().state == "invalid"
