@@ -19,6 +19,7 @@ from ratelake.workspace import materialize, new_folder, ship_with_tasks
 ship_with_tasks(__name__)
 
 _LINKS = "node bigint, peer bigint"
+_BATCHES_PER_COLLAPSE = 100
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -72,9 +73,10 @@ def _forms_stars(links: DataFrame) -> bool:
 
 
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the links of each batch by links to the smallest node that they reach."""
-    for batch in batches:
-        nodes, ends = np.unique(np.concatenate([batch["node"], batch["peer"]]), return_inverse=True)
+    """Replace links, a bounded number at a time, by links to the smallest node they reach."""
+    while held := list(itertools.islice(batches, _BATCHES_PER_COLLAPSE)):
+        links = pa.concat_batches(held)
+        nodes, ends = np.unique(np.concatenate([links["node"], links["peer"]]), return_inverse=True)
         ends = ends.reshape(2, -1)
         root = np.arange(len(nodes))
         while (ends[0] != ends[1]).any():
