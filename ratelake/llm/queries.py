@@ -4,14 +4,24 @@ Each function takes `(spark, data_dir)`. Bulky outputs, such as ids and texts, a
 digests that two runs can be compared by.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelake.llm.corpus import read_corpus_table
+from ratelake.llm.decontamination import find_contamination
+from ratelake.llm.expressions import total_length
+from ratelake.llm.language_id import identify_language, train_dictionaries
+from ratelake.llm.minhash import Similarity
+from ratelake.llm.near_duplicates import near_duplicate_classes
 from ratelake.llm.packing import cut_pieces, pack_pieces
+from ratelake.llm.quality import judge_quality, learn_quality_rules, measure_documents
+from ratelake.llm.repeated_spans import remove_repeats
+from ratelake.llm.secret_scan import BASE_RULES, scan_secrets
+from ratelake.llm.sharing import stored
 from ratelake.llm.token_counts import count_tokens
 from ratelake.llm.token_store import read_documents, write_token_store
 from ratelake.llm.tokenizing import tokenizer_path
+from ratelake.llm.url_filter import judge_urls
 from ratelake.workspace import new_folder
 
 TRAINING_TOKENIZER = "word_bpe_49k.json"
@@ -19,6 +29,13 @@ COUNTING_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 1
 SEQUENCE_TOKENS = 4_096
 TOKEN_LIMIT = 1_024
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +58,79 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir, "documents")
     counts = count_tokens(documents, tokenizer_path(COUNTING_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each document's language, holding a third of the ids out of training."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    verdict = identify_language(spark, "text", train_dictionaries(documents.where(~held_out)))
+    judged = documents.select("doc_id", held_out.alias("held_out"), verdict.alias("verdict"))
+    return judged.select("doc_id", "held_out", "verdict.*").withColumnRenamed("lang", "lang_pred")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's words inside 13-word benchmark passages, and the items they are from."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    found = find_contamination(documents, read_corpus_table(spark, data_dir, "benchmark"))
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document and judge it by rules learned from the labelled ones."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    measured = stored(measure_documents(documents), "text-statistics")
+    rules = learn_quality_rules(measured, read_corpus_table(spark, data_dir, "labels"))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return judge_quality(measured, rules).select("doc_id", *counts, "base_failed", "kept", "rule")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where each document has secrets, and count those of the three basic kinds."""
+    scanned = scan_secrets(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    base_kinds = [rule.kind for rule in BASE_RULES]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets.spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(texts, ",")
+
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets.spans")).alias("spans"),
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose sets of four-word shingles have a similarity of 0.8 or more."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicate_classes(documents, Similarity(shingle_words=4))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every later copy of 100 bytes or more, and tell what is left of each document."""
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        total_length("removed").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the longest of `URL_RULES` that fits; without one, allow it."""
+    rules = spark.createDataFrame(list(URL_RULES), "verdict string, host string, path string")
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
