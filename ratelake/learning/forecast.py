@@ -4,9 +4,9 @@ The forecast starts from the last known rate and adds two learned corrections:
 
     last_rate + reversion * (anchor - last_rate) + pass_through * bill_move
 
-The anchor is the product's recent median, or the market's while it has little history, and
-`bill_move` is how far the benchmark bill has moved since the product last changed its rate. Both
-weights are fitted per regime for the least absolute error, which freak rates cannot drag along.
+The anchor starts at the market's median and moves to the product's own recent one as its history
+grows. `bill_move` is how far the benchmark bill has moved since the product last changed its rate.
+Both weights are fitted, for freak rates and for others, for the least absolute error.
 """
 
 import itertools
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.operators.balance import broadcast_if_small, summary_join
+from ratelake.operators.latest import dedup_latest
 from ratelake.plans.facts import RATE_BOUNDS, SERIES_KEY
 from ratelake.plans.history import by_date
 from ratelake.plans.market import deposit_rates, with_benchmark
@@ -23,18 +24,22 @@ from ratelake.workspace import materialize
 
 HORIZON_DAYS = 7
 MEMORY_DAYS = 28
-MIN_HISTORY = 3
 FREAK_FACTOR = 2.5
+
+# Each further recent rate of a product leaves the market this fraction of its share in the anchor.
+MARKET_DECAY = 0.25
+
 WEIGHTS = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 PRODUCT_DAY = ("product_id", "date")
-REGIME = ("has_history", "is_freak")
+REGIME = ("is_freak",)
 
 
-def forecast_inputs(gold: DataFrame, rules: DataFrame) -> DataFrame:
+def forecast_inputs(gold: DataFrame, rules: DataFrame, memory_days: int = MEMORY_DAYS) -> DataFrame:
     """Describe each known deposit rate as the starting point for the `date` a week later.
 
-    `rate` is the outcome on that date, if known. Every other column looks only backwards.
+    `rate` is the outcome on that date, if known. Every other column looks only backwards, and a
+    product's own median does so for `memory_days`.
     """
     rates = deposit_rates(gold, rules)
     market = rates.groupBy(*PRODUCT_DAY).agg(F.percentile_approx("rate", 0.5).alias("market_rate"))
@@ -45,25 +50,25 @@ def forecast_inputs(gold: DataFrame, rules: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "priced_at": F.last("priced_at", ignorenulls=True).over(by_date()),
-                "recent": F.collect_list("rate").over(by_date().rangeBetween(1 - MEMORY_DAYS, 0)),
+                "recent": F.collect_list("rate").over(by_date().rangeBetween(1 - memory_days, 0)),
                 "outcome": F.max("rate").over(by_date().rangeBetween(HORIZON_DAYS, HORIZON_DAYS)),
             }
         )
         .selectExpr(
             "* EXCEPT (recent)",
-            f"array_size(recent) >= {MIN_HISTORY} AS has_history",
+            f"pow({MARKET_DECAY}D, array_size(recent) - 1) AS market_share",
             "sort_array(recent)[int((array_size(recent) - 1) / 2)] AS own_median",
         )
         .transform(summary_join, market, PRODUCT_DAY, spread_by="entity_id")
-        .withColumn("anchor", F.expr("if(has_history, own_median, market_rate)"))
+        .withColumn("anchor", F.expr("own_median + market_share * (market_rate - own_median)"))
         .selectExpr(
             *SERIES_KEY,
+            "date AS last_date",
             f"date_add(date, {HORIZON_DAYS}) AS date",
             "outcome AS rate",
             "rate AS last_rate",
             "anchor - rate AS gap",
             "coalesce(bill_rate - priced_at, 0) AS bill_move",
-            "has_history",
             f"greatest(rate, anchor) > {FREAK_FACTOR} * least(rate, anchor) AS is_freak",
         )
     )
@@ -89,20 +94,33 @@ def apply_forecast(inputs: DataFrame, weights: DataFrame) -> DataFrame:
     model = broadcast_if_small(weights.select(*REGIME, "reversion", "pass_through"))
     forecast = F.expr(_forecast("reversion", "pass_through"))
     predicted = F.when(RATE_BOUNDS.hold(forecast), forecast).otherwise(F.col("last_rate"))
-    return inputs.join(model, list(REGIME), "left").select(
-        *SERIES_KEY, "date", "rate", "last_rate", predicted.alias("predicted_rate")
-    )
+    return inputs.join(model, list(REGIME), "left").withColumn("predicted_rate", predicted)
 
 
-def backtest_forecast(gold: DataFrame, rules: DataFrame, cutoff: date) -> DataFrame:
+def backtest_forecast(
+    gold: DataFrame, rules: DataFrame, cutoff: date, memory_days: int = MEMORY_DAYS
+) -> DataFrame:
     """Train on outcomes before `cutoff` and forecast the known outcomes from then on."""
-    known = materialize(forecast_inputs(gold, rules).where("rate IS NOT NULL"))
+    known = materialize(forecast_inputs(gold, rules, memory_days).where("rate IS NOT NULL"))
     weights = fit_forecast(known.where(F.col("date") < cutoff))
-    return apply_forecast(known.where(F.col("date") >= cutoff), weights)
+    tested = apply_forecast(known.where(F.col("date") >= cutoff), weights)
+    return tested.select(*SERIES_KEY, "date", "rate", "last_rate", "predicted_rate")
+
 
+def forecast_next_week(
+    gold: DataFrame, rules: DataFrame, memory_days: int = MEMORY_DAYS
+) -> DataFrame:
+    """Train on all outcomes and forecast every product on the seven days after the last deposit.
 
-def forecast_next_week(gold: DataFrame, rules: DataFrame) -> DataFrame:
-    """Train on all outcomes and forecast the week after the last date of the facts."""
-    inputs = materialize(forecast_inputs(gold, rules))
-    ahead = inputs.where(F.col("date") > gold.agg(F.max("date")).scalar())
-    return apply_forecast(ahead, fit_forecast(inputs)).drop("rate")
+    Each product starts from its last known rate, which is `age_days` older than the forecast.
+    """
+    inputs = materialize(forecast_inputs(gold, rules, memory_days))
+    state = ["last_date", "last_rate", "gap", "bill_move", *REGIME]
+    day = F.date_add(inputs.agg(F.max("last_date")).scalar(), "ahead")
+    return (
+        apply_forecast(dedup_latest(inputs, SERIES_KEY, state), fit_forecast(inputs))
+        .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_DAYS))))
+        .withColumn("date", day)
+        .withColumn("age_days", F.datediff("date", "last_date"))
+        .select(*SERIES_KEY, "date", "last_rate", "age_days", "predicted_rate")
+    )

@@ -33,13 +33,12 @@ def describe_good_page(page: Page, layout: Part) -> dict:
     return {"parts": parts, "misleading": misleading}
 
 
-def describe_candidates(page: Page, misleading: Sequence[dict]) -> list[dict]:
-    """Describe what each selector that a page suggests finds there, unless it is `misleading`."""
-    children, ruled_out = _children(page), {Selector(**selector) for selector in misleading}
+def describe_candidates(page: Page) -> list[dict]:
+    """Describe what each selector that a page suggests finds there."""
+    children = _children(page)
     return [
         {"selector": selector._asdict(), "traits": _trait_shares(page, children, selector, found)}
         for selector, found in _selectors(page).items()
-        if selector not in ruled_out
     ]
 
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,7 +14,9 @@ from ratelake.plans.conform import named_records
 from ratelake.plans.products import classify_product
 from ratelake.workspace import materialize
 
-VOCABULARY_SIZE = 4_096
+# Every token is hashed into two features, so two tokens look alike only if both collide.
+FEATURES_PER_TOKEN = 8
+MAX_FEATURES = 1 << 18
 
 # Accented letters and full-width digits, and the plain characters that they stand for.
 VARIANTS = "áéíóúü０１２３４５６７８９"
@@ -35,11 +37,14 @@ def name_tokens() -> Column:
     def magnitude(number: Column) -> Column:
         return F.format_string("#%.0f", F.log1p(number.cast("double")) * 2)
 
+    def spelled_twice(token: Column) -> Column:
+        return F.array(F.concat_ws(":", "layout", token), F.concat_ws("@", token, "layout"))
+
     intercept = F.array(F.lit(""))
     words = matches(r"(\p{L}+|[0-9]+)")
     triples = F.transform(matches(r"(?=(\p{L}{3}))"), lambda text: F.concat(F.lit("~"), text))
     tokens = F.concat(intercept, words, triples, F.transform(matches("([0-9]+)"), magnitude))
-    return F.transform(F.array_distinct(tokens), lambda token: F.concat_ws(":", "layout", token))
+    return F.flatten(F.transform(F.array_distinct(tokens), spelled_twice))
 
 
 def suggest_products(
@@ -75,7 +80,7 @@ def _with_best_product(names: DataFrame, examples: DataFrame, products: list[Row
         labelled = examples.withColumns(
             {"label": F.array_position(ids, F.col("product_id")) - 1, "weight": F.log1p("earlier")}
         )
-        scored = _classifier().fit(labelled).transform(names)
+        scored = _classifier(names).fit(labelled).transform(names)
         scored = scored.withColumn("chance", vector_to_array("probability"))
     else:
         scored = names.withColumn("chance", F.array_repeat(F.lit(1.0), len(products)))
@@ -91,8 +96,10 @@ def _with_best_product(names: DataFrame, examples: DataFrame, products: list[Row
     )
 
 
-def _classifier() -> Pipeline:
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE)
+def _classifier(names: DataFrame) -> Pipeline:
+    (tokens,) = names.select(F.explode("tokens")).agg(F.approx_count_distinct("col")).first()
+    features = min(1 << (FEATURES_PER_TOKEN * tokens).bit_length(), MAX_FEATURES)
+    vectorizer = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features)
     regression = LogisticRegression(
         family="multinomial", weightCol="weight", regParam=1e-3, fitIntercept=False, maxIter=30
     )

@@ -17,8 +17,9 @@ from ratelake.workspace import materialize
 # The least variation assumed for each habit, so that a steady board may still move a cent.
 NOISE_FLOORS = {"spread": 0.001, "distance": 0.004}
 
-# A board with fewer quotes is measured by the habits of all banks for its currency.
-MIN_HISTORY = 8
+# A board's first quote is measured by the habits of all banks for its currency. Each further quote
+# leaves those this fraction of their weight.
+COMMON_DECAY = 0.75
 
 # The interquartile range of a normal distribution, in standard deviations.
 IQR_TO_SIGMA = 1.349
@@ -63,22 +64,25 @@ def _quartiles() -> Column:
 
 
 def learn_habits(features: DataFrame) -> DataFrame:
-    """Return each board's `usual_<habit>` and `<habit>_noise`."""
+    """Return each board's `usual_<habit>` and `<habit>_noise`, blending its own with all banks'."""
     own = features.groupBy(*BOARD_KEY).agg(_quartiles().alias("own"), F.count("*").alias("quotes"))
     common = features.groupBy("currency").agg(_quartiles().alias("common"))
-    habits = [
-        expression
-        for name, floor in NOISE_FLOORS.items()
-        for expression in (
-            f"habit.{name}[1] AS usual_{name}",
-            f"greatest((habit.{name}[2] - habit.{name}[0]) / {IQR_TO_SIGMA}, {floor}) {name}_noise",
-        )
-    ]
-    return (
-        own.join(broadcast_if_small(common), "currency")
-        .withColumn("habit", F.expr(f"if(quotes >= {MIN_HISTORY}, own, common)"))
-        .selectExpr(*BOARD_KEY, *habits)
-    )
+    habits = [column for name in NOISE_FLOORS for column in _blended(name)]
+    return own.join(broadcast_if_small(common), "currency").select(*BOARD_KEY, *habits)
+
+
+def _blended(name: str) -> tuple[Column, Column]:
+    """While both habits have weight, the gap between them is doubt and adds to the noise."""
+
+    def noise(quartiles: Column) -> Column:
+        return F.greatest((quartiles[2] - quartiles[0]) / IQR_TO_SIGMA, F.lit(NOISE_FLOORS[name]))
+
+    own, common = F.col("own")[name], F.col("common")[name]
+    weight, gap = F.pow(F.lit(COMMON_DECAY), F.col("quotes") - 1), common[1] - own[1]
+    scatter = noise(own) * F.pow(noise(common) / noise(own), weight)
+    doubt = F.sqrt(weight * (1 - weight)) * gap
+    usual = own[1] + weight * gap
+    return usual.alias(f"usual_{name}"), F.hypot(scatter, doubt).alias(f"{name}_noise")
 
 
 def learn_hours(features: DataFrame) -> DataFrame:

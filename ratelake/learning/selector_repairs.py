@@ -1,9 +1,10 @@
 """Finding a source's rates again after a redesign.
 
-For every page on which the selectors found nothing, the source's last good pages show what the
-wanted elements look like (their markup, neighbours and text) and which selectors lead elsewhere.
-Each other selector that the broken page suggests is scored by how well its matches resemble them.
-The page is then extracted again with the best ones, and compared with the last good page.
+For every page on which the selectors found nothing, all of the source's good pages up to the end
+of that day show what the wanted elements look like (their markup, neighbours and text) and which
+selectors lead elsewhere. Each other selector that the broken page suggests is scored by how well
+its matches resemble them. The page is then extracted again with the best ones, and compared with
+the good page that last preceded it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,16 +16,15 @@ from pyspark.sql import types as T
 from ratelake.functions.dates import utc_day
 from ratelake.functions.numbers import strip_percent
 from ratelake.learning.page_traits import describe_candidates, describe_good_page, repair_part
-from ratelake.operators.balance import spread_join
+from ratelake.operators.asof import asof_join
+from ratelake.operators.balance import fan_out, lookup_join, shuffle_partitions, spread_join
+from ratelake.operators.slices import Slices
 from ratelake.plans import extract
 from ratelake.plans.layouts import PAGE_LAYOUTS, ROW_FIELDS, Layout
 from ratelake.schemas import DOUBLE, STRING, columns
 from ratelake.sources.html import Page, Part, found_by_layout, map_pages
 from ratelake.workspace import materialize
 
-# Only a source's last few good days describe the design from which a redesign started.
-EXEMPLAR_DAYS = 3
-
 # A recovered value agrees with the last good one if it differs by at most this fraction.
 AGREEMENT_TOLERANCE = 0.25
 
@@ -48,82 +48,92 @@ def propose_selector_repairs(
     tells whether the recovered one is near it. Both are null for a label that page lacks.
     """
     parts = {layout.name: layout.part for layout in layouts}
-    documents = pages.select("doc_id", "source", "layout", "modified_at", "body")
+    site = F.concat_ws("/", "layout", "source").alias("site")
+    day = utc_day("modified_at").alias("day")
+    documents = pages.select("doc_id", "source", "layout", "modified_at", "body", site, day)
     outcomes = materialize(extract.extract_pages(extract.every_page(documents, layouts), layouts))
-    cases = materialize(_broken_with_exemplars(outcomes))
-    lessons = materialize(_study_exemplars(cases, documents, parts))
+    cases = materialize(_broken_after_good(outcomes))
     broken = materialize(documents.join(cases, "doc_id", "left_semi"))
-    candidates = _candidate_traits(broken, lessons)
-    proposals = _rank_selectors(_part_profiles(lessons), candidates, min_similarity)
+    needs = materialize(broken.groupBy("site").agg(F.collect_set("day").alias("days")))
+    good = lookup_join(outcomes.where("reason = 'ok'"), needs, ["site"], "doc_id")
+    exemplars = documents.join(good.where("day <= array_max(days)"), "doc_id", "left_semi")
+    tasks = shuffle_partitions(pages.sparkSession)
+    lessons = materialize(_study(exemplars.repartition(tasks, "doc_id"), parts))
+    candidates = materialize(_candidate_traits(broken, lessons))
+    proposals = _rank_selectors(_part_profiles(lessons, needs), candidates, min_similarity)
     retried = _select_again(broken.join(proposals, "doc_id"), parts)
     recovered = extract.explode_rows(extract.read_selections(retried, layouts))
     return _compare_with_last_good(recovered, cases, outcomes)
 
 
-def _broken_with_exemplars(outcomes: DataFrame) -> DataFrame:
-    """Pair each broken page with the first good page of its own and its source's last few days.
-
-    Only pages stored before the broken one count. One page a day keeps a hot source's window short.
-    """
-    key = ["source", "layout", "day"]
-    dated = outcomes.withColumn("day", utc_day("modified_at"))
-    by_day = Window.partitionBy("source", "layout").orderBy("day")
-    earlier = (
-        F.expr(f"lag(good, {days}) IGNORE NULLS").over(by_day)
-        for days in range(1, EXEMPLAR_DAYS + 1)
-    )
-    exemplars = (
-        dated.groupBy(*key)
-        .agg(F.expr("min(struct(modified_at, doc_id)) FILTER (WHERE reason = 'ok') AS good"))
-        .select(*key, F.array("good", *earlier).alias("exemplars"))
-    )
-    return (
-        dated.where("reason IN ('no_container', 'wrong_shape', 'no_rows')")
-        .transform(spread_join, exemplars, key, spread_by="doc_id")
-        .select("doc_id", "modified_at", F.explode("exemplars").alias("exemplar"))
-        .where("exemplar.modified_at < modified_at")
-        .selectExpr("doc_id", "exemplar.doc_id AS exemplar_id", "exemplar AS stored")
-    )
+def _broken_after_good(outcomes: DataFrame) -> DataFrame:
+    """Give each broken page the good page that its site last had, as `learned_from`."""
+    pages = outcomes.select("doc_id", "site", "modified_at", "reason")
+    broken = pages.where("reason IN ('no_container', 'wrong_shape', 'no_rows')")
+    slices = Slices.of_values(pages, F.unix_micros("modified_at"), F.col("doc_id"))
+    good = pages.where("reason = 'ok'")
+    paired = asof_join(broken, good, "site", "modified_at", ["doc_id"], slices)
+    return paired.selectExpr("doc_id", "latest.doc_id AS learned_from").dropna()
 
 
-def _study_exemplars(cases: DataFrame, pages: DataFrame, parts: Mapping[str, Part]) -> DataFrame:
-    """Give each broken page one row per exemplar, with its `parts` and `misleading` selectors."""
-    exemplars = pages.selectExpr("doc_id AS exemplar_id", "layout", "body")
+def _study(exemplars: DataFrame, parts: Mapping[str, Part]) -> DataFrame:
+    """Describe each good page by its `parts` and its `misleading` selectors."""
     lesson = columns(
         parts=T.ArrayType(columns(part=STRING, traits=_TRAITS)), misleading=T.ArrayType(_SELECTOR)
     )
-    described = map_pages(
-        exemplars.join(cases, "exemplar_id", "left_semi"),
+    return map_pages(
+        exemplars.select("site", "day", "layout", "body"),
         lambda page, layout: describe_good_page(page, parts[layout]),
         T.StructField("lesson", lesson),
         ["layout"],
-    )
-    return spread_join(cases, described, ["exemplar_id"], "doc_id").select("doc_id", "lesson.*")
+    ).select("site", "day", "lesson.*")
 
 
-def _part_profiles(lessons: DataFrame) -> DataFrame:
-    """Give, per broken page and part, the `wanted` share of each trait on its exemplars."""
-    profile = Window.partitionBy("doc_id", "part")
-    return (
-        lessons.select("doc_id", F.inline("parts"))
-        .withColumn("pages", F.count("*").over(profile))
-        .select("doc_id", "part", "pages", F.inline("traits"))
-        .groupBy("doc_id", "part", "trait")
-        .agg(F.expr("sum(share / pages) AS wanted"))
-        .withColumn("wanted_total", F.sum("wanted").over(profile))
+def _share_total() -> Column:
+    return F.expr("aggregate(traits.share, 0D, (a, b) -> a + b)")
+
+
+def _part_profiles(lessons: DataFrame, needs: DataFrame) -> DataFrame:
+    """Give, per site, needed day and part, the `wanted` share of each trait on its pages so far."""
+    key = ["site", "part"]
+    found = lessons.select("site", "day", F.inline("parts"))
+    sizes = _totals_so_far(found, key, needs, pages=F.lit(1), shares=_share_total())
+    each_trait = found.select(*key, "day", F.inline("traits"))
+    traits = _totals_so_far(each_trait, [*key, "trait"], needs, seen=F.col("share"))
+    return traits.join(sizes, [*key, "day"]).selectExpr(
+        *key, "day", "trait", "seen / pages AS wanted", "shares / pages AS wanted_total"
     )
 
 
+def _totals_so_far(
+    rows: DataFrame, keys: Sequence[str], needs: DataFrame, **amounts: Column
+) -> DataFrame:
+    """Sum amounts per key through each of the `days` that its site needs.
+
+    Days are summed first, so the calendar bounds a window however many pages a site has.
+    """
+    by_day = Window.partitionBy(*keys).orderBy("day")
+    daily = rows.groupBy(*keys, "day").agg(*(F.sum(v).alias(name) for name, v in amounts.items()))
+    running = daily.withColumns({name: F.sum(name).over(by_day) for name in amounts})
+    lasting = running.withColumn("next_day", F.lead("day").over(by_day))
+    in_force = F.expr("filter(days, d -> d >= day AND (next_day IS NULL OR d < next_day))")
+    needed = lookup_join(lasting, needs, ["site"], spread_by=keys[-1])
+    return needed.select(*keys, F.explode(in_force).alias("day"), *amounts)
+
+
 def _candidate_traits(broken: DataFrame, lessons: DataFrame) -> DataFrame:
-    on_any_exemplar = F.array_distinct(F.flatten(F.collect_list("misleading")))
-    ruled_out = lessons.groupBy("doc_id").agg(on_any_exemplar.alias("misleading"))
-    pages = broken.select("doc_id", "body").join(ruled_out, "doc_id")
+    """Describe the selectors of broken pages that no good page so far has shown to mislead."""
+    misleading = lessons.select("site", "day", F.explode("misleading").alias("selector"))
+    ruled_out = misleading.groupBy("site", "selector").agg(F.min("day").alias("since"))
     result = T.StructField("candidates", T.ArrayType(columns(selector=_SELECTOR, traits=_TRAITS)))
+    pages = fan_out(broken.select("doc_id", "site", "day", "body"))
+    described = materialize(map_pages(pages, describe_candidates, result, []))
     return (
-        map_pages(pages, describe_candidates, result, ["misleading"])
-        .select("doc_id", F.inline("candidates"))
-        .withColumn("share_total", F.expr("aggregate(traits.share, 0D, (a, b) -> a + b)"))
-        .select("doc_id", "selector", "share_total", F.inline("traits"))
+        described.select("doc_id", "site", "day", F.inline("candidates"))
+        .transform(spread_join, ruled_out, ["site", "selector"], "doc_id", "left")
+        .where("since IS NULL OR since > day")
+        .withColumn("share_total", _share_total())
+        .select("doc_id", "site", "day", "selector", "share_total", F.inline("traits"))
     )
 
 
@@ -134,7 +144,7 @@ def _rank_selectors(profiles: DataFrame, candidates: DataFrame, min_similarity:
     """
     proposal = F.struct(*_PROPOSALS.elementType.names)
     return (
-        profiles.join(candidates, ["doc_id", "trait"])
+        spread_join(candidates, profiles, ["site", "day", "trait"], "doc_id")
         .groupBy("doc_id", "part", "selector")
         .agg(
             F.expr("sum(least(wanted, share)) AS overlap"),
@@ -162,7 +172,6 @@ def _main_value(row: Column) -> Column:
 
 
 def _compare_with_last_good(recovered: DataFrame, cases: DataFrame, good: DataFrame) -> DataFrame:
-    last_good = cases.groupBy("doc_id").agg(F.max("stored")["doc_id"].alias("learned_from"))
     same_label = F.filter("last_rows", lambda row: row["label"] == F.col("label"))
     values = {
         "value": _main_value(F.struct(*ROW_FIELDS)),
@@ -170,7 +179,7 @@ def _compare_with_last_good(recovered: DataFrame, cases: DataFrame, good: DataFr
     }
     good_rows = good.selectExpr("doc_id AS learned_from", "rows AS last_rows")
     return (
-        recovered.join(spread_join(last_good, good_rows, ["learned_from"], "doc_id"), "doc_id")
+        recovered.join(spread_join(cases, good_rows, ["learned_from"], "doc_id"), "doc_id")
         .withColumns(values)
         .selectExpr(
             "doc_id",

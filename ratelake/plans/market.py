@@ -79,23 +79,25 @@ def premium_tier_uplift(gold: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def term_inversions(gold: DataFrame, rules: DataFrame) -> DataFrame:
-    """List standard offers that lock money up for longer yet pay less than a shorter term does.
+    """List offers that lock money up for longer yet pay less than a shorter term of their `tier`.
 
     Each is shown with the entity's best shorter offer of that day, the shortest one on a tie.
     """
-    by_term = Window.partitionBy("date", "entity_id").orderBy("term_days")
-    offer = F.struct("standard", -F.col("term_days"), "term_days")
+    by_term = Window.partitionBy("date", "entity_id", "tier").orderBy("term_days")
+    offer = F.struct("rate", -F.col("term_days"), "term_days")
     return (
         _tiered_offers(gold, rules)
+        .unpivot(["entity_id", *TERM_DAY], ["standard", "premium"], "tier", "rate")
         .withColumn("best", F.max(offer).over(by_term.rowsBetween(Window.unboundedPreceding, -1)))
-        .where("standard < best.standard")
+        .where("rate < best.rate")
         .selectExpr(
             "date",
             "entity_id",
+            "tier",
             "term_days",
-            "standard AS rate",
+            "rate",
             "best.term_days AS shorter_term_days",
-            "best.standard AS shorter_rate",
+            "best.rate AS shorter_rate",
         )
     )
 

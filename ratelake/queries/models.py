@@ -26,7 +26,7 @@ def forecast_weekly_rates(
 
 
 def forecast_next_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast deposit rates for the week after the last fact."""
+    """Forecast every deposit product on each of the seven days after the last deposit fact."""
     return forecast.forecast_next_week(*read_tables(spark, data_dir, *_FACTS))
 
 

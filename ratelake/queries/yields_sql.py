@@ -68,11 +68,12 @@ FROM tiers low JOIN tiers high USING (date, entity_id, term_days)
 WHERE high.is_premium AND NOT low.is_premium GROUP BY ALL"""
 
 TERM_INVERSIONS = f"""WITH {_TIERS}
-SELECT date, entity_id, longer.term_days, longer.rate,
+SELECT date, entity_id, if(is_premium, 'premium', 'standard') AS tier,
+       longer.term_days, longer.rate,
        first(shorter.term_days ORDER BY shorter.rate DESC, shorter.term_days) AS shorter_term_days,
        max(shorter.rate) AS shorter_rate
 FROM tiers longer JOIN tiers shorter USING (date, entity_id, is_premium)
-WHERE NOT is_premium AND shorter.term_days < longer.term_days AND shorter.rate > longer.rate
+WHERE shorter.term_days < longer.term_days AND shorter.rate > longer.rate
 GROUP BY ALL"""
 
 AUCTIONS = """auctions AS (

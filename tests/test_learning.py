@@ -52,7 +52,36 @@ def test_a_backtest_equals_a_forecast_made_before_the_outcomes(spark, sample_dir
     blind = forecast.forecast_next_week(gold.where(gold.date < cutoff), rules)
     tested = forecast.backtest_forecast(gold, rules, cutoff).where("date < '2025-05-30'")
     assert blind.agg(F.min("date"), F.max("date")).first() == (cutoff, date(2025, 5, 29))
-    assert_rows(blind.join(tested, ["entity_id", "product_id", "date"], "left_semi"), tested)
+    key = ["entity_id", "product_id", "date"]
+    week_old = blind.where("age_days = 7").drop("age_days").join(tested, key, "left_semi")
+    assert not week_old.isEmpty()
+    assert_rows(week_old, tested.join(week_old, key, "left_semi"))
+
+
+def fact(offset, entity, product, rate):
+    return {"date": day(offset), "entity_id": entity, "product_id": product, "rate": rate}
+
+
+def test_every_product_gets_seven_days_despite_gaps_and_later_bills(spark, awkward_dir):
+    facts = [fact(0, 2, 1, 5.0), fact(38, 2, 9, 6.0), fact(40, 2, 9, 7.0), fact(60, 1, 26, 8.0)]
+    rules = read_table(spark, awkward_dir, "product_rules")
+    assert_rows(
+        forecast.forecast_next_week(frame(spark, "gold_rates", facts), rules),
+        [
+            (2, product, day(offset), rate, offset - seen, rate)
+            for product, seen, rate in [(1, 0, 5.0), (9, 40, 7.0)]
+            for offset in range(41, 48)
+        ],
+    )
+
+
+def test_the_anchor_moves_steadily_from_the_market_to_a_products_own_rates(spark, awkward_dir):
+    levels = {1: 6.0, 2: 8.0, 3: 8.0}
+    facts = [fact(n, entity, 1, rate) for n in range(6) for entity, rate in levels.items()]
+    rules = read_table(spark, awkward_dir, "product_rules")
+    inputs = forecast.forecast_inputs(frame(spark, "gold_rates", facts), rules, memory_days=5)
+    gaps = [row.gap for row in inputs.where("entity_id = 1").orderBy("date").collect()]
+    assert gaps == pytest.approx([2 * forecast.MARKET_DECAY**n for n in (0, 1, 2, 3, 4, 4)])
 
 
 def test_pricing_profiles_are_lower_medians(spark, data_dir):
@@ -118,6 +147,34 @@ def test_suggestions_come_only_from_earlier_files(spark, awkward_dir, known, exp
     assert all((row.confidence is None) == (row.predicted_product_id is None) for row in names)
 
 
+def test_a_rare_word_decides_among_thousands(spark, awkward_dir):
+    common = [f"{term} {90_000 + n}" for n in range(5_000) for term in ("Sin plazo", "90")]
+    files = [
+        bronze_file(1, "cobre", *common, "Sin plazo xq", "90 zj"),
+        bronze_file(24, "cobre", "xq", "zj"),
+    ]
+    lookups = read_tables(spark, awkward_dir, "institutions", "product_rules")
+    names = suggest_products(frame(spark, "bronze_files", files), *lookups, day(1))
+    unmatched = names.where("rule_product_id IS NULL").select("name", "predicted_product_id")
+    assert_rows(unmatched, [("xq", 21), ("zj", 23)])
+
+
+def test_steady_boards_pass_and_slips_are_found_at_any_length_of_history(spark, awkward_dir):
+    market = [bank_quote(n, source=f"usual{k}", venta=17.1) for n in range(20) for k in range(30)]
+    steady = [bank_quote(n, source=f"wide{size}") for size in range(2, 13) for n in range(size)]
+    slips = [
+        bank_quote(n, source=f"slip{size}", compra=17.0 * factor, venta=17.1 * factor)
+        for size in range(2, 13)
+        for n, factor in enumerate([100, *[1] * size])
+    ]
+    flagged = find_quote_anomalies(
+        frame(spark, "bank_quotes", market + steady + slips),
+        frame(spark, "pair_quotes", []),
+        read_table(spark, awkward_dir, "currency_labels"),
+    )
+    assert_rows(flagged.select("source", "fetched_at"), [(f"slip{n}", at(0)) for n in range(2, 13)])
+
+
 def test_planted_quote_errors_are_found_and_habits_are_not(spark, awkward_dir):
     # The errors are made up for the test: factors on the buy and the sell price.
     errors = {
@@ -198,3 +255,17 @@ def test_a_look_alike_from_the_good_pages_is_no_repair(spark):
     recovered = propose_selector_repairs(frame(spark, "page_snapshots", pages))
     expected = [(2, ['button[aria-describedby="midRate"]'], 18.4)]
     assert_rows(recovered.select("doc_id", "repairs.selector", "rate"), expected)
+
+
+def test_repairs_learn_from_all_good_pages_and_compare_with_the_last(spark):
+    def rate(value):
+        return markup.pair_button(f"1 USD = {value} MXN")
+
+    fee = markup.pair_button("1 USD = 0.01 USD").replace("rateLabel", "feeLabel")
+    # Only the second page of the first day shows that the fee is not the rate.
+    bodies = {0: rate(5), 1: fee + rate(5), **{24 * days: rate(5) for days in range(1, 10)}}
+    bodies |= {217: rate(9), 218: fee, 219: rate(9).replace("rateLabel", "midRate"), 220: rate(1)}
+    pages = [page(hours, body, layout="pair_quote") for hours, body in bodies.items()]
+    recovered = propose_selector_repairs(frame(spark, "page_snapshots", pages))
+    verdicts = recovered.select("doc_id", "learned_from", "last_value", "agrees")
+    assert_rows(verdicts, [(219, 217, 9.0, True)])
