@@ -36,6 +36,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Return the paths that fit a glob pattern."""
+    file_system, location = locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def parquet_schema(spark: SparkSession, path: str) -> str:
+    """Return the schema in a Parquet file's footer as text, without starting a Spark job."""
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), locate(spark, path)[1])
+    return footer.getFileMetaData().getSchema().toString()
+
+
 def any_child(spark: SparkSession, folder: str) -> str | None:
     """Return the path of one entry of a folder, None if the folder is missing or empty."""
     file_system, location = locate(spark, folder)

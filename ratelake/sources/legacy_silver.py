@@ -1,32 +1,30 @@
 """Silver from single-machine cleaners, whose Parquet files disagree on column types.
 
 Such a cleaner stores an id column as a double as soon as it holds one null, and Spark's Parquet
-scan refuses to read both kinds under any one schema. These files are small and many, so Spark
-deals them out whole and each is decoded and cast on its own.
+scan refuses to read both kinds under any one schema. Files are therefore grouped by the schema in
+their footers, and each group is scanned and cast on its own.
 """
 
-from collections.abc import Iterator, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial, reduce
+from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from ratelake import files
 from ratelake.functions.paths import key_date
-from ratelake.operators.balance import bundle_small_files
-from ratelake.operators.days import distinct_texts
-from ratelake.schemas import SILVER_RATES, STRING, columns
+from ratelake.schemas import BIGINT, SILVER_RATES, STRING, columns
+from ratelake.sources.lake_table import no_rows
 from ratelake.sources.landing import relative_path
-from ratelake.workspace import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 LEGACY_SILVER = StructType([*SILVER_RATES, *columns(stored_as=STRING)])
-_ARROW_SCHEMA = to_arrow_schema(LEGACY_SILVER)
+FOOTER_THREADS = 16
 
 
 def read_silver_days(
@@ -34,24 +32,24 @@ def read_silver_days(
 ) -> DataFrame:
     """Read all sources' silver of some days, or of all, under one schema with integer ids.
 
-    Files lie in `<source>/<day>/` or `snapshot_date=<day>/` folders. `stored_as` tells how a
-    row's file stored the product id. A source may be absent on a day, but asking for a day
-    without any file is an error.
+    Files lie in `<source>/<day>/` or `snapshot_date=<day>/` folders, and only those of the wanted
+    days are listed. `stored_as` tells how a row's file stored the product id. A source may be
+    absent on a day, but asking for a day without any file is an error.
     """
-    path = relative_path(spark, root)
-    reader = spark.read.format("binaryFile")
-    stored = reader.load(root, recursiveFileLookup=True, pathGlobFilter="*.parquet").select(
-        F.substring_index(path, "/", 1).alias("source"),
-        key_date(path, "dashed").alias("snapshot_date"),
-        "content",
-    )
     if days is None:
-        wanted = stored.where("snapshot_date IS NOT NULL")
+        paths = _parquet_files(spark, [root])
     else:
-        wanted = stored.where(F.col("snapshot_date").isin(list(days)))
-        if missing := set(map(str, days)).difference(distinct_texts(wanted, "snapshot_date")):
-            raise FileNotFoundError(f"No silver under {root} for {', '.join(sorted(missing))}")
-    return bundle_small_files(wanted).mapInArrow(_decode, LEGACY_SILVER)
+        by_day = {day: _parquet_files(spark, _day_folders(spark, root, day)) for day in days}
+        if missing := sorted(str(day) for day, found in by_day.items() if not found):
+            raise FileNotFoundError(f"No silver under {root} for {', '.join(missing)}")
+        paths = [path for found in by_day.values() for path in found]
+    groups = defaultdict(list)
+    with ThreadPoolExecutor(FOOTER_THREADS) as pool:
+        for path, schema in zip(paths, pool.map(partial(files.parquet_schema, spark), paths)):
+            groups[schema].append(path)
+    scans = (_scan(spark, root, group) for group in groups.values())
+    silver = reduce(DataFrame.union, scans, no_rows(spark, LEGACY_SILVER))
+    return silver.where("snapshot_date IS NOT NULL")
 
 
 def summarize_stored_types(silver: DataFrame) -> DataFrame:
@@ -64,23 +62,38 @@ def summarize_stored_types(silver: DataFrame) -> DataFrame:
     )
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for source, day, content in zip(*batch.columns):
-            for rows in pq.ParquetFile(content.as_buffer()).iter_batches(use_threads=False):
-                found = dict(zip(rows.schema.names, rows.columns))
-                is_double = pa.types.is_floating(found.get("product__id", pa.NA).type)
-                stored_as = pa.scalar("double" if is_double else "bigint")
-                implied = {"source": source, "snapshot_date": day, "stored_as": stored_as}
-                for name in set(_ARROW_SCHEMA.names).difference(found):
-                    found[name] = pa.repeat(implied.get(name, pa.NA), len(rows))
-                cast = [_cast(found[field.name], field.type) for field in _ARROW_SCHEMA]
-                yield pa.record_batch(cast, schema=_ARROW_SCHEMA)
-
-
-def _cast(values: pa.Array, declared: pa.DataType) -> pa.Array:
-    """Cast a column. A double that is no whole number names no id and becomes null."""
-    if pa.types.is_floating(values.type) and pa.types.is_integer(declared):
-        is_id = pc.and_(pc.equal(pc.trunc(values), values), pc.less(pc.abs(values), 2.0**63))
-        values = pc.if_else(is_id, values, None)
-    return values.cast(declared)
+def _verbatim(path: str) -> str:
+    """Escape what Spark would read as a pattern in a path."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
+def _day_folders(spark: SparkSession, root: str, day: date) -> list[str]:
+    forms = f"*/{day},snapshot_date={day},*/snapshot_date={day}"
+    return files.matching(spark, f"{_verbatim(root)}/{{{forms}}}")
+
+
+def _parquet_files(spark: SparkSession, folders: Sequence[str]) -> list[str]:
+    reader = spark.read.schema(SILVER_RATES)
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    return sorted(map(unquote, reader.parquet(*map(_verbatim, folders)).inputFiles()))
+
+
+def _scan(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
+    """Read files of one schema. A source or day that they lack comes from their path."""
+    scan, path = spark.read.parquet(*map(_verbatim, paths)), relative_path(spark, root)
+    doubles = {name for name, kind in scan.dtypes if kind in ("double", "float")}
+    implied = {
+        "source": F.substring_index(path, "/", 1),
+        "snapshot_date": key_date(path, "dashed"),
+        "stored_as": F.lit("double" if "product__id" in doubles else "bigint"),
+    }
+
+    def declared(field: StructField) -> Column:
+        name = field.name
+        value = F.col(name) if name in scan.columns else implied.get(name, F.lit(None))
+        if name in doubles and field.dataType == BIGINT:
+            # A double that is no whole number names no id.
+            value = F.when((value == F.rint(value)) & (F.abs(value) < 2.0**63), value)
+        return value.cast(field.dataType).alias(name)
+
+    return scan.select(*map(declared, LEGACY_SILVER))

@@ -15,12 +15,16 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Replace `body` by `series`, `has_body` and `is_json`.
 
     `series` is null unless the whole body is valid JSON. Spark's reader ignores whatever follows
-    the first value, so the body is parsed inside a list with an end marker that it must reach.
+    the first value, so the body is parsed inside a list with an end marker that it must reach. The
+    marker is the body's hash, which the body itself cannot contain.
     """
-    framed = F.concat(F.lit("["), "body", F.lit(',{"_end":true}]'))
-    frame_schema = f"array<struct<bmx struct<series {SERIES_SCHEMA}>, _end boolean>>"
-    is_object = F.expr("array_size(_frame) = 2 AND get(_frame, 1)._end")
-    is_other_value = F.array_size(F.from_json(framed, "array<string>", _STRICT_JSON)).eqNullSafe(2)
+    digest = F.sha2("body", 256)
+    marker = F.concat(F.lit('{"_end":"'), digest, F.lit('"}'))
+    framed = F.concat(F.lit("["), "body", F.lit(","), marker, F.lit("]"))
+    frame_schema = f"array<struct<bmx struct<series {SERIES_SCHEMA}>, _end string>>"
+    is_object = (F.array_size("_frame") == 2) & (F.get("_frame", 1)["_end"] == digest)
+    after_first = F.slice(F.from_json(framed, "array<string>", _STRICT_JSON), 2, 2)
+    is_other_value = after_first.eqNullSafe(F.array(marker))
     return (
         with_parsed(payloads, _frame=F.from_json(framed, frame_schema, _STRICT_JSON))
         .withColumns(

@@ -76,6 +76,8 @@ def test_only_wholly_valid_json_is_read(spark):
     # The damaged answers are made up for the test.
     invalid = [good + "x", good + "]", good + good, f"{good},{good}", good.replace('"', "'"), " "]
     invalid += [good[:size] for size in range(1, len(good))]
+    invalid += [good[start:] for start in range(1, len(good))]
+    invalid += ["1,2]", good + ',{"_end":true}] junk', good + ',{"_end":""}]']
     invalid += ['{"a": NaN}', '{"a": [1,]}', "", None]
     without_series = ["null", "[]", f"[{good}]", "12", "{}", '{"bmx": null}']
     bodies = [good, f"\n{good}\n", *without_series, *invalid]
@@ -171,3 +173,17 @@ def test_silver_files_may_disagree_on_the_id_type(spark, tmp_path):
     assert read_silver_days(spark, str(tmp_path)).count() == 7
     with pytest.raises(FileNotFoundError, match="2025-06-03"):
         read_silver_days(spark, str(tmp_path), [day(1), day(2)])
+
+
+def test_one_legacy_day_is_scanned_natively_and_alone(spark, tmp_path, capsys):
+    root = tmp_path / "a [b] {c}%20"
+    for folder in ("alfa/2025-06-01", "alfa/2025-06-02"):
+        (root / folder).mkdir(parents=True)
+    pq.write_table(pa.table({"rate": [1.0, 9.0]}), root / "alfa/2025-06-01/rates.parquet")
+    # The damaged file is made up for the test: opening it would fail.
+    (root / "alfa/2025-06-02/rates.parquet").write_text("no footer")
+    silver = read_silver_days(spark, str(root), [day(0)]).where("rate > 5")
+    assert_rows(silver.select("source", "rate"), [("alfa", 9.0)])
+    silver.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThan(rate,5.0)" in plan and "binaryFile" not in plan and "Arrow" not in plan
