@@ -133,11 +133,9 @@ def stop_while_publishing(after: int = 0) -> Iterator[None]:
 def run_sql(data_dir: str, sql: str) -> list[dict]:
     """Run DuckDB over the input tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                pattern = path / "*.parquet" if path.is_dir() else path
-                connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{pattern}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{pattern}'")
         result = connection.sql(sql)
         names = list(result.columns)
         return [dict(zip(names, row)) for row in result.fetchall()]
