@@ -3,15 +3,23 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratelake import files
 from ratelake.llm.expressions import or_empty
 from ratelake.llm.sharing import stored
 from ratelake.llm.sieve import Sieve
 from ratelake.sources.tables import table_path
 
+_LEAST_SPLIT_BYTES = 4 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet` with all the columns that it has."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read `<data_dir>/<name>.parquet` with all the columns that it has.
+
+    Texts cost much work per byte, so a table too small to give each core a split is dealt out.
+    """
+    path, cores = table_path(data_dir, name), spark.sparkContext.defaultParallelism
+    rows = spark.read.parquet(path)
+    return rows.repartition(cores) if files.size(spark, path) < cores * _LEAST_SPLIT_BYTES else rows
 
 
 def unique_documents(rows: DataFrame) -> DataFrame:

@@ -126,9 +126,12 @@ def _document_shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
 
 
 def _rarest(shingles: DataFrame, positions: DataFrame) -> DataFrame:
-    """Keep each window's prefix, by how often the whole corpus has its shingles."""
+    """Keep each window's prefix, by how often the whole corpus has its shingles.
+
+    A shingle that the corpus lacks sorts first and uses up its place, but need not be joined.
+    """
     counts = Sieve(shingles, "shingle").passing(positions.select("shingle")).groupBy("shingle")
-    by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "shingle", "offset")
+    by_rarity = Window.partitionBy("window").orderBy("count", "shingle", "offset")
     return (
         shingles.join(stored(counts.count(), "shingle-counts"), "shingle", "left")
         .withColumn("rank", F.row_number().over(by_rarity))

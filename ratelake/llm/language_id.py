@@ -107,7 +107,7 @@ def _sample(labelled: DataFrame, sample_texts: int) -> DataFrame:
 
 
 def _spellings(texts: pa.Array) -> Iterator[bytes]:
-    """Reduce texts to lower-case words, without the ASCII digits and signs that any language has."""
+    """Reduce texts to lower-case words, without the ASCII digits and signs common to all."""
     for text in pc.utf8_lower(texts).cast(pa.large_binary()):
         yield b" ".join((text.as_py() or b"").translate(_BLANK_OUT).split())
 

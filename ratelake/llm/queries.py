@@ -70,7 +70,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's words inside 13-word benchmark passages, and the items they are from."""
+    """Count each document's words inside 13-word benchmark passages, and their items."""
     documents = read_corpus_table(spark, data_dir, "documents")
     found = find_contamination(documents, read_corpus_table(spark, data_dir, "benchmark"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")

@@ -74,7 +74,7 @@ def _lone_starts(texts: DataFrame, stretches: Stretches) -> DataFrame:
         .groupBy("key")
         .agg(F.count("*").alias("uses"), *(F.min(name).alias(name) for name in ("doc_id", "start")))
         .where("uses = 1")
-        # A document's anchors lie in different tasks, so lists made before the shuffle gain nothing.
+        # A document's anchors lie in different tasks, so listing them earlier gains nothing.
         .repartition("doc_id")
         .groupBy("doc_id")
         .agg(F.collect_list("start").alias("lone_starts"))

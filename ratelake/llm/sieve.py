@@ -24,7 +24,7 @@ class Sieve:
     """
 
     def __init__(self, keys: DataFrame, key: str, slots: int = SLOTS) -> None:
-        digest = F.xxhash64(key)
+        digest = F.xxhash64(F.col(key).try_cast(keys.schema[key].dataType))
         self._slot = F.pmod(digest, F.lit(slots))
         self._mask = _bit(digest, 40).bitwiseOR(_bit(digest, 48)).bitwiseOR(_bit(digest, 56))
         words = keys.groupBy(self._slot.alias("slot")).agg(F.bit_or(self._mask).alias("bits"))

@@ -2,12 +2,15 @@
 
 import itertools
 import re
+import struct
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from functools import cache
 
+from pyspark.sql import Row
 from tokenizers import Tokenizer
 
+from ratelake.llm.queries import TRAINING_TOKENIZER
 from ratelake.llm.tokenizing import tokenizer_path
 
 
@@ -21,6 +24,31 @@ def token_ids(name: str, text: str | None) -> list[int]:
     return _tokenizer(name).encode(text or "", add_special_tokens=False).ids
 
 
+def document_bytes(text: str | None) -> bytes:
+    ids = [*token_ids(TRAINING_TOKENIZER, text), 1]
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def pieces(texts: Mapping[int, str], capacity: int) -> dict[tuple, bytes]:
+    """Return the ids of each piece by its `doc_id`, `piece`, `start` and `length`."""
+    found = {}
+    for doc_id, text in texts.items():
+        ids = document_bytes(text)
+        for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
+            own = ids[4 * start : 4 * (start + capacity)]
+            found[doc_id, piece, start, len(own) // 4] = own
+    return found
+
+
+def sequence_lengths(packed: Iterable[Row]) -> list[int]:
+    """Return the length of each sequence, after checking that its pieces leave no gap."""
+    filled = Counter()
+    for piece in sorted(packed, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    return list(filled.values())
+
+
 def ascii_lower(text: str | None) -> str:
     return (text or "").encode().lower().decode()
 

@@ -17,7 +17,7 @@ from tests.llm.corpora import LONG_TEXT, ODD_ROWS, by_id, documents_of
 HEX = "0123456789abcdef" * 2
 PATTERNS = [
     *(rule.pattern for rule in RULES),
-    *r"ab(cd)?ef abc|de (abc)*def (abc){2,}d a[bcé]d[^x]efg (?i:ab)C(?=d)d x(ab|c+)yz\b".split(),
+    *r"ab(cd)?ef abc|de (abc)*def (abc){2,}d a[bcé]d[^x]efg (?i:ab)C(?!x)d x(ab|c+)yz\b".split(),
 ]
 
 
@@ -30,7 +30,7 @@ def satisfies(text, term):
 def test_queries_hold_the_mandatory_trigrams():
     assert trigram_query("AKIA[A-Z0-9]+") == Query(True, (b"aki", b"kia"))
     assert trigram_query("abc.*(def|ghi)") == Query(True, (b"abc", Query(False, (b"def", b"ghi"))))
-    assert [trigram_query(pattern) for pattern in ("[0-9a-f]{32,}", "abc|d", "(abc)?")] == [None] * 3
+    assert not any(map(trigram_query, ["[0-9a-f]{32,}", "abc|d", "(abc)?"]))
     assert [rule.kind for rule in RULES if not trigram_query(rule.pattern)] == ["hex"]
 
 
