@@ -6,6 +6,7 @@ row or two per slice through a second, small window to stitch the slices togethe
 affect balance only; every choice of cuts gives the same result.
 """
 
+import json
 import math
 import operator
 from collections.abc import Callable
@@ -14,23 +15,26 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratelake.functions.hashing import bucket_of
 from ratelake.operators.balance import shuffle_partitions
 
 SLICES_PER_TASK = 2
 MAX_SLICES = 10_000
+SAMPLES_PER_SLICE = 20
 
 
 @dataclass(frozen=True)
 class Slices:
-    """Ascending cut points along `axis`, a numeric expression.
+    """Ascending cut points along `axis`, an expression of the SQL type `kind`.
 
     A value so common that it is cut at several times lies in one slice, unless `ties` divides its
     rows further along a second axis.
     """
 
     axis: Column
-    cuts: tuple[float, ...]
+    cuts: tuple[float | dict, ...]
     ties: "Slices | None" = None
+    kind: str = "double"
 
     @classmethod
     def of_values(cls, rows: DataFrame, *axes: Column) -> "Slices":
@@ -55,6 +59,16 @@ class Slices:
         """Cut at quantiles of a timestamp column."""
         return cls.of_values(rows, F.unix_micros(time))
 
+    @classmethod
+    def of_order(cls, rows: DataFrame, *order: Column) -> "Slices":
+        """Cut along a unique ordering by whole numbers and texts, at a sample of its values."""
+        count = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
+        axis = F.struct(*(column.alias(f"key_{n}") for n, column in enumerate(order)))
+        keys, wanted = rows.select(axis.alias("key")), SAMPLES_PER_SLICE * count
+        drawn = keys.where(bucket_of(keys.count() // wanted + 1, "key") == 0).take(2 * wanted)
+        cuts = sorted(key for (key,) in drawn)[:: len(drawn) // count + 1][1:]
+        return cls(axis, tuple(cut.asDict() for cut in cuts), kind=keys.dtypes[0][1])
+
     @property
     def count(self) -> int:
         """The number of slices."""
@@ -79,7 +93,7 @@ class Slices:
         """Count the cuts that precede each row's value, by binary search."""
         if not self.cuts:
             return F.lit(0)
-        cuts = F.expr(f"array({', '.join(f'{cut!r}D' for cut in self.cuts)})")
+        cuts = F.from_json(F.lit(json.dumps(self.cuts)), f"array<{self.kind}>")
         steps = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
 
         def advance(passed: Column, step: Column) -> Column:

@@ -1,6 +1,7 @@
 """Noticing site redesigns before they break extraction."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratelake.operators.balance import fan_out
 from ratelake.operators.sequences import with_previous
@@ -8,6 +9,11 @@ from ratelake.operators.slices import Slices
 from ratelake.sources.html import select_classes
 
 
+def page_slices(pages: DataFrame) -> Slices:
+    """Cut pages by time and then by path, which also divides an upload made in one instant."""
+    return Slices.of_order(pages, F.unix_micros("modified_at"), F.col("path"))
+
+
 def layout_drift(pages: DataFrame) -> DataFrame:
     """List the pages whose set of class names differs from their source's previous page."""
     documents = pages.where("body != ''").select("doc_id", "source", "modified_at", "path", "body")
@@ -16,7 +22,7 @@ def layout_drift(pages: DataFrame) -> DataFrame:
         keys=["source"],
         order=["modified_at", "path"],
         columns=["doc_id", "classes"],
-        slices=Slices.of_times(pages, "modified_at"),
+        slices=page_slices(pages),
     )
     return successive.where("classes != previous.classes").selectExpr(
         "doc_id",
