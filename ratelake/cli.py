@@ -8,15 +8,20 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelake.functions.dates import utc_day
 from ratelake.jobs import clean, gold, load_series, maintenance, marts, raw_to_gold, scrape
-from ratelake.operators.days import on_days
+from ratelake.jobs.daily import run_increment
+from ratelake.jobs.fx_gold import build_fx_gold
+from ratelake.jobs.publish import fetch_source_day, publish_files
+from ratelake.jobs.restate import restate_facts
+from ratelake.operators.days import during_days, on_days
+from ratelake.plans.captures import visits_during
+from ratelake.plans.delivery import source_files
 from ratelake.plans.inventory import snapshot_inventory
 from ratelake.plans.layouts import QUOTE_FEEDS
 from ratelake.queries import currencies, fact_table, ingestion, models, yields
 from ratelake.session import build_session
 from ratelake.sources.catalog import TableName, register_table
-from ratelake.sources.lake import Lake, gold_table, read_silver
+from ratelake.sources.lake import Lake, gold_table, read_silver, silver_table
 from ratelake.sources.landing import list_objects, read_landed_csv, read_landed_pages
 from ratelake.sources.tables import read_table, read_tables
 from ratelake.streaming.deployment import STREAMS, Deployment
@@ -41,6 +46,8 @@ OPTIONS = {
     "stream": {"choices": list(STREAMS), "help": "the table to keep current"},
     "feed": {"choices": ["cetes", "fx_daily", "fx_month"], "help": "the answers to load"},
     "folder": {"help": "root of the files to list"},
+    "source": {"help": "the source whose files to fetch"},
+    "day": {"type": _day_text, "help": "their yyyy-mm-dd day"},
     "--data": {"required": True, "help": "folder of input tables"},
     "--lake": {"required": True, "help": "root folder of the lake"},
     "--landing": {"help": "read loose files under this folder instead of the input table"},
@@ -49,6 +56,7 @@ OPTIONS = {
     "--gold-path": {"required": True, "help": "folder of the fact table and its quarantine"},
     "--database": {"default": "rates", "help": "catalog database (default: %(default)s)"},
     "--table": {"default": "fact_rates", "help": "catalog table (default: %(default)s)"},
+    "--fx-table": {"default": "fact_fx_rates", "help": "catalog table (default: %(default)s)"},
     "--run-day": {"type": date.fromisoformat, "help": "day to build (default: today in UTC)"},
     "--mode": {"choices": ["replace", "append"], "default": "replace", "help": "what a rerun does"},
     "--legacy-silver": {"action": "store_true", "help": "silver lies in <source>/<day>/ folders"},
@@ -59,6 +67,7 @@ OPTIONS = {
     "--progress": {"required": True, "help": "folder that records this reload's finished days"},
     "--max-days": {"type": int, "help": "stop after this many days"},
     "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
+    "--follow": {"help": "silver folder for the gold stream, such as <lake>/silver"},
     "--max-files": {"type": int, "help": "most input files per batch"},
     "--output": {"help": "write Parquet to this new folder instead of showing the first rows"},
 }
@@ -87,20 +96,22 @@ def run_scrape(spark: SparkSession, args: Args) -> None:
     else:
         pages = read_table(spark, args.data, "page_snapshots")
     lake = Lake(spark, args.lake)
-    _show_totals(scrape.scrape_yields(pages, lake), "reason")
+    _show_totals(scrape.scrape_yields(on_days(pages, "snapshot_date", args.days), lake), "reason")
+    fetched = during_days(pages, "fetched_at", args.days)
     for feed, layouts in QUOTE_FEEDS.items():
-        _show_totals(scrape.scrape_quote_pages(pages, lake, layouts, feed), "reason")
+        _show_totals(scrape.scrape_quote_pages(fetched, lake, layouts, feed), "reason")
 
 
 def run_captures(spark: SparkSession, args: Args) -> None:
     """Extract the quotes of captured browser visits into bronze."""
-    frames = read_table(spark, args.data, "capture_frames")
+    frames = visits_during(read_table(spark, args.data, "capture_frames"), args.days)
     _show_totals(scrape.scrape_captures(frames, Lake(spark, args.lake)), "reason")
 
 
 def run_series(spark: SparkSession, args: Args) -> None:
     """Flatten the central bank's answers into bronze."""
-    payloads, lake = read_table(spark, args.data, "series_payloads"), Lake(spark, args.lake)
+    payloads = during_days(read_table(spark, args.data, "series_payloads"), "fetched_at", args.days)
+    lake = Lake(spark, args.lake)
     if args.feed == "fx_month":
         report = load_series.load_fx_range(payloads, lake, args.start, args.end)
     elif args.feed == "fx_daily":
@@ -118,7 +129,20 @@ def run_clean(spark: SparkSession, args: Args) -> None:
         files = read_table(spark, args.data, "bronze_files")
     lookups = read_tables(spark, args.data, "institutions", "product_rules")
     for job in (clean.clean_yield_files, clean.clean_bill_files):
-        _show_totals(job(files, *lookups, Lake(spark, args.lake)), "destination")
+        _show_totals(job(files, *lookups, Lake(spark, args.lake), args.days), "destination")
+
+
+def run_publish(spark: SparkSession, args: Args) -> None:
+    """Publish one bronze file per yield page and bill answer, and the silver cleaned from it."""
+    pages = on_days(read_table(spark, args.data, "page_snapshots"), "snapshot_date", args.days)
+    payloads = during_days(read_table(spark, args.data, "series_payloads"), "fetched_at", args.days)
+    lookups = read_tables(spark, args.data, "institutions", "product_rules")
+    publish_files(source_files(pages, payloads), *lookups, Lake(spark, args.lake))
+
+
+def run_fetch(spark: SparkSession, args: Args) -> None:
+    """Fetch the files published for one source and day."""
+    _deliver(fetch_source_day(Lake(spark, args.lake), args.source, args.day), args)
 
 
 def run_build_gold(spark: SparkSession, args: Args) -> None:
@@ -132,10 +156,31 @@ def run_build_gold(spark: SparkSession, args: Args) -> None:
 
 def run_backfill(spark: SparkSession, args: Args) -> None:
     """Build and register every day of the fact table."""
-    facts = gold.backfill_gold(read_silver(spark, args.silver_path), args.gold_path, _name(args))
+    silver, table = read_silver(spark, args.silver_path), silver_table(spark, args.silver_path)
+    facts = gold.backfill_gold(silver, args.gold_path, _name(args), table.partitions())
     print(f"{_name(args)} holds {facts.count()} facts")
 
 
+def run_fx_gold(spark: SparkSession, args: Args) -> None:
+    """Build and register the fact table of exchange rates."""
+    name = TableName(args.database, args.fx_table)
+    facts = build_fx_gold(args.data, Lake(spark, args.lake), name, args.days)
+    print(f"{name} holds {facts.count()} facts")
+
+
+def run_daily(spark: SparkSession, args: Args) -> None:
+    """Bring bronze, silver and gold up to date from the documents not processed yet."""
+    print(f"Processed {run_increment(args.data, Lake(spark, args.lake), _name(args))} documents")
+
+
+def run_restate(spark: SparkSession, args: Args) -> None:
+    """Repair facts that the lenient product rules filed under the wrong product."""
+    lake = Lake(spark, args.lake)
+    tables = read_tables(spark, args.data, "bronze_files", "institutions", "product_rules")
+    restate_facts(*tables, lake).groupBy("action").count().show()
+    register_table(gold_table(spark, lake.gold_path), _name(args))
+
+
 def run_all_stages(spark: SparkSession, args: Args) -> None:
     """Take yield pages and bill answers through bronze and silver to gold."""
     raw_to_gold.run_stages(args.data, Lake(spark, args.lake), _name(args), args.stages, args.days)
@@ -158,11 +203,13 @@ def run_compact(spark: SparkSession, args: Args) -> None:
 
 
 def run_marts(spark: SparkSession, args: Args) -> None:
-    """Refresh the tables of current rates and of rate history from the lake's silver and gold."""
+    """Merge silver into the current rates. Without --days, also rebuild the rate history."""
     lake = Lake(spark, args.lake)
     current = marts.current_rates_table(spark, f"{lake.root}/current_rates")
-    marts.upsert_rates(lake.silver.read(), current).groupBy("action").count().show()
-    marts.write_rate_history(gold_table(spark, lake.gold_path).read(), f"{lake.root}/rate_history")
+    marts.merge_silver(lake.silver.read(args.days), current).groupBy("action").count().show()
+    if args.days is None:
+        facts = gold_table(spark, lake.gold_path).read()
+        marts.write_rate_history(facts, f"{lake.root}/rate_history")
 
 
 def run_quotes(spark: SparkSession, args: Args) -> None:
@@ -171,15 +218,14 @@ def run_quotes(spark: SparkSession, args: Args) -> None:
     if args.scraped:
         quotes = lake.scraped_bank_quotes(args.days)
     else:
-        stored = read_table(spark, args.data, "bank_quotes")
-        quotes = on_days(stored, utc_day("fetched_at"), args.days)
+        quotes = during_days(read_table(spark, args.data, "bank_quotes"), "fetched_at", args.days)
     labels = read_table(spark, args.data, "currency_labels")
     marts.conform_quotes(quotes, labels, lake).groupBy("verdict").count().show()
 
 
 def run_stream(spark: SparkSession, args: Args) -> None:
     """Process the input files that have landed since the stream last ran."""
-    site = Deployment(args.data, Lake(spark, args.lake), _name(args), args.max_files)
+    site = Deployment(args.data, Lake(spark, args.lake), _name(args), args.max_files, args.follow)
     writer = site.writer(args.stream)
     if args.every:
         writer.trigger(processingTime=args.every).start().awaitTermination()
@@ -197,21 +243,27 @@ def run_query(spark: SparkSession, args: Args) -> None:
     _deliver(QUERIES[args.query](spark, args.data), args)
 
 
+_FOLDERS = ("--data", "--lake")
 _CATALOG = ("--database", "--table")
 _GOLD = ("--silver-path", "--gold-path", *_CATALOG)
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Args], None], Sequence[str]]] = {
-    "scrape": (run_scrape, ["--data", "--lake", "--landing"]),
-    "scrape-captures": (run_captures, ["--data", "--lake"]),
-    "load-series": (run_series, ["feed", "--data", "--lake", "--start", "--end"]),
-    "clean": (run_clean, ["--data", "--lake", "--landing"]),
+    "daily": (run_daily, [*_FOLDERS, *_CATALOG]),
+    "scrape": (run_scrape, [*_FOLDERS, "--landing", "--days"]),
+    "scrape-captures": (run_captures, [*_FOLDERS, "--days"]),
+    "load-series": (run_series, ["feed", *_FOLDERS, "--start", "--end", "--days"]),
+    "clean": (run_clean, [*_FOLDERS, "--landing", "--days"]),
+    "publish": (run_publish, [*_FOLDERS, "--days"]),
+    "fetch": (run_fetch, ["source", "day", "--lake", "--output"]),
     "build-gold": (run_build_gold, [*_GOLD, "--run-day", "--mode", "--legacy-silver"]),
+    "build-fx-gold": (run_fx_gold, [*_FOLDERS, "--database", "--fx-table", "--days"]),
     "backfill": (run_backfill, _GOLD),
-    "raw-to-gold": (run_all_stages, ["--data", "--lake", *_CATALOG, "--stages", "--days"]),
+    "raw-to-gold": (run_all_stages, [*_FOLDERS, *_CATALOG, "--stages", "--days"]),
     "reload": (run_reload, [*_GOLD, "--progress", "--max-days"]),
     "compact": (run_compact, ["--gold-path", *_CATALOG, "--days"]),
-    "marts": (run_marts, ["--lake"]),
-    "conform-quotes": (run_quotes, ["--data", "--lake", "--scraped", "--days"]),
-    "stream": (run_stream, ["stream", "--data", "--lake", *_CATALOG, "--every", "--max-files"]),
+    "restate": (run_restate, [*_FOLDERS, *_CATALOG]),
+    "marts": (run_marts, ["--lake", "--days"]),
+    "conform-quotes": (run_quotes, [*_FOLDERS, "--scraped", "--days"]),
+    "stream": (run_stream, ["stream", *_FOLDERS, *_CATALOG, "--follow", "--every", "--max-files"]),
     "inventory": (run_inventory, ["folder", "--output"]),
     "query": (run_query, ["query", "--data", "--output"]),
 }

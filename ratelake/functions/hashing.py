@@ -6,6 +6,12 @@ from pyspark.sql import functions as F
 from ratelake.functions import ColumnOrName
 
 
+def audit_hash(*columns: str) -> Column:
+    """Return the hex SHA-256 of some columns as text, joined by `||`. A null is empty."""
+    texts = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns)
+    return F.sha2(F.concat_ws("||", *texts), 256)
+
+
 def business_hash(
     date: str = "date", entity: str = "entity_id", product: str = "product_id", rate: str = "rate"
 ) -> Column:
@@ -13,10 +19,7 @@ def business_hash(
 
     The rate is part of it, so the hash shows when a fact changes and is not a key.
     """
-    texts = (
-        F.coalesce(F.col(name).cast("string"), F.lit("")) for name in (date, entity, product, rate)
-    )
-    return F.sha2(F.concat_ws("||", *texts), 256)
+    return audit_hash(date, entity, product, rate)
 
 
 def bucket_of(buckets: int, *columns: ColumnOrName) -> Column:

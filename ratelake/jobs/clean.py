@@ -1,39 +1,43 @@
 """Bronze to silver. The newest file of a source and day replaces that day's silver whole."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.plans import conform
 from ratelake.plans.conform import SOURCE_DAY
 from ratelake.plans.layouts import BILL_LAYOUT_NAME, YIELD_LAYOUT_NAMES
-from ratelake.sources.csv_text import record_count
 from ratelake.sources.lake import Lake
 from ratelake.workspace import cached
 
+Days = Sequence[str] | None
+
 
 def clean_yield_files(
-    files: DataFrame, institutions: DataFrame, rules: DataFrame, lake: Lake
+    files: DataFrame, institutions: DataFrame, rules: DataFrame, lake: Lake, days: Days = None
 ) -> DataFrame:
     """Conform deposit-yield files to silver and report each source day's record count."""
-    with cached(conform.newest_files(files, institutions, YIELD_LAYOUT_NAMES)) as chosen:
+    with cached(conform.newest_files(files, institutions, YIELD_LAYOUT_NAMES, days)) as chosen:
         return _stage(chosen, conform.conform_yield_files(chosen, rules), lake)
 
 
 def clean_bill_files(
-    files: DataFrame, institutions: DataFrame, rules: DataFrame, lake: Lake
+    files: DataFrame, institutions: DataFrame, rules: DataFrame, lake: Lake, days: Days = None
 ) -> DataFrame:
     """Conform treasury-bill files to silver and report each source day's record count."""
-    with cached(conform.newest_files(files, institutions, [BILL_LAYOUT_NAME])) as chosen:
+    with cached(conform.newest_files(files, institutions, [BILL_LAYOUT_NAME], days)) as chosen:
         return _stage(chosen, conform.conform_bill_files(chosen, rules), lake)
 
 
 def _stage(chosen: DataFrame, rows: DataFrame, lake: Lake) -> DataFrame:
-    report = chosen.select(
-        *SOURCE_DAY,
-        "file_id",
-        F.col("path").alias("source_file"),
-        record_count("content").alias("records"),
-        lake.silver.destination.alias("destination"),
-    )
-    lake.silver.replace_groups(rows, chosen.select(*SOURCE_DAY))
-    return lake.write_report("cleaned_files", report)
+    with cached(rows):
+        lake.silver.replace_groups(rows, chosen.select(*SOURCE_DAY))
+        report = chosen.join(rows.groupBy(*SOURCE_DAY).count(), list(SOURCE_DAY), "left").select(
+            *SOURCE_DAY,
+            "file_id",
+            F.col("path").alias("source_file"),
+            F.coalesce("count", F.lit(0)).alias("records"),
+            lake.silver.destination.alias("destination"),
+        )
+        return lake.write_report("cleaned_files", report)

@@ -35,16 +35,21 @@ def build_gold_day(
     if legacy_silver:
         silver = read_silver_days(spark, silver_path, [run_day])
     else:
-        silver = read_silver(spark, silver_path).where(F.col("snapshot_date") == run_day)
+        silver = read_silver(spark, silver_path, [run_day.isoformat()])
     if silver.isEmpty():
         raise FileNotFoundError(f"No silver under {silver_path} for {run_day}")
     write_gold(silver, gold_path, name, [run_day.isoformat()], mode)
     return spark.table(str(name)).where(F.col("dt") == run_day.isoformat())
 
 
-def backfill_gold(silver: DataFrame, gold_path: str, name: TableName) -> DataFrame:
-    """Rebuild every day that `silver` has in one pass, and return the table from the catalog."""
-    write_gold(silver, gold_path, name, distinct_texts(silver, "snapshot_date"))
+def backfill_gold(
+    silver: DataFrame, gold_path: str, name: TableName, days: Sequence[str] = ()
+) -> DataFrame:
+    """Rebuild every day that `silver` has in one pass, and return the table from the catalog.
+
+    Passing those `days`, where partition folders tell them, spares a scan.
+    """
+    write_gold(silver, gold_path, name, days or distinct_texts(silver, "snapshot_date"))
     return silver.sparkSession.table(str(name))
 
 

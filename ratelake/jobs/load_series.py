@@ -1,9 +1,9 @@
 """Raw to bronze for the central bank's API answers."""
 
 from datetime import date
-from typing import Literal, NamedTuple
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.functions.dates import utc_day
@@ -31,8 +31,7 @@ def load_bills(payloads: DataFrame, lake: Lake) -> LoadReport:
 
 def load_fx_daily(payloads: DataFrame, lake: Lake) -> LoadReport:
     """Add the official rates of the day before each run to bronze, skipping series that fail."""
-    yesterday = F.date_sub(utc_day("fetched_at"), 1)
-    return _load_fx(payloads, lake, "fx_daily", "skip", yesterday, yesterday)
+    return _load_fx(series.fx_answers(payloads, "fx_daily"), lake, "fx_daily")
 
 
 def load_fx_range(
@@ -42,24 +41,13 @@ def load_fx_range(
 
     The range defaults to the month so far, as of each answer's fetch.
     """
-    return _load_fx(payloads, lake, "fx_month", "fail", start, end)
+    return _load_fx(series.fx_answers(payloads, "fx_month", start, end), lake, "fx_month")
 
 
-def _load_fx(
-    payloads: DataFrame,
-    lake: Lake,
-    feed: str,
-    on_error: Literal["skip", "fail"],
-    start: Column | date | None,
-    end: Column | date | None,
-) -> LoadReport:
-    wanted = series.lookup_series_currency(payloads.where(F.col("feed") == feed))
-    with (
-        cached(series.payload_outcomes(wanted)) as outcomes,
-        cached(series.union_series(outcomes, on_error)) as checked,
-    ):
-        observations = series.flatten_fx_series(checked.where("accepted"))
-        return _write(checked, series.series_in_range(observations, start, end), lake, feed)
+def _load_fx(answers: DataFrame, lake: Lake, feed: str) -> LoadReport:
+    with cached(answers):
+        checked = series.union_series(answers, series.FX_POLICIES[feed])
+        return _write(checked, series.fx_rows(checked), lake, feed)
 
 
 def _write(checked: DataFrame, rows: DataFrame, lake: Lake, feed: str) -> LoadReport:

@@ -9,7 +9,7 @@ from ratelake.operators.days import distinct_texts, on_days
 from ratelake.plans import facts
 from ratelake.sources.catalog import TableName, register_table
 from ratelake.sources.lake_table import LakeTable
-from ratelake.workspace import materialize, new_folder
+from ratelake.workspace import materialize
 
 
 def reload_gold(
@@ -47,8 +47,7 @@ def compact(gold: LakeTable, days: Sequence[str] | None = None) -> DataFrame:
     rows are stored in full before any day is replaced.
     """
     gold.recover()
-    staged = new_folder(gold.spark, "compacted")
-    compacted = materialize(facts.compact_facts(gold.read(days)), staged)
+    compacted = materialize(facts.compact_facts(gold.read(days)))
     if bloated := distinct_texts(compacted.where("removed > 0"), "dt"):
-        gold.publish(staged, bloated)
+        gold.update(bloated, lambda _: compacted.where(compacted.dt.isin(bloated)))
     return compacted

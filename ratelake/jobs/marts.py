@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ratelake.functions.dates import utc_day
-from ratelake.operators.days import distinct_texts
+from ratelake.operators.days import distinct_texts, on_days
 from ratelake.plans import facts
 from ratelake.plans.facts import BUSINESS_KEY, RECENCY, SERIES_KEY
 from ratelake.plans.history import rate_history_intervals
@@ -12,7 +12,7 @@ from ratelake.plans.quotes import check_quotes
 from ratelake.schemas import GOLD_RATES
 from ratelake.sources.lake import Lake
 from ratelake.sources.lake_table import LakeTable, no_rows
-from ratelake.workspace import cached, materialize, new_folder, run_together
+from ratelake.workspace import cached, materialize, run_together
 
 CURRENT_RATES = StructType([GOLD_RATES[name] for name in (*BUSINESS_KEY, *RECENCY)])
 
@@ -27,19 +27,23 @@ def seed_current_rates(gold: DataFrame, target: LakeTable) -> None:
     target.replace(facts.most_recent(gold), gold)
 
 
-def upsert_rates(silver: DataFrame, target: LakeTable) -> DataFrame:
+def merge_silver(silver: DataFrame, target: LakeTable) -> DataFrame:
     """Merge valid silver into the table of current rates, rewriting only the dates that change.
 
-    Returns every key of the table with its `action` and `previous_rate`.
+    Returns every key of the dates that `silver` has, with its `action` and `previous_rate`.
     """
     target.recover()
-    staged = new_folder(target.spark, "merged")
     with cached(facts.most_recent(facts.valid_rates(silver))) as incoming:
-        touched = target.partitions(incoming)
-        untouched = set(target.partitions()).difference(touched)
-        merged = materialize(facts.merge_rates(target.read(touched), incoming), staged)
+        merged = materialize(facts.merge_rates(target.read(incoming), incoming))
     if changed := distinct_texts(merged.where("action != 'kept'"), "date"):
-        target.publish(staged, changed)
+        target.update(changed, lambda _: on_days(merged, "date", changed))
+    return merged
+
+
+def upsert_rates(silver: DataFrame, target: LakeTable) -> DataFrame:
+    """Run `merge_silver`, and account for the keys of all other dates too."""
+    merged = merge_silver(silver, target)
+    untouched = set(target.partitions()).difference(distinct_texts(merged, "date"))
     nothing_new = no_rows(target.spark, CURRENT_RATES)
     return merged.unionByName(facts.merge_rates(target.read(untouched), nothing_new))
 

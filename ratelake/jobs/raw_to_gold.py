@@ -2,19 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratelake.functions.dates import utc_day
 from ratelake.jobs.gold import write_gold
 from ratelake.jobs.load_series import load_bills
-from ratelake.jobs.scrape import YIELD_REPORT, scrape_yields
+from ratelake.jobs.scrape import scrape_yields
 from ratelake.operators.balance import lookup_join
-from ratelake.operators.days import on_days
+from ratelake.operators.days import during_days, on_days
 from ratelake.operators.latest import dedup_latest
 from ratelake.plans.conform import SOURCE_DAY, conform_series, conform_yields, stamp_provenance
 from ratelake.plans.series import BILL_FEED
-from ratelake.schemas import DATE, STRING, columns
 from ratelake.sources.catalog import TableName
 from ratelake.sources.csv_text import null_if_missing
 from ratelake.sources.lake import Lake
@@ -53,7 +51,7 @@ def bronze_stage(
     run_together(
         lake.spark,
         lambda: scrape_yields(on_days(pages, "snapshot_date", days), lake),
-        lambda: load_bills(on_days(payloads, utc_day("fetched_at"), days), lake),
+        lambda: load_bills(during_days(payloads, "fetched_at", days), lake),
     )
 
 
@@ -62,16 +60,15 @@ def silver_stage(
 ) -> None:
     """Conform bronze to silver. Of a source's bill answers of one day, the last with rows counts.
 
-    The scrape reports name the source days whose page failed, so that their silver is cleared.
+    The silver of a source day whose page failed is cleared.
     """
     fetched_bills = lake.bronze_feed(BILL_FEED).read(days)
-    scraped = lake.read_reports(YIELD_REPORT, columns(source=STRING, snapshot_date=DATE))
     with (
         cached(lake.bronze_yields.read(days).drop("source_url")) as yields,
         cached(fetched_bills.withColumnRenamed("fetch_date", "snapshot_date")) as bills,
     ):
         source_days = (
-            on_days(scraped, "snapshot_date", days)
+            lake.scraped_days.read(days)
             .unionByName(yields.select(*SOURCE_DAY))
             .unionByName(bills.select(*SOURCE_DAY))
         )
@@ -82,19 +79,17 @@ def silver_stage(
 def _conform(
     yields: DataFrame, bills: DataFrame, institutions: DataFrame, rules: DataFrame
 ) -> DataFrame:
-    entities = institutions.select("source", "entity_id").dropna()
-
-    def identified(records: DataFrame, document: str, origin: Column) -> DataFrame:
-        stamped = stamp_provenance(records, "fetched_at", origin)
-        return lookup_join(stamped, entities, ["source"], document, "left")
-
-    named = yields.withColumn("producto", null_if_missing(F.col("producto")))
     last_answers = dedup_latest(bills, SOURCE_DAY, ["fetched_at", "payload_id"])
-    last_bills = identified(bills, "payload_id", F.format_string("payload/%d", "payload_id")).join(
-        last_answers, "payload_id", "left_semi"
+    last_bills = bills.join(last_answers, "payload_id", "left_semi")
+    named = yields.withColumn("producto", null_if_missing(F.col("producto")))
+    unidentified = {"entity_id": F.lit(None)}
+    pages = stamp_provenance(named, "fetched_at", F.col("path"))
+    answers = stamp_provenance(last_bills, "fetched_at", F.expr("'payload/' || payload_id"))
+    rows = conform_yields(pages.withColumns(unidentified), rules).unionByName(
+        conform_series(answers.withColumns(unidentified), rules)
     )
-    from_pages = conform_yields(identified(named, "doc_id", F.col("path")), rules)
-    return from_pages.unionByName(conform_series(last_bills, rules))
+    entities = institutions.selectExpr("source", "entity_id AS entity__id").dropna()
+    return lookup_join(rows.drop("entity__id"), entities, ["source"], "source_file", "left")
 
 
 def gold_stage(lake: Lake, name: TableName, days: Sequence[str] | None = None) -> None:

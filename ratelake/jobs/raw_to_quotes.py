@@ -1,20 +1,32 @@
 """All stages for bank quotes in one run: from pages and browser visits to the checked table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from ratelake.functions.dates import utc_day
 from ratelake.jobs.marts import conform_quotes
 from ratelake.jobs.scrape import scrape_captures, scrape_quote_pages
+from ratelake.operators.days import distinct_texts, during_days
+from ratelake.plans.captures import visits_during
 from ratelake.plans.layouts import QUOTE_FEEDS
 from ratelake.sources.lake import Lake
 
 
 def collect_bank_quotes(
-    pages: DataFrame, frames: DataFrame, labels: DataFrame, lake: Lake
+    pages: DataFrame,
+    frames: DataFrame,
+    labels: DataFrame,
+    lake: Lake,
+    days: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Scrape every bank layout into bronze, then check all of bronze and return the verdicts.
+    """Scrape the bank pages and visits of some days or all, and check the days that they reach.
 
-    Bronze keeps every run's rows, so a rerun only raises each quote's number of `copies`.
+    Returns all stored verdicts. Bronze takes each document once, so a rerun changes nothing.
     """
-    scrape_quote_pages(pages, lake, QUOTE_FEEDS["board_quotes"], "board_quotes")
-    scrape_captures(frames, lake)
-    return conform_quotes(lake.scraped_bank_quotes(), labels, lake)
+    fetched = during_days(pages, "fetched_at", days)
+    boards = scrape_quote_pages(fetched, lake, QUOTE_FEEDS["board_quotes"], "board_quotes")
+    cards = scrape_captures(visits_during(frames, days), lake)
+    day = utc_day("fetched_at").alias("day")
+    touched = distinct_texts(boards.select(day).union(cards.select(day)), "day")
+    return conform_quotes(lake.scraped_bank_quotes(touched), labels, lake)

@@ -9,14 +9,13 @@ from ratelake.functions.dates import utc_day
 from ratelake.jobs.archive import archive_items, frame_items, page_items
 from ratelake.plans import extract
 from ratelake.plans.captures import extract_frames, first_nonempty_source
+from ratelake.plans.conform import SOURCE_DAY
 from ratelake.plans.extract import OUTCOME_COLUMNS
 from ratelake.plans.layouts import QUOTE_CARDS, YIELD_LAYOUTS, Layout
 from ratelake.sources.lake import Lake
 from ratelake.sources.lake_table import LakeTable
 from ratelake.workspace import cached, run_together
 
-YIELD_REPORT = "yield_pages"
-
 
 def scrape_yields(
     pages: DataFrame, lake: Lake, layouts: Sequence[Layout] = YIELD_LAYOUTS
@@ -29,13 +28,18 @@ def scrape_yields(
     with cached(extract.extract_pages(extract.newest_pages(pages, layouts), layouts)) as outcomes:
         days = outcomes.select("source", "snapshot_date", "layout")
         bronze.replace_groups(extract.bronze_rows(outcomes), days)
-        return lake.write_report(YIELD_REPORT, _report(outcomes, bronze, *days.columns, "doc_id"))
+        report = _report(outcomes, bronze, *days.columns, "doc_id")
+        return run_together(
+            lake.spark,
+            lambda: lake.scraped_days.append_new(days, SOURCE_DAY),
+            lambda: lake.write_report("yield_pages", report),
+        )[-1]
 
 
 def scrape_quote_pages(
     pages: DataFrame, lake: Lake, layouts: Sequence[Layout], feed: str
 ) -> DataFrame:
-    """Add the quotes on every page of the layouts to a bronze feed, and archive the pages."""
+    """Add each page's quotes to a bronze feed once, and archive the pages of the layouts."""
 
     def scrape() -> DataFrame:
         documents = pages.drop("path", "snapshot_date", "modified_at")
@@ -47,7 +51,7 @@ def scrape_quote_pages(
 
 
 def scrape_captures(frames: DataFrame, lake: Lake, layout: Layout = QUOTE_CARDS) -> DataFrame:
-    """Add each browser visit's quotes to bronze, and archive all that the visit captured."""
+    """Add each browser visit's quotes to bronze once, and archive all that the visit captured."""
 
     def scrape() -> DataFrame:
         visits = first_nonempty_source(extract_frames(frames, layout))
@@ -57,9 +61,10 @@ def scrape_captures(frames: DataFrame, lake: Lake, layout: Layout = QUOTE_CARDS)
 
 
 def _append_quotes(outcomes: DataFrame, lake: Lake, feed: str, *identity: str) -> DataFrame:
+    """Add the rows of documents that bronze lacks. The first `identity` column names one."""
     bronze = lake.bronze_feed(feed)
     with cached(outcomes.withColumn("fetch_date", utc_day("fetched_at"))) as dated:
-        bronze.append(extract.bronze_rows(dated))
+        bronze.append_new(extract.bronze_rows(dated), identity[:1])
         return lake.write_report(feed, _report(dated, bronze, "source", *identity))
 
 

@@ -1,12 +1,13 @@
 """Days as jobs name them, in `yyyy-mm-dd` text. The calendar keeps lists of them short."""
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.functions import ColumnOrName, as_column
+from ratelake.functions.dates import utc_day
 
 
 def distinct_texts(rows: DataFrame, column: str) -> list[str]:
@@ -20,3 +21,17 @@ def on_days(rows: DataFrame, day: ColumnOrName, days: Iterable[str] | None) -> D
     if days is None:
         return rows
     return rows.where(as_column(day).isin([date.fromisoformat(text) for text in days]))
+
+
+def during_days(rows: DataFrame, time: str, days: Iterable[str] | None) -> DataFrame:
+    """Keep the rows whose `time` falls on some UTC days; None keeps all.
+
+    The range from the first day to the last is stated too, since only that can reach a scan.
+    """
+    if days is None:
+        return rows
+    days = sorted(days)
+    if days:
+        first, last = (datetime.fromisoformat(days[end]).replace(tzinfo=UTC) for end in (0, -1))
+        rows = rows.where((F.col(time) >= first) & (F.col(time) < last + timedelta(days=1)))
+    return on_days(rows, utc_day(time), days)

@@ -1,12 +1,15 @@
 """Browser visits, whose quotes may stand in the main frame, an inner frame or a response."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.functions.dates import utc_day
 from ratelake.functions.numbers import DECIMAL_COMMA, DECIMAL_POINT, find_price
 from ratelake.functions.text import normalize_label, remove
-from ratelake.operators.balance import fan_out
+from ratelake.operators.balance import fan_out, lookup_join
+from ratelake.operators.days import during_days
 from ratelake.operators.latest import first_row
 from ratelake.operators.parsing import with_parsed
 from ratelake.operators.sequences import with_running_total
@@ -42,6 +45,19 @@ def filter_rate_responses(frames: DataFrame) -> DataFrame:
     return numbered.selectExpr(*identity, "int(running) AS try_order", "n_chars")
 
 
+def visits_during(frames: DataFrame, days: Sequence[str] | None) -> DataFrame:
+    """Keep all frames of the visits that have one on some UTC days; None keeps all.
+
+    Visits are numbered roughly in order, so the range of their ids lets the scan skip the rest.
+    """
+    if days is None:
+        return frames
+    visits = during_days(frames, "fetched_at", days).select("capture_id").distinct()
+    first, last = visits.agg(F.min("capture_id"), F.max("capture_id")).first()
+    near = frames.where(F.col("capture_id").between(F.lit(first), F.lit(last)))
+    return lookup_join(near, visits, ["capture_id"], "frame_id", "left_semi")
+
+
 def extract_frames(frames: DataFrame, layout: Layout = QUOTE_CARDS) -> DataFrame:
     """Give every frame its rows and outcome. Responses not worth searching are not parsed."""
     is_candidate = F.col("tier").isin(MAIN_FRAME, INNER_FRAME) | _is_rate_response()

@@ -1,6 +1,8 @@
 """From bronze CSV files to silver. Bad values become null, for validation to report later."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,8 @@ from ratelake.functions.dates import day_first, format_iso_time, iso_time, utc_d
 from ratelake.functions.numbers import strip_percent, to_number
 from ratelake.functions.paths import key_date, output_key
 from ratelake.functions.text import fold
-from ratelake.operators.balance import fan_out, lookup_join
+from ratelake.operators.balance import fan_out, fetch_if_small, lookup_join
+from ratelake.operators.days import on_days
 from ratelake.operators.latest import first_row
 from ratelake.plans.layouts import BILL_LAYOUT_NAME, COLUMN_CHART, YIELD_LAYOUT_NAMES
 from ratelake.plans.products import classify_product
@@ -60,9 +63,22 @@ def _of_institutions(days: DataFrame, institutions: DataFrame, layouts: Sequence
     return days.join(known, ["source", "is_bill"]).drop("is_bill")
 
 
-def newest_files(files: DataFrame, institutions: DataFrame, layouts: Sequence[str]) -> DataFrame:
-    """Return the newest file of each source and day, with the source's `layout` and `entity_id`."""
-    newest = first_row(_by_path_date(files, layouts), [*SOURCE_DAY, "is_bill"], newest_first())
+def newest_files(
+    files: DataFrame,
+    institutions: DataFrame,
+    layouts: Sequence[str],
+    days: Sequence[str] | None = None,
+) -> DataFrame:
+    """Return each source's newest file of some days or all, with its `layout` and `entity_id`."""
+    if days is not None:
+        # Unlike the parsed day, a test on the path itself reaches the scan.
+        spellings = (text for day in days for text in (day, day.replace("-", "")))
+        files = files.where(reduce(or_, map(F.col("path").contains, spellings), F.lit(False)))
+    sources = fetch_if_small(institutions.where(F.col("layout").isin(*layouts)).select("source"))
+    if sources is not None:
+        files = files.join(F.broadcast(sources), "source", "left_semi")
+    dated = on_days(_by_path_date(files, layouts), "snapshot_date", days)
+    newest = first_row(dated, [*SOURCE_DAY, "is_bill"], newest_first())
     return _of_institutions(newest, institutions, layouts)
 
 
@@ -71,47 +87,54 @@ def stamp_provenance(rows: DataFrame, at: ColumnOrName, origin: Column) -> DataF
     return rows.withColumns({"ingestion_ts": format_iso_time(at), "source_file": origin})
 
 
-def _as_silver(records: DataFrame, rules: DataFrame, **values: Column) -> DataFrame:
-    return (
-        classify_product(records.withColumns(values), rules)
-        .withColumnsRenamed({"entity_id": "entity__id", "product_id": "product__id"})
-        .select(*SILVER.names)
-    )
+def as_silver(classified: DataFrame, *kept: str) -> DataFrame:
+    """Give classified records the columns of silver, and those to be `kept` beside them."""
+    renamed = {"entity_id": "entity__id", "product_id": "product__id"}
+    return classified.withColumnsRenamed(renamed).select(*SILVER.names, *kept)
 
 
-def conform_yields(records: DataFrame, rules: DataFrame) -> DataFrame:
-    """Turn stamped bronze yield records into silver, dated by the day on which they were fetched.
+def yield_values(records: DataFrame) -> DataFrame:
+    """Add `name`, `rate` and `date`, the day on which they were fetched, to bronze yield records.
 
     Only charts keep the percent sign in bronze; anywhere else it marks a bad value.
     """
-    is_chart = F.col("layout") == COLUMN_CHART.name
     text = "tasa_anual_fija"
-    return _as_silver(
-        records,
-        rules,
-        name=F.lower("producto"),
-        date=utc_day("fetched_at").cast("string"),
-        rate=F.when(is_chart, strip_percent(text)).otherwise(to_number(text)),
+    in_chart = F.when(F.col("layout") == COLUMN_CHART.name, strip_percent(text))
+    return records.withColumns(
+        {
+            "name": F.lower("producto"),
+            "date": utc_day("fetched_at").cast("string"),
+            "rate": in_chart.otherwise(to_number(text)),
+        }
     )
 
 
+def conform_yields(records: DataFrame, rules: DataFrame) -> DataFrame:
+    """Turn stamped bronze yield records into silver."""
+    return as_silver(classify_product(yield_values(records), rules))
+
+
 def conform_series(records: DataFrame, rules: DataFrame) -> DataFrame:
     """Turn stamped bronze treasury-bill records into silver, dated by their auction."""
-    return _as_silver(
-        records,
-        rules,
-        layout=F.lit(BILL_LAYOUT_NAME),
-        name=F.col("serie_id"),
-        date=day_first("fecha").cast("string"),
-        rate=to_number("tasa"),
-    )
+    values = {
+        "layout": F.lit(BILL_LAYOUT_NAME),
+        "name": F.col("serie_id"),
+        "date": day_first("fecha").cast("string"),
+        "rate": to_number("tasa"),
+    }
+    return as_silver(classify_product(records.withColumns(values), rules))
 
 
-def conform_yield_files(files: DataFrame, rules: DataFrame) -> DataFrame:
-    """Give one silver row per record of the chosen yield files."""
+def yield_records(files: DataFrame) -> DataFrame:
+    """Give the stamped records of the chosen yield files."""
     stamped = stamp_provenance(files, "modified_at", F.col("path"))
     records = csv_records(stamped.where(F.col("layout") != BILL_LAYOUT_NAME), YIELD_FIELDS)
-    return conform_yields(records.withColumn("fetched_at", iso_time("fetched_at")), rules)
+    return records.withColumn("fetched_at", iso_time("fetched_at"))
+
+
+def conform_yield_files(files: DataFrame, rules: DataFrame) -> DataFrame:
+    """Give one silver row per record of the chosen yield files."""
+    return conform_yields(yield_records(files), rules)
 
 
 def conform_bill_files(files: DataFrame, rules: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """Bronze as one small CSV file per document, for readers who fetch a source's file by name.
 
 Each file is made from a single document inside its row, so nothing is regrouped. The result has
-the shape of the `bronze_files` table, which the cleaners read.
+the shape of the `bronze_files` table, which the cleaners read, and the `day` of each file.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratelake.functions.dates import format_iso_time
+from ratelake.functions.dates import format_iso_time, utc_day
 from ratelake.functions.numbers import to_number
 from ratelake.functions.paths import output_key, stamped_key
 from ratelake.operators.parsing import with_parsed
@@ -22,6 +22,11 @@ YIELD_HEADER = ("producto", "tasa_anual_fija", "fetched_at", "source_url")
 BILL_HEADER = ("serie_id", "titulo", "fecha", "tasa", "fetched_at", "source_url")
 
 
+def source_files(pages: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Give the files of both yield pages and bill answers."""
+    return yield_files(pages).unionByName(bill_files(payloads))
+
+
 def yield_files(pages: DataFrame) -> DataFrame:
     """Give `<source>/<day>/data.csv` for each source's newest page of each day, if it has rows."""
 
@@ -31,7 +36,8 @@ def yield_files(pages: DataFrame) -> DataFrame:
 
     outcomes = extract_pages(newest_pages(pages, YIELD_LAYOUTS), YIELD_LAYOUTS)
     content = csv_file(YIELD_HEADER, F.transform("rows", line), line_end="\r\n")
-    return _as_files(outcomes, "doc_id", output_key("source", "snapshot_date", "bronze"), content)
+    dated = outcomes.withColumnRenamed("snapshot_date", "day")
+    return _as_files(dated, "doc_id", output_key("source", "day", "bronze"), content)
 
 
 def bill_files(payloads: DataFrame) -> DataFrame:
@@ -44,8 +50,8 @@ def bill_files(payloads: DataFrame) -> DataFrame:
     answers = parse_payloads(payloads.where(F.col("feed") == BILL_FEED))
     name = F.format_string(f"%s/{BILL_FEED}/%s_{BILL_FEED}", "source", "source")
     content = csv_file(BILL_HEADER, F.transform("rows", line), "\n", prefix=BYTE_ORDER_MARK)
-    with_rows = answers.withColumn("rows", F.expr(ALL_OBSERVATIONS))
-    return _as_files(with_rows, "payload_id", stamped_key(name, "fetched_at"), content)
+    dated = answers.withColumns({"rows": F.expr(ALL_OBSERVATIONS), "day": utc_day("fetched_at")})
+    return _as_files(dated, "payload_id", stamped_key(name, "fetched_at"), content)
 
 
 def _as_files(documents: DataFrame, identity: str, path: Column, content: Column) -> DataFrame:
@@ -60,5 +66,6 @@ def _as_files(documents: DataFrame, identity: str, path: Column, content: Column
             "path",
             "fetched_at AS modified_at",
             "content",
+            "day",
         )
     )

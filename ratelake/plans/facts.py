@@ -70,21 +70,21 @@ def reject_rates(silver: DataFrame, bounds: RateBounds = RATE_BOUNDS) -> DataFra
     return checked.where("reject_reason IS NOT NULL").select(*REJECTS.names)
 
 
-def most_recent(rows: DataFrame, keys: Sequence[str] = BUSINESS_KEY) -> DataFrame:
-    """Return the `RECENCY` columns of each key's most recent row.
+def most_recent(rows: DataFrame, keys: Sequence[str] = BUSINESS_KEY, *kept: str) -> DataFrame:
+    """Return the `RECENCY` columns of each key's most recent row, and any others to be `kept`.
 
     Where rows carry their position in a file as `row_seq`, the file's later row wins.
     """
-    order = list(RECENCY)
+    order = [*RECENCY, *kept]
     if "row_seq" in rows.columns:
         order.insert(order.index("rate"), "row_seq")
     return dedup_latest(rows, keys, order).drop("row_seq")
 
 
-def latest_facts(valid: DataFrame) -> DataFrame:
+def latest_facts(valid: DataFrame, *kept: str) -> DataFrame:
     """Keep the most recent valid row of each business key per load day, as hashed facts."""
-    latest = most_recent(valid, LOAD_KEY)
-    return latest.withColumn("business_hash", business_hash()).select(*GOLD_RATES.names)
+    latest = most_recent(valid, LOAD_KEY, *kept)
+    return latest.withColumn("business_hash", business_hash()).select(*GOLD_RATES.names, *kept)
 
 
 def build_facts(silver: DataFrame, bounds: RateBounds = RATE_BOUNDS) -> DataFrame:

@@ -1,42 +1,50 @@
 """Mapping product names and series ids to products, by the rules in `product_rules`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.operators.balance import fetch_if_small
 from ratelake.plans.layouts import BILL_LAYOUT_NAME
 
 
-def classify_product(rows: DataFrame, rules: DataFrame) -> DataFrame:
+def classify_product(rows: DataFrame, rules: DataFrame, strict: bool = False) -> DataFrame:
     """Add `product_id` and `matched` to rows that have a `layout` and a `name`.
 
     The layout's first rule by priority that fits wins. A deposit's name, in lower case, must
     contain the rule's needles, and otherwise falls to the layout's default with `matched` false.
     A bill's name is its series id, must equal the needle and has no default. A null name has no
-    product.
+    product. If `strict`, a needle of digits must be a whole number in the name, and nothing falls
+    to a default.
 
     Each row searches its layout's list of rules. One CASE branch per rule would make the
     generated method too long for the JVM to compile.
     """
     local = fetch_if_small(rules)
     rule_lists = _rule_lists(rules) if local is None else F.broadcast(_rule_lists(local))
-    is_bill = f"layout = '{BILL_LAYOUT_NAME}'"
-    first_fit = F.expr(
-        f"""get(filter(_rules, rule -> contains(name, rule.needle) AND if(
-                {is_bill}, name = rule.needle, coalesce(contains(name, rule.extra_needle), true)
-            )), 0).product_id"""
-    )
+    name, is_bill = F.col("name"), F.col("layout") == BILL_LAYOUT_NAME
+
+    def fits(rule: Column) -> Column:
+        has_extra = F.coalesce(_has(rule["extra_needle"], strict), F.lit(True))
+        is_exact = F.when(is_bill, name == rule["needle"])
+        return _has(rule["needle"], strict) & is_exact.otherwise(has_extra)
+
+    default = F.when(~(F.lit(strict) | is_bill | name.isNull()), F.col("_default"))
     return (
         rows.join(rule_lists, "layout", "left")
-        .withColumn("_fit", first_fit)
-        .selectExpr(
-            "* EXCEPT (_rules, _default, _fit)",
-            f"coalesce(_fit, if({is_bill} OR name IS NULL, NULL, _default)) AS product_id",
-            "_fit IS NOT NULL AS matched",
-        )
+        .withColumn("_fit", F.get(F.filter("_rules", fits), 0)["product_id"])
+        .withColumns({"product_id": F.coalesce("_fit", default), "matched": F.isnotnull("_fit")})
+        .drop("_rules", "_default", "_fit")
     )
 
 
+def _has(needle: Column, strict: bool) -> Column:
+    anywhere = F.contains("name", needle)
+    if not strict:
+        return anywhere
+    numbers = F.regexp_extract_all("name", F.lit("[0-9]+"), 0)
+    return anywhere & (~needle.rlike(r"\A[0-9]+\z") | F.array_contains(numbers, needle))
+
+
 def _rule_lists(rules: DataFrame) -> DataFrame:
     rule = F.struct("priority", "needle", "extra_needle", "product_id")
     return rules.groupBy("layout").agg(

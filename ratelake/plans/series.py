@@ -20,6 +20,9 @@ BILL_FEED = "cetes"
 # The official exchange-rate series and their currencies.
 FX_SERIES = {"SF43718": "USD", "SF46410": "EUR", "SF46407": "GBP", "SF46406": "JPY"}
 
+# What each exchange-rate feed does about a failed answer; see `union_series`.
+FX_POLICIES = {"fx_daily": "skip", "fx_month": "fail"}
+
 # The observations of an answer's first series, and those of all its series in the order written.
 FIRST_OBSERVATIONS = "get(series, 0).datos"
 ALL_OBSERVATIONS = """flatten(transform(series, s -> transform(
@@ -111,13 +114,42 @@ def union_series(outcomes: DataFrame, on_error: Literal["skip", "fail"]) -> Data
 
 
 def series_in_range(
-    observations: DataFrame, start: Column | date | None = None, end: Column | date | None = None
+    outcomes: DataFrame, start: Column | date | None = None, end: Column | date | None = None
 ) -> DataFrame:
-    """Keep observations dated from `start` through `end`; by default their fetch month so far."""
+    """Replace each answer's `series` by the `rows` of the first one from `start` through `end`.
+
+    The range defaults to the month of the fetch so far.
+    """
     today = utc_day("fetched_at")
     first = F.trunc(today, "month") if start is None else F.lit(start)
     last = today if end is None else F.lit(end)
-    return observations.where(F.col("date").between(first, last))
+
+    def row(observation: Column, position: Column) -> Column:
+        dated = observation.withField("date", day_first(observation["fecha"]))
+        return dated.withField("row_seq", position)
+
+    rows = F.transform(F.expr(FIRST_OBSERVATIONS), row)
+    in_range = F.filter(rows, lambda each: each["date"].between(first, last))
+    return outcomes.withColumn("rows", in_range).drop("series")
+
+
+def fx_answers(
+    payloads: DataFrame, feed: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """Give the answers of an exchange-rate feed their outcome and their `series_in_range`.
+
+    The daily feed asks for the day before its fetch.
+    """
+    if feed == "fx_daily":
+        start = end = F.date_sub(utc_day("fetched_at"), 1)
+    wanted = lookup_series_currency(payloads.where(F.col("feed") == feed))
+    return series_in_range(payload_outcomes(wanted), start, end)
+
+
+def fx_rows(checked: DataFrame) -> DataFrame:
+    """Give one row per observation of the accepted `fx_answers`, with `date` and `valor`."""
+    observations = checked.where("accepted").select("*", F.inline("rows")).drop("rows")
+    return observations.withColumn("valor", to_number("dato"))
 
 
 def dated_observations(payloads: DataFrame) -> DataFrame:

@@ -68,11 +68,12 @@ deposits AS (
     WHERE layout != 'series_api')"""
 
 _DIGITS = "ltrim(replace(split_part(rate::VARCHAR, 'e', 1), '.', ''), '0')"
-BUSINESS_HASH = f"""sha256(concat_ws('||', date, entity_id, product_id, if(
+RATE_TEXT = f"""if(
     rate >= 0.001,
     rate::VARCHAR,
     left({_DIGITS}, 1) || '.' || coalesce(nullif(substr({_DIGITS}, 2), ''), '0')
-        || 'E' || split_part(printf('%.14e', rate), 'e', 2)::INT)))"""
+        || 'E' || split_part(printf('%.14e', rate), 'e', 2)::INT)"""
+BUSINESS_HASH = f"sha256(concat_ws('||', date, entity_id, product_id, {RATE_TEXT}))"
 
 ALL_FACTS = f"""WITH {TYPED_SILVER},
 winners AS (SELECT * FROM valid {most_recent_per("dt, date, entity_id, product_id")})

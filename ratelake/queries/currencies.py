@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratelake.jobs import marts
+from ratelake.jobs.fx_gold import build_fx_gold
 from ratelake.jobs.raw_to_quotes import collect_bank_quotes
 from ratelake.plans import conversions, pairs, quotes
-from ratelake.queries.destinations import new_lake
+from ratelake.queries.destinations import new_lake, new_table_name
 from ratelake.sources.tables import read_table, read_tables
 
 _BANKS = ("bank_quotes", "currency_labels")
@@ -22,6 +23,12 @@ def run_raw_to_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return collect_bank_quotes(*tables, new_lake(spark))
 
 
+def build_fact_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and register the daily table of bank, mid-market and official exchange rates."""
+    lake = new_lake(spark)
+    return build_fx_gold(data_dir, lake, new_table_name(lake, "fact_fx_rates"))
+
+
 def daily_quote_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the margin between each bank's buy and sell price per currency and day."""
     return quotes.daily_quote_spreads(*read_tables(spark, data_dir, *_BANKS))

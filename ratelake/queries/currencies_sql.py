@@ -5,10 +5,12 @@ from ratelake.queries.common_sql import (
     FX_CURRENCIES,
     OBSERVATIONS,
     POSITIVE_PAIRS,
+    RATE_TEXT,
     USABLE_QUOTES,
     greatest_per,
     stripped,
 )
+from ratelake.queries.ingestion_sql import LOAD_FX_SERIES_DAILY, LOAD_FX_SERIES_MONTH_TO_DATE
 
 _CLOSING = f"""{USABLE_QUOTES},
 closing AS (
@@ -129,3 +131,22 @@ routes(source, day, currency, hops, via, pesos) USING KEY (source, day, currency
 SELECT source, day, currency, hops, via, pesos
 FROM (SELECT DISTINCT source, day, paid AS currency FROM conversions WHERE paid != 'MXN')
 LEFT JOIN routes USING (source, day, currency)"""
+
+_FX_KEY = "date, source, kind, base_currency, quote_currency"
+BUILD_FACT_FX_RATES = f"""WITH
+sides AS (SELECT * FROM ({CONFORM_BANK_QUOTES}) WHERE verdict IN ('ok', 'one_sided')),
+candidates({_FX_KEY}, rate, fetched_at) AS (
+    SELECT fetched_at::DATE, source, 'buy', currency, 'MXN', compra, fetched_at FROM sides
+    UNION ALL
+    SELECT fetched_at::DATE, source, 'sell', currency, 'MXN', venta, fetched_at FROM sides
+    UNION ALL
+    SELECT time::DATE, source, 'mid', base_currency, quote_currency, exchange_rate, time
+    FROM (SELECT *, make_timestamp(epoch_us(fetched_at)) AS time FROM pair_quotes)
+    WHERE base_currency != quote_currency
+    UNION ALL
+    SELECT strptime(fecha, '%d/%m/%Y')::DATE, source, 'official', divisa, 'MXN', valor, fetched_at
+    FROM (({LOAD_FX_SERIES_DAILY}) UNION ALL ({LOAD_FX_SERIES_MONTH_TO_DATE}))),
+winners AS (
+    SELECT * FROM candidates WHERE rate > 0 AND rate < 200
+    {greatest_per(_FX_KEY, "fetched_at", "rate")})
+SELECT *, sha256(concat_ws('||', {_FX_KEY}, {RATE_TEXT})) AS business_hash FROM winners"""

@@ -14,6 +14,6 @@ def new_lake(spark: SparkSession) -> Lake:
     return Lake(spark, new_folder(spark, "lake"))
 
 
-def new_table_name(lake: Lake) -> TableName:
-    """Return a name for the fact table in a database that does not exist yet."""
-    return TableName(f"rates_{uuid.uuid4().hex}", "fact_rates", f"{lake.root}/database")
+def new_table_name(lake: Lake, table: str = "fact_rates") -> TableName:
+    """Return a name for a fact table in a database that does not exist yet."""
+    return TableName(f"rates_{uuid.uuid4().hex}", table, f"{lake.root}/database")

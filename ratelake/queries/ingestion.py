@@ -1,13 +1,13 @@
 """Raw documents and bronze files: the jobs that read them and the reports that watch them."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelake.jobs import archive, clean, load_series, scrape
+from ratelake.jobs import archive, clean, daily, load_series, publish, scrape
 from ratelake.plans import captures, conform, delivery, drift, extract, inventory, layouts, series
-from ratelake.queries.destinations import new_lake
+from ratelake.queries.destinations import new_lake, new_table_name
 from ratelake.sources.tables import read_table, read_tables
 
 _ORIGIN = ("fetched_at", "source_url")
@@ -105,7 +105,28 @@ def load_fx_series_month_to_date(
 def render_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the name and text of one CSV file per yield page and bill answer, for delivery."""
     pages, payloads = read_tables(spark, data_dir, "page_snapshots", "series_payloads")
-    return delivery.yield_files(pages).unionByName(delivery.bill_files(payloads))
+    return delivery.source_files(pages, payloads).drop("day")
+
+
+def publish_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each source's bronze files and their silver, and describe them as fetched back."""
+    lake = new_lake(spark)
+    documents = read_tables(spark, data_dir, "page_snapshots", "series_payloads")
+    lookups = read_tables(spark, data_dir, "institutions", "product_rules")
+    publish.publish_files(delivery.source_files(*documents), *lookups, lake)
+    return publish.describe_published(lake)
+
+
+def run_daily_increment(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 9, 14, 9, tzinfo=UTC)
+) -> DataFrame:
+    """Fill a lake up to `cutoff`, make a daily run, and tell what it changed per job and day."""
+    lake = new_lake(spark)
+    name = new_table_name(lake)
+    daily.run_increment(data_dir, lake, name, until=cutoff)
+    before = daily.stored_rows(lake)
+    daily.run_increment(data_dir, lake, name)
+    return daily.account_for_changes(before, daily.stored_rows(lake))
 
 
 def clean_yields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,3 +153,16 @@ REJECTS = columns(
     source_file=STRING,
     reject_reason=STRING,
 )
+
+# An exchange rate of any feed, in quote units per base unit.
+FX_RATES = columns(
+    date=DATE,
+    source=STRING,
+    kind=STRING,
+    base_currency=STRING,
+    quote_currency=STRING,
+    rate=DOUBLE,
+    fetched_at=TIMESTAMP,
+)
+FX_FACTS = T.StructType([*FX_RATES, *columns(business_hash=STRING)])
+FX_REJECTS = T.StructType([*FX_RATES, *columns(reject_reason=STRING)])

@@ -8,12 +8,15 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ratelake import files
+from ratelake.operators.days import on_days
 from ratelake.schemas import (
     BANK_QUOTES,
     BIGINT,
+    BRONZE_FILES,
     DATE,
     DOUBLE,
+    FX_FACTS,
+    FX_REJECTS,
     GOLD_RATES,
     INT,
     REJECTS,
@@ -22,7 +25,7 @@ from ratelake.schemas import (
     TIMESTAMP,
     columns,
 )
-from ratelake.sources.lake_table import CSV, CSV_WITH_BOM, PACKED_PARQUET, LakeTable, no_rows
+from ratelake.sources.lake_table import CSV, CSV_WITH_BOM, PACKED_PARQUET, LakeTable
 from ratelake.workspace import materialize
 
 BRONZE_YIELDS = columns(
@@ -93,9 +96,19 @@ CHECKED_QUOTES = columns(
 )
 
 
-def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
-    """Read silver Parquet, whether its snapshot day is a column or a partition folder."""
-    return spark.read.schema(SILVER).parquet(silver_path)
+def silver_table(spark: SparkSession, silver_path: str) -> LakeTable:
+    """Staged rates with entity and product ids, not yet validated, by snapshot day."""
+    return LakeTable(spark, silver_path, SILVER, "snapshot_date", ("source", "row_seq"))
+
+
+def read_silver(
+    spark: SparkSession, silver_path: str, days: Sequence[str] | None = None
+) -> DataFrame:
+    """Read silver of some days or all, whether the snapshot day is a column or a folder."""
+    table = silver_table(spark, silver_path)
+    if table.partitions():
+        return table.read(days)
+    return on_days(spark.read.schema(SILVER).parquet(silver_path), "snapshot_date", days)
 
 
 def gold_table(spark: SparkSession, gold_path: str) -> LakeTable:
@@ -130,6 +143,24 @@ class Lake:
         order = ("source", "row_seq")
         return LakeTable(self.spark, path, BRONZE_YIELDS, "snapshot_date", order, CSV)
 
+    @property
+    def scraped_days(self) -> LakeTable:
+        """Each source day with a yield page, even one that failed and left no rows in bronze."""
+        schema = columns(source=STRING, snapshot_date=DATE)
+        return LakeTable(self.spark, f"{self.root}/bronze/yield_days", schema, "snapshot_date")
+
+    @property
+    def published_files(self) -> LakeTable:
+        """One CSV file per row, so that a source's day is fetched without parsing any other."""
+        schema = StructType([*BRONZE_FILES, *columns(day=DATE)])
+        return LakeTable(self.spark, f"{self.root}/bronze/files", schema, "day", ("source", "path"))
+
+    @property
+    def processed(self) -> LakeTable:
+        """The pages, visits and answers that daily runs have taken, by the day they arrived."""
+        schema = columns(kind=STRING, item_id=BIGINT, layout=STRING, day=DATE)
+        return LakeTable(self.spark, f"{self.root}/processed", schema, "day", ("kind", "item_id"))
+
     def bronze_feed(self, name: str) -> LakeTable:
         """One of `BRONZE_FEEDS`, as CSV with the byte order mark that spreadsheets expect."""
         schema = StructType([*BRONZE_FEEDS[name], *columns(fetch_date=DATE)])
@@ -148,14 +179,25 @@ class Lake:
     @property
     def silver(self) -> LakeTable:
         """Staged rates with entity and product ids, not yet validated."""
-        order = ("source", "row_seq")
-        return LakeTable(self.spark, f"{self.root}/silver", SILVER, "snapshot_date", order)
+        return silver_table(self.spark, f"{self.root}/silver")
 
     @property
     def gold_path(self) -> str:
         """The folder of the fact table and its quarantine."""
         return f"{self.root}/gold"
 
+    @property
+    def fx_facts(self) -> LakeTable:
+        """One exchange rate per day, source, kind and currency pair."""
+        order = ("base_currency", "source")
+        return LakeTable(self.spark, f"{self.gold_path}/fact_fx_rates", FX_FACTS, "date", order)
+
+    @property
+    def fx_rejects(self) -> LakeTable:
+        """Exchange rates that are missing or out of bounds, with the reason."""
+        path = f"{self.gold_path}/rejected_fx_rates"
+        return LakeTable(self.spark, path, FX_REJECTS, "date", ("source",))
+
     @property
     def quotes(self) -> LakeTable:
         """Bank quotes that passed every check."""
@@ -172,10 +214,3 @@ class Lake:
         """Store one run's report beside those of earlier runs, and return it as stored."""
         run = f"{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
         return materialize(report.hint("rebalance"), f"{self.root}/reports/{name}/run={run}")
-
-    def read_reports(self, name: str, schema: StructType) -> DataFrame:
-        """Read some columns of a report over all runs."""
-        folder = f"{self.root}/reports/{name}"
-        if not files.exists(self.spark, folder):
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(folder).select(*schema.names)

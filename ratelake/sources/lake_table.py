@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from ratelake import files
 from ratelake.operators.days import distinct_texts
-from ratelake.workspace import scratch_folder
+from ratelake.workspace import materialize, scratch_folder
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -18,6 +18,10 @@ BYTE_ORDER_MARK = "\ufeff"
 Partitions = Iterable[str] | DataFrame
 
 
+class UnfinishedWrite(RuntimeError):
+    """A partition cannot be read, because the job that was replacing it did not finish."""
+
+
 @dataclass(frozen=True)
 class FileFormat:
     """A Spark data source with the options that make rows read back as they were written."""
@@ -57,6 +61,9 @@ class LakeTable:
     The partition column must have few values and no nulls. Columns with many values, such as the
     source, go into `sort_by`: readers skip by file statistics and there are no tiny files. One
     job writes a table at a time.
+
+    Swapping folders is not atomic, so notes beside them tell what a stopped job was doing. A read
+    then takes the partitions of an update from its staged copy, and refuses those of a replacement.
     """
 
     spark: SparkSession
@@ -72,10 +79,23 @@ class LakeTable:
             return []
         prefix = f"{self.partition}="
         names = files.list_names(self.spark, self.path)
-        stored = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        stored = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+        stored.update(self.interrupted())
         if among is None or not stored:
-            return stored
-        return sorted(set(stored).intersection(self._values(among)))
+            return sorted(stored)
+        return sorted(stored.intersection(self._values(among)))
+
+    def interrupted(self) -> list[str]:
+        """List the partitions whose folders a stopped job may have left incomplete."""
+        return self._note("pending", {}).get("partitions", []) + self.unfinished()
+
+    def unfinished(self) -> list[str]:
+        """List the partitions that cannot be read until they are replaced again."""
+        return self._note("unfinished", [])
+
+    def ever_emptied(self) -> list[str]:
+        """List the partitions that have lost all their rows at some time."""
+        return files.list_names(self.spark, f"{self.path}/_emptied")
 
     def folder(self, value: str) -> str:
         """Return the folder of one partition."""
@@ -89,6 +109,12 @@ class LakeTable:
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """Read the table, or only some partitions. What was never written reads as empty."""
         stored = self.partitions(partitions)
+        if unfinished := sorted(set(stored).intersection(self.unfinished())):
+            raise UnfinishedWrite(f"Rerun the job that writes {unfinished} of {self.path}")
+        pending = self._note("pending", {})
+        if staged := set(stored).intersection(pending.get("partitions", [])):
+            others = self.read([value for value in stored if value not in staged])
+            return others.union(self._read_staged(pending["staged"], sorted(staged)))
         if not stored:
             return no_rows(self.spark, self.schema)
         return (
@@ -116,7 +142,11 @@ class LakeTable:
         A partition for which there are no rows ends up empty.
         """
         self.recover()
-        self._overwrite(rows, self.partitions(partitions))
+        stored = self.partitions(partitions)
+        others = [value for value in self.unfinished() if value not in stored]
+        self._write_note("unfinished", others + stored)
+        self._overwrite(rows, stored)
+        self._write_note("unfinished", others)
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
         """Replace the rows of some groups, such as a source's day, and keep their neighbours.
@@ -147,37 +177,46 @@ class LakeTable:
         table remembers the last such name, and retrying under it does nothing.
         """
         self.recover()
-        if once and files.read_note(self.spark, self._applied_note) == once:
+        if once and files.read_note(self.spark, f"{self.path}/_applied") == once:
             return
         if not once and not self.partitions():
             self._overwrite(change(self.read()), stored=[])
             return
         values = self._values(partitions)
-        with scratch_folder(self.spark, "update") as staged:
+        with scratch_folder(self.spark, "update", parent=f"{self.path}/_staged") as staged:
             change(self.read(values)).to(self.schema).write.parquet(staged)
-            self.publish(staged, values, once)
+            self._write_note("pending", {"staged": staged, "partitions": values, "once": once})
+            self.recover()
 
-    def publish(self, staged: str, partitions: Sequence[str], once: str | None = None) -> None:
-        """Replace `partitions` with their rows in the Parquet folder `staged`.
+    def exchange(self, old: DataFrame, new: DataFrame, once: str | None = None) -> None:
+        """In a table of distinct rows, `update` the stored rows `old` to the rows `new`.
 
-        Swapping folders is not atomic, so a note names the staged copy until the swap is done.
+        Only the partitions in which the two differ are rewritten.
         """
-        pending = {"staged": staged, "partitions": list(partitions), "once": once}
-        files.write_note(self.spark, self._pending_note, json.dumps(pending))
-        self.recover()
+        old, new = (rows.select(*self.schema.names) for rows in (old, new))
+        balance = self._balance(old.withColumn("_sign", F.lit(-1)), new)
+        with scratch_folder(self.spark, "exchange") as folder:
+            changes = materialize(balance.where("_sign != 0"), folder)
+            if partitions := self._values(changes):
+                self.update(
+                    partitions, lambda rows: self._balance(changes, rows).where("_sign > 0"), once
+                )
 
     def recover(self) -> None:
-        """Finish a publication that was begun, if any. Every write does this first."""
-        note = files.read_note(self.spark, self._pending_note)
-        if not note:
-            return
-        pending = json.loads(note)
-        staged = self.spark.read.schema(self.schema).parquet(pending["staged"])
-        rows = staged.where(self._in(pending["partitions"]))
-        self._overwrite(rows, self.partitions(pending["partitions"]))
-        if pending["once"]:
-            files.write_note(self.spark, self._applied_note, pending["once"])
-        files.write_note(self.spark, self._pending_note, "")
+        """Finish an update that was staged, if any. Every write does this first."""
+        if pending := self._note("pending", {}):
+            rows = self._read_staged(pending["staged"], pending["partitions"])
+            self._overwrite(rows, pending["partitions"])
+            if pending["once"]:
+                files.write_note(self.spark, f"{self.path}/_applied", pending["once"])
+            self._write_note("pending", {})
+
+    def _balance(self, signed: DataFrame, added: DataFrame) -> DataFrame:
+        both = signed.unionByName(added.withColumn("_sign", F.lit(1)))
+        return both.groupBy(*self.schema.names).agg(F.sum("_sign").alias("_sign"))
+
+    def _read_staged(self, folder: str, values: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(folder).where(self._in(values))
 
     def _in(self, values: Sequence[str]) -> Column:
         return F.col(self.partition).cast("string").isin(list(values))
@@ -187,13 +226,11 @@ class LakeTable:
             return distinct_texts(partitions, self.partition)
         return list(partitions)
 
-    @property
-    def _pending_note(self) -> str:
-        return f"{self.path}/_pending"
+    def _note(self, name: str, default: list | dict) -> list | dict:
+        return json.loads(files.read_note(self.spark, f"{self.path}/_{name}") or "null") or default
 
-    @property
-    def _applied_note(self) -> str:
-        return f"{self.path}/_applied"
+    def _write_note(self, name: str, content: list | dict) -> None:
+        files.write_note(self.spark, f"{self.path}/_{name}", json.dumps(content))
 
     def _overwrite(self, rows: DataFrame, stored: Sequence[str]) -> None:
         """Overwrite the partitions that `rows` reach, then empty the rest of `stored`.
@@ -206,6 +243,7 @@ class LakeTable:
         writer.mode("overwrite").save(self.path)
         for value, witness in witnesses.items():
             if witness and files.exists(self.spark, witness):
+                files.write_note(self.spark, f"{self.path}/_emptied/{value}")
                 nothing = no_rows(self.spark, self.schema).drop(self.partition)
                 self._writer(nothing).mode("overwrite").save(self.folder(value))
 

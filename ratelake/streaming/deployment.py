@@ -6,22 +6,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from ratelake.jobs.marts import current_rates_table
 from ratelake.sources.catalog import TableName
 from ratelake.sources.lake import Lake
 from ratelake.sources.lake_table import LakeTable
-from ratelake.sources.tables import read_table, stream_table
+from ratelake.sources.tables import read_table, stream_table, table_path
 from ratelake.streaming import ingest, quotes, rates
 
 
 @dataclass(frozen=True)
 class Deployment:
-    """Where a stream's inputs land, the lake that it writes, and the fact table's name."""
+    """Where a stream's inputs land, the lake that it writes, and the fact table's name.
+
+    The gold stream follows `silver_path`, such as the lake's own silver, or else the input table.
+    """
 
     data_dir: str
     lake: Lake
     name: TableName
     max_files_per_batch: int | None = None
+    silver_path: str | None = None
 
     def writer(self, stream: str) -> DataStreamWriter:
         """Set up one of `STREAMS`, with its progress kept in the lake."""
@@ -51,8 +54,9 @@ def _silver(site: Deployment, checkpoint: str) -> DataStreamWriter:
 
 
 def _gold(site: Deployment, checkpoint: str) -> DataStreamWriter:
-    silver = site.arriving("silver_rates")
-    return ingest.refresh_gold(silver, site.lake.gold_path, site.name, checkpoint)
+    path = site.silver_path or table_path(site.data_dir, "silver_rates")
+    arriving = ingest.stream_silver(site.lake.spark, path, site.max_files_per_batch)
+    return ingest.refresh_gold(arriving, path, site.lake.gold_path, site.name, checkpoint)
 
 
 def _board(site: Deployment, checkpoint: str) -> DataStreamWriter:
@@ -61,9 +65,9 @@ def _board(site: Deployment, checkpoint: str) -> DataStreamWriter:
 
 
 def _changes(site: Deployment, checkpoint: str) -> DataStreamWriter:
-    current = site.output(current_rates_table, "current_rates")
+    memory = rates.RateMemory.under(site.lake.spark, f"{site.lake.root}/live")
     changes = site.output(rates.changes_table, "changes")
-    return rates.track_rate_changes(site.arriving("silver_rates"), current, changes, checkpoint)
+    return rates.track_rate_changes(site.arriving("silver_rates"), memory, changes, checkpoint)
 
 
 def _quotes(site: Deployment, checkpoint: str) -> DataStreamWriter:

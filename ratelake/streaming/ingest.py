@@ -5,19 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from ratelake.operators.days import distinct_texts
+from ratelake.functions.dates import utc_day
+from ratelake.jobs.gold import write_gold
+from ratelake.operators.days import distinct_texts, on_days
 from ratelake.operators.latest import first_row
-from ratelake.plans import conform, extract, facts
+from ratelake.plans import conform, extract
 from ratelake.plans.conform import SOURCE_DAY
 from ratelake.plans.layouts import PAGE_LAYOUTS, Layout
-from ratelake.schemas import BIGINT, DATE, DOUBLE, INT, REJECTS, STRING, TIMESTAMP, columns
+from ratelake.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, columns
 from ratelake.sources.catalog import TableName, register_table
-from ratelake.sources.lake import Lake, gold_table
+from ratelake.sources.lake import Lake, gold_table, read_silver, rejects_table, silver_table
 from ratelake.sources.lake_table import LakeTable
 from ratelake.streaming.sinks import for_each_batch
-from ratelake.workspace import cached, run_together
+from ratelake.workspace import cached
 
 PAGE_ROWS = columns(
     doc_id=BIGINT,
@@ -31,6 +32,7 @@ PAGE_ROWS = columns(
     venta=DOUBLE,
     fetched_at=TIMESTAMP,
     reason=STRING,
+    fetch_date=DATE,
     status=INT,
 )
 
@@ -44,22 +46,23 @@ def ingest_new_snapshots(
 ) -> DataStreamWriter:
     """Append the rows of every arriving page to a table, and one marker row per failed page.
 
-    Both go through Spark's file sink, partitioned by status, so they commit together and once.
+    Both go through Spark's file sink, by fetch day and status, so they commit together and once.
     """
     return (
         extract.extract_pages(extract.of_layouts(pages, layouts), layouts)
         .select("*", F.posexplode_outer("rows").alias("row_seq", "row"))
-        .select("*", "row.*")
+        .select("*", "row.*", utc_day("fetched_at").alias("fetch_date"))
         .select(*PAGE_ROWS.names)
         .writeStream.format("parquet")
-        .partitionBy("status")
+        .partitionBy("fetch_date", "status")
         .options(path=path, checkpointLocation=checkpoint)
     )
 
 
-def ingested_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Read the rows that `ingest_new_snapshots` extracted."""
-    return spark.read.schema(PAGE_ROWS).parquet(path).where("status = 200").drop("status", "reason")
+def ingested_rows(spark: SparkSession, path: str, days: Sequence[str] | None = None) -> DataFrame:
+    """Read the rows that `ingest_new_snapshots` extracted, of some fetch days or all."""
+    rows = on_days(spark.read.schema(PAGE_ROWS).parquet(path), "fetch_date", days)
+    return rows.where("status = 200").drop("fetch_date", "status", "reason")
 
 
 def failed_pages(spark: SparkSession, path: str) -> DataFrame:
@@ -93,31 +96,41 @@ def clean_new_files(
     return for_each_batch(files, checkpoint, clean)
 
 
-def streamed_rejects_table(spark: SparkSession, gold_path: str) -> LakeTable:
-    """The rows that `refresh_gold` refused, by the batch that brought them."""
-    schema = StructType([*REJECTS, *columns(batch=STRING)])
-    return LakeTable(spark, f"{gold_path}/streamed_rejects", schema, "batch", ("dt", "source"))
+def stream_silver(
+    spark: SparkSession, silver_path: str, max_files_per_batch: int | None = None
+) -> DataFrame:
+    """Follow the sources and days that land in a silver folder, even one that cleaners rewrite."""
+    reader = spark.readStream.schema(columns(source=STRING, snapshot_date=DATE))
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader.option("ignoreMissingFiles", True).parquet(silver_path)
 
 
 def refresh_gold(
-    silver: DataFrame, gold_path: str, name: TableName, checkpoint: str
+    arriving: DataFrame, silver_path: str, gold_path: str, name: TableName, checkpoint: str
 ) -> DataStreamWriter:
-    """Fold arriving silver into the registered fact table, also under past days.
+    """Rebuild the days of the fact table, and of its quarantine, on which silver is `arriving`.
 
-    Only the most recent row of a key survives a merge, so a replayed batch changes nothing.
+    A day is built from all that `silver_path` then holds for it and written once, so late rows
+    correct their own day, withdrawn rows vanish, and a replayed batch changes nothing.
     """
-    spark = silver.sparkSession
-    gold, rejects = gold_table(spark, gold_path), streamed_rejects_table(spark, gold_path)
-
-    def merge(batch: DataFrame) -> None:
-        with cached(facts.build_facts(batch)) as news:
-            days = distinct_texts(news, "dt")
-            gold.update(days, lambda stored: facts.latest_facts(stored.unionByName(news)))
-        register_table(gold, name, days)
-
-    def refresh(batch: DataFrame, batch_name: str) -> None:
-        refused = facts.reject_rates(batch).withColumn("batch", F.lit(batch_name))
-        run_together(spark, lambda: merge(batch), lambda: rejects.replace(refused, []))
-
-    register_table(gold, name, partitions=[])
-    return for_each_batch(silver, checkpoint, refresh)
+    spark = arriving.sparkSession
+
+    def refresh(batch: DataFrame, _: str) -> None:
+        withdrawn = _withdrawn_days(spark, silver_path, gold_path)
+        if days := sorted(withdrawn.union(distinct_texts(batch, "snapshot_date"))):
+            write_gold(read_silver(spark, silver_path, days), gold_path, name, days)
+
+    register_table(gold_table(spark, gold_path), name, partitions=[])
+    return for_each_batch(arriving, checkpoint, refresh)
+
+
+def _withdrawn_days(spark: SparkSession, silver_path: str, gold_path: str) -> set[str]:
+    """Return the days that gold still has although all their silver is gone: no row tells them."""
+    silver, days = silver_table(spark, silver_path), set()
+    if emptied := set(silver.ever_emptied()):
+        emptied.difference_update(distinct_texts(silver.read(emptied), "snapshot_date"))
+        for table in gold_table(spark, gold_path), rejects_table(spark, gold_path):
+            days.update(emptied.intersection(table.unfinished()))
+            days.update(distinct_texts(table.read(emptied - days), "dt"))
+    return days

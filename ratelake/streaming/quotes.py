@@ -6,11 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from ratelake.functions.dates import MICROS_PER_DAY, utc_day, utc_hour_start
-from ratelake.functions.hashing import bucket_of
 from ratelake.operators.sequences import merge_spans
 from ratelake.plans.pairs import PAIR, peso_mids, usable_pairs
 from ratelake.plans.quotes import usable_quotes
-from ratelake.schemas import BANK_QUOTES, BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, columns
+from ratelake.schemas import BANK_QUOTES, BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, columns
 from ratelake.sources.lake_table import LakeTable
 from ratelake.streaming.sinks import fold_into, for_each_batch
 from ratelake.workspace import cached
@@ -36,7 +35,7 @@ SESSIONS = columns(
     ended_at=TIMESTAMP,
     quotes=BIGINT,
     incomplete=BIGINT,
-    bucket=INT,
+    day=DATE,
 )
 
 MARKET_HOURS = columns(
@@ -112,32 +111,35 @@ def read_candles(table: LakeTable) -> DataFrame:
 
 
 def sessions_table(spark: SparkSession, path: str) -> LakeTable:
-    """One row per stretch of a source's activity, by hash bucket of the source."""
-    return LakeTable(spark, path, SESSIONS, "bucket", ("source", "started_at"))
+    """One row per stretch of a source's activity, by the day on which it ends so far."""
+    return LakeTable(spark, path, SESSIONS, "day", ("source", "started_at"))
 
 
-def track_sessions(
-    quotes: DataFrame, table: LakeTable, checkpoint: str, buckets: int = 8
-) -> DataStreamWriter:
+def track_sessions(quotes: DataFrame, table: LakeTable, checkpoint: str) -> DataStreamWriter:
     """Keep each source's sessions, which more than 24 hours of silence separate.
 
     Quotes of one day always share a session, so a batch shrinks to one span per source and day
-    before any ordering. `buckets` is fixed for a table's life.
+    before any ordering. Sessions that ended over a day before it are not read, and only days on
+    which a session changes are rewritten.
     """
 
-    def daily_spans(batch: DataFrame) -> DataFrame:
-        spans = batch.groupBy("source", utc_day("fetched_at")).agg(
+    def fold(batch: DataFrame, batch_name: str) -> None:
+        spans = batch.groupBy("source", utc_day("fetched_at").alias("day")).agg(
             F.min("fetched_at").alias("started_at"),
             F.max("fetched_at").alias("ended_at"),
             F.count("*").alias("quotes"),
             F.expr("count_if(compra IS NULL OR venta IS NULL) AS incomplete"),
         )
-        return spans.withColumn("bucket", bucket_of(buckets, "source")).select(*SESSIONS.names)
-
-    def merge(spans: DataFrame) -> DataFrame:
-        return merge_spans(spans, ["source", "bucket"], MICROS_PER_DAY, ["quotes", "incomplete"])
-
-    return fold_into(quotes, table, checkpoint, daily_spans, merge)
+        table.recover()
+        with cached(spans) as news:
+            (since,) = news.selectExpr("string(min(day) - 1)").first()
+            days = [day for day in table.partitions() if since and day >= since]
+            near = table.read(days).join(news, "source", "left_semi")
+            counts = ["quotes", "incomplete"]
+            merged = merge_spans(near.unionByName(news), ["source"], MICROS_PER_DAY, counts)
+            table.exchange(near, merged.withColumn("day", utc_day("ended_at")), once=batch_name)
+
+    return for_each_batch(quotes, checkpoint, fold)
 
 
 def market_hours_table(spark: SparkSession, path: str) -> LakeTable:

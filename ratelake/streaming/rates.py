@@ -1,22 +1,30 @@
 """Streams over arriving silver: a board of latest rates and a feed of rate changes."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ratelake.functions.hashing import bucket_of
-from ratelake.operators.balance import broadcast_if_small
+from ratelake.jobs.marts import current_rates_table
 from ratelake.operators.days import distinct_texts
 from ratelake.operators.latest import dedup_latest
-from ratelake.plans.facts import RECENCY, SERIES_KEY, most_recent, valid_rates
-from ratelake.plans.history import rate_changes
+from ratelake.plans import facts
+from ratelake.plans.facts import BUSINESS_KEY, RECENCY, SERIES_KEY
+from ratelake.plans.history import by_date, rate_changes
 from ratelake.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, columns
 from ratelake.sources.lake_table import LakeTable
-from ratelake.streaming.sinks import for_each_batch
-from ratelake.workspace import cached
+from ratelake.streaming.sinks import append_to_log, for_each_batch
+from ratelake.workspace import cached, materialize, scratch_folder
+
+BUCKETS = 8
+COMPACT_EVERY = 64
 
-# Nearly every product had a rate within this many days, so older history is rarely shuffled.
-LOOKBACK_DAYS = 8
+# Nearly every rate has its neighbours within this many days, so other days are rarely read.
+NEARBY_DAYS = 8
+
+EXTENTS = columns(entity_id=BIGINT, product_id=BIGINT, first_date=DATE, last_date=DATE, bucket=INT)
 
 BOARD = columns(
     entity_id=BIGINT,
@@ -42,79 +50,141 @@ RATE_CHANGES = columns(
 
 
 def board_table(spark: SparkSession, path: str) -> LakeTable:
-    """One row per entity and product, by hash bucket."""
+    """A log of each entity's and product's row on the board, by hash bucket."""
     return LakeTable(spark, path, BOARD, "bucket", SERIES_KEY)
 
 
-def changes_table(spark: SparkSession, path: str) -> LakeTable:
-    """One row per rise or cut, by its date."""
-    return LakeTable(spark, path, RATE_CHANGES, "date", SERIES_KEY)
+def read_board(board: LakeTable) -> DataFrame:
+    """Read the board as it stands: one row per entity and product."""
+    return _last_entries(board.read()).drop("bucket")
+
+
+def _last_entries(log: DataFrame) -> DataFrame:
+    # Every change of a row raises its count.
+    order = ["observations", "date", *RECENCY, "first_date"]
+    return dedup_latest(log, [*SERIES_KEY, "bucket"], order).select(*BOARD.names)
 
 
 def track_latest_rates(
-    silver: DataFrame, board: LakeTable, checkpoint: str, buckets: int = 8
+    silver: DataFrame, board: LakeTable, checkpoint: str, compact_every: int = COMPACT_EVERY
 ) -> DataStreamWriter:
-    """Keep each product's newest valid rate on a board. `buckets` is fixed for a board's life.
+    """Keep each product's newest valid rate on a board, writing only the products that change.
 
     The state store holds one row per product, so it does not grow with time. It emits whole
     rows, which makes upserting them again harmless.
     """
     latest = dedup_latest(
-        valid_rates(silver),
+        facts.valid_rates(silver),
         SERIES_KEY,
         ["date", *RECENCY],
         first_date=F.min("date"),
         observations=F.count("*"),
-    ).withColumn("bucket", bucket_of(buckets, *SERIES_KEY))
+    ).withColumn("bucket", bucket_of(BUCKETS, *SERIES_KEY))
 
-    def upsert(batch: DataFrame, _: str) -> None:
-        key = list(SERIES_KEY)
-        with cached(batch) as news:
-            board.update(news, lambda old: old.join(news, key, "left_anti").unionByName(news))
+    def upsert(batch: DataFrame, batch_name: str) -> None:
+        append_to_log(board, batch, _last_entries, batch_name, compact_every)
 
     return for_each_batch(latest, checkpoint, upsert).outputMode("update")
 
 
+def changes_table(spark: SparkSession, path: str) -> LakeTable:
+    """One row per rise or cut, by its date."""
+    return LakeTable(spark, path, RATE_CHANGES, "date", SERIES_KEY)
+
+
+class RateMemory(NamedTuple):
+    """What the feed of changes remembers: all current rates, and each product's span of dates."""
+
+    current: LakeTable
+    extents: LakeTable
+
+    @classmethod
+    def under(cls, spark: SparkSession, folder: str) -> "RateMemory":
+        """Place both tables in a folder."""
+        extents = LakeTable(spark, f"{folder}/rate_extents", EXTENTS, "bucket", SERIES_KEY)
+        return cls(current_rates_table(spark, f"{folder}/current_rates"), extents)
+
+
 def track_rate_changes(
-    silver: DataFrame, current: LakeTable, changes: LakeTable, checkpoint: str
+    silver: DataFrame, memory: RateMemory, changes: LakeTable, checkpoint: str
 ) -> DataStreamWriter:
     """Keep a table of rises and cuts, correcting and withdrawing them when late rows arrive.
 
-    `current` is a table of current rates that the stream maintains as its memory. Each batch
-    derives the changes of the products it touches anew, from its earliest date on.
+    A new or restated rate can affect only its own date and its product's next one, so no other is
+    rewritten. The current rates are written last: until then a replay finds the same work to do.
     """
-
-    def revise(batch: DataFrame, _: str) -> None:
-        with cached(most_recent(valid_rates(batch))) as news:
+    spark, current = silver.sparkSession, memory.current
+
+    def revise(batch: DataFrame, batch_name: str) -> None:
+        current.recover()
+        with scratch_folder(spark, "batch") as folder:
+            with cached(facts.most_recent(facts.valid_rates(batch))) as arrived:
+                merged = facts.merge_rates(current.read(arrived), arrived)
+                news = materialize(merged.where("action != 'kept'"), f"{folder}/news")
             if days := distinct_texts(news, "date"):
-                current.update(days, lambda stored: most_recent(stored.unionByName(news)))
-                _revise_changes(current, changes, news.select(*SERIES_KEY).distinct(), days[0])
+                moved = news.where("action != 'confirmed'").select(*BUSINESS_KEY, "rate")
+                _revise_changes(changes, _timelines(memory, moved, folder))
+                extents = _extents_of(news.where("action = 'inserted'"))
+                append_to_log(memory.extents, extents, _widest, batch_name, COMPACT_EVERY)
+                rows = news.select(*current.schema.names)
+                current.update(days, lambda stored: facts.most_recent(stored.union(rows)))
 
     return for_each_batch(silver, checkpoint, revise)
 
 
-def _revise_changes(current: LakeTable, changes: LakeTable, touched: DataFrame, since: str) -> None:
-    key = list(SERIES_KEY)
-    stored_days = current.partitions()
-    earlier_days = [day for day in stored_days if day < since]
-    open_days = stored_days[len(earlier_days) :]
-    histories = current.read(open_days).join(touched, key, "left_semi")
-    revised = rate_changes(histories.unionByName(_last_rates(current, touched, earlier_days)))
-    changes.update(
-        open_days,
-        lambda old: old.join(touched, key, "left_anti").unionByName(revised.select(*old.columns)),
-    )
+def _extents_of(rates: DataFrame) -> DataFrame:
+    ends = dict.fromkeys(("first_date", "last_date"), F.col("date"))
+    return _widest(rates.withColumns(ends | {"bucket": bucket_of(BUCKETS, *SERIES_KEY)}))
 
 
-def _last_rates(current: LakeTable, products: DataFrame, days: list[str]) -> DataFrame:
-    """Return each product's last row in `days`, searching far back only where the last few fail."""
-    key, order = list(SERIES_KEY), ["date", *RECENCY]
+def _widest(extents: DataFrame) -> DataFrame:
+    return extents.groupBy(*SERIES_KEY, "bucket").agg(
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
+    )
+
 
-    def last_of(wanted: DataFrame, searched_days: list[str]) -> DataFrame:
-        return dedup_latest(current.read(searched_days).join(wanted, key, "left_semi"), key, order)
+def _timelines(memory: RateMemory, moved: DataFrame, folder: str) -> DataFrame:
+    """Return the rates that have `moved`, with at least the stored rate before and after each.
 
-    recent = last_of(products, days[-LOOKBACK_DAYS:])
-    dormant = products.join(recent, key, "left_anti")
-    if older_days := days[:-LOOKBACK_DAYS]:
-        return recent.unionByName(last_of(broadcast_if_small(dormant), older_days))
-    return recent
+    Beyond a product's span its neighbour is that span's end. Inside, the nearby days are read, and
+    the whole span only for a rate that falls into a longer gap.
+    """
+    key = list(SERIES_KEY)
+    extents = _widest(memory.extents.read().join(moved, key, "left_semi")).drop("bucket")
+    placed = materialize(moved.join(extents, key, "left"), f"{folder}/placed")
+
+    def with_stored(days: list[str], name: str) -> DataFrame:
+        stored = memory.current.read(days).select(*moved.columns).join(moved, key, "left_semi")
+        others = stored.join(moved, list(BUSINESS_KEY), "left_anti")
+        marked = placed.withColumn("moved", F.lit(True))
+        return materialize(marked.unionByName(others, allowMissingColumns=True), f"{folder}/{name}")
+
+    nearby = F.expr(
+        f"""explode(CASE WHEN date > last_date THEN array(last_date)
+                         WHEN date < first_date THEN array(first_date)
+                         ELSE transform(sequence(-{NEARBY_DAYS}, {NEARBY_DAYS}), n -> date + n) END)
+            AS day"""
+    )
+    days = distinct_texts(placed.where("first_date IS NOT NULL").select(nearby), "day")
+    timelines = with_stored(days, "nearby")
+    before, after = (
+        F.count("*").over(by_date().rangeBetween(*frame))
+        for frame in ((-NEARBY_DAYS, -1), (1, NEARBY_DAYS))
+    )
+    counted = timelines.withColumns({"before": before, "after": after})
+    in_gaps = counted.where("date > first_date AND before = 0 OR date < last_date AND after = 0")
+    low, high = in_gaps.selectExpr("string(min(first_date))", "string(max(last_date))").first()
+    if low is None:
+        return timelines
+    spanned = [day for day in memory.current.partitions() if low <= day <= high]
+    return with_stored(days + spanned, "spans")
+
+
+def _revise_changes(changes: LakeTable, timelines: DataFrame) -> None:
+    key = list(BUSINESS_KEY)
+    is_affected = F.coalesce("moved", F.lag("moved").over(by_date()))
+    marked = timelines.withColumn("affected", is_affected)
+    changes.recover()
+    with cached(marked.where("affected").select(*key)) as affected:
+        stale = changes.read(affected).join(affected, key, "left_semi")
+        changes.exchange(stale, rate_changes(marked).where("affected"))

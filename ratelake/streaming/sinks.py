@@ -39,6 +39,18 @@ def fold_into(
     return for_each_batch(stream, checkpoint, fold)
 
 
+def append_to_log(
+    log: LakeTable, rows: DataFrame, merge: Transform, batch_name: str, compact_every: int
+) -> None:
+    """Add a batch's rows to a table that is read through `merge`, which must ignore repeats.
+
+    A batch then costs only its own rows. Every `compact_every` batches the log is merged for good.
+    """
+    log.append(rows)
+    if (int(batch_name.rpartition("-")[2]) + 1) % compact_every == 0:
+        log.update(log.partitions(), merge)
+
+
 def drain(writer: DataStreamWriter) -> None:
     """Process all that has arrived since the last run, then stop."""
     query = writer.trigger(availableNow=True).start()

@@ -30,15 +30,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """Return an unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """Return an unused path inside `parent`, by default the shared folder."""
+    return f"{parent or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """Lend a new shared folder and remove it on success. After a failure it stays for recovery."""
-    folder = new_folder(spark, label)
+def scratch_folder(spark: SparkSession, label: str, parent: str | None = None) -> Iterator[str]:
+    """Lend a `new_folder` and remove it on success. After a failure it stays for recovery."""
+    folder = new_folder(spark, label, parent)
     yield folder
     file_system, location = files.locate(spark, folder)
     file_system.delete(location, True)

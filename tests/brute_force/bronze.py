@@ -35,8 +35,8 @@ def records(file: dict) -> list[dict]:
 class Tables:
     """The bronze files of a data folder with the tables that describe them."""
 
-    def __init__(self, data_dir: str) -> None:
-        self.data_dir = data_dir
+    def __init__(self, data_dir: str, strict: bool = False) -> None:
+        self.data_dir, self.strict = data_dir, strict
         self.rules = sorted(load_rows(data_dir, "product_rules"), key=lambda r: r["priority"])
         self.institutions = {row["source"]: row for row in load_rows(data_dir, "institutions")}
         self.files = [
@@ -46,11 +46,17 @@ class Tables:
         ]
 
     def product(self, layout: str, name: str) -> tuple[int | None, bool]:
+        def has(needle: str) -> bool:
+            if self.strict and re.fullmatch("[0-9]+", needle):
+                return bool(re.search(f"(?<![0-9]){needle}(?![0-9])", name))
+            return needle in name
+
         rules = [rule for rule in self.rules if rule["layout"] == layout]
         for rule in rules:
-            if rule["needle"] in name and (rule["extra_needle"] or "") in name:
+            if has(rule["needle"]) and has(rule["extra_needle"] or ""):
                 return rule["product_id"], True
-        return next((rule["product_id"] for rule in rules if rule["is_default"]), None), False
+        defaults = (rule["product_id"] for rule in rules if rule["is_default"] and not self.strict)
+        return next(defaults, None), False
 
     def product_and_rate(self, record: dict) -> tuple[int | None, float | None]:
         if record["layout"] == "series_api":
@@ -86,6 +92,17 @@ class Tables:
                     "source_file": row["path"],
                 }
 
+    def yield_facts(self) -> dict[tuple, dict]:
+        valid = [
+            row
+            for row in self.silver(YIELD_LAYOUTS)
+            if None not in (row["date"], row["entity__id"], row["product__id"], row["rate"])
+            and 0 < row["rate"] < 200
+        ]
+        valid.sort(key=lambda row: (row["ingestion_ts"], row["source_file"], row["row_seq"]))
+        key = ("snapshot_date", "date", "entity__id", "product__id")
+        return {tuple(str(row[name]) for name in key): row for row in valid}
+
     def run_summary(self) -> Iterator[dict]:
         for versions in self.source_days((*YIELD_LAYOUTS, "series_api")):
             file = newest(versions)

@@ -28,6 +28,7 @@ def test_loose_csv_files_reach_the_fact_table(spark, lake, name, awkward_dir, tm
     main(["reload", *paths, "--progress", f"{tmp_path}/progress"])
     main(["build-gold", *paths, "--run-day", "2025-06-01", "--mode", "append"])
     main(["compact", *target, "--days", "2025-06-01"])
+    main(["marts", "--lake", lake.root, "--days", "2025-06-01"])
     main(["marts", "--lake", lake.root])
     assert "Removed 2 rows" in capsys.readouterr().out
     assert_rows(spark.table(str(name)).select("product_id", "rate"), [(1, 8.5), (5, 8.5)])
@@ -58,6 +59,24 @@ def test_a_range_of_official_rates_is_loaded(lake, awkward_dir):
     assert_rows(loaded, [("31/05/2025",), ("31/5/2025",)])
 
 
+def test_one_day_is_published_and_fetched(spark, lake, awkward_dir, tmp_path):
+    main(["publish", "--data", awkward_dir, "--lake", lake.root, "--days", "2025-06-01"])
+    main(["fetch", "central", "2025-06-01", "--lake", lake.root, "--output", f"{tmp_path}/out"])
+    assert lake.published_files.partitions() == lake.silver.partitions() == ["2025-06-01"]
+    assert spark.read.parquet(f"{tmp_path}/out").first().path.startswith("central/cetes/")
+
+
+def test_one_day_of_exchange_rates_is_registered(spark, lake, name, awkward_dir):
+    folders = ["--data", awkward_dir, "--lake", lake.root, "--database", name.database]
+    for _ in range(2):
+        main(["build-fx-gold", *folders, "--days", "2025-06-01"])
+    facts = spark.table(f"{name.database}.fact_fx_rates")
+    assert 0 < facts.count() == facts.dropDuplicates(["business_hash"]).count()
+    assert lake.fx_facts.partitions() == ["2025-06-01"]
+    reasons = lake.fx_rejects.read().select("reject_reason").distinct()
+    assert_rows(reasons, [("NULL_rate",), ("rate_out_of_range",)])
+
+
 def test_a_stream_takes_one_batch_per_file_and_stops(spark, lake, tmp_path):
     for hours in (0, 48, 24):
         data_dir = write_tables(tmp_path / "data", bank_quotes=[bank_quote(hours)])

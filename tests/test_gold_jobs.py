@@ -136,6 +136,13 @@ def test_compaction_survives_a_crash_and_is_final(spark, loaded, awkward_dir):
     assert data_files(loaded.path) == files
 
 
+def test_history_keeps_every_fact_after_a_compaction_was_stopped(loaded, tmp_path):
+    expected = marts.write_rate_history(loaded.read(), str(tmp_path / "before")).collect()
+    with stop_while_publishing():
+        maintenance.compact(loaded)
+    assert_rows(marts.write_rate_history(loaded.read(), str(tmp_path / "after")), expected)
+
+
 def test_merging_the_same_silver_again_writes_nothing(spark, awkward_dir, tmp_path):
     silver, facts = read_tables(spark, awkward_dir, "silver_rates", "gold_rates")
     target = marts.current_rates_table(spark, str(tmp_path))

@@ -3,9 +3,11 @@
 import pytest
 
 from ratelake.jobs import clean, load_series, marts, raw_to_gold, scrape
+from ratelake.jobs.raw_to_quotes import collect_bank_quotes
 from ratelake.plans.layouts import ATTR_QUOTES
 from ratelake.plans.series import FX_SERIES
-from ratelake.sources.lake import rejects_table
+from ratelake.queries import currencies
+from ratelake.sources.lake import read_silver, rejects_table
 from ratelake.sources.tables import read_table, read_tables
 from tests import awkward_tables, markup
 from tests.support import (
@@ -17,6 +19,7 @@ from tests.support import (
     day,
     frame,
     page,
+    stop_while_publishing,
     write_tables,
 )
 
@@ -40,16 +43,18 @@ def test_a_rescrape_replaces_its_source_day_even_with_a_failed_page(spark, lake)
     assert "Sin plazo,5.0,2025-06-01T02:00:00.000000,https://a.example," in written.read_text()
 
 
-def test_quote_runs_add_files_but_archive_each_page_once(spark, lake):
+def test_quote_runs_add_files_but_take_each_page_once(spark, lake):
     bodies = [markup.keyed_prices(("usd_com", "17.5")), markup.keyed_prices(("usd_com", "x")), None]
+    bodies.append(markup.keyed_prices(("euro_ven", "21")))
     rows = [page(number, body, layout="attr_quotes") for number, body in enumerate(bodies)]
     pages, bronze = frame(spark, "page_snapshots", rows), lake.bronze_feed("board_quotes")
-    scrape.scrape_quote_pages(pages, lake, [ATTR_QUOTES], "board_quotes")
+    scrape.scrape_quote_pages(pages.where("doc_id < 3"), lake, [ATTR_QUOTES], "board_quotes")
     earlier = data_files(bronze.path)
     report = scrape.scrape_quote_pages(pages, lake, [ATTR_QUOTES], "board_quotes")
 
     outcomes = report.select("doc_id", "status", "records")
-    assert_rows(outcomes, [(0, 200, 1), (1, 500, 0), (2, 404, 0)])
+    assert_rows(outcomes, [(0, 200, 1), (1, 500, 0), (2, 404, 0), (3, 200, 1)])
+    assert_rows(bronze.read().select("divisa"), [("USD",), ("EURO",)])
     assert earlier < data_files(report.where("status = 200").first().destination)
     assert all(path.read_text().startswith("\ufeffdivisa,compra,venta,") for path in earlier)
     assert_rows(lake.archive.read().select("item_id", "body"), list(enumerate(bodies)))
@@ -111,6 +116,39 @@ def test_an_empty_newer_file_clears_its_source_day(spark, lake, awkward_dir):
     assert_rows(lake.silver.read().select("source", "product__id"), [("cobre", 23)])
 
 
+def test_gold_keeps_every_fact_after_a_clean_was_stopped(spark, lake, name, awkward_dir):
+    lookups = read_tables(spark, awkward_dir, "institutions", "product_rules")
+    first = [bronze_file(1, "alfa", "Cuenta"), bronze_file(2, "cobre", "90")]
+    clean.clean_yield_files(frame(spark, "bronze_files", first), *lookups, lake)
+    newer = frame(spark, "bronze_files", [bronze_file(3, "alfa", "90")])
+    with stop_while_publishing():
+        clean.clean_yield_files(newer, *lookups, lake)
+    raw_to_gold.gold_stage(lake, name)
+    assert_rows(spark.table(str(name)).select("product_id"), [(9,), (23,)])
+    assert read_silver(spark, lake.silver.path).count() == 2
+
+
+def test_collecting_quotes_by_day_and_again_equals_one_run(spark, lake, awkward_dir):
+    tables = read_tables(spark, awkward_dir, "page_snapshots", "capture_frames", "currency_labels")
+    expected = currencies.run_raw_to_quotes(spark, awkward_dir).collect()
+    assert collect_bank_quotes(*tables, lake, [str(day(0))]).count() < len(expected)
+    assert_rows(collect_bank_quotes(*tables, lake), expected)
+    files = data_files(f"{lake.root}/bronze") | data_files(lake.quotes.path)
+    assert_rows(collect_bank_quotes(*tables, lake, [str(day(30))]), expected)
+    assert data_files(f"{lake.root}/bronze") | data_files(lake.quotes.path) == files
+
+
+def test_cleaning_one_day_leaves_the_others_alone(spark, lake, awkward_dir):
+    lookups = read_tables(spark, awkward_dir, "institutions", "product_rules")
+    later = bronze_file(2, "alfa", "90") | {"path": "alfa/2025-06-02/2025-06-01.csv"}
+    files = frame(spark, "bronze_files", [bronze_file(1, "alfa", "Cuenta"), later])
+    clean.clean_yield_files(files, *lookups, lake)
+    untouched = data_files(lake.silver.folder(str(day(1))))
+    report = clean.clean_yield_files(files, *lookups, lake, [str(day(0))])
+    assert_rows(report.select("file_id", "records"), [(1, 1)])
+    assert data_files(lake.silver.folder(str(day(1)))) == untouched
+
+
 def test_conforming_a_day_of_quotes_again_replaces_both_tables(spark, lake, awkward_dir):
     labels = read_table(spark, awkward_dir, "currency_labels")
     for rows in ([bank_quote(0), bank_quote(24)], [bank_quote(1, compra=99.0)] * 2):

@@ -10,7 +10,7 @@ import pytest
 from ratelake import workspace
 from ratelake.schemas import BIGINT, DATE, STRING, columns
 from ratelake.sources.catalog import register_table
-from ratelake.sources.lake_table import CSV, CSV_WITH_BOM, PARQUET, LakeTable
+from ratelake.sources.lake_table import CSV, CSV_WITH_BOM, PARQUET, LakeTable, UnfinishedWrite
 from tests.support import assert_rows, day, data_files, stop_while_publishing
 
 SCHEMA = columns(source=STRING, day=DATE, n=BIGINT)
@@ -66,11 +66,38 @@ def test_a_named_update_applies_once(table):
 def test_an_update_that_dies_midway_loses_and_repeats_nothing(table):
     with stop_while_publishing():
         table.update([str(day(0)), str(day(1))], add_ten, once="batch")
-    assert table.read().count() < len(STORED)
+    assert_rows(table.read().select("n"), [(11,), (12,), (13,), (4,)])
     table.update([str(day(0)), str(day(1))], add_ten, once="batch")
     assert_rows(table.read().select("n"), [(11,), (12,), (13,), (4,)])
 
 
+def test_recovery_needs_nothing_outside_the_table(table, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_folder", lambda spark: str(tmp_path / "shared"))
+    with stop_while_publishing():
+        table.update([str(day(0))], add_ten)
+    table.append(rows(("z", day(3), 5)))
+    assert not (tmp_path / "shared").exists() and not table.interrupted()
+    assert_rows(table.read().select("n"), [(11,), (12,), (3,), (4,), (5,)])
+
+
+def test_a_half_replaced_partition_is_refused_until_it_is_replaced(table, rows):
+    with stop_while_publishing():
+        table.replace(rows(("c", day(0), 9)), [str(day(0))])
+    table.replace(rows(STORED[2]), [str(day(1))])
+    with pytest.raises(UnfinishedWrite, match=str(day(0))):
+        table.read()
+    assert_rows(table.read([str(day(1))]), [STORED[2]])
+    table.replace(rows(("c", day(0), 9)), [str(day(0))])
+    assert_rows(table.read(), [("c", day(0), 9), *STORED[2:]])
+
+
+def test_an_exchange_rewrites_only_partitions_that_differ(table, rows):
+    untouched = data_files(table.folder(str(day(1))))
+    table.exchange(table.read().where("source = 'a'"), rows((None, day(0), 7), STORED[2]))
+    assert_rows(table.read(), [(None, day(0), 7), *STORED[1:3]])
+    assert data_files(table.folder(str(day(1)))) == untouched
+
+
 @pytest.mark.parametrize("file_format", [CSV, CSV_WITH_BOM], ids=["plain", "bom"])
 def test_csv_tables_round_trip_any_text(spark, tmp_path, rows, file_format):
     rng = random.Random(6)

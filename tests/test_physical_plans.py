@@ -5,11 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ratelake.operators.days import during_days
 from ratelake.plans import conform, conversions, extract, facts, market, pairs, quotes, series
-from ratelake.plans.drift import layout_drift
+from ratelake.plans.drift import layout_drift, page_slices
 from ratelake.plans.layouts import PAGE_LAYOUTS, YIELD_LAYOUTS
 from ratelake.sources.lake import read_silver
 from ratelake.sources.tables import read_table, read_tables
+from tests.brute_force import pages as pages_by_hand
+from tests.support import assert_rows, at, frame, page
 
 
 @pytest.fixture
@@ -40,6 +43,26 @@ def test_reading_one_day_prunes_partitions(spark, lake, awkward_dir, plan):
     assert re.search(r"PartitionFilters: \[.*snapshot_date = 2025-06-01", text)
 
 
+def test_a_choice_of_days_reaches_the_scan(plan):
+    text = plan(lambda rows: during_days(rows, "fetched_at", ["2025-09-14"]), "series_payloads")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(fetched_at.*LessThan\(fetched_at", text)
+    text = plan(
+        lambda *tables: conform.newest_files(*tables, conform.CLEANED_LAYOUTS, ["2025-08-12"]),
+        "bronze_files",
+        "institutions",
+    )
+    assert "StringContains(path,2025-08-12)" in text
+
+
+def test_an_upload_made_in_one_instant_is_spread_over_slices(spark):
+    stored = [page(n, f"<p class=c{n % 7 // 3}>", modified_at=at()) for n in range(300)]
+    stored += [page(n, "<p>", source="otro") for n in range(300, 900)]
+    pages = frame(spark, "page_snapshots", stored)
+    sizes = pages.where("source = 'cobre'").groupBy(page_slices(pages).index).count().collect()
+    assert max(size for _, size in sizes) < 100
+    assert_rows(layout_drift(pages), pages_by_hand.layout_drift(stored))
+
+
 def test_pages_are_parsed_once_without_a_shuffle(plan):
     text = plan(
         lambda pages: extract.bronze_rows(extract.extract_pages(pages, PAGE_LAYOUTS)),

@@ -1,12 +1,14 @@
 """Streams end in the right tables whatever the order of arrival, across restarts and replays."""
 
 import math
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
+from ratelake.jobs.clean import clean_yield_files
 from ratelake.plans.facts import build_facts
-from ratelake.sources.lake import gold_table
+from ratelake.sources.lake import gold_table, rejects_table
 from ratelake.sources.landing import read_landed_pages
 from ratelake.streaming import ingest, quotes, rates
 from ratelake.streaming.deployment import Deployment
@@ -19,6 +21,7 @@ from tests.support import (
     bronze_file,
     data_files,
     day,
+    frame,
     page,
     pair_quote,
     silver_row,
@@ -61,6 +64,8 @@ def test_pages_are_extracted_once_and_failures_recorded(spark, site):
     path = f"{site.lake.root}/bronze/page_rows"
     assert_rows(ingest.ingested_rows(spark, path).select("doc_id", "rate"), [(1, 5.0), (3, 6.0)])
     assert_rows(ingest.failed_pages(spark, path).select("doc_id", "reason"), [(2, "no_input")])
+    assert data_files(f"{path}/fetch_date={day(0)}") == data_files(path)
+    assert ingest.ingested_rows(spark, path, [str(day(1))]).isEmpty()
 
 
 def test_pages_can_be_streamed_from_loose_files(spark, site, tmp_path):
@@ -97,20 +102,51 @@ def test_late_silver_corrects_only_its_own_day(spark, site):
     replay_last_batch(site, "gold")
     assert_rows(spark.table(str(site.name)), build_facts(site.static("silver_rates")))
     assert data_files(other_day) == files
-    assert ingest.streamed_rejects_table(spark, site.lake.gold_path).read().count() == 2
+    assert rejects_table(spark, site.lake.gold_path).read().count() == 2
+
+
+def test_gold_follows_the_lakes_silver_when_days_are_replaced_or_emptied(spark, site):
+    lake, site = site.lake, replace(site, silver_path=site.lake.silver.path)
+    lookups = site.static("institutions"), site.static("product_rules")
+    for files, products in [
+        ([bronze_file(1, "cobre", "Sin plazo", "90"), bronze_file(2, "alfa", "90")], {9, 21, 23}),
+        ([bronze_file(3, "cobre", "90"), bronze_file(4, "alfa")], {23}),
+        ([bronze_file(5, "cobre")], set()),
+    ]:
+        clean_yield_files(frame(spark, "bronze_files", files), *lookups, lake)
+        deliver(site, "gold")
+        gold = spark.table(str(site.name))
+        assert_rows(gold, build_facts(lake.silver.read()))
+        assert {fact.product_id for fact in gold.collect()} == products
 
 
 def test_the_board_keeps_the_newest_date_and_counts_every_row(site):
     deliver(site, "board", silver_rates=[silver_row(5), silver_row(5, product__id=2)])
     late = [silver_row(1, rate=9.0), silver_row(1, rate=9.0), silver_row(9, rate=0.0)]
-    with stop_while_publishing():
-        deliver(site, "board", silver_rates=late)
-    deliver(site, "board")
-    board = site.output(rates.board_table, "board").read()
+    board = site.output(rates.board_table, "board")
+    earlier = data_files(board.path)
+    deliver(site, "board", silver_rates=late)
+    replay_last_batch(site, "board")
     assert_rows(
-        board.select("product_id", "date", "rate", "first_date", "observations"),
+        rates.read_board(board).select("product_id", "date", "rate", "first_date", "observations"),
         [(1, day(5), 8.0, day(1), 3), (2, day(5), 8.0, day(5), 1)],
     )
+    assert earlier < data_files(board.path)
+
+
+def test_the_boards_log_is_compacted_even_through_a_crash(site, tmp_path):
+    board = site.output(rates.board_table, "board")
+
+    def run(*rows):
+        write_tables(Path(site.data_dir), silver_rates=rows)
+        silver, progress = site.arriving("silver_rates"), str(tmp_path / "progress")
+        drain(rates.track_latest_rates(silver, board, progress, compact_every=2))
+
+    run(silver_row(0))
+    with stop_while_publishing():
+        run(silver_row(1))
+    run()
+    assert_rows(board.read().select("date", "observations"), [(day(1), 2)])
 
 
 def test_late_rows_add_correct_and_withdraw_changes(site):
@@ -131,6 +167,18 @@ def test_late_rows_add_correct_and_withdraw_changes(site):
     assert_rows(changes(), [kept, (1, day(0), day(-5), "up"), (1, day(350), day(300), "up")])
 
 
+def test_a_batch_rewrites_only_the_changes_that_it_affects(site):
+    history = [silver_row(n, product__id=p, rate=1.0 + n) for n in range(12) for p in range(20)]
+    deliver(site, "changes", silver_rates=history)
+    live, table = f"{site.lake.root}/live", site.output(rates.changes_table, "changes")
+    everything, changes = data_files(live), data_files(table.path)
+    deliver(site, "changes", silver_rates=history[:30])
+    assert data_files(live) == everything
+    deliver(site, "changes", silver_rates=[silver_row(3, rate=99.0), silver_row(0, product__id=77)])
+    rewritten = {path.parent.name for path in changes - data_files(table.path)}
+    assert rewritten == {f"date={day(3)}", f"date={day(4)}"}
+
+
 def test_repeats_are_dropped_however_late(site):
     odd = [bank_quote(0, compra=math.nan), bank_quote(0, compra=None, divisa=None)]
     new = [bank_quote(24 * 400), bank_quote(0, divisa="usd ")]
@@ -156,7 +204,7 @@ def test_candles_count_each_quote_once_through_crashes(site):
 
 def test_a_late_quote_bridges_two_sessions(site):
     def sessions():
-        return site.output(quotes.sessions_table, "sessions").read().drop("source", "bucket")
+        return site.output(quotes.sessions_table, "sessions").read().drop("source", "day")
 
     deliver(site, "sessions", bank_quotes=[bank_quote(0), bank_quote(48), bank_quote(72.01)])
     assert sessions().count() == 3
@@ -165,6 +213,18 @@ def test_a_late_quote_bridges_two_sessions(site):
     assert_rows(sessions(), [(at(0), at(48), 3, 1), (at(72.01), at(72.01), 1, 0)])
 
 
+def test_new_quotes_of_many_sources_leave_old_sessions_alone(site):
+    table, sources = site.output(quotes.sessions_table, "sessions"), list("abcdefghijklmnop")
+    history = [bank_quote(hours, source=source) for source in sources for hours in (0, 240)]
+    deliver(site, "sessions", bank_quotes=history)
+    old = data_files(table.folder(str(day(0))))
+    with stop_while_publishing():
+        deliver(site, "sessions", bank_quotes=[bank_quote(264, source=s) for s in sources])
+    deliver(site, "sessions")
+    assert_rows(table.read().select("day", "quotes"), [(day(0), 1), (day(11), 2)] * len(sources))
+    assert data_files(table.folder(str(day(0)))) == old
+
+
 def test_either_side_of_a_markup_may_come_first(site):
     def markups():
         return quotes.read_markups(site.output(quotes.market_hours_table, "markups"))
