@@ -8,10 +8,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from ratelake.llm import ragged
 
+_LINKS = "node bigint, peer bigint"
 _SHINGLES_PER_PASS = 1_024
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -53,7 +54,39 @@ class Similarity:
     def confirm(self, pairs: DataFrame) -> DataFrame:
         """Keep `node` and `peer` where `node_text` and `peer_text` are linked, judged on words."""
         pairs = pairs.select("node", "peer", "node_text", "peer_text")
-        return pairs.mapInArrow(self._confirm, "node bigint, peer bigint")
+        return pairs.mapInArrow(self._confirm, _LINKS)
+
+    def link_tiles(self, tiles: GroupedData) -> DataFrame:
+        """Return enough links of `node` and `peer` to connect whatever is linked within each tile.
+
+        A tile has a `component`, `signature` and `text` per row, and the rows that are `probing`
+        are compared with the others. Components that are already connected are skipped.
+        """
+        return tiles.applyInArrow(lambda tile: self._link_tile(tile), _LINKS)
+
+    def _link_tile(self, tile: pa.Table) -> pa.Table:
+        probing = tile["probing"].to_numpy()
+        texts, listed = list(_utf8(tile["text"])), np.flatnonzero(~probing)
+        signatures = np.stack(tile["signature"].to_numpy())
+        sets = [self._hashed_set(text) for text in texts]
+        sizes = np.array([len(hashes) for hashes in sets])
+        distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        offsets, component = ragged.offsets_of(sizes), tile["component"].to_numpy().copy()
+        links = []
+        for probe in np.flatnonzero(probing):
+            apart = listed[component[listed] != component[probe]]
+            apart = apart[(signatures[apart] == signatures[probe]).sum(axis=1) >= self.min_matches]
+            has = np.zeros(len(distinct), bool)
+            has[codes[offsets[probe] : offsets[probe + 1]]] = True
+            hits = has.take(codes.take(ragged.ranges(offsets[apart], sizes[apart])))
+            common = np.diff(ragged.offsets_of(hits)[ragged.offsets_of(sizes[apart])])
+            for other in apart[self._suffices(common, sizes[apart] + sizes[probe])]:
+                ends = component[probe], component[other]
+                if ends[0] != ends[1] and self._links(texts[probe], self._exact_set(texts[other])):
+                    links.append(ends)
+                    component[component == ends[0]] = ends[1]
+        nodes, peers = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"node": nodes, "peer": peers})
 
     def _sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Multiplying by an odd number permutes the 64-bit hashes.
@@ -86,11 +119,16 @@ class Similarity:
             for node_text, peer_text in zip(_utf8(batch["node_text"]), _utf8(batch["peer_text"])):
                 if peer_text != known_text:
                     known_text, peer = peer_text, self._exact_set(peer_text)
-                node = self._exact_set(node_text)
-                common = len(node & peer)
-                linked.append(100 * common >= self.min_percent * (len(node) + len(peer) - common))
+                linked.append(self._links(node_text, peer))
             yield batch.select(["node", "peer"]).filter(pa.array(linked, pa.bool_()))
 
+    def _suffices(self, common: int | np.ndarray, together: int | np.ndarray) -> bool | np.ndarray:
+        return 100 * common >= self.min_percent * (together - common)
+
+    def _links(self, text: bytes, other: set[tuple[bytes, ...]]) -> bool:
+        own = self._exact_set(text)
+        return self._suffices(len(own & other), len(own) + len(other))
+
     def _exact_set(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
         return set(zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words))))))

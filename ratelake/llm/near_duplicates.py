@@ -7,9 +7,9 @@ longer lists are skipped: collisions there are counted on the two signatures. Pa
 the threshold are confirmed on their full sets.
 
 No list is expanded into all its pairs. Members are compared with their list's hub, which joins a
-group of copies in linear work. What remains is pairs from different classes, and of those only
-the ones that an exact bound on their overlap allows. Joins on lists, hubs and shingles read stored
-tables on both sides, so that adaptive execution splits their hot keys.
+group of copies in linear work. Those that stay outside the hub's class then probe the rest of the
+list, in tiles of bounded size that give out only connecting links. Joins on lists, hubs and
+shingles read stored tables on both sides, so that adaptive execution splits their hot keys.
 """
 
 import math
@@ -25,8 +25,8 @@ from ratelake.operators.balance import spread_join
 from ratelake.operators.components import connected_components
 
 # Up to this many open pairs per posting are cheaper to compare than to narrow down further.
-CHEAP_PAIRS_PER_POSTING = 8
-LIST_BLOCK = 256
+CHEAP_PAIRS_PER_POSTING = 512
+TILE_SIDE_VALUES = 1 << 17
 LINKS_PER_TASK = 500_000
 
 
@@ -81,44 +81,34 @@ def _prefixes(originals: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 class _ListMerge:
-    """The search for links. Its postings are those of lists that still span several components.
-
-    A posting's `reach` bounds the shingles that it can share with any of its open partners.
-    """
+    """The search for links. Its postings are those of lists that span several components."""
 
     def __init__(self, members: DataFrame, similarity: Similarity) -> None:
         self._members, self._similarity = members, similarity
         self._components = members.selectExpr("doc_id AS node", "doc_id AS component").limit(0)
-        self._reopen(
-            members.withColumn("term", F.explode("prefix")).withColumns(
-                {"component": F.col("doc_id"), "reach": F.col("n_shingles")}
-            )
-        )
+        self._reopen(members.selectExpr("*", "explode(prefix) AS term", "doc_id AS component"))
 
     def run(self) -> DataFrame:
         """Return the `component` of every `node` that links lead to a smaller one from."""
         before = math.inf
         while True:
-            self._link(self._outsiders().selectExpr("doc_id AS node", "hub AS peer"))
+            self._merge(self._hub_links())
             self._retire_hubs()
             if not self._is_crowded() or 2 * self._open_pairs > before:
                 break
             before = self._open_pairs
         if self._is_crowded():
-            self._tighten_reach()
+            self._drop_unreachable()
         if self._open_pairs:
-            self._link(self._remaining_pairs())
+            self._merge(self._remaining_links())
         return self._components
 
     def _is_crowded(self) -> bool:
         return self._open_pairs > CHEAP_PAIRS_PER_POSTING * self._open_postings
 
-    def _outsiders(self) -> DataFrame:
-        return self._postings.where("component != hub_component")
-
     def _reopen(self, postings: DataFrame) -> None:
         """Keep the lists that span components. A list's hub is its member with most collisions."""
-        postings = postings.select("term", "doc_id", "component", "n_shingles", "reach", "collisions")
+        postings = postings.select("term", "doc_id", "component", "n_shingles", "collisions")
         centrality = F.struct(-F.col("collisions"), "n_shingles", "doc_id", "component")
         lists = postings.groupBy("term").agg(
             F.count("*").alias("length"),
@@ -139,8 +129,8 @@ class _ListMerge:
         postings = self._postings.where("doc_id != hub").join(merged, "doc_id", "left")
         self._reopen(postings.withColumn("component", F.coalesce("merged", "doc_id")))
 
-    def _tighten_reach(self) -> None:
-        """Count the shingles that also occur in another component, and drop those with too few.
+    def _drop_unreachable(self) -> None:
+        """Drop documents that have too few shingles in common with all other components together.
 
         This clears the long lists of documents that share boilerplate and little else.
         """
@@ -149,42 +139,46 @@ class _ListMerge:
         shingles = sets.select("doc_id", "component", F.explode("shingles").alias("shingle"))
         crosses = (F.min("component") < F.max("component")).alias("crosses")
         crossing = stored(shingles.groupBy("shingle").agg(crosses).where("crosses"), "crossing")
-        reach = shingles.join(crossing, "shingle").groupBy("doc_id").agg(F.count("*").alias("reach"))
-        least_union = F.expr("n_shingles - reach + greatest(reach, smallest)")
-        postings = self._postings.drop("reach").join(reach, "doc_id")
-        self._reopen(
-            postings.where(100 * F.col("reach") >= self._similarity.min_percent * least_union)
+        shared = shingles.join(crossing, "shingle").groupBy("doc_id").count()
+        least_union = F.expr("n_shingles - count + greatest(count, smallest)")
+        reachable = 100 * F.col("count") >= self._similarity.min_percent * least_union
+        self._reopen(self._postings.join(shared, "doc_id").where(reachable))
+
+    def _hub_links(self) -> DataFrame:
+        """Count each member's collisions with its hubs, and confirm the pairs that have enough."""
+        outside = self._postings.where("component != hub_component")
+        pairs = outside.selectExpr("doc_id AS node", "hub AS peer").distinct()
+        for side in ("node", "peer"):
+            details = self._members.select("doc_id", "signature", "text")
+            pairs = pairs.join(details.toDF(side, f"{side}_signature", f"{side}_text"), side)
+        agreements = F.zip_with("node_signature", "peer_signature", lambda a, b: a == b)
+        matches = F.size(F.array_remove(agreements, False))
+        return self._similarity.confirm(pairs.where(matches >= self._similarity.min_matches))
+
+    def _remaining_links(self) -> DataFrame:
+        """Let those outside their hub's component probe the lists of that hub, tile by tile."""
+        members = self._postings.selectExpr(
+            "hub", "doc_id", "component", "n_shingles", "component != hub_component AS outside"
+        ).distinct()
+        size = (F.col("n_shingles") + self._similarity.coordinates) / TILE_SIDE_VALUES
+        grids = members.groupBy("hub").agg(
+            F.ceil(F.sum(F.when(F.col("outside"), size))).alias("rows"),
+            F.ceil(F.sum(size)).alias("columns"),
         )
-
-    def _remaining_pairs(self) -> DataFrame:
-        """Pair those outside their hub's component with their list, a block of it at a time."""
-        blocks = F.ceil(F.col("length") / LIST_BLOCK)
-        nodes = self._postings.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
-        peers = self._outsiders().withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        overlap = F.least("a.reach", "b.reach")
-        union = F.col("a.n_shingles") + F.col("b.n_shingles") - overlap
-        return (
-            nodes.alias("a")
-            .join(peers.alias("b"), ["term", "block"])
-            .where("a.component = a.hub_component OR a.component < b.component")
-            .where(100 * overlap >= self._similarity.min_percent * union)
-            .selectExpr("a.doc_id AS node", "b.doc_id AS peer")
+        # A member is listed in one column of its hub's grid, and one outside also probes one row.
+        places = """inline(concat(
+            transform(sequence(0, rows - 1), n -> named_struct(
+                'probing', false, 'row', n, 'column', pmod(xxhash64(doc_id), columns))),
+            transform(if(outside, sequence(0, columns - 1), array()), n -> named_struct(
+                'probing', true, 'row', pmod(xxhash64(doc_id), rows), 'column', n))))"""
+        tiled = (
+            members.join(stored(grids, "tile-grids"), "hub")
+            .join(self._members, "doc_id")
+            .selectExpr("hub", "component", "signature", "text", places)
         )
+        return self._similarity.link_tiles(tiled.groupBy("hub", "row", "column"))
 
-    def _link(self, pairs: DataFrame) -> None:
-        """Count the collisions of pairs, confirm those with enough, and merge their components."""
-        signed = self._with_both(pairs.distinct(), "signature")
-        agreements = F.zip_with("node_signature", "peer_signature", lambda a, b: a == b)
-        matches = F.size(F.array_remove(agreements, False))
-        candidates = signed.where(matches >= self._similarity.min_matches).select("node", "peer")
-        links = stored(self._similarity.confirm(self._with_both(candidates, "text")), "links")
-        if not links.isEmpty():
-            links = links.union(self._components)
-            tasks = math.ceil(links.count() / LINKS_PER_TASK)
+    def _merge(self, links: DataFrame) -> None:
+        links = stored(links, "links").union(self._components)
+        if tasks := math.ceil(links.count() / LINKS_PER_TASK):
             self._components = connected_components(links.coalesce(tasks))
-
-    def _with_both(self, pairs: DataFrame, column: str) -> DataFrame:
-        for side in ("node", "peer"):
-            values = self._members.select("doc_id", column).toDF(side, f"{side}_{column}")
-            pairs = pairs.join(values, side)
-        return pairs

@@ -28,7 +28,7 @@ def test_the_threshold_is_inclusive_and_short_texts_are_one_shingle(spark):
 @pytest.mark.parametrize("cheap_pairs", [0, 10**6])
 def test_crowds_chains_and_boilerplate_lose_no_link(spark, monkeypatch, cheap_pairs):
     monkeypatch.setattr(near_duplicates, "CHEAP_PAIRS_PER_POSTING", cheap_pairs)
-    monkeypatch.setattr(near_duplicates, "LIST_BLOCK", 16)
+    monkeypatch.setattr(near_duplicates, "TILE_SIDE_VALUES", 5_000)
     monkeypatch.setattr(near_duplicates, "LINKS_PER_TASK", 200)
     story, boilerplate = prose(1, 700).split(), prose(2, 100)
     crowd = [edited(prose(3, 150), seed, 1 + seed % 5) for seed in range(200)]
