@@ -160,7 +160,8 @@ class _ListMerge:
         members = self._postings.selectExpr(
             "hub", "doc_id", "component", "n_shingles", "component != hub_component AS outside"
         ).distinct()
-        size = (F.col("n_shingles") + self._similarity.coordinates) / TILE_SIDE_VALUES
+        values = F.col("n_shingles") + self._similarity.coordinates
+        size = F.least(values / TILE_SIDE_VALUES, F.lit(1))
         grids = members.groupBy("hub").agg(
             F.ceil(F.sum(F.when(F.col("outside"), size))).alias("rows"),
             F.ceil(F.sum(size)).alias("columns"),
