@@ -15,7 +15,7 @@ from ratelake.plans.products import classify_product
 from ratelake.workspace import materialize
 
 # Every token is hashed into two features, so two tokens look alike only if both collide.
-FEATURES_PER_TOKEN = 8
+FEATURES_PER_TOKEN = 4
 MAX_FEATURES = 1 << 18
 
 # Accented letters and full-width digits, and the plain characters that they stand for.
