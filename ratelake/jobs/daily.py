@@ -15,7 +15,7 @@ from ratelake.jobs import load_series, raw_to_gold, scrape
 from ratelake.operators.balance import lookup_join
 from ratelake.operators.days import distinct_texts, during_days, on_days
 from ratelake.plans.captures import visits_during
-from ratelake.plans.extract import newest_pages
+from ratelake.plans.extract import newest_pages, of_layouts
 from ratelake.plans.layouts import QUOTE_FEEDS, YIELD_LAYOUTS
 from ratelake.plans.series import BILL_FEED
 from ratelake.sources.catalog import TableName
@@ -131,5 +131,7 @@ def _update_facts(
 
 def _update_quotes(pages: DataFrame, frames: DataFrame, lake: Lake) -> None:
     for feed, layouts in QUOTE_FEEDS.items():
-        scrape.scrape_quote_pages(pages, lake, layouts, feed)
-    scrape.scrape_captures(frames, lake)
+        if not of_layouts(pages, layouts).isEmpty():
+            scrape.scrape_quote_pages(pages, lake, layouts, feed)
+    if not frames.isEmpty():
+        scrape.scrape_captures(frames, lake)

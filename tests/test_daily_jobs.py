@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 
 import pytest
 
+from ratelake.cli import main
 from ratelake.jobs import daily, publish
 from ratelake.jobs.clean import clean_bill_files, clean_yield_files
 from ratelake.jobs.raw_to_gold import gold_stage
@@ -98,7 +99,8 @@ def test_daily_runs_take_each_document_once(spark, lake, name, tmp_path):
     assert_rows(spark.table(str(name)).select("dt", "rate"), [(str(day(0)), 5.0)])
     everything = data_files(lake.root)
     assert first_day < everything
-    assert run() == 0 and data_files(lake.root) == everything
+    main(["daily", "--data", str(tmp_path), "--lake", lake.root, "--database", name.database])
+    assert data_files(lake.root) == everything
 
 
 def test_published_files_read_back_to_the_rates_cleaned_by_hand(spark, data_dir, tmp_path):
@@ -176,4 +178,6 @@ def test_restating_repairs_the_yields_once_and_keeps_the_bills(spark, lake, name
     assert_rows(gold.read().where("product_id >= 26"), bills)
     assert audit_business_hash(gold.read()).isEmpty() and rejects.read().count() > refused
     stored = data_files(lake.gold_path)
-    assert restate_facts(*tables, lake).isEmpty() and data_files(lake.gold_path) == stored
+    main(["restate", "--data", data_dir, "--lake", lake.root, "--database", name.database])
+    assert data_files(lake.gold_path) == stored
+    assert spark.read.parquet(f"{lake.root}/reports/restated_facts").count() == len(expected)
