@@ -126,7 +126,10 @@ def read_documents(
 
 
 def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
-    """Decode the corpus's ids from `start` up to `stop`, as `start` and `ids` of each shard met."""
+    """Decode the corpus's ids from `start` up to `stop`, as `start` and `ids` of each shard met.
+
+    Those shards are found from their sizes alone, so the scan can skip the other grammars.
+    """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _rows(batches):
@@ -134,12 +137,11 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
             ids = _from_columns(shard).decode(low, high)
             yield pa.record_batch({"start": [shard["start"] + low], "ids": [ids.tobytes()]})
 
-    end = F.col("start") + F.col("n_tokens")
-    return (
-        _placed_shards(spark, path)
-        .where(F.greatest("start", F.lit(start)) < F.least(end, F.lit(stop)))
-        .mapInArrow(decode, "start bigint, ids binary")
-    )
+    shards, end = _placed_shards(spark, path), F.col("start") + F.col("n_tokens")
+    met = shards.where(F.greatest("start", F.lit(start)) < F.least(end, F.lit(stop)))
+    first, last = met.agg(F.min("first_doc_id"), F.max("first_doc_id")).first()
+    wanted = shards.where(F.col("first_doc_id").between(F.lit(first), F.lit(last)))
+    return wanted.mapInArrow(decode, "start bigint, ids binary")
 
 
 def _shards(spark: SparkSession, path: str) -> DataFrame:

@@ -64,6 +64,19 @@ def test_documents_and_ranges_are_read_across_shards_and_parts(spark, settings,
     assert b"".join(piece.ids for piece in window) == corpus[4 * 5_001 : 4 * 12_345]
 
 
+def test_a_token_range_narrows_the_scan_to_its_shards(spark, tmp_path, capsys):
+    texts = {doc_id: prose(doc_id, 30) for doc_id in range(10)}
+    path = write(documents_of(spark, texts), tmp_path, shard_text_bytes=1)
+    start, size, ids = expected_store(texts)[4]
+    window = read_token_range(spark, path, start, start + size)
+    window.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(first_doc_id,4), LessThanOrEqual(first_doc_id,4)" in plan
+    assert window.collect() == [(start, ids)]
+    for nothing in (start, start), (10**9, 10**9 + 1):
+        assert read_token_range(spark, path, *nothing).isEmpty()
+
+
 def test_odd_rows(spark, odd, tmp_path):
     assert by_id(read_documents(spark, write(odd, tmp_path)), *COLUMNS) == expected_store(ODD_TEXTS)
 
