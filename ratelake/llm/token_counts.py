@@ -21,6 +21,7 @@ from ratelake.llm.tokenizing import worker_encoder
 
 TABLE_ENTRIES = 1 << 16
 MAX_ENTRY_BYTES = 64
+SPLITS_PER_SUMMARY = 64
 
 _SUMMARY = "pre_token binary, weight bigint"
 _SUMMARIES_PER_MERGE = 64
@@ -32,7 +33,8 @@ def frequent_lengths(
 ) -> DigestTable:
     """Return the token counts of at most `entries` frequent pre-tokens of all documents.
 
-    Each task reduces its texts to a Misra-Gries summary. Summaries merge in a tree of stored
+    Each task reduces its texts to a Misra-Gries summary. It takes up to about `SPLITS_PER_SUMMARY`
+    splits, which bounds the work lost with an executor. Summaries merge in a tree of stored
     tables, which keeps every pre-token that makes up more than 1 / `entries` of the corpus.
     """
     spark = documents.sparkSession
@@ -50,9 +52,11 @@ def frequent_lengths(
             *_, lengths = encoder().look_up(batch["pre_token"].to_numpy(zero_copy_only=False))
             yield pa.record_batch({"pre_token": batch["pre_token"], "length": lengths})
 
-    tasks = spark.sparkContext.defaultParallelism
-    texts = documents.select("text").coalesce(tasks)
-    summaries = texts.mapInArrow(lambda rows: _summarize(block_counts(rows), entries), _SUMMARY)
+    texts, cores = documents.select("text"), spark.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(texts.rdd.getNumPartitions() / SPLITS_PER_SUMMARY))
+    summaries = texts.coalesce(tasks).mapInArrow(
+        lambda rows: _summarize(block_counts(rows), entries), _SUMMARY
+    )
     while tasks > 1:
         tasks = math.ceil(tasks / _SUMMARIES_PER_MERGE)
         summaries = stored(summaries, "pre-token-summaries").coalesce(tasks)

@@ -12,9 +12,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from ratelake.llm import queries
+from ratelake.llm import queries, token_counts
 from ratelake.llm.digest_table import ABSENT, DigestTable, digests_of
 from ratelake.llm.queries import COUNTING_TOKENIZER, TRAINING_TOKENIZER
+from ratelake.llm.sharing import stored
 from ratelake.llm.token_counts import count_tokens, frequent_lengths
 from ratelake.llm.tokenizing import Encoder, tokenizer_path
 from tests.llm.brute_force import token_ids
@@ -69,6 +70,20 @@ def test_the_first_tier_holds_the_frequent_pre_tokens_and_serves_other_texts(spa
     assert counted.collect() == [(1, 15, len(token_ids(COUNTING_TOKENIZER, "an qzqzq unseen")))]
 
 
+def test_a_larger_corpus_is_summarized_in_more_tasks(spark, monkeypatch):
+    cores, tasks = spark.sparkContext.defaultParallelism, []
+
+    def counted(rows, label):
+        tasks.append(rows.rdd.getNumPartitions())
+        return stored(rows, label)
+
+    monkeypatch.setattr(token_counts, "SPLITS_PER_SUMMARY", 2)
+    monkeypatch.setattr(token_counts, "stored", counted)
+    texts = spark.range(500, numPartitions=4 * cores).selectExpr("id || ' qzqzq end' AS text")
+    table = frequent_lengths(texts, tokenizer_path(COUNTING_TOKENIZER), entries=4)
+    assert tasks[0] == 2 * cores and table.get(digests_of([b" qzqzq"]))[0] != ABSENT
+
+
 def test_odd_rows(odd):
     assert Counter(count_tokens(odd, tokenizer_path(COUNTING_TOKENIZER)).collect()) == Counter(
         (doc_id, len((text or "").encode()), len(token_ids(COUNTING_TOKENIZER, text)))
