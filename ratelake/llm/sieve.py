@@ -7,6 +7,9 @@ from ratelake.llm.sharing import stored
 
 SLOTS = 1 << 22
 
+# With more keys than this a sieve lets about half of all strangers through, or more.
+MAX_USEFUL_KEYS = 32 * SLOTS
+
 
 def unused_name(rows: DataFrame, name: str) -> str:
     """Return a column name like `name` that `rows` does not have."""
@@ -50,13 +53,17 @@ class Sieve:
 def sparse_join(rows: DataFrame, few: DataFrame, key: str, how: str) -> DataFrame:
     """Join (inner, semi, left or anti) wide rows to a table that has keys for only some of them.
 
-    Only rows that may have a partner are shuffled. `few` is read twice, so pass a stored table.
+    Only rows that may have a partner are shuffled. Where `few` has too many keys for a sieve to
+    tell, the rows are scanned once and all shuffled. `few` is read again, so pass a stored table.
     """
-    sieve = Sieve(few, key)
-    joined = sieve.passing(rows).join(few, key, how)
+    suspects, strangers = rows, rows.limit(0)
+    if few.count() <= MAX_USEFUL_KEYS:
+        sieve = Sieve(few, key)
+        suspects, strangers = sieve.passing(rows), sieve.failing(rows)
+    joined = suspects.join(few, key, how)
     if how in ("inner", "semi"):
         return joined
-    return sieve.failing(rows).unionByName(joined, allowMissingColumns=True)
+    return strangers.unionByName(joined, allowMissingColumns=True)
 
 
 def _bit(digest: Column, shift: int) -> Column:

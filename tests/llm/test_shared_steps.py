@@ -5,7 +5,7 @@ import re
 import pyarrow as pa
 import pytest
 
-from ratelake.llm import decontamination, quality, queries, queries_sql, ragged
+from ratelake.llm import decontamination, quality, queries, queries_sql, ragged, sieve
 from ratelake.llm.corpus import unique_documents
 from ratelake.llm.sharing import stored
 from ratelake.llm.sieve import Sieve, sparse_join
@@ -19,6 +19,19 @@ def test_a_sparse_join_equals_a_plain_one(spark, how):
     assert_rows(sparse_join(rows, few, "key", how), rows.join(few, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "semi", "left", "anti"])
+def test_too_many_keys_for_a_sieve_cost_one_scan(spark, monkeypatch, capsys, how):
+    rows = spark.range(500).selectExpr("-id AS text", "nullif(id % 400, 7) AS key")
+    few = spark.range(0, 900, 9).selectExpr("id AS key", "-id AS value")
+    sieved = sparse_join(rows, few, "key", how)
+    monkeypatch.setattr(sieve, "MAX_USEFUL_KEYS", 99)
+    plain = sparse_join(rows, few, "key", how)
+    plain.explain()
+    assert capsys.readouterr().out.count("Range (0, 500") == 1
+    assert plain.columns == sieved.columns
+    assert_rows(plain, sieved)
+
+
 @pytest.mark.parametrize(("slots", "most_passing"), [(1, 20_000), (1 << 10, 1_020)])
 def test_a_sieve_of_any_size_passes_all_its_keys(spark, slots, most_passing):
     passing = Sieve(spark.range(1_000), "id", slots).passing(spark.range(20_000))
