@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from ratelake.sources.lake_table import LakeTable
 from ratelake.sources.legacy_silver import read_silver_days
 from ratelake.workspace import run_together
 
-WriteMode = Literal["replace", "append"]
+WriteMode = Literal["replace", "refresh", "append"]
 
 
 def build_gold_day(
@@ -62,15 +62,18 @@ def write_gold(
 ) -> None:
     """Write and register the facts of `days`, given all their silver, and keep their rejects.
 
-    Replacing clears a day that no longer has rows. Appending keeps earlier loads of the day.
+    Replacing clears a day that no longer has rows. Refreshing does too, but leaves the files of a
+    day alone if its rows come out the same. Appending keeps earlier loads of the day.
     """
-    if mode not in ("replace", "append"):
+    if mode not in get_args(WriteMode):
         raise ValueError(f"Unknown write mode: {mode!r}")
     spark = silver.sparkSession
 
     def write(table: LakeTable, rows: DataFrame) -> None:
         if mode == "append":
             table.append(rows)
+        elif mode == "refresh":
+            table.refresh(rows, days)
         else:
             table.replace(rows, days)
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from ratelake import files
 from ratelake.operators.days import distinct_texts
-from ratelake.workspace import materialize, scratch_folder
+from ratelake.workspace import cached, materialize, scratch_folder
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -148,6 +148,19 @@ class LakeTable:
         self._overwrite(rows, stored)
         self._write_note("unfinished", others)
 
+    def refresh(self, rows: DataFrame, partitions: Partitions) -> None:
+        """Like `replace`, but a partition that already holds just its `rows` keeps its files."""
+        self.recover()
+        values = self._values(partitions)
+        intact = sorted(set(self.partitions(values)).difference(self.unfinished()))
+        if not intact:
+            self.replace(rows, values)
+            return
+        with cached(rows.to(self.schema)) as wanted:
+            same = set(intact).difference(self._differing(wanted, intact))
+            if changed := sorted(set(values) - same):
+                self.replace(wanted.where(self._in(changed)), changed)
+
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
         """Replace the rows of some groups, such as a source's day, and keep their neighbours.
 
@@ -215,6 +228,16 @@ class LakeTable:
         both = signed.unionByName(added.withColumn("_sign", F.lit(1)))
         return both.groupBy(*self.schema.names).agg(F.sum("_sign").alias("_sign"))
 
+    def _differing(self, rows: DataFrame, values: Sequence[str]) -> list[str]:
+        """Compare stored partitions with `rows` by sums of 64-bit hashes, so no row is shuffled."""
+        # The hash skips nulls, so it is also told where they are.
+        digest = F.xxhash64(*self.schema.names, *map(F.isnull, self.schema.names))
+        digest = digest.cast("decimal(28, 0)")
+        old = self.read(values).select(self.partition, (-digest).alias("_digest"))
+        new = rows.where(self._in(values)).select(self.partition, digest)
+        sums = old.union(new).groupBy(self.partition).agg(F.sum("_digest").alias("_digest"))
+        return self._values(sums.where("_digest != 0"))
+
     def _read_staged(self, folder: str, values: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder).where(self._in(values))
 

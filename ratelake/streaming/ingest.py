@@ -111,15 +111,15 @@ def refresh_gold(
 ) -> DataStreamWriter:
     """Rebuild the days of the fact table, and of its quarantine, on which silver is `arriving`.
 
-    A day is built from all that `silver_path` then holds for it and written once, so late rows
-    correct their own day, withdrawn rows vanish, and a replayed batch changes nothing.
+    A day is built from all that `silver_path` then holds for it and written once if it differs, so
+    late rows correct their own day, withdrawn rows vanish, and a replayed batch rewrites nothing.
     """
     spark = arriving.sparkSession
 
     def refresh(batch: DataFrame, _: str) -> None:
         withdrawn = _withdrawn_days(spark, silver_path, gold_path)
         if days := sorted(withdrawn.union(distinct_texts(batch, "snapshot_date"))):
-            write_gold(read_silver(spark, silver_path, days), gold_path, name, days)
+            write_gold(read_silver(spark, silver_path, days), gold_path, name, days, "refresh")
 
     register_table(gold_table(spark, gold_path), name, partitions=[])
     return for_each_batch(arriving, checkpoint, refresh)

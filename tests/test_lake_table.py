@@ -45,6 +45,22 @@ def test_replace_clears_named_partitions_and_leaves_the_rest(table, rows):
     assert data_files(table.folder(str(day(2)))) == untouched
 
 
+def test_refresh_rewrites_only_partitions_that_differ(table, rows):
+    days, same = [str(day(n)) for n in range(5)], data_files(table.folder(str(day(0))))
+    wanted = [STORED[1], STORED[0], STORED[2], STORED[2], (None, day(3), None)]
+    table.refresh(rows(*wanted), days)
+    assert_rows(table.read(), wanted)
+    assert data_files(table.folder(str(day(0)))) == same
+
+
+def test_a_stopped_refresh_is_finished_by_its_rerun(table, rows):
+    news, days = rows(("c", day(0), 9)), [str(day(0))]
+    with stop_while_publishing():
+        table.refresh(news, days)
+    table.refresh(news, days)
+    assert_rows(table.read(), [("c", day(0), 9), *STORED[2:]])
+
+
 def test_replace_groups_keeps_neighbours(table, rows):
     groups = rows(("a", day(0), 0), ("a", day(1), 0), ("a", day(5), 0)).drop("n")
     table.replace_groups(rows(("a", day(0), 7), ("a", day(5), 8)), groups)

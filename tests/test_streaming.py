@@ -105,6 +105,15 @@ def test_late_silver_corrects_only_its_own_day(spark, site):
     assert rejects_table(spark, site.lake.gold_path).read().count() == 2
 
 
+def test_silver_that_changes_no_fact_rewrites_no_gold(spark, site):
+    gold = gold_table(spark, site.lake.gold_path)
+    deliver(site, "gold", silver_rates=[silver_row(0), silver_row(1)])
+    files = data_files(gold.path)
+    deliver(site, "gold", silver_rates=[silver_row(0), silver_row(1, rate=0.0)])
+    assert data_files(gold.path) == files
+    assert rejects_table(spark, site.lake.gold_path).read().count() == 1
+
+
 def test_gold_follows_the_lakes_silver_when_days_are_replaced_or_emptied(spark, site):
     lake, site = site.lake, replace(site, silver_path=site.lake.silver.path)
     lookups = site.static("institutions"), site.static("product_rules")
