@@ -2,10 +2,14 @@
 
 BPE never merges across pre-tokens, so a text's ids are those of its pre-tokens in a row. Texts
 are cut only where a boundary is certain from the bytes alone. Whatever stays together, such as
-unusual white space, goes to the library in one piece and is split there.
+unusual white space, goes to the library in one piece and is split there. A plain word needs no
+splitting, so it goes straight to the library's model, which takes a quarter of the time.
 """
 
 import os
+import re
+import string
+from array import array
 from collections.abc import Callable
 from functools import partial
 
@@ -22,7 +26,8 @@ TOKEN_ID = np.dtype("<u4")
 CACHE_ENTRIES = 1 << 20
 
 _IDS_PER_ENTRY = 8
-_PRE_TOKENS_PER_CALL = 2_048
+# UTF-8 writes this many code points in up to two bytes: Latin, Greek, Cyrillic, Arabic and more.
+_NARROW_CODES = 1 << 11
 _SPACE, _NEWLINE, _LETTER, _STOP, _ENDS_INK, _STARTS_INK = (1 << bit for bit in range(6))
 
 # Has every kind of cut. A tokenizer that encodes its pieces differently gets whole texts.
@@ -52,16 +57,24 @@ class Encoder:
         self._offsets = np.zeros(cache_entries + 1, np.int64)
         self._forget()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._classes = _byte_classes(added)
-        probe = _PROBE + "".join(f"a  {token} b{token}.\n" for token in added)
+        self._model, self._spelling = self._tokenizer.model, _spelling(self._tokenizer, added)
+        letters = "".join(filter(str.isalpha, map(chr, self._spelling)))
+        self._plain_word = re.compile(f" ?[{letters}]+") if letters else None
+        self._classes = _byte_classes(self._tokenizer, added)
+        self._second_byte_classes = np.zeros(_NARROW_CODES, np.uint8)
+        self._second_byte_classes[list(map(ord, letters))] = _LETTER | _ENDS_INK
+        probe = f"{letters}. {_PROBE}" + "".join(f"a  {token} b{token}.\n" for token in added)
         expected = self._tokenizer.encode(probe, add_special_tokens=False).ids
         if self.encode(pa.array([probe]))[0].tolist() != expected:
-            self._classes[:] = 0
+            self._classes[:], self._second_byte_classes[:], self._plain_word = 0, 0, None
 
     def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """Return the pre-tokens of all texts, and the offsets of each text among them."""
         data, bounds = ragged.unpack(texts)
         kinds = self._classes.take(data)
+        leads = np.flatnonzero(data[:-1] & 0xE0 == 0xC0)
+        codes = (data[leads] & 0x1F).astype(np.intp) << 6 | data[leads + 1] & 0x3F
+        kinds[leads + 1] = self._second_byte_classes.take(codes)
         before, here, after = kinds[:-2], kinds[1:-1], kinds[2:]
         ends_ink, starts_ink = before & _ENDS_INK > 0, after & _STARTS_INK > 0
         line_break = (here == _NEWLINE) & ends_ink
@@ -112,16 +125,46 @@ class Encoder:
         self._entries, self._size = DigestTable(self._capacity), 0
 
     def _encode_each(self, pre_tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.empty(0, TOKEN_ID)], [np.empty(0, np.int64)]
-        for start in range(0, len(pre_tokens), _PRE_TOKENS_PER_CALL):
-            words = [word.decode() for word in pre_tokens[start : start + _PRE_TOKENS_PER_CALL]]
-            encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, TOKEN_ID))
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words)))
-        return np.concatenate(ids), ragged.offsets_of(np.concatenate(lengths))
-
-
-def _byte_classes(added_tokens: list[str]) -> np.ndarray:
+        ids, offsets = array("I"), array("q", [0])
+        for pre_token in pre_tokens:
+            ids.fromlist(self._encode_one(pre_token.decode()))
+            offsets.append(len(ids))
+        return np.asarray(ids, TOKEN_ID), np.asarray(offsets, np.int64)
+
+    def _encode_one(self, text: str) -> list[int]:
+        if self._plain_word and self._plain_word.fullmatch(text):
+            return [token.id for token in self._model.tokenize(text.translate(self._spelling))]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _model_inputs(tokenizer: Tokenizer, text: str) -> list[str]:
+    """Return the pre-tokens of a text as the tokenizer hands them to its model."""
+    if tokenizer.normalizer is not None:
+        text = tokenizer.normalizer.normalize_str(text)
+    if tokenizer.pre_tokenizer is None:
+        return [text]
+    return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+
+def _spelling(tokenizer: Tokenizer, added_tokens: list[str]) -> dict[int, str]:
+    """Ask the tokenizer how it spells a word's leading space and each narrow letter for its model.
+
+    A letter that splits a word or is spelled otherwise inside one is left out. Nothing is returned
+    if a plain word could hold an added token, which only the whole tokenizer would find.
+    """
+    inputs = partial(_model_inputs, tokenizer)
+    spaced = inputs(" a")
+    if len(spaced) != 1 or any(re.fullmatch(r" ?\w*", token) for token in added_tokens):
+        return {}
+    spelling = {ord(" "): spaced[0].removesuffix("a")}
+    for letter in filter(str.isalpha, map(chr, range(_NARROW_CODES))):
+        alone = "".join(inputs(letter))
+        if alone and inputs(f"a{letter}{letter}a") == [f"a{alone}{alone}a"]:
+            spelling[ord(letter)] = alone
+    return spelling
+
+
+def _byte_classes(tokenizer: Tokenizer, added_tokens: list[str]) -> np.ndarray:
     """Tell for each byte what is certain about its character. Ink is anything but white space."""
     classes = np.zeros(256, np.uint8)
     classes[0x21:0x7F] = _STARTS_INK | _ENDS_INK
@@ -129,7 +172,10 @@ def _byte_classes(added_tokens: list[str]) -> np.ndarray:
     classes[0xC3:0xE1] = classes[0xE4:0xF5] = _STARTS_INK
     classes[ord("A") : ord("Z") + 1] |= _LETTER
     classes[ord("a") : ord("z") + 1] |= _LETTER
-    classes[list(b".,;:!?")] |= _STOP
+    # Whether an apostrophe or a sign of an added token ends a word depends on what follows.
+    for sign in set(string.punctuation + string.digits).difference("'", *added_tokens):
+        if _model_inputs(tokenizer, f"a{sign}a")[:1] == ["a"]:
+            classes[ord(sign)] |= _STOP
     classes[ord(" ")], classes[ord("\n")] = _SPACE, _NEWLINE
     # The library ends a text before an added token, which changes how spaces there are split.
     classes[[token.encode()[0] for token in added_tokens]] &= 0xFF ^ _STARTS_INK

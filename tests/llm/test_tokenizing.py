@@ -1,6 +1,7 @@
 """Cached encoding and two-tier counts equal the tokenizer's own results."""
 
 import json
+import string
 from collections import Counter
 from functools import cache
 from pathlib import Path
@@ -23,6 +24,8 @@ from tests.llm.corpora import ODD_ROWS, by_id, documents_of, prose
 
 FRAGMENTS = [*"  \n\n\t\raJs'.,!1<é中Σ\x1c\x85\xa0 　́̌", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=16).map("".join) | st.text() | st.none()
+NARROW = [chr(code) for code in range(0x800)]
+WORDS = st.text([character for character in NARROW if character.isalpha()], max_size=6)
 
 
 @cache
@@ -45,6 +48,44 @@ def test_prose_is_cut_into_single_pre_tokens(name):
     assert b"|".join(pre_tokens.to_pylist()).decode() == "One|,| two|.|\n|Thé| end"
 
 
+@pytest.mark.parametrize("name", [TRAINING_TOKENIZER, COUNTING_TOKENIZER])
+def test_words_of_any_narrow_alphabet_are_cut_from_signs_and_digits(name):
+    pre_tokens, _ = encoder_with_tiny_cache(name).split(pa.array(["café, мир*** x86 it's"]))
+    assert b"|".join(pre_tokens.to_pylist()).decode() == "café|,| мир|***| x|86| it's"
+
+
+@pytest.mark.parametrize("name", [TRAINING_TOKENIZER, COUNTING_TOKENIZER])
+def test_every_narrow_character_keeps_its_ids_at_every_place_in_a_word(name):
+    texts = [f"{c} {c}{c}, a{c} {c}a. A{c}b {c}1\n{c}\n{c}'s {c}=\u0338" for c in NARROW]
+    ids, offsets = encoder_with_tiny_cache(name).encode(pa.array(texts))
+    found = [ids[start:stop].tolist() for start, stop in zip(offsets, offsets[1:])]
+    assert found == [token_ids(name, text) for text in texts]
+
+
+@pytest.mark.parametrize("name", [TRAINING_TOKENIZER, COUNTING_TOKENIZER])
+@settings(max_examples=200, deadline=None)
+@given(st.lists(WORDS | st.sampled_from(string.printable)).map("".join))
+def test_plain_words_get_the_ids_of_the_whole_tokenizer(name, text):
+    ids, _ = encoder_with_tiny_cache(name).encode(pa.array([text]))
+    assert ids.tolist() == token_ids(name, text)
+
+
+@pytest.mark.parametrize("name", [TRAINING_TOKENIZER, COUNTING_TOKENIZER])
+def test_plain_words_need_only_the_model(name):
+    encoder, text = Encoder(Path(tokenizer_path(name)).read_text()), "Größe ΟΔΟΣ añejo words"
+    encoder._tokenizer = None
+    assert encoder.encode(pa.array([text]))[0].tolist() == token_ids(name, text)
+
+
+@pytest.mark.parametrize("name", [TRAINING_TOKENIZER, COUNTING_TOKENIZER])
+@pytest.mark.parametrize("added", ["qzq", "q#q", "é2"])
+def test_an_added_token_is_found_inside_a_word(name, added):
+    tokenizer, text = Tokenizer.from_file(tokenizer_path(name)), f"one in{added}side, two"
+    tokenizer.add_tokens([added])
+    ids, _ = Encoder(tokenizer.to_str()).encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text).ids and tokenizer.token_to_id(added) in ids
+
+
 def test_a_tokenizer_with_other_boundaries_gets_whole_texts():
     definition = json.loads(Path(tokenizer_path(COUNTING_TOKENIZER)).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
