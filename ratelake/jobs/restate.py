@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratelake.plans import conform, facts
+from ratelake.plans.conform import SOURCE_DAY
 from ratelake.plans.facts import LOAD_KEY
 from ratelake.plans.layouts import YIELD_LAYOUT_NAMES
 from ratelake.plans.products import classify_product
 from ratelake.schemas import REJECTS
 from ratelake.sources.lake import Lake, gold_table, rejects_table
+from ratelake.sources.lake_table import LakeTable
 from ratelake.workspace import materialize
 
 
@@ -24,6 +26,7 @@ def restate_facts(
     Returns the report of facts whose rate is "added", "withdrawn" or "corrected", with the names
     of the old and new winning records. Records that lose their product go to the quarantine. Other
     facts and unchanged days stay as they are, so restating again changes and reports nothing.
+    Silver that the lake holds of these files is repaired too, so a rebuilt day keeps the repair.
     """
     gold, key = gold_table(lake.spark, lake.gold_path), list(LOAD_KEY)
     gold.recover()
@@ -36,9 +39,22 @@ def restate_facts(
     lost = facts.reject_rates(silver.where("product__id IS NULL AND lenient_id IS NOT NULL"))
     rejects_table(lake.spark, lake.gold_path).append_new(lost, REJECTS.names)
     gold.exchange(stored, replayed.where("rate IS NOT NULL"))
+    _restate_silver(silver, lake.silver)
     return report
 
 
+def _restate_silver(replayed: DataFrame, table: LakeTable) -> None:
+    """Replace the source days that still hold a record under its lenient product."""
+    if not table.partitions():
+        return
+    table.recover()
+    moved = replayed.where("product__id IS DISTINCT FROM lenient_id")
+    misfiled = moved.withColumn("product__id", F.col("lenient_id")).select(*table.schema.names)
+    stale = materialize(table.read(misfiled).intersect(misfiled).select(*SOURCE_DAY).distinct())
+    if not stale.isEmpty():
+        table.replace_groups(replayed.join(stale, list(SOURCE_DAY), "left_semi"), stale)
+
+
 def _replay(files: DataFrame, institutions: DataFrame, rules: DataFrame) -> DataFrame:
     """Return silver under the strict rules, with each record's `producto` and `lenient_id`."""
     chosen = conform.newest_files(files, institutions, YIELD_LAYOUT_NAMES)

@@ -177,7 +177,11 @@ def test_restating_repairs_the_yields_once_and_keeps_the_bills(spark, lake, name
     )
     assert_rows(gold.read().where("product_id >= 26"), bills)
     assert audit_business_hash(gold.read()).isEmpty() and rejects.read().count() > refused
-    stored = data_files(lake.gold_path)
+    stored = data_files(lake.gold_path), data_files(lake.silver.path)
     main(["restate", "--data", data_dir, "--lake", lake.root, "--database", name.database])
-    assert data_files(lake.gold_path) == stored
+    assert (data_files(lake.gold_path), data_files(lake.silver.path)) == stored
     assert spark.read.parquet(f"{lake.root}/reports/restated_facts").count() == len(expected)
+
+    repaired = gold.read().collect()
+    gold_stage(lake, name)
+    assert_rows(gold.read(), repaired)
