@@ -16,23 +16,29 @@ from ratelake.llm.trigram_query import trigram_query, trigrams_of
 REDACTED = "[REDACTED]"
 
 Span = tuple[str, int, int]
+Place = tuple[int, int]
 
 
 @dataclass(frozen=True)
 class SecretRule:
-    """The secret is `group` of each leftmost match of `pattern`, if it has `min_length`."""
+    """The secret is `group` of each leftmost match of `pattern`, if it has `min_length`.
+
+    Its span is that group, or with `whole_match` all of the match. Only the group is redacted.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
-    def spans(self, text: str) -> Iterator[Span]:
-        """Yield the kind, start and exclusive end of each secret, in code points."""
+    def find(self, text: str) -> Iterator[tuple[Span, Place]]:
+        """Yield each secret's span and the place to redact, in code points, ends exclusive."""
+        reported = 0 if self.whole_match else self.group
         for match in re.finditer(self.pattern, text, re.ASCII):
             start, end = match.span(self.group)
             if end - start >= self.min_length:
-                yield self.kind, start, end
+                yield (self.kind, *match.span(reported)), (start, end)
 
 
 BASE_RULES = (
@@ -42,6 +48,7 @@ BASE_RULES = (
         r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=8,
+        whole_match=True,
     ),
     SecretRule("access", r"AKIA[A-Z0-9]+", min_length=16),
     SecretRule("hex", r"[0-9a-f]{32,}"),
@@ -100,18 +107,19 @@ def _verified(kinds: Column, rules: Sequence[SecretRule]) -> Column:
         results = []
         for value, tried in zip(texts, kinds.to_pylist()):
             text = value.as_py() or ""
-            spans = [found for rule in rules if rule.kind in tried for found in rule.spans(text)]
-            spans.sort(key=lambda found: found[1])
-            results.append((spans, _redact(text, spans) if spans else None))
+            found = [secret for rule in rules if rule.kind in tried for secret in rule.find(text)]
+            spans = sorted((span for span, _ in found), key=lambda span: span[1])
+            places = sorted(place for _, place in found)
+            results.append((spans, _redact(text, places) if found else None))
         return pa.array(results, pa.struct({"spans": pa.list_(span), "redacted": pa.string()}))
 
     return verify("text", kinds.cast("array<string>"))
 
 
-def _redact(text: str, spans: list[Span]) -> str:
-    """Put one marker in place of each run of overlapping spans."""
+def _redact(text: str, places: list[Place]) -> str:
+    """Put one marker in place of each run of overlapping secrets."""
     kept, position = [], 0
-    for _, start, end in spans:
+    for start, end in places:
         if start > position or not kept:
             kept.append(text[position:start])
         position = max(position, end)

@@ -57,7 +57,7 @@ def test_spans_and_redaction(spark):
         4: "token=token: abcdefghij",
     }
     assert by_id(scan_secrets(documents_of(spark, texts)), "secrets.*") == {
-        1: ([("assign", 14, 46), ("hex", 14, 46)], '🙂 API_KEY" : "[REDACTED]" end'),
+        1: ([("assign", 2, 46), ("hex", 14, 46)], '🙂 API_KEY" : "[REDACTED]" end'),
         2: ([], None),
         3: (
             [("access", 0, 16), ("url_password", 30, 37)],
@@ -67,6 +67,17 @@ def test_spans_and_redaction(spark):
     }
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    texts = {1: f"🙂 Token = '{HEX}' AKIA{'X' * 12}SECRET:madeUp12", 2: "password=1234567"}
+    documents_of(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:43,hex:11:43,access:45:67,assign:61:76"
+    found = queries.document_secrets(spark, str(tmp_path))
+    assert by_id(found, *found.columns[1:]) == {
+        1: (2, 1, 1, hashlib.sha256(listed.encode()).hexdigest(), listed),
+        2: (0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
+    }
+
+
 @pytest.mark.parametrize("pattern", [r"pin \d{4}", r"\w{3} \d{4}"])
 def test_a_stored_index_serves_a_new_rule(spark, tmp_path, pattern):
     documents = documents_of(spark, {1: "my pin 1234", 2: "a pin cushion"})
@@ -85,9 +96,9 @@ def test_odd_rows(spark, odd):
     assert Counter(row.doc_id for row in rows) == Counter(row[0] for row in ODD_ROWS + extra)
     assert Counter((row.doc_id, *row.spans) for row in rows if row.spans) == Counter(
         [
-            (None, ("assign", 7, 15)),
-            (4, ("assign", 7, 15)),
-            (2**62, ("assign", len(LONG_TEXT) - 14, len(LONG_TEXT))),
+            (None, ("assign", 0, 15)),
+            (4, ("assign", 0, 15)),
+            (2**62, ("assign", len(LONG_TEXT) - 25, len(LONG_TEXT))),
         ]
     )
 
@@ -105,7 +116,7 @@ def test_the_query_on_the_sample(spark, sample_dir, sample_texts):
     expected = {}
     for doc_id, text in sample_texts.items():
         spans = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, (pattern, group, least) in plain.items()
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[group]) >= least
