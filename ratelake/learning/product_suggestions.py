@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -10,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ratelake.functions.dates import utc_day
+from ratelake.learning.sharded_regression import with_class_chances
 from ratelake.plans.conform import named_records
 from ratelake.plans.products import classify_product
 from ratelake.workspace import materialize
@@ -18,6 +18,12 @@ from ratelake.workspace import materialize
 FEATURES_PER_TOKEN = 4
 MAX_FEATURES = 1 << 18
 
+PENALTY = 1e-3
+ITERATIONS = 30
+
+# Up to 8 MB of coefficients are broadcast. More stay on the executors, with the same result.
+MAX_BROADCAST_COEFFICIENTS = 1 << 20
+
 # Accented letters and full-width digits, and the plain characters that they stand for.
 VARIANTS = "áéíóúü０１２３４５６７８９"
 PLAIN = "aeiouu0123456789"
@@ -80,8 +86,7 @@ def _with_best_product(names: DataFrame, examples: DataFrame, products: list[Row
         labelled = examples.withColumns(
             {"label": F.array_position(ids, F.col("product_id")) - 1, "weight": F.log1p("earlier")}
         )
-        scored = _classifier(names).fit(labelled).transform(names)
-        scored = scored.withColumn("chance", vector_to_array("probability"))
+        scored = _with_chances(names, labelled, len(products))
     else:
         scored = names.withColumn("chance", F.array_repeat(F.lit(1.0), len(products)))
     options = F.arrays_zip("chance", ids.alias("id"), layouts.alias("layout"))
@@ -96,11 +101,20 @@ def _with_best_product(names: DataFrame, examples: DataFrame, products: list[Row
     )
 
 
-def _classifier(names: DataFrame) -> Pipeline:
+def _with_chances(names: DataFrame, labelled: DataFrame, classes: int) -> DataFrame:
     (tokens,) = names.select(F.explode("tokens")).agg(F.approx_count_distinct("col")).first()
     features = min(1 << (FEATURES_PER_TOKEN * tokens).bit_length(), MAX_FEATURES)
     vectorizer = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features)
+    rows, examples = (vectorizer.transform(table).drop("tokens") for table in (names, labelled))
+    if features * classes > MAX_BROADCAST_COEFFICIENTS:
+        order = ["layout", "name"]
+        return with_class_chances(rows, examples, order, features, classes, PENALTY, ITERATIONS)
     regression = LogisticRegression(
-        family="multinomial", weightCol="weight", regParam=1e-3, fitIntercept=False, maxIter=30
+        family="multinomial",
+        weightCol="weight",
+        regParam=PENALTY,
+        fitIntercept=False,
+        maxIter=ITERATIONS,
     )
-    return Pipeline(stages=[vectorizer, regression])
+    scored = regression.fit(examples).transform(rows)
+    return scored.withColumn("chance", vector_to_array("probability"))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratelake.learning import forecast
+from ratelake.learning import forecast, product_suggestions, sharded_regression
 from ratelake.learning.pricing_styles import cluster_institutions
 from ratelake.learning.product_suggestions import suggest_products
 from ratelake.learning.quote_anomalies import find_quote_anomalies
@@ -159,6 +159,20 @@ def test_a_rare_word_decides_among_thousands(spark, awkward_dir):
     assert_rows(unmatched, [("xq", 21), ("zj", 23)])
 
 
+def test_a_large_model_stays_on_the_executors_and_suggests_the_same(spark, sample_dir, monkeypatch):
+    def suggested():
+        return sorted(models.learn_product_suggestions(spark, sample_dir).collect())
+
+    expected = suggested()
+    monkeypatch.delattr(product_suggestions, "LogisticRegression")
+    monkeypatch.setattr(product_suggestions, "MAX_BROADCAST_COEFFICIENTS", 0)
+    monkeypatch.setattr(sharded_regression, "SHARD_COEFFICIENTS", 100_000)
+    found = suggested()
+    assert [row[:-1] for row in found] == [row[:-1] for row in expected]
+    confidences = [row.confidence for row in expected]
+    assert [row.confidence for row in found] == pytest.approx(confidences, abs=1e-6)
+
+
 def test_steady_boards_pass_and_slips_are_found_at_any_length_of_history(spark, awkward_dir):
     market = [bank_quote(n, source=f"usual{k}", venta=17.1) for n in range(20) for k in range(30)]
     steady = [bank_quote(n, source=f"wide{size}") for size in range(2, 13) for n in range(size)]
