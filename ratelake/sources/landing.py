@@ -1,6 +1,8 @@
 """Folders of loose files, as capture tools and scrapers leave them, read as tables.
 
-Spark's listing skips empty files and names that start with `_` or `.`.
+Empty files and names that start with `_` or `.` are skipped. Executors list and read the files.
+Only streams, and file systems that Arrow cannot open, go through Spark's own file source, which
+holds the whole listing in the application's memory.
 """
 
 import gzip
@@ -15,6 +17,7 @@ from ratelake import files
 from ratelake.functions.paths import key_date, key_source
 from ratelake.operators.balance import bundle_small_files
 from ratelake.schemas import BRONZE_FILES, PAGE_SNAPSHOTS
+from ratelake.sources.file_tree import arrow_uri, list_files, read_files
 from ratelake.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -34,16 +37,35 @@ def relative_path(spark: SparkSession, root: str) -> Column:
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
     """List the files under a lake's root as the `lake_objects` table, without opening them."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    path = relative_path(spark, root)
-    return listing.select(
-        path.alias("path"),
-        F.regexp_extract(path, r"\A(?:html/|silver/)?(?:[^/]+/)?", 0).alias("prefix"),
+    uri = arrow_uri(spark, root)
+    listing = list_files(spark, uri) if uri else _scan(spark, root)
+    prefix = F.regexp_extract("path", r"\A(?:html/|silver/)?(?:[^/]+/)?", 0)
+    return listing.select("path", prefix.alias("prefix"), "size", "modified_at")
+
+
+def _scan(
+    spark: SparkSession, root: str, name_pattern: str = "*", streaming: bool = False
+) -> DataFrame:
+    reader = (spark.readStream if streaming else spark.read).format("binaryFile")
+    stored = reader.schema(_FILE_COLUMNS).load(
+        root, recursiveFileLookup=True, pathGlobFilter=name_pattern
+    )
+    return stored.select(
+        relative_path(spark, root).alias("path"),
         F.col("length").alias("size"),
         F.col("modificationTime").alias("modified_at"),
+        "content",
     )
 
 
+def _contents(spark: SparkSession, root: str, name_pattern: str, streaming: bool) -> DataFrame:
+    uri = None if streaming else arrow_uri(spark, root)
+    if uri is None:
+        return bundle_small_files(_scan(spark, root, name_pattern, streaming))
+    fits = F.substring_index("path", "/", -1).rlike(files.glob_regex(spark, name_pattern))
+    return read_files(list_files(spark, uri).where(fits), uri)
+
+
 def read_snapshots(
     spark: SparkSession, root: str, name_pattern: str = "*", streaming: bool = False
 ) -> DataFrame:
@@ -53,19 +75,15 @@ def read_snapshots(
     as `html/<source>/<day>/<name>`. Bytes that are not UTF-8 become replacement characters, and a
     damaged archive has a null body. Spark's text source would fail the whole job on it.
     """
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile")
-    stored = reader.schema(_FILE_COLUMNS).load(
-        root, recursiveFileLookup=True, pathGlobFilter=name_pattern
-    )
     packed, content = F.col("path").endswith(".gz"), F.col("content")
     gunzip = F.arrow_udf(_gunzip, BinaryType())
     unpacked = F.when(packed, gunzip(F.when(packed, content))).otherwise(content)
-    return bundle_small_files(stored.withColumn("path", relative_path(spark, root))).select(
+    return _contents(spark, root, name_pattern, streaming).select(
         "path",
         F.get(F.split("path", "/"), 1).alias("source"),
         key_date("path", "dashed").alias("snapshot_date"),
         packed.alias("packed"),
-        F.col("modificationTime").alias("modified_at"),
+        "modified_at",
         F.make_valid_utf8(unpacked.cast("string")).alias("body"),
     )
 

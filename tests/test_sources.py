@@ -14,7 +14,7 @@ import pytest
 from ratelake.plans.inventory import latest_snapshot, snapshot_inventory
 from ratelake.plans.products import classify_product
 from ratelake.queries import ingestion
-from ratelake.sources import landing
+from ratelake.sources import file_tree, landing
 from ratelake.sources.csv_text import csv_records
 from ratelake.sources.legacy_silver import read_silver_days
 from ratelake.sources.series_json import parse_payloads
@@ -134,6 +134,26 @@ def test_snapshots_are_read_whole_with_relative_paths(spark, landed):
     )
 
 
+@pytest.mark.parametrize("read", [landing.read_snapshots, landing.list_objects])
+def test_executors_find_the_files_that_spark_lists(spark, tmp_path, monkeypatch, read):
+    shown = ["top.html", "a/b/c/d/deep.html", "_day=1/x.html", *(f"a/{n}.html" for n in range(60))]
+    hidden = ["_SUCCESS", ".x.html", "_tmp/x.html", "a/.old/x.html", "a/x.html._COPYING_"]
+    for path in shown + hidden:
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text(path)
+    (tmp_path / "a/empty.html").touch()
+    (tmp_path / "vacant").mkdir()
+    monkeypatch.setattr(file_tree, "BATCH_ENTRIES", 7)
+    monkeypatch.setattr(file_tree, "BATCH_BYTES", 20)
+    found = read(spark, str(tmp_path))
+    assert not [path for path in found.inputFiles() if path.endswith(".html")]
+    rows = sorted(found.collect())
+    assert [row.path for row in rows] == sorted(shown)
+    assert read(spark, str(tmp_path / "vacant")).isEmpty()
+    monkeypatch.setattr(landing, "arrow_uri", lambda spark, root: None)
+    assert sorted(read(spark, str(tmp_path)).collect()) == rows
+
+
 def test_a_damaged_archive_stops_no_other_file(spark, tmp_path):
     # The damage is made up for the test.
     whole = gzip.compress(b"<p>" * 99)
